@@ -115,7 +115,7 @@ def evaluate_tests(tests: DataFrame, workloads: Workloads) -> DataFrame:
         F.when(F.col("function_name").endswith(ending) & (_arity() == operation.arity), ending)
         for ending, operation in operations.items()
     ]
-    named = tests.withColumn("ending", F.when(_can_generate(workloads), F.coalesce(*matches)))
+    named = tests.drop("hash_value").withColumn("ending", F.when(_can_generate(workloads), F.coalesce(*matches)))
     named = named.withColumn("supported", F.col("ending").isNotNull())
     text = F.col("answer")
     digest = _by_name("hash_function", {name: digest(text) for name, digest in workloads.digests.items()})

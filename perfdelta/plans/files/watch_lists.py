@@ -106,6 +106,7 @@ def approx_hot_files(spark: SparkSession, source: Source, min_share: float = 0.0
         catalog["commit_files"]
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)))
         .agg(F.expr(f"approx_top_k_accumulate(file_id, {tracked}) AS sketch"), F.count("*").alias("n_links"))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n_links").alias("n_links"))
         .selectExpr("n_links", f"inline(approx_top_k_estimate(sketch, {listed})) AS (file_id, approx_commits)")
         .where(F.col("approx_commits") >= 0.75 * min_share * F.col("n_links"))

@@ -54,12 +54,14 @@ class CyclePlanner:
                 F.min("count_results").alias("lowest"),
                 F.min_by("count", "count_results").alias("at_lowest"),
             )
-            .where(F.col("started") == self._slot_count)
         )
-        min_count = F.coalesce("lowest", F.lit(0 if self._slot_count else None))
-        n_next = F.when(min_count < self._target_results, F.coalesce("at_lowest", F.lit(self._slot_count)))
+        untouched = self._slot_count - F.coalesce("started", F.lit(0))
+        min_count = F.when(untouched > 0, 0).otherwise(F.col("lowest"))
+        at_min_count = F.when(untouched > 0, untouched).otherwise(F.col("at_lowest"))
         return systems.join(levels, "system_config_id", "left").select(
-            "system_config_id", min_count.alias("min_count"), n_next.otherwise(0).alias("n_next")
+            "system_config_id",
+            min_count.alias("min_count"),
+            F.when(min_count < self._target_results, at_min_count).otherwise(0).alias("n_next"),
         )
 
     def next_tests(self, systems: DataFrame, seed: int = 0) -> DataFrame:

@@ -1,12 +1,7 @@
 """The reports that users read: every commit against its parent, and the results behind them."""
 
 from perfdelta.plans.reports.loading import load_catalog
-from perfdelta.plans.reports.regressions import (
-    register_views,
-    regression_report,
-    results_detail,
-    top_change_per_commit,
-)
+from perfdelta.plans.reports.regressions import regression_report, results_detail, top_change_per_commit
 from perfdelta.plans.reports.statistics import cell_stats, change_scores, refresh_cell_stats
 
 __all__ = [
@@ -14,7 +9,6 @@ __all__ = [
     "change_scores",
     "load_catalog",
     "refresh_cell_stats",
-    "register_views",
     "regression_report",
     "results_detail",
     "top_change_per_commit",
