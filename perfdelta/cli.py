@@ -26,7 +26,8 @@ def available_jobs() -> dict[str, Job]:
     """The jobs that the packages export, by name."""
     modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
     packages = [importlib.import_module(module.name) for module in modules if module.ispkg]
-    return {"sql": sql} | {name: getattr(package, name) for package in [*packages, streaming] for name in package.__all__}
+    exported = {name: getattr(package, name) for package in [*packages, streaming] for name in package.__all__}
+    return {"sql": sql} | exported
 
 
 def build_parser() -> argparse.ArgumentParser:

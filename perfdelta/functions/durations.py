@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perfdelta.functions.numbers import decimal_digits
+from perfdelta.functions.numbers import RELIABLE_DIGITS, is_finite
 
 # Each unit is a thousandth of the one before it.
 UNITS = ("s", "ms", "us", "ns")
@@ -17,36 +17,35 @@ def format_durations(rows: DataFrame, columns: Sequence[str], digits: int = 2) -
     Values are rounded first, halves away from zero, and then shown in the largest unit that leaves
     a magnitude of at least 1, without an exponent or trailing decimal zeros. Nulls stay null.
     """
-    rounded = rows.withColumns({name: _scientific(F.col(name), digits) for name in columns})
-    parsed = rounded.withColumns({name: _parts(F.col(name)) for name in columns})
-    return parsed.withColumns({name: _with_unit(F.col(name)) for name in columns})
+    sized = rows.withColumns({name: _with_power(F.col(name), digits) for name in columns})
+    rounded = sized.withColumns({name: _rounded(F.col(name), digits) for name in columns})
+    return rounded.withColumns({name: _with_unit(F.col(name)) for name in columns})
 
 
-def _scientific(seconds: Column, digits: int) -> Column:
-    return F.format_string(f"%.{digits - 1}e", decimal_digits(seconds).cast("double"))
+def _with_power(seconds: Column, digits: int) -> Column:
+    """The value, and the power of ten of the last digit that is kept."""
+    power = F.coalesce(F.floor(F.log10(F.abs(seconds))), F.lit(0)) - (digits - 1)
+    return F.when(is_finite(seconds), F.struct(seconds.alias("seconds"), power.cast("int").alias("power")))
 
 
-def _parts(scientific: Column) -> Column:
-    """Split ``-1.50e-06`` into the sign ``-``, the digits ``15`` and the exponent -6."""
-    digits = F.translate(F.substring_index(scientific, "e", 1), "-.", "")
-    return F.when(
-        scientific.contains("e"),
-        F.struct(
-            F.when(scientific.startswith("-"), "-").otherwise("").alias("sign"),
-            F.rtrim(digits, F.lit("0")).alias("digits"),
-            F.substring_index(scientific, "e", -1).cast("int").alias("exponent"),
-        ),
-    )
+def _rounded(sized: Column, digits: int) -> Column:
+    """The sign, the kept digits and their power: -0.00000149 gives ``-``, ``15`` and -7."""
+    # What falls short of a half only beyond the reliable digits is a half.
+    half = 0.5 + 0.5 * 10.0 ** (digits - RELIABLE_DIGITS)
+    kept = F.floor(F.try_divide(F.abs(sized["seconds"]), F.pow(10.0, sized["power"])) + half)
+    sign = F.when(sized["seconds"] < 0, "-").otherwise("")
+    return F.struct(sign.alias("sign"), kept.cast("string").alias("digits"), sized["power"].alias("power"))
 
 
-def _with_unit(parts: Column) -> Column:
-    digits, exponent = parts["digits"], parts["exponent"]
-    unit = F.least(F.greatest(F.ceil(-exponent / 3), F.lit(0)), F.lit(len(UNITS) - 1)).cast("int")
-    whole_digits = exponent + 3 * unit + 1
+def _with_unit(rounded: Column) -> Column:
+    digits = F.rtrim(rounded["digits"], F.lit("0"))
+    whole_seconds_digits = F.length(rounded["digits"]) + rounded["power"]
+    unit = F.least(F.greatest(F.ceil((1 - whole_seconds_digits) / 3), F.lit(0)), F.lit(len(UNITS) - 1)).cast("int")
+    whole_digits = whole_seconds_digits + 3 * unit
     number = (
         F.when(whole_digits <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits))
         .when(whole_digits >= F.length(digits), F.rpad(digits, whole_digits, "0"))
         .otherwise(F.overlay(digits, F.lit("."), whole_digits + 1, 0))
     )
-    text = F.concat(parts["sign"], number, F.lit(" "), F.get(F.lit(list(UNITS)), unit))
+    text = F.concat(rounded["sign"], number, F.lit(" "), F.get(F.lit(list(UNITS)), unit))
     return F.when(digits == "", f"0 {UNITS[-1]}").otherwise(text)

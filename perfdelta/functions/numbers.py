@@ -5,6 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+RELIABLE_DIGITS = 15
+"""The significant decimal digits that a double holds for certain."""
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
@@ -12,8 +15,13 @@ def is_finite(value: Column) -> Column:
 
 
 def all_finite(values: Column) -> Column:
-    """Whether an array holds no null, NaN or infinity; null for a null array."""
-    return F.forall(values, lambda value: value.isNotNull() & is_finite(value))
+    """Whether an array holds no null, NaN or infinity; null for a null array.
+
+    Looking for NaN gives null if the array holds a null. Unlike ``forall``, this stays in generated code.
+    """
+    only_numbers = F.array_contains(values, math.nan).eqNullSafe(False)
+    bounded = ~F.array_contains(values, math.inf) & ~F.array_contains(values, -math.inf)
+    return F.when(values.isNotNull(), only_numbers & bounded)
 
 
 def geometric_mean(value: Column) -> Column:
@@ -21,18 +29,16 @@ def geometric_mean(value: Column) -> Column:
     return F.exp(F.avg(F.log(value)))
 
 
-def decimal_digits(value: Column) -> Column:
-    """A double as text with the 15 significant digits that it holds reliably.
+def whole_percent(share: Column) -> Column:
+    """A share as whole percent, with halves rounded away from zero.
 
-    Rounding that text treats 0.28499999999999992 as the 0.285 that it stands for.
+    Only the share's reliable digits count, so 0.28499999999999992 is the 0.285 that it stands for.
+    That takes decimal arithmetic, which is kept for the few values that lie so close to a half.
     """
-    return F.when(is_finite(value), F.format_string("%.14e", value))
-
-
-def whole_percent(share: Column) -> Column:
-    """A share as whole percent, with halves rounded away from zero."""
-    exact = F.round(decimal_digits(share).try_cast("decimal(34,20)") * 100)
-    return F.coalesce(exact.cast("double"), share * 100)
+    percent = share * 100
+    is_near_half = F.abs(percent - F.rint(percent)) + F.abs(percent) * 10.0 ** (1 - RELIABLE_DIGITS) >= 0.5
+    exact = F.format_string(f"%.{RELIABLE_DIGITS - 1}e", share).try_cast("decimal(34,20)")
+    return F.coalesce(F.when(is_near_half, F.round(exact * 100).cast("double")), F.rint(percent) + 0.0)
 
 
 def floor_div(value: Column, divisor: int) -> Column:

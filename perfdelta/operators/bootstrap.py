@@ -75,10 +75,10 @@ def _resampled_means(chunks: DataFrame, keys: Sequence[str], chunk_size: int) ->
             sums.append([values.take(random.integers(len(values), size=count)).sum() for count in draws])
         return pd.Series(sums, dtype=object)
 
-    seed = F.shiftrightunsigned(F.xxhash64(*keys), 1)
+    sums = resampled_sums(F.shiftrightunsigned(F.xxhash64(*keys), 1), "n", "chunk", "values")
     return (
         chunks.repartition(task_count(chunks.sparkSession), *keys, "chunk")
-        .select(*keys, "n", "total", F.posexplode(resampled_sums(seed, "n", "chunk", "values")).alias("resample", "sum"))
+        .select(*keys, "n", "total", F.posexplode(sums).alias("resample", "sum"))
         .groupBy(*keys, "n", "resample")
         .agg(F.sum("total").alias("total"), (F.sum("sum") / F.col("n")).alias("mean"))
         .groupBy(*keys, "n")

@@ -22,8 +22,7 @@ _FINEST_SCALE = 0.01
 
 def with_clusters(points: DataFrame, axes: Sequence[str], count: int, name: str) -> DataFrame:
     """Add the number of each point's cluster. ``points`` is read once per refinement pass."""
-    bins = [F.least(F.greatest(F.rint(3 * F.asinh(F.col(axis) / _FINEST_SCALE)), F.lit(-_LAST_BIN)), F.lit(_LAST_BIN)) for axis in axes]
-    histogram = _weighted_means(points, bins, axes)
+    histogram = _weighted_means(points, [_bin(F.col(axis)) for axis in axes], axes)
     if not len(histogram):
         return points.withColumn(name, F.lit(0))
     centres = _best_start(histogram[:, -len(axes) :], histogram[:, len(axes)], count)
@@ -36,6 +35,10 @@ def with_clusters(points: DataFrame, axes: Sequence[str], count: int, name: str)
         before, centres = centres, _recentred(centres, means, weights, now)
 
 
+def _bin(value: Column) -> Column:
+    return F.signum(value) * F.least(F.rint(3 * F.asinh(F.abs(value) / _FINEST_SCALE)), F.lit(_LAST_BIN))
+
+
 def _weighted_means(points: DataFrame, labels: Sequence[Column], axes: Sequence[str]) -> np.ndarray:
     """One sorted row per combination of labels: the labels, the number of points and their mean."""
     means = (F.round(F.avg(axis), 12) for axis in axes)

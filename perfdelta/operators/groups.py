@@ -68,25 +68,15 @@ class Groups(ABC):
     def recent(self, rows: DataFrame, order: Order, value: Column, count: int, name: str) -> DataFrame:
         """Add the array of the non-null ``value`` of the last ``count`` rows, ending with this one."""
 
+    @abstractmethod
+    def quantiles(self, rows: DataFrame, value: str, **levels: float) -> DataFrame:
+        """Add exact quantiles of a non-null column, interpolated linearly between neighbours."""
+
     def previous(self, rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
         """Add the non-null ``value`` of the row before this one; null for a group's first row."""
         last_two = self.recent(rows, order, value, 2, name)
         return last_two.withColumn(name, F.try_element_at(name, F.lit(-2)))
 
-    def quantiles(self, rows: DataFrame, value: str, **levels: float) -> DataFrame:
-        """Add exact quantiles of a non-null column, interpolated linearly between neighbours."""
-        ranked = self.totals(self.running(rows, [value], _rank=running_count()), _size=F.count("*"))
-        neighbours, results = {}, {}
-        for name, level in levels.items():
-            place = (F.col("_size") - 1) * level
-            below, above = f"_below_{name}", f"_above_{name}"
-            neighbours[below] = F.max(F.when(F.col("_rank") == F.floor(place) + 1, F.col(value)))
-            neighbours[above] = F.max(F.when(F.col("_rank") == F.ceil(place) + 1, F.col(value)))
-            share = place - F.floor(place)
-            between = F.col(below) * (1 - share) + F.col(above) * share
-            results[name] = F.when(F.col(below) == F.col(above), F.col(below)).otherwise(between)
-        return self.totals(ranked, **neighbours).withColumns(results).drop("_rank", "_size", *neighbours)
-
 
 class WholeGroups(Groups):
     """Groups that each fit in one task."""
@@ -103,6 +93,9 @@ class WholeGroups(Groups):
         frame = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(1 - count, 0)
         return rows.withColumn(name, F.collect_list(value).over(frame))
 
+    def quantiles(self, rows: DataFrame, value: str, **levels: float) -> DataFrame:
+        return self.totals(rows, **{name: F.percentile(value, level) for name, level in levels.items()})
+
 
 class SlicedGroups(Groups):
     """A known number of groups, each spread over several tasks."""
@@ -129,7 +122,8 @@ class SlicedGroups(Groups):
             .withColumns({name: running.aggregate(name).over(earlier) for name, running in carries.items()})
         )
         carried = broadcast_if_small(carried, self._group_count + self._slice_count)
-        within = WholeGroups(slice_keys).running(sliced, order, **aggregates)
+        one_per_task = sliced.repartitionById(self._slice_count, "_slice")
+        within = WholeGroups(slice_keys).running(one_per_task, order, **aggregates)
         merged = {name: r.merge(F.col(f"_carry_{name}"), F.col(name)) for name, r in aggregates.items()}
         return join_null_safe(within, carried, slice_keys).withColumns(merged).drop("_slice", *carries)
 
@@ -142,6 +136,19 @@ class SlicedGroups(Groups):
         framed = WholeGroups([*self.keys, "_block"]).recent(copies, ["_position"], value, count, name)
         return framed.where(F.col("_block") == own_block).drop("_position", "_block")
 
+    def quantiles(self, rows: DataFrame, value: str, **levels: float) -> DataFrame:
+        ranked = self.totals(self.running(rows, [value], _rank=running_count()), _size=F.count("*"))
+        neighbours, results = {}, {}
+        for name, level in levels.items():
+            place = (F.col("_size") - 1) * level
+            below, above = f"_below_{name}", f"_above_{name}"
+            neighbours[below] = F.max(F.when(F.col("_rank") == F.floor(place) + 1, F.col(value)))
+            neighbours[above] = F.max(F.when(F.col("_rank") == F.ceil(place) + 1, F.col(value)))
+            share = place - F.floor(place)
+            between = F.col(below) * (1 - share) + F.col(above) * share
+            results[name] = F.when(F.col(below) == F.col(above), F.col(below)).otherwise(between)
+        return self.totals(ranked, **neighbours).withColumns(results).drop("_rank", "_size", *neighbours)
+
 
 class SizeSplit(NamedTuple):
     """A table's rows, divided by whether their group fits in one task."""
@@ -154,14 +161,15 @@ class SizeSplit(NamedTuple):
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> SizeSplit:
     """Count the groups' rows and set the oversized groups apart. This reads the key columns once."""
     spark = rows.sparkSession
-    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_task(spark))
-    group_count, row_count = large.agg(F.count("*"), F.sum("_rows")).first()
-    if not group_count:
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large = materialize(sizes.where(F.col("_rows") > rows_per_task(spark)))
+    if large.isEmpty():
         return SizeSplit(rows)
-    large = broadcast_if_small(materialize(large.select(*keys)), group_count)
+    group_count, row_count = large.agg(F.count("*"), F.sum("_rows")).first()
+    large = broadcast_if_small(large.select(*keys), group_count)
     return SizeSplit(
         join_null_safe(rows, large, keys, "left_anti"),
-        join_null_safe(rows, large, keys, "left_semi"),
+        materialize(join_null_safe(rows, large, keys, "left_semi")),
         SlicedGroups(keys, group_count, task_count(spark, row_count)),
     )
 
@@ -174,7 +182,9 @@ def per_group(
     ``rows`` is read more than once, so the caller materializes it if it is costly to compute.
     """
     split = split_by_size(rows, keys)
-    result = compute(WholeGroups(keys), split.ordinary)
+    # Sorts compare the leading column first. A hash there tells groups apart at once, whatever the keys.
+    gathered = split.ordinary.repartition(*keys).withColumn("_group", F.xxhash64(*keys))
+    result = compute(WholeGroups(["_group", *keys]), gathered).drop("_group")
     if split.oversized is None:
         return result
     return result.unionByName(compute(split.oversized_groups, split.oversized))

@@ -1,4 +1,4 @@
-"""Least-squares lines through the sample arrays of each row, computed in place without a shuffle."""
+"""Least-squares lines through the sample arrays of each row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,39 +16,43 @@ def sample_fault(x: Column, y: Column) -> Column:
     )
 
 
-def fit_lines(rows: DataFrame) -> DataFrame:
-    """Add n, slope, intercept and r_squared of the line of array ``y`` on array ``x``.
+def fit_lines(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per key with n, slope, intercept and r_squared of the line of array ``y`` on array ``x``.
 
-    All four are null where :func:`sample_fault` objects. A constant ``y`` is a perfect flat line.
-    Points are summed in sorted order, so the order they came in cannot change the last digit.
+    All four are null where :func:`sample_fault` objects, and a constant ``y`` is a perfect flat line.
+    Rows with equal keys must be copies. Points are summed where they are read, in sorted order, so
+    only the sums are shuffled and the order of the samples cannot change the last digit.
     """
-    x, y, n = F.col("x"), F.col("y"), F.col("n")
-    x_unit, y_unit, total, squares = (F.col(c) for c in ("_x_unit", "_y_unit", "_total", "_squares"))
-
-    def add_point(sums: Column, point: Column) -> Column:
-        return _record(x=sums["x"] + point["x"] / x_unit, y=sums["y"] + point["y"] / y_unit)
-
-    def add_squares(sums: Column, point: Column) -> Column:
-        dx, dy = point["x"] / x_unit - total["x"] / n, point["y"] / y_unit - total["y"] / n
-        return _record(xx=sums["xx"] + dx * dx, xy=sums["xy"] + dx * dy, yy=sums["yy"] + dy * dy)
-
-    zero = F.lit(0.0)
+    x, y = F.col("x"), F.col("y")
     points = F.when(sample_fault(x, y).isNull(), F.sort_array(F.arrays_zip("x", "y")))
-    summed = (
-        rows.withColumns({"_points": points, "_x_unit": _unit(x), "_y_unit": _unit(y)})
-        .withColumn("n", F.array_size("_points").cast("bigint"))
-        .withColumn("_total", F.aggregate("_points", _record(x=zero, y=zero), add_point))
-        .withColumn("_squares", F.aggregate("_points", _record(xx=zero, xy=zero, yy=zero), add_squares))
+    prepared = rows.select(
+        *keys,
+        points.alias("points"),
+        *(F.array_min(axis).alias(f"{axis}_low") for axis in "xy"),
+        *(_unit(F.col(axis)).alias(f"{axis}_unit") for axis in "xy"),
     )
-    flat = n.isNotNull() & (F.array_min(y) == F.array_max(y))
-    rise = F.try_divide(squares["xy"], squares["xx"])
-    explained = F.try_divide(rise * squares["xy"], squares["yy"])
-    return summed.select(
-        *rows.columns,
-        n,
-        F.when(flat, 0.0).otherwise(rise * (y_unit / x_unit)).alias("slope"),
-        F.when(flat, F.array_min(y)).otherwise((total["y"] - rise * total["x"]) / n * y_unit).alias("intercept"),
-        F.when(flat | (explained > 1), 1.0).otherwise(explained).alias("r_squared"),
+    # Measured from the lowest value, sums of squares do not cancel however far the points are from zero.
+    u, v = (F.expr(f"{axis} / {axis}_unit - {axis}_low / {axis}_unit") for axis in "xy")
+    count = F.count("*")
+    sums = (
+        prepared.withColumn("n", F.array_size("points").cast("bigint"))
+        .select("*", F.inline_outer("points"))
+        .groupBy(*keys)
+        .agg(
+            *(F.max(name).alias(name) for name in ("n", "x_low", "y_low", "x_unit", "y_unit")),
+            (F.sum(u) / count).alias("u_mean"),
+            (F.sum(v) / count).alias("v_mean"),
+            (count * F.sum(u * u) - F.sum(u) * F.sum(u)).alias("uu"),
+            (count * F.sum(u * v) - F.sum(u) * F.sum(v)).alias("uv"),
+            (count * F.sum(v * v) - F.sum(v) * F.sum(v)).alias("vv"),
+        )
+    )
+    return sums.withColumn("rise", F.try_divide("uv", "uu")).selectExpr(
+        *keys,
+        "n",
+        "rise * y_unit / x_unit AS slope",
+        "y_low + (v_mean - rise * (u_mean + x_low / x_unit)) * y_unit AS intercept",
+        "if(rise * uv >= vv, 1, rise * uv / vv) AS r_squared",
     )
 
 
@@ -56,7 +60,3 @@ def _unit(values: Column) -> Column:
     """A power of two near the largest magnitude. Dividing by it is exact and keeps squares finite."""
     largest = F.greatest(F.abs(F.array_min(values)), F.abs(F.array_max(values)))
     return F.coalesce(F.pow(2.0, F.rint(F.log2(largest) * 0.99)), F.lit(1.0))
-
-
-def _record(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))

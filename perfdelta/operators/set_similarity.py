@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perfdelta.operators.groups import Groups, per_group, running_count
+from perfdelta.settings import task_count
 from perfdelta.sources.folders import materialize
 
 
@@ -45,13 +46,17 @@ class JaccardTies:
 
     def _ties(self, meeting: DataFrame, members: DataFrame) -> DataFrame:
         """The tied pairs, counted over ``members``, whose first shared bucket is in ``meeting``."""
-        left, degree = F.col("left"), F.col("degree")
-        lighter = meeting.where(self._tied(left, degree, degree))
+        left, degree, tasks = F.col("left"), F.col("degree"), task_count(members.sparkSession)
+        # A large bucket is compared in several lanes, so that no single task gets all of it.
+        lanes = F.least(F.ceil(F.col("bucket_size") / self.large_bucket), F.lit(tasks))
+        lighter = meeting.where(self._tied(left, degree, degree)).withColumn("lane", F.pmod(F.xxhash64("item"), lanes))
         heavier = meeting.where(self._tied(left, left, degree))
+        heavier = heavier.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         a_degree, b_degree = F.col("a_degree"), F.col("b_degree")
         candidates = (
-            lighter.selectExpr("bucket", "item AS a", "degree AS a_degree", "left AS a_left")
-            .join(heavier.selectExpr("bucket", "item AS b", "degree AS b_degree", "left AS b_left"), "bucket")
+            _as_side(lighter, "a")
+            .repartition(tasks, "bucket", "lane")
+            .join(_as_side(heavier, "b"), ["bucket", "lane"])
             .where("a_degree < b_degree OR (a_degree = b_degree AND a < b)")
             .where(self._tied(F.least("a_left", "b_left"), a_degree, b_degree))
             .select("a", "b", a_degree, b_degree)
@@ -100,3 +105,9 @@ class JaccardTies:
 
     def _tied(self, shared: Column, a_degree: Column, b_degree: Column) -> Column:
         return (shared >= self.min_shared) & (a_degree * self.min_share.numerator <= self._reach(shared, b_degree))
+
+
+def _as_side(members: DataFrame, side: str) -> DataFrame:
+    return members.select("bucket", "lane", "item", "degree", "left").toDF(
+        "bucket", "lane", side, f"{side}_degree", f"{side}_left"
+    )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perfdelta.operators.groups import running_max, running_per_group, running_sum
-from perfdelta.plans.ancestry.tree import commit_tour
-from perfdelta.plans.cells import CELL, SERIES, cell_moments, scored_pairs
+from perfdelta.plans.ancestry.tree import branch_fork_points, commit_tour
+from perfdelta.plans.cells import CELL, SERIES, cell_moments, cells, parent_pairs, scored_pairs, with_scores
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
 from perfdelta.sources.store import concurrently
@@ -62,6 +62,23 @@ def cumulative_suite_change(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def branch_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare each cell on a side branch with its counterpart at the branch's fork from the main line.
+
+    This is the net effect of a series of patches, of which the report only shows the single steps.
+    """
+    catalog = Catalog(spark, source)
+    forks = (
+        branch_fork_points(spark, source)
+        .join(catalog["commits"], F.col("fork_commit_id") == F.col("id"))
+        .selectExpr("commit_id", "distance", "commit_hash AS parent_hash")
+    )
+    rebased = materialize(cells(catalog).drop("parent_hash").join(forks, "commit_id", "left"))
+    return with_scores(parent_pairs(rebased)).selectExpr(
+        *CELL, "parent_id AS fork_commit_id", "distance", "ratio", "sigmas", "slower", "faster"
+    )
+
+
 def _visits(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Each row twice: at the ``step`` that enters its commit, with ``sign`` 1, and that leaves it, with -1."""
     rows, tour = concurrently(catalog.spark, lambda: materialize(rows), lambda: commit_tour(catalog["commits"]))

@@ -1,10 +1,11 @@
 """What the ancestry jobs return, as DuckDB SQL that lists every commit with each of its ancestors."""
 
-from perfdelta.plans.sql import BASELINE_ID, PAIRS, SAME_SERIES
+from perfdelta.plans.sql import BASELINE_ID, CELL, CELLS, PAIRS, SAME_SERIES
 
 _LINEAGE = f"""{PAIRS},
 rooted(id) AS (
-    SELECT id FROM parents WHERE parent_id IS NULL UNION ALL SELECT p.id FROM parents p JOIN rooted r ON r.id = p.parent_id
+    SELECT id FROM parents WHERE parent_id IS NULL
+    UNION ALL SELECT p.id FROM parents p JOIN rooted r ON r.id = p.parent_id
 ),
 lineage(id, ancestor, distance) AS (
     SELECT id, id, 0::BIGINT FROM rooted
@@ -42,6 +43,21 @@ SELECT commit_id, parent_id AS fork_commit_id, steps AS distance, branch_start_i
 FROM sides JOIN parents ON id = branch_start_id
 """
 
+BRANCH_CHANGES_SQL = f"""
+WITH {CELLS},
+compared AS (
+    SELECT b.*, fork_commit_id, distance, a.mean AS a_mean,
+        sqrt(((a.n - 1) * a.sd ** 2 + (b.n - 1) * b.sd ** 2) / (a.n + b.n - 2)) AS pooled
+    FROM cells b JOIN ({BRANCH_FORK_POINTS_SQL}) USING (commit_id)
+    JOIN cells a ON a.commit_id = fork_commit_id AND {SAME_SERIES}
+)
+SELECT {CELL}, fork_commit_id, distance, if(least(mean, a_mean) > 0, mean / a_mean, NULL) AS ratio,
+    abs(mean - a_mean) / nullif(pooled, 0) AS sigmas,
+    (a_mean > 0 AND sigmas >= 3 AND mean >= 1.05 * a_mean) IS TRUE AS slower,
+    (a_mean > 0 AND sigmas >= 3 AND mean <= 0.95 * a_mean) IS TRUE AS faster
+FROM compared
+"""
+
 NEAREST_MEASURED_ANCESTOR_SQL = f"""
 WITH RECURSIVE {_LINEAGE},
 candidates AS (
@@ -50,9 +66,9 @@ candidates AS (
     JOIN lineage ON id = b.commit_id AND ancestor = a.commit_id AND distance > 0
     UNION ALL BY NAME FROM cells WHERE commit_id IN (FROM rooted)
 )
-SELECT benchmark_id, system_config_id, function_id, x, y, commit_id, ancestor_commit_id, distance, ratio FROM candidates
+SELECT {CELL}, ancestor_commit_id, distance, ratio FROM candidates
 QUALIFY row_number() OVER (
-    PARTITION BY benchmark_id, system_config_id, function_id, x, y, commit_id ORDER BY distance NULLS LAST
+    PARTITION BY {CELL} ORDER BY distance NULLS LAST
 ) = 1
 """
 

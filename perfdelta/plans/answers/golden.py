@@ -62,7 +62,7 @@ def record_golden_digests(spark: SparkSession, source: Source, target: str | Non
     store = Store(spark, source, target)
     golden = materialize(golden_digests(store["tests"], observed_answers(store["runner_feed"])))
     store_golden_digests(store, golden)
-    origin = F.when(F.col("golden").isNull(), "none").when(F.col("recorded_from").isNull(), "stored").otherwise("recorded")
+    origin = F.expr("CASE WHEN golden IS NULL THEN 'none' WHEN recorded_from IS NULL THEN 'stored' ELSE 'recorded' END")
     return golden.select("test_id", F.col("golden").alias("hash_value"), origin.alias("origin"), "recorded_from")
 
 
@@ -92,7 +92,7 @@ def answer_breaking_commits(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("commit_id", "test_id")
         .agg(F.count("*").alias("n_runs"), F.count_if(F.col("hash_value") != F.col("golden")).alias("n_wrong"))
     )
-    tallies = materialize(with_commit(tallies, catalog["commits"]).drop("summary"))
+    tallies = materialize(with_commit(tallies, catalog["commits"]))
     parents = tallies.selectExpr("commit_hash AS parent_hash", "test_id", "n_wrong AS parent_wrong")
     finding = (
         F.when(F.col("n_wrong") < F.col("n_runs"), "flaky")

@@ -1,5 +1,13 @@
-"""Audits that stand in for the constraints a database would enforce and Parquet does not."""
+"""Audits, most of which stand in for the constraints that a database would enforce and Parquet does not."""
 
-from perfdelta.plans.audit.integrity import duplicate_keys, invalid_rows, orphan_references
+from perfdelta.plans.audit.integrity import catalog_key_audit, duplicate_keys, invalid_rows, orphan_references
+from perfdelta.plans.audit.results import misfiled_results, refit_stored_results
 
-__all__ = ["duplicate_keys", "invalid_rows", "orphan_references"]
+__all__ = [
+    "catalog_key_audit",
+    "duplicate_keys",
+    "invalid_rows",
+    "misfiled_results",
+    "orphan_references",
+    "refit_stored_results",
+]

@@ -1,6 +1,6 @@
 """Row rules, foreign keys and unique keys. Each audit lists all violations and changes nothing."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from perfdelta.functions.identifiers import is_commit_hash
 from perfdelta.functions.numbers import all_finite
+from perfdelta.operators.joins import flag_matches
 from perfdelta.settings import MEASURE_TYPES
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.feed import of_kind
+from perfdelta.sources.schemas import CATALOG_TABLES
 
 REQUIRED_IN_RUNS = (
     "system_config_id",
@@ -72,7 +74,7 @@ def invalid_rows(spark: SparkSession, source: Source) -> DataFrame:
         "results": broken_rules(catalog["results"], "id", measurement_rules),
         "commits": broken_rules(catalog["commits"], "commit_hash", commit_rules),
     }
-    return _labelled_union("table_name", findings.items())
+    return _labelled_union("table_name", findings)
 
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,16 +83,11 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     Each table is read once and reduced to its distinct values before any is looked up.
     """
     catalog = Catalog(spark, source)
-    tables = {name: catalog[name] for name in [*FOREIGN_KEYS, "system_configs", "repo_files"] if name in catalog}
-    held = _labelled_union(
-        "table_name", ((name, _value_counts(tables[name], columns)) for name, columns in FOREIGN_KEYS.items() if name in tables)
-    )
+    checked = [name for name in catalog.stored_tables() if name in FOREIGN_KEYS]
+    held = _labelled_union("table_name", {name: _value_counts(catalog[name], FOREIGN_KEYS[name]) for name in checked})
     present = _labelled_union(
         "column_name",
-        (
-            (column, tables[table].select(F.col(key).cast("string").alias("value")))
-            for column, (table, key) in TARGETS.items()
-        ),
+        {column: catalog[table].selectExpr(f"string({key}) AS value") for column, (table, key) in TARGETS.items()},
     )
     return orphan_rows(held, present, ["column_name", "value"]).selectExpr(
         "table_name", "column_name", "value AS missing_value", "n_rows"
@@ -99,7 +96,9 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
 
 def orphan_rows(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``child`` whose ``keys`` are in no row of ``parent``. A null key passes."""
-    return child.dropna(subset=list(keys)).join(parent, list(keys), "left_anti")
+    # An anti-join would be pushed into every part of a united child, and read the parent once for each.
+    flagged = flag_matches(child.dropna(subset=list(keys)), parent.select(*keys), "_has_parent")
+    return flagged.where("NOT _has_parent").select(*child.columns)
 
 
 def repeated_keys(keys: Sequence[str], stored: DataFrame | None = None, incoming: DataFrame | None = None) -> DataFrame:
@@ -107,12 +106,12 @@ def repeated_keys(keys: Sequence[str], stored: DataFrame | None = None, incoming
 
     As in a database's unique constraint, a key with a null part clashes with nothing.
     """
-    sides = [(name, rows.select(*keys)) for name, rows in [("stored", stored), ("incoming", incoming)] if rows is not None]
+    sides = {"stored": stored, "incoming": incoming}
     return (
-        _labelled_union("_side", sides)
-        .dropna()
+        _labelled_union("_side", {side: rows.select(*keys) for side, rows in sides.items() if rows is not None})
+        .dropna(subset=list(keys))
         .groupBy(*keys)
-        .agg(*(F.count_if(F.col("_side") == side).alias(f"n_{side}") for side in ("stored", "incoming")))
+        .agg(*(F.count_if(F.col("_side") == side).alias(f"n_{side}") for side in sides))
         .where("n_stored + n_incoming > 1")
     )
 
@@ -121,18 +120,39 @@ def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find the names, hashes and message keys that would repeat if incoming data were added as it is."""
     catalog = Catalog(spark, source)
 
-    def values(table: str, expression: str) -> DataFrame:
-        return catalog[table].selectExpr(f"{expression} AS key_value")
+    def repeats(**sides: tuple[str, str]) -> DataFrame:
+        values = {side: catalog[table].selectExpr(f"{value} AS key_value") for side, (table, value) in sides.items()}
+        return repeated_keys(["key_value"], **values)
 
-    stored_and_incoming = {
-        "suite_name": (values("benchmarks", "name"), values("suite_requests", "name")),
-        "function_name": (values("bench_functions", "name"), values("suite_requests", "explode(function_specs.name)")),
-        "commit_hash": (values("commits", "commit_hash"), values("history_exports", "explode(commit_objects.commit_hash)")),
-        "message_key": (None, values("runner_feed", "message_key")),
+    findings = {
+        "suite_name": repeats(stored=("benchmarks", "name"), incoming=("suite_requests", "name")),
+        "function_name": repeats(
+            stored=("bench_functions", "name"), incoming=("suite_requests", "explode(function_specs.name)")
+        ),
+        "commit_hash": repeats(
+            stored=("commits", "commit_hash"), incoming=("history_exports", "explode(commit_objects.commit_hash)")
+        ),
+        "message_key": repeats(incoming=("runner_feed", "message_key")),
     }
-    return _labelled_union(
-        "key_name", ((name, repeated_keys(["key_value"], *sides)) for name, sides in stored_and_incoming.items())
-    )
+    return _labelled_union("key_name", findings)
+
+
+def catalog_key_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Check every primary and unique key of the stored tables, and count the values and rows that repeat."""
+    catalog = Catalog(spark, source)
+
+    def tally(table: str, key: Sequence[str]) -> DataFrame:
+        return repeated_keys(key, catalog[table]).agg(
+            F.count("*").alias("n_repeated_values"),
+            F.coalesce(F.sum(F.col("n_stored") - 1), F.lit(0)).alias("n_surplus_rows"),
+            F.min(F.concat_ws(", ", *key)).alias("first_value"),
+        )
+
+    def audit(table: str) -> DataFrame:
+        keys = [CATALOG_TABLES[table].key, *((column,) for column in CATALOG_TABLES[table].unique)]
+        return _labelled_union("key_columns", {", ".join(key): tally(table, key) for key in keys})
+
+    return _labelled_union("table_name", {name: audit(name) for name in catalog.stored_tables()})
 
 
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -140,11 +160,14 @@ def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     for column, kind in rows.select(*columns).dtypes:
         if kind.startswith("array"):
             rows = rows.withColumn(column, F.explode(F.array_distinct(column)))
-    return rows.groupingSets([[column] for column in columns], *columns).agg(
-        F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns)).alias("column_name"),
-        F.count("*").alias("n_rows"),
-    ).select("column_name", F.coalesce(*(F.col(column).cast("string") for column in columns)).alias("value"), "n_rows")
+    grouped_column = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
+    value = F.coalesce(*(F.col(column).cast("string") for column in columns))
+    return (
+        rows.groupingSets([[column] for column in columns], *columns)
+        .agg(grouped_column.alias("column_name"), F.count("*").alias("n_rows"))
+        .select("column_name", value.alias("value"), "n_rows")
+    )
 
 
-def _labelled_union(label: str, parts: Iterable[tuple[str, DataFrame]]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in parts))
+def _labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()))

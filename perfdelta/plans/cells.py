@@ -28,9 +28,9 @@ def with_case(rows: DataFrame, tests: DataFrame) -> DataFrame:
     return rows.join(tests.selectExpr("id AS test_id", *CASE), "test_id")
 
 
-def with_commit(rows: DataFrame, commits: DataFrame) -> DataFrame:
-    """Add the hash, parent hash and summary of each row's commit. Rows of unknown commits drop."""
-    return rows.join(commits.selectExpr("id AS commit_id", "commit_hash", "parent_hash", "summary"), "commit_id")
+def with_commit(rows: DataFrame, commits: DataFrame, *more: str) -> DataFrame:
+    """Add the hash, parent hash and any ``more`` columns of each row's commit. Rows of unknown commits drop."""
+    return rows.join(commits.selectExpr("id AS commit_id", "commit_hash", "parent_hash", *more), "commit_id")
 
 
 def at_stored_commits(rows: DataFrame, catalog: Catalog) -> DataFrame:
@@ -58,7 +58,7 @@ def cell_moments(catalog: Catalog, measure_type: str | None = "time", unit: floa
 
 
 def cells(catalog: Catalog, measure_type: str | None = "time", unit: float = 1.0) -> DataFrame:
-    """The moments of the cells at stored commits, with the commit's hashes and summary."""
+    """The moments of the cells at stored commits, with the commit's hash and its parent's."""
     return with_commit(cell_moments(catalog, measure_type, unit), catalog["commits"])
 
 
@@ -69,7 +69,8 @@ def parent_pairs(rows: DataFrame, values: Sequence[str] = ("n", "mean", "varianc
     other columns and ``parent_id``. With ``how="left"``, cells without a counterpart stay.
     """
     same = [key for key in [*SERIES, "measure_type"] if key in rows.columns and key != "y"]
-    match = " AND ".join([*(f"a.{key} = b.{key}" for key in same), "a.y <=> b.y", "a.commit_hash = b.parent_hash"])
+    # The most selective key comes first, since a merge join sorts by the leading bytes of that one.
+    match = " AND ".join(["a.commit_hash = b.parent_hash", "a.y <=> b.y", *(f"a.{key} = b.{key}" for key in same)])
     return (
         rows.alias("b")
         .join(rows.alias("a"), F.expr(match), how)

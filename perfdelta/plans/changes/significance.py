@@ -24,7 +24,7 @@ def rank_test_changes(spark: SparkSession, source: Source) -> DataFrame:
     """
     catalog = Catalog(spark, source)
     # A child's result is placed both before and after the parent's equal slopes; ties so count half.
-    roles = "inline(array(struct(parent_id AS host, -1 AS role), struct(commit_id AS host, 0 AS role), struct(parent_id AS host, 1 AS role)))"
+    roles = "stack(3, parent_id, -1, commit_id, 0, parent_id, 1) AS (host, role)"
     entries = (
         samples(catalog)
         .join(commit_parents(catalog["commits"]).withColumnRenamed("id", "commit_id"), "commit_id")
@@ -86,9 +86,9 @@ def bootstrap_change_intervals(spark: SparkSession, source: Source, confidence:
     """
     catalog = Catalog(spark, source)
     bases = resampling_bases(samples(catalog).where("slope > 0"), CELL, "slope")
-    bases = materialize(with_commit(bases.where(F.col("n") >= MIN_BOOTSTRAP_RESULTS), catalog["commits"]).drop("summary"))
+    enough = bases.where(F.col("n") >= MIN_BOOTSTRAP_RESULTS)
     return (
-        parent_pairs(bases, ("n", "mean", "basis"))
+        parent_pairs(materialize(with_commit(enough, catalog["commits"])), ("n", "mean", "basis"))
         .withColumn("interval", ratio_interval(F.col("b_basis"), F.col("a_basis"), confidence))
         .selectExpr(
             *CELL, "a_n", "b_n", "b_mean / a_mean AS ratio", "interval.low AS ratio_low", "interval.high AS ratio_high"

@@ -51,7 +51,8 @@ FROM states s GROUP BY system_config_id, benchmark_id, commit_id HAVING n_scored
 RANK_TEST_CHANGES_SQL = f"""
 WITH {CELLS},
 combinations AS (
-    SELECT b.*, a.id AS a_id, a.slope AS a_slope FROM samples b JOIN samples a ON a.commit_id = b.parent_id AND {SAME_SERIES}
+    SELECT b.*, a.id AS a_id, a.slope AS a_slope
+    FROM samples b JOIN samples a ON a.commit_id = b.parent_id AND {SAME_SERIES}
 )
 SELECT {CELL}, count(DISTINCT a_id) AS a_n, count(DISTINCT id) AS b_n,
     median(a_slope) AS a_median, median(slope) AS b_median,

@@ -12,6 +12,7 @@ from perfdelta.plans.cells import CASE, cells, parent_pairs, scored_pairs
 from perfdelta.plans.runners.systems import UNKNOWN
 from perfdelta.plans.suites.watching import suite_touches
 from perfdelta.sources.catalog import Catalog, Source
+from perfdelta.sources.folders import materialize
 
 
 def commit_verdicts(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,7 +92,7 @@ def report_blind_spots(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("scored")
     )
     tallies = (
-        parent_pairs(cells(catalog), how="left")
+        parent_pairs(materialize(cells(catalog)), how="left")
         .withColumn("state", state)
         .groupBy("system_config_id", "benchmark_id", "commit_id")
         .agg(*(F.count_if(F.col("state") == name).alias(f"n_{name}") for name in states))

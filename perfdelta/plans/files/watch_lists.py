@@ -90,7 +90,9 @@ def cochange_groups(spark: SparkSession, source: Source) -> DataFrame:
         .join(components.toDF("file_id", "component"), "file_id", "left")
         .select("file_id", F.coalesce("component", "file_id").alias("group_id"), "is_watched")
     )
-    groups = files.groupBy("group_id").agg(F.count("*").alias("group_size"), F.bool_or("is_watched").alias("group_watched"))
+    groups = files.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.bool_or("is_watched").alias("group_watched")
+    )
     return files.join(materialize(groups), "group_id").select("file_id", "group_id", "group_size", "group_watched")
 
 

@@ -44,8 +44,9 @@ def allocate_measurement_budget(
     catalog = Catalog(spark, source)
     run_time = F.greatest(F.avg("benchmark_duration_us"), F.lit(1.0)).alias("run_us")
     timed = samples(catalog).groupBy(*CELL).agg(*moments(F.col("slope")), run_time).where("mean > 0")
-    timed = materialize(with_commit(timed, catalog["commits"]).drop("summary"))
-    budget = F.lit(budget_seconds * MICROS_PER_SECOND) if budget_seconds is not None else F.sum(F.expr("n * run_us")) * budget_share
+    timed = materialize(with_commit(timed, catalog["commits"]))
+    time_so_far = F.sum(F.col("n") * F.col("run_us"))
+    budget = time_so_far * budget_share if budget_seconds is None else F.lit(budget_seconds * MICROS_PER_SECOND)
     systems = materialize(
         timed.groupBy("system_config_id")
         .agg(

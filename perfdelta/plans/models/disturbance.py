@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perfdelta.functions.numbers import is_finite
-from perfdelta.operators.groups import per_group
+from perfdelta.operators.groups import Groups, per_group
 from perfdelta.operators.joins import broadcast_if_small
 from perfdelta.operators.line_fit import sample_fault
 from perfdelta.plans.cells import CASE, CELL
@@ -40,7 +40,7 @@ def disturbed_run_scores(spark: SparkSession, source: Source, threshold: float =
     norms = materialize(_norms(symptoms.where(F.col("fault").isNull())))
     strongest = F.greatest(
         *(
-            F.struct(((F.col(name) - F.col(f"{name}_normal")) / F.col(f"{name}_spread")).alias("z"), F.lit(finding).alias("finding"))
+            F.expr(f"struct(({name} - {name}_normal) / {name}_spread AS z, '{finding}' AS finding)")
             for name, finding in SYMPTOMS.items()
         )
     )
@@ -85,9 +85,7 @@ def _symptoms(catalog: Catalog) -> DataFrame:
     )
     shapes = materialize(shapes.join(catalog["tests"].selectExpr("id AS test_id", *CASE), "test_id", "left"))
     has_cell = is_sound & F.col("function_id").isNotNull()
-    centred = per_group(
-        shapes.where(has_cell), [*CELL, "measure_type"], lambda groups, rows: groups.quantiles(rows, "log_slope", usual=0.5)
-    )
+    centred = per_group(shapes.where(has_cell), [*CELL, "measure_type"], _with_usual_slope)
     return (
         centred.withColumn("shift", F.abs(F.col("log_slope") - F.col("usual")))
         .unionByName(shapes.where(~has_cell), allowMissingColumns=True)
@@ -95,17 +93,29 @@ def _symptoms(catalog: Catalog) -> DataFrame:
     )
 
 
+def _with_usual_slope(groups: Groups, shapes: DataFrame) -> DataFrame:
+    return groups.quantiles(shapes, "log_slope", usual=0.5)
+
+
 def _norms(sound: DataFrame) -> DataFrame:
     """Per system and measure type, each symptom's ``*_normal`` value and its ``*_spread``."""
-    levels = [F.percentile(_on_grid(F.col(name)), [0.5, 0.9]).alias(name) for name in SYMPTOMS]
-    own = sound.groupBy(*PROFILE).agg(F.when(F.count("*") >= MIN_RESULTS_TO_LEARN, F.struct(*levels)).alias("own"))
-    everywhere = sound.groupBy("measure_type").agg(F.struct(*levels).alias("everywhere"))
-    columns = {}
-    for name in SYMPTOMS:
-        learned = F.coalesce(f"own.{name}", f"everywhere.{name}")
-        columns[f"{name}_normal"] = learned[0]
-        columns[f"{name}_spread"] = F.greatest((learned[1] - learned[0]) / _P90_SIGMAS, F.lit(4 * _STEP))
-    return own.join(everywhere, "measure_type").withColumns(columns).drop("own", "everywhere")
+    histograms = materialize(
+        sound.unpivot(PROFILE, list(SYMPTOMS), "symptom", "value")
+        .groupBy(*PROFILE, "symptom", _on_grid(F.col("value")).alias("value"))
+        .agg(F.count("*").alias("n"))
+        .dropna()
+    )
+    levels = F.percentile("value", [0.5, 0.9], F.col("n"))
+    own = histograms.groupBy(*PROFILE, "symptom").agg(F.when(F.sum("n") >= MIN_RESULTS_TO_LEARN, levels).alias("own"))
+    everywhere = histograms.groupBy("measure_type", "symptom").agg(levels.alias("everywhere"))
+    learned = F.coalesce("own", "everywhere")
+    spread = F.greatest((learned[1] - learned[0]) / _P90_SIGMAS, F.lit(4 * _STEP))
+    return (
+        own.join(everywhere, ["measure_type", "symptom"])
+        .groupBy(*PROFILE)
+        .pivot("symptom", list(SYMPTOMS))
+        .agg(F.max(learned[0]).alias("normal"), F.max(spread).alias("spread"))
+    )
 
 
 def _on_grid(value: Column) -> Column:

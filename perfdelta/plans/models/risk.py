@@ -54,7 +54,8 @@ def with_commit_terms(rows: DataFrame, catalog: Catalog) -> DataFrame:
     words = F.regexp_extract_all(F.lower("summary"), F.lit(r"\p{L}+"), 0)
     opening = F.concat(F.lit("opens with "), F.get(words, 0))
     said = catalog["commits"].withColumnRenamed("id", "commit_id").join(wanted, "commit_id")
-    touched = catalog["commit_files"].join(wanted, "commit_id").join(catalog["repo_files"], F.col("file_id") == F.col("id"))
+    files = catalog["repo_files"].withColumnRenamed("id", "file_id")
+    touched = catalog["commit_files"].join(wanted, "commit_id").join(files, "file_id")
     places = F.array_append(enclosing_folders(F.col("file_path")), F.col("file_path"))
     terms = (
         said.select("commit_id", F.explode(F.array_append(words, opening)).alias("term"))

@@ -27,7 +27,8 @@ def system_noise_ranking(spark: SparkSession, source: Source) -> DataFrame:
     systems = catalog["system_configs"].withColumnRenamed("id", "system_config_id")
     is_rated = F.col("count").isNotNull()
     rank = F.rank().over(Window.partitionBy(is_rated).orderBy("median_noise"))
-    return systems.join(per_group(materialize(noises), ["system_config_id"], summarise), "system_config_id", "left").select(
+    summaries = per_group(materialize(noises), ["system_config_id"], summarise)
+    return systems.join(summaries, "system_config_id", "left").select(
         "system_config_id",
         json_text(F.col("cpu_info"), "brand").alias("brand"),
         F.coalesce("count", F.lit(0)).alias("n_cells"),

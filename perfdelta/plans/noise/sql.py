@@ -1,6 +1,6 @@
 """What the noise analyses return, as DuckDB SQL."""
 
-from perfdelta.plans.sql import CELL, CELLS, PAIRS
+from perfdelta.plans.sql import CELL, CELLS, MONTH, PAIRS
 
 SLOPE_OUTLIERS_SQL = f"""
 WITH {CELLS},
@@ -31,7 +31,8 @@ WITH {CELLS},
 noises AS (
     SELECT system_config_id, count(*) AS n, median(sd / mean) AS median_noise,
         quantile_cont(sd / mean, 0.9) AS p90_noise, rank() OVER (ORDER BY median_noise) AS noise_rank
-    FROM cells WHERE cells.n > 1 AND mean > 0 GROUP BY system_config_id
+    FROM cells SEMI JOIN system_configs ON id = system_config_id
+    WHERE cells.n > 1 AND mean > 0 GROUP BY system_config_id
 )
 SELECT id AS system_config_id, try(cpu_info ->> 'brand') AS brand, coalesce(n, 0) AS n_cells,
     median_noise, p90_noise, noise_rank
@@ -40,7 +41,7 @@ FROM system_configs LEFT JOIN noises ON noises.system_config_id = id
 
 SYSTEM_DRIFT_SQL = f"""
 WITH {CELLS},
-dated AS (SELECT *, date_trunc('month', make_timestamp(epoch_us(result_at)))::DATE AS month_start FROM samples WHERE slope > 0),
+dated AS (SELECT *, {MONTH} AS month_start FROM samples WHERE slope > 0),
 scaled AS (
     SELECT *, slope / median(slope) OVER cell AS multiple FROM dated WINDOW cell AS (PARTITION BY {CELL})
     QUALIFY count(DISTINCT month_start) OVER cell > 1

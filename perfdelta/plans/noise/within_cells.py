@@ -20,7 +20,8 @@ def slope_outliers(spark: SparkSession, source: Source, threshold: float = 3.5)
     def with_spread(groups: Groups, rows: DataFrame) -> DataFrame:
         enough = groups.totals(rows, n=F.count("*")).where(F.col("n") >= MIN_RESULTS)
         centred = groups.quantiles(enough, "slope", median_slope=0.5)
-        return groups.quantiles(centred.withColumn("distance", F.expr("abs(slope - median_slope)")), "distance", mad=0.5)
+        distances = centred.withColumn("distance", F.abs(F.col("slope") - F.col("median_slope")))
+        return groups.quantiles(distances, "distance", mad=0.5)
 
     catalog = Catalog(spark, source)
     outliers = (

@@ -1,6 +1,6 @@
 """Deciding what to measure next: affected commits, work lists, progress and the backlog."""
 
-from perfdelta.plans.planning.backlog import coverage_progress, remaining_cycles
+from perfdelta.plans.planning.backlog import coverage_progress, remaining_cycles, slot_coverage
 from perfdelta.plans.planning.impact import commits_to_measure, incoming_commit_impact
 from perfdelta.plans.planning.work_lists import plan_next_cycle
 
@@ -10,4 +10,5 @@ __all__ = [
     "incoming_commit_impact",
     "plan_next_cycle",
     "remaining_cycles",
+    "slot_coverage",
 ]

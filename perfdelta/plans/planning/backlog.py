@@ -4,12 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perfdelta.operators.joins import repeat_for_each
-from perfdelta.plans.planning.coverage import Requirements
+from perfdelta.plans.planning.coverage import SYSTEM_SLOT, Requirements
 from perfdelta.settings import DEFAULT_BASELINE, TARGET_RESULTS
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
 
 
+def slot_coverage(spark: SparkSession, source: Source, baseline: str = DEFAULT_BASELINE) -> DataFrame:
+    """List every required test on every system with its number of results, which may be 0."""
+    catalog = Catalog(spark, source)
+    required = Requirements(catalog, baseline)
+    return (
+        repeat_for_each(required.slots(), catalog.ids("system_configs", "system_config_id"))
+        .join(required.measured(catalog["results"]), SYSTEM_SLOT, "left")
+        .fillna(0, ["count_results"])
+    )
+
+
 def coverage_progress(
     spark: SparkSession, source: Source, baseline: str = DEFAULT_BASELINE, target_results: int = TARGET_RESULTS
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """How often the required tests have been measured.
 
 A *slot* is a suite, a commit it requires and one of its tests. Most slots of most systems have no
-result, so only the measured ones are ever listed; the others follow by subtraction.
+result, so sums go over the measured ones, and the others follow by subtraction.
 """
 
 from pyspark.sql import DataFrame
@@ -34,11 +34,11 @@ class Requirements:
         required = required_commits(catalog, baseline).select(*SUITE_COMMIT, "commit_hash")
         self.commits = materialize(required.join(sizes, "benchmark_id"))
 
-    def slots_among(self, rows: DataFrame) -> DataFrame:
-        """The rows whose suite, commit and test make a slot."""
-        own_tests = rows.join(self.tests, ["benchmark_id", "test_id"], "left_semi")
-        return own_tests.join(self.commits, SUITE_COMMIT, "left_semi")
+    def slots(self) -> DataFrame:
+        """The test matrix: every test of a suite at every commit that the suite requires."""
+        return self.commits.join(self.tests, "benchmark_id").select(*SUITE_COMMIT, "test_id")
 
     def measured(self, results: DataFrame) -> DataFrame:
         """``count_results`` of each system's slots that have any."""
-        return self.slots_among(result_counts(results))
+        own_tests = result_counts(results).join(self.tests, ["benchmark_id", "test_id"], "left_semi")
+        return own_tests.join(self.commits, SUITE_COMMIT, "left_semi")

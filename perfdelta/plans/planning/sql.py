@@ -12,7 +12,9 @@ FROM required JOIN benchmarks s ON s.id = benchmark_id
 
 INCOMING_COMMIT_IMPACT_SQL = f"""
 WITH {LOG}, {WATCHES},
-hits AS (SELECT commit_hash, benchmark_id, count(*) AS n_paths FROM new_paths JOIN watches USING (file_path) GROUP BY ALL)
+hits AS (
+    SELECT commit_hash, benchmark_id, count(*) AS n_paths FROM new_paths JOIN watches USING (file_path) GROUP BY ALL
+)
 SELECT commit_hash, benchmark_id, name AS benchmark_name, n_paths, {_SUITE_SIZE} AS n_tests
 FROM hits JOIN benchmarks s ON s.id = benchmark_id
 """
@@ -24,6 +26,11 @@ FROM slots JOIN benchmarks ON id = benchmark_id
 QUALIFY n = min(n) OVER (PARTITION BY system_config_id) AND n < 10
 """
 
+SLOT_COVERAGE_SQL = f"""
+WITH {SLOTS}
+SELECT system_config_id, benchmark_id, commit_id, test_id, n AS count_results FROM slots
+"""
+
 COVERAGE_PROGRESS_SQL = f"""
 WITH {SLOTS}
 SELECT system_config_id, benchmark_id, count(*) AS n_slots, count(*) FILTER (n = 0) AS n_untouched,

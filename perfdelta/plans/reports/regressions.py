@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from perfdelta.functions.durations import format_durations
 from perfdelta.functions.numbers import whole_percent
 from perfdelta.functions.times import MICROS_PER_SECOND
-from perfdelta.plans.cells import cells, parent_pairs, with_case, with_commit, with_scores
+from perfdelta.plans.cells import cell_moments, parent_pairs, with_case, with_commit, with_scores
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.schemas import CATALOG_TABLES
 
@@ -87,8 +87,13 @@ def with_whole_scores(changes: DataFrame) -> DataFrame:
     )
 
 
+def report_cells(catalog: Catalog, measure_type: str | None) -> DataFrame:
+    """Cells as the reports show them: in seconds, and with their commit's summary."""
+    return with_commit(cell_moments(catalog, measure_type, MICROS_PER_SECOND), catalog["commits"], "summary")
+
+
 def _named_changes(catalog: Catalog, measure_type: str) -> DataFrame:
-    return with_names(with_scores(parent_pairs(cells(catalog, measure_type, MICROS_PER_SECOND))), catalog)
+    return with_names(with_scores(parent_pairs(report_cells(catalog, measure_type))), catalog)
 
 
 def _series_order() -> list[Column]:

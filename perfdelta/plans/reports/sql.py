@@ -16,7 +16,8 @@ rounded AS (
     FROM times
 ),
 texts AS (
-    SELECT line, list(if(seconds < 0, '-', '') || number || [' s', ' ms', ' us', ' ns'][unit + 1] ORDER BY place) AS text
+    SELECT line,
+        list(if(seconds < 0, '-', '') || number || [' s', ' ms', ' us', ' ns'][unit + 1] ORDER BY place) AS text
     FROM rounded GROUP BY line
 )
 SELECT commit_id, commit_hash, summary, benchmark_name, system_config_id, function_name, x, y,

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfdelta.functions.times import MICROS_PER_SECOND
 from perfdelta.operators.moments import MOMENTS_SCHEMA, merge_moments, moments
-from perfdelta.plans.cells import CELL, at_stored_commits, cells, parent_pairs, usable_results, with_case, with_scores
-from perfdelta.plans.reports.regressions import NAMED_SERIES, with_names
+from perfdelta.plans.cells import CELL, at_stored_commits, parent_pairs, usable_results, with_case, with_scores
+from perfdelta.plans.reports.regressions import NAMED_SERIES, report_cells, with_names
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.changelog import ChangeLog
 from perfdelta.sources.folders import materialize
@@ -19,7 +18,7 @@ def cell_stats(spark: SparkSession, source: Source) -> DataFrame:
     Values are slopes over a million: seconds for times, millions of cycles for cycle counts.
     """
     catalog = Catalog(spark, source)
-    return with_names(cells(catalog, None, MICROS_PER_SECOND), catalog).select(
+    return with_names(report_cells(catalog, None), catalog).select(
         "commit_id",
         *NAMED_SERIES,
         "measure_type",
@@ -34,7 +33,7 @@ def cell_stats(spark: SparkSession, source: Source) -> DataFrame:
 
 def change_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Give the unrounded commit-against-parent statistics, for time and for cycles separately."""
-    pairs = parent_pairs(cells(Catalog(spark, source), None, MICROS_PER_SECOND))
+    pairs = parent_pairs(report_cells(Catalog(spark, source), None))
     return with_scores(pairs).selectExpr(
         *CELL,
         "measure_type",

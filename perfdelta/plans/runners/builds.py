@@ -28,9 +28,9 @@ def latest_digests(reports: DataFrame, name: str = "executable_hash") -> DataFra
 
 def review_builds(builds: DataFrame, catalog: Catalog) -> DataFrame:
     """Add the ``reason`` why a build cannot be recorded; null if its system and commit are stored."""
-    flagged = flag_matches(builds, catalog.ids("system_configs", "system_config_id"), "known_system")
-    flagged = flag_matches(flagged, catalog.ids("commits", "commit_id"), "known_commit")
-    reason = F.when(~F.col("known_system"), "unknown_system_config_id").when(~F.col("known_commit"), "unknown_commit_id")
+    flagged = flag_matches(builds, catalog.ids("system_configs", "system_config_id"), "known_system_config_id")
+    flagged = flag_matches(flagged, catalog.ids("commits", "commit_id"), "known_commit_id")
+    reason = F.coalesce(*(F.when(~F.col(f"known_{column}"), f"unknown_{column}") for column in BUILD))
     return flagged.select(*builds.columns, reason.alias("reason"))
 
 

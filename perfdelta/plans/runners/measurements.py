@@ -4,7 +4,7 @@ A run times a test at several iteration counts. The slope of the line through th
 cost of one call, free of the timer's own overhead, which ends up in the intercept.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perfdelta.functions.identifiers import stable_uuid
@@ -15,6 +15,7 @@ from perfdelta.settings import GOOD_FIT, MEASURE_TYPES
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.feed import of_kind
 from perfdelta.sources.folders import materialize
+from perfdelta.sources.schemas import RUN_COLUMNS
 from perfdelta.sources.store import Store, concurrently
 
 # The table that each id of a run must be found in.
@@ -42,8 +43,7 @@ INGESTED_COLUMNS = [
 
 def fit_measurements(spark: SparkSession, source: Source, threshold: float = GOOD_FIT) -> DataFrame:
     """Fit a line to each run's samples, and flag the runs whose fit is poor or impossible."""
-    fitted = fit_lines(of_kind(Catalog(spark, source)["runner_feed"], "run"))
-    lines = fitted.select("message_key", "n", "slope", "intercept", "r_squared").distinct()
+    lines = fit_lines(of_kind(Catalog(spark, source)["runner_feed"], "run"), "message_key")
     return lines.withColumn("accepted", F.coalesce(F.col("r_squared") >= threshold, F.lit(False)))
 
 
@@ -58,7 +58,9 @@ def ingest_measurements(spark: SparkSession, source: Source, target: str | None
 
 def ingest_runs(store: Store, feed: DataFrame) -> DataFrame:
     """Store the runs of ``feed`` as results or in quarantine, and return the valid ones."""
-    runs = materialize(as_results(review_runs(of_kind(feed, "run"), store).dropDuplicates(["message_key"])))
+    sent = of_kind(feed, "run").select(*RUN_COLUMNS)
+    reviewed = review_runs(sent, store).dropDuplicates(["message_key"])
+    runs = materialize(as_results(reviewed.join(fit_lines(sent, "message_key"), "message_key")))
     valid = runs.where(F.col("reason").isNull())
     concurrently(
         store.spark,
@@ -86,8 +88,8 @@ def review_runs(runs: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def as_results(runs: DataFrame) -> DataFrame:
-    """Add what a result has beyond its run. All of it follows from the message, so resends agree."""
-    return fit_lines(runs).withColumns(
+    """Add what a result has beyond its fitted run. All of it follows from the message, so resends agree."""
+    return runs.withColumns(
         {
             "id": stable_uuid("result", F.col("message_key")),
             "benchmark_duration_us": micros_between("started_at", "ended_at"),
@@ -102,11 +104,16 @@ def append_results(store: Store, results: DataFrame) -> None:
     A result that was stored before has the same ``result_at``, so only that stretch of the table is
     searched for its id.
     """
-    moment = F.unix_micros("result_at")
-    bounds = results.agg(F.min(moment), F.max(moment)).first()
-    stretch = F.col("result_at").between(*(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds))
+    stretch = stretch_of(results)
     concurrently(
         store.spark,
         lambda: store.append("results", results, among=stretch),
         lambda: store.append("result_messages", results, among=stretch),
     )
+
+
+def stretch_of(results: DataFrame) -> Column:
+    """A filter for the span of ``result_at`` that the rows cover. Scans use it to skip older files."""
+    moment = F.unix_micros("result_at")
+    bounds = results.agg(F.min(moment), F.max(moment)).first()
+    return F.col("result_at").between(*(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds))

@@ -43,7 +43,8 @@ SELECT system_config_id, commit_id, executable_hash AS recorded_hash, sha512(exe
     CASE WHEN recorded_hash IS NULL THEN 'unrecorded' WHEN actual_hash IS NULL THEN 'missing'
         WHEN recorded_hash != actual_hash THEN 'mismatch' ELSE 'ok' END AS reason,
     reason != 'ok' AS should_compile
-FROM needed LEFT JOIN compilations USING (system_config_id, commit_id) LEFT JOIN cached USING (system_config_id, commit_id)
+FROM needed LEFT JOIN compilations USING (system_config_id, commit_id)
+LEFT JOIN cached USING (system_config_id, commit_id)
 """
 
 DIGEST_ARTIFACT_FILES_SQL = f"""

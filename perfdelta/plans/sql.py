@@ -7,6 +7,7 @@ from perfdelta.settings import DEFAULT_BASELINE
 
 SERIES = "benchmark_id, system_config_id, function_id, x, y"
 CELL = f"{SERIES}, commit_id"
+MONTH = "date_trunc('month', make_timestamp(epoch_us(result_at)))::DATE"
 BASELINE_ID = f"(SELECT id FROM commits WHERE commit_hash = '{DEFAULT_BASELINE}')"
 
 SAME_SERIES = """a.benchmark_id = b.benchmark_id AND a.system_config_id = b.system_config_id
@@ -94,7 +95,8 @@ affected AS (
 ),
 required AS (
     SELECT benchmark_id, c.id AS commit_id, c.commit_hash,
-        bool_or(c.commit_hash = a.commit_hash) AS is_affected, bool_or(c.commit_hash = a.parent_hash) IS TRUE AS is_parent
+        bool_or(c.commit_hash = a.commit_hash) AS is_affected,
+        bool_or(c.commit_hash = a.parent_hash) IS TRUE AS is_parent
     FROM affected a JOIN commits c ON c.commit_hash IN (a.commit_hash, a.parent_hash) GROUP BY ALL
 ),
 counts AS (SELECT system_config_id, benchmark_id, commit_id, test_id, count(*) AS n FROM results GROUP BY ALL),
@@ -144,4 +146,4 @@ golden AS (
     FROM tests t LEFT JOIN first_answers r ON r.test_id = t.id
 )"""
 
-LAST_FILE_ID = "(SELECT coalesce(max(id), 0) FROM (SELECT id FROM repo_files UNION ALL SELECT file_id FROM commit_files))"
+LAST_FILE_ID = "(SELECT coalesce(max(id), 0) FROM (SELECT id FROM repo_files UNION SELECT file_id FROM commit_files))"

@@ -19,9 +19,8 @@ SMALLEST_HALF = 4
 
 def operand_sizes(max_size: Column) -> Column:
     """The descending sizes from ``max_size`` to 1, fewer than 70; none if it is null or below 1."""
-    halves = F.transform(
-        F.sequence(F.lit(0), F.lit(62)), lambda times: F.call_function("shiftright", max_size - 1, times) + 1
-    )
+    halvings = F.sequence(F.lit(0), F.length(F.bin(max_size)) - 1)
+    halves = F.transform(halvings, lambda times: F.call_function("shiftright", max_size - 1, times) + 1)
     halved = F.filter(halves, lambda size, index: (index == 0) | (size >= SMALLEST_HALF))
     counted_down = F.sequence(F.array_min(halved), F.lit(1), F.lit(-1))
     return F.when(max_size >= 1, F.array_union(halved, counted_down)).otherwise(F.array())

@@ -30,7 +30,7 @@ def scaling_exponents(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where("has_spread")
     )
-    fits = materialize(with_commit(fits, catalog["commits"]).drop("summary"))
+    fits = materialize(with_commit(fits, catalog["commits"]))
     parents = fits.selectExpr(*CURVE, "commit_hash AS parent_hash", "exponent AS parent_exponent")
     return fits.join(parents, [*CURVE, "parent_hash"], "left").select(
         *CURVE, "commit_id", "n_cells", "exponent", "unit_slope", "parent_exponent"

@@ -106,7 +106,7 @@ def regression_recovery(spark: SparkSession, source: Source) -> DataFrame:
     def place(groups: Groups, rows: DataFrame) -> DataFrame:
         return groups.totals(groups.running(rows, ["commit_id"], position=running_count()), length=F.count("*"))
 
-    points = materialize(per_group(materialize(cells(Catalog(spark, source)).drop("summary")), SERIES, place))
+    points = materialize(per_group(materialize(cells(Catalog(spark, source))), SERIES, place))
     slow_downs = with_scores(parent_pairs(points)).where("slower").select(
         *CELL, "length", (F.col("position") + 1).alias("start"), (F.col("a_mean") * RECOVERY_RATIO).alias("threshold")
     )

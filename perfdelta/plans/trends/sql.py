@@ -32,7 +32,8 @@ gaps AS (
 ),
 suspects AS (
     SELECT from_commit_id, to_commit_id, list(id ORDER BY id) AS ids
-    FROM (SELECT DISTINCT from_commit_id, to_commit_id FROM gaps) JOIN commits ON id > from_commit_id AND id <= to_commit_id
+    FROM (SELECT DISTINCT from_commit_id, to_commit_id FROM gaps)
+    JOIN commits ON id > from_commit_id AND id <= to_commit_id
     GROUP BY ALL
 )
 SELECT gaps.*, ratio >= 1.1 OR ratio <= 0.9 AS shifted, len(ids) AS n_suspects,

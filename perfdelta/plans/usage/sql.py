@@ -1,6 +1,8 @@
 """What the accounting jobs return or estimate, as DuckDB SQL."""
 
-_DATED = "dated AS (SELECT *, date_trunc('month', make_timestamp(epoch_us(result_at)))::DATE AS month_start FROM results)"
+from perfdelta.plans.sql import MONTH
+
+_DATED = f"dated AS (SELECT *, {MONTH} AS month_start FROM results)"
 
 MACHINE_TIME_ROLLUP_SQL = f"""
 WITH {_DATED}

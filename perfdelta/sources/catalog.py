@@ -6,29 +6,37 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from perfdelta.sources.folders import Folder
-from perfdelta.sources.schemas import TABLES
+from perfdelta.sources.schemas import CATALOG_TABLES, TABLES
 
 Source = str | Mapping[str, DataFrame]
 """A folder that holds each table as ``NAME.parquet``, or the tables themselves by name."""
 
+BASE_NOTE = "_BASE"
+"""A file in a table's folder that holds the path of another folder, whose rows belong to the table too."""
+
 
 class SchemaMismatch(ValueError):
     """A table's columns are not the declared ones."""
 
 
-def table_versions(folder: Folder, name: str) -> dict[int, str]:
-    """Entries of ``folder`` that hold the table: ``NAME.parquet``, ``NAME.v2.parquet`` and so on."""
-    pattern = re.compile(rf"{name}(?:\.v(\d+))?\.parquet")
-    matches = filter(None, map(pattern.fullmatch, folder.names(f"{name}.*")))
-    return {int(match[1] or 1): match[0] for match in matches}
+def finished_version(folder: Folder, name: str) -> str | None:
+    """Path of the newest of ``NAME.parquet``, ``NAME.v2.parquet`` and so on that was written in full."""
+    version = _highest_version(name, folder.finished(f"{name}.*"))
+    return _version_path(folder, name, version) if version else None
+
 
+def unused_version(folder: Folder, name: str) -> str:
+    """Path for the table's next version, past any that a failed write left behind."""
+    return _version_path(folder, name, _highest_version(name, folder.names(f"{name}.*")) + 1)
 
-def finished_version(folder: Folder, name: str) -> str | None:
-    """Path of the newest version that Spark finished writing."""
-    for _, entry in sorted(table_versions(folder, name).items(), reverse=True):
-        if f"{entry}/_SUCCESS" in folder:
-            return folder / entry
-    return None
+
+def _highest_version(name: str, entries: list[str]) -> int:
+    matches = (re.fullmatch(rf"{name}(?:\.v(\d+))?\.parquet", entry) for entry in entries)
+    return max((int(match[1] or 1) for match in matches if match), default=0)
+
+
+def _version_path(folder: Folder, name: str, version: int) -> str:
+    return folder / (f"{name}.parquet" if version == 1 else f"{name}.v{version}.parquet")
 
 
 class Catalog:
@@ -43,12 +51,12 @@ class Catalog:
         return name in self._frames or self.location(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = TABLES[name]
-        if path := self.location(name):
-            return self.spark.read.schema(table.ddl).parquet(path).selectExpr(*table.columns)
-        if name not in self._frames:
-            raise KeyError(f"the catalogue has no table {name}")
-        return self._frames[name].selectExpr(*table.columns)
+        path = self.location(name)
+        return self._read(name, path) if path else self._frame(name).selectExpr(*TABLES[name].columns)
+
+    def stored_tables(self) -> list[str]:
+        """Names of the catalogue's own tables. ``benchmark_files`` is among them once a job has written it."""
+        return [name for name in CATALOG_TABLES if name != "benchmark_files" or name in self]
 
     def location(self, name: str) -> str | None:
         """Where the table's current files are, or None if it has none."""
@@ -68,9 +76,20 @@ class Catalog:
     def check_schema(self, name: str) -> None:
         """Raise :class:`SchemaMismatch` unless the table has exactly the declared columns and types."""
         path = self.location(name)
-        stored = self.spark.read.parquet(path) if path else self._frames[name]
+        stored = self.spark.read.parquet(path) if path else self._frame(name)
         declared, found = set(TABLES[name].columns.items()), set(stored.dtypes)
         if declared != found:
             raise SchemaMismatch(
                 f"{name}: declared {sorted(declared - found)} but found {sorted(found - declared)}"
             )
+
+    def _read(self, name: str, path: str) -> DataFrame:
+        rows = self.spark.read.schema(TABLES[name].ddl).parquet(path).selectExpr(*TABLES[name].columns)
+        if TABLES[name].bulky and BASE_NOTE in (folder := Folder(self.spark, path)):
+            return self._read(name, folder.read_note(BASE_NOTE)).unionByName(rows)
+        return rows
+
+    def _frame(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            raise KeyError(f"the catalogue has no table {name}")
+        return self._frames[name]

@@ -10,56 +10,61 @@ from perfdelta.sources.folders import Folder
 
 
 class ChangeLog:
-    """Upserts over Parquet: folder ``batch=N`` holds batch N's rows, and a key's newest row counts.
+    """Upserts over Parquet: ``epoch=E/batch=N`` holds batch N's rows, and a key's newest row counts.
 
-    Every ``snapshot_every``-th batch holds the whole table, so a reader never opens more folders
-    than that. Writing a batch again adds only copies of its rows, which readers collapse.
+    The first batch of an epoch also writes the rows that it did not change. Readers therefore open
+    only the newest epoch, and the older ones can be expired.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 32
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], batches_per_epoch: int = 32):
         self.key = list(key)
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._snapshot_every = snapshot_every
+        self._batches_per_epoch = batches_per_epoch
 
     def upsert(self, batch_no: int, rows: DataFrame) -> None:
-        """Record ``rows``, one per key, as the changes of batch ``batch_no``."""
-        if self._is_snapshot(batch_no):
+        """Record ``rows``, one per key, as a batch. Doing so again only adds copies, which readers collapse."""
+        earlier = self._current_batches(before=batch_no)
+        if earlier and self._epoch(earlier[0]) != self._epoch(batch_no):
             rows = join_null_safe(self.read(before=batch_no), rows, self.key, "left_anti").unionByName(rows)
-        rows.write.parquet(self._folder / f"batch={batch_no}", mode="append")
+        rows.write.parquet(self._path(batch_no), mode="append")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch.
 
         ``matching`` holds some of the key columns and keeps only rows that agree with one of its own.
         """
-        rows = self._scan(self._paths(before))
+        rows = self._scan(self._current_batches(before))
         if matching is not None:
             rows = join_null_safe(rows, matching, matching.columns, "left_semi")
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"))
         return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age", "batch")
 
     def written_by(self, batch_no: int) -> DataFrame:
-        """The rows that one batch wrote: those it changed, or all if it is a snapshot."""
-        return self._scan([self._folder / f"batch={batch_no}"]).drop("batch")
+        """The rows that one batch wrote, which include all that it changed."""
+        return self._scan([batch_no]).drop("batch")
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+    def _current_batches(self, before: int | None) -> list[int]:
+        """The finished batches of the newest epoch that has any."""
+        for epoch in sorted(_numbers(self._folder.names("epoch=*")), reverse=True):
+            finished = _numbers(self._folder.finished(f"epoch={epoch}/batch=*"))
+            if batches := [number for number in finished if before is None or number < before]:
+                return batches
+        return []
+
+    def _scan(self, batches: Sequence[int]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, batch bigint")
-        return reader.option("basePath", self._folder.path).parquet(*paths) if paths else reader.parquet()
-
-    def _is_snapshot(self, batch_no: int) -> bool:
-        return batch_no > 0 and batch_no % self._snapshot_every == 0
-
-    def _paths(self, before: int | None) -> list[str]:
-        """The finished batches, newest first, back to the last snapshot."""
-        paths = []
-        numbers = [int(name.removeprefix("batch=")) for name in self._folder.names("batch=*")]
-        for number in sorted(numbers, reverse=True):
-            if (before is None or number < before) and f"batch={number}/_SUCCESS" in self._folder:
-                paths.append(self._folder / f"batch={number}")
-                if self._is_snapshot(number):
-                    break
-        return paths
+        if not batches:
+            return reader.parquet()
+        return reader.option("basePath", self._epoch(batches[0])).parquet(*map(self._path, batches))
+
+    def _epoch(self, batch_no: int) -> str:
+        return self._folder / f"epoch={batch_no // self._batches_per_epoch}"
+
+    def _path(self, batch_no: int) -> str:
+        return f"{self._epoch(batch_no)}/batch={batch_no}"
+
+
+def _numbers(names: list[str]) -> list[int]:
+    return [int(name.partition("=")[2]) for name in names]

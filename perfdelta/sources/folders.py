@@ -39,9 +39,10 @@ class Folder:
     """A folder on any file system that the session's Hadoop configuration knows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(str(path))
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._system.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -51,20 +52,41 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The absolute location, with its scheme."""
-        return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+        """The path with its special characters escaped."""
+        return self._hadoop_path(self.path).toUri().toASCIIString()
 
     def names(self, pattern: str = "*") -> list[str]:
         """Names of the entries that match a glob pattern; none if the folder does not exist."""
-        found = self._system.globStatus(self._hadoop_path(self / pattern)) or []
-        return sorted(entry.getPath().getName() for entry in found)
+        return sorted(path.getName() for path in self._glob(pattern))
+
+    def finished(self, pattern: str) -> list[str]:
+        """Names of the matching sub-folders that Spark finished writing."""
+        return sorted(path.getParent().getName() for path in self._glob(f"{pattern}/_SUCCESS"))
 
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
         self._system.createNewFile(self._hadoop_path(self / name))
 
+    def write_note(self, name: str, text: str) -> None:
+        """Create a small text file."""
+        stream = self._system.create(self._hadoop_path(self / name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_note(self, name: str) -> str:
+        stream = self._system.open(self._hadoop_path(self / name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def receive(self, path: str, name: str) -> None:
         """Move finished output in under ``name``, so that readers see all of it at once."""
         self._system.mkdirs(self._hadoop_path(self.path))
         if not self._system.rename(self._hadoop_path(path), self._hadoop_path(self / name)):
             raise OSError(f"could not move {path} to {self / name}")
+
+    def _glob(self, pattern: str) -> list:
+        return [entry.getPath() for entry in self._system.globStatus(self._hadoop_path(self / pattern)) or []]

@@ -5,10 +5,14 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
+    """``unique`` lists further columns that never repeat. A ``bulky`` table is not copied to be added to."""
+
     columns: dict[str, str]
     key: tuple[str, ...] = ("id",)
+    unique: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    bulky: bool = False
 
     @property
     def ddl(self) -> str:
@@ -23,21 +27,21 @@ CATALOG_TABLES = {
             generate_function="string",
             hash_function="string",
             watched_paths="array<string>",
-        )
+        ),
+        unique=("name",),
     ),
     "bench_functions": Table(
-        dict(id="bigint", name="string", benchmark_id="bigint", x_label="string", y_label="string")
+        dict(id="bigint", name="string", benchmark_id="bigint", x_label="string", y_label="string"), unique=("name",)
     ),
     "tests": Table(
         dict(id="bigint", function_id="bigint", x="bigint", y="bigint", hash_value="int", seed_value="double")
     ),
     "system_configs": Table(dict(id="string", cpu_info="string", os_info="string", created_at="timestamp")),
     "commits": Table(
-        dict(
-            id="bigint", commit_hash="string", parent_hash="string", summary="string", commit_time="timestamp"
-        )
+        dict(id="bigint", commit_hash="string", parent_hash="string", summary="string", commit_time="timestamp"),
+        unique=("commit_hash",),
     ),
-    "repo_files": Table(dict(id="bigint", file_path="string")),
+    "repo_files": Table(dict(id="bigint", file_path="string"), unique=("file_path",)),
     "commit_files": Table(
         dict(commit_id="bigint", file_id="bigint"), key=("commit_id", "file_id"), sort_by=("file_id",)
     ),
@@ -64,6 +68,7 @@ CATALOG_TABLES = {
             result_at="timestamp",
         ),
         partition_by=("system_config_id",),
+        bulky=True,
     ),
 }
 
@@ -115,6 +120,12 @@ INCOMING_TABLES = {
     ),
 }
 
+RUN_COLUMNS = {
+    name: kind
+    for name, kind in INCOMING_TABLES["runner_feed"].columns.items()
+    if name not in ("kind", "host", "executable")
+}
+
 QUARANTINE_TABLES = {
     "rejected_headers": Table(
         dict(
@@ -127,9 +138,7 @@ QUARANTINE_TABLES = {
         ),
         key=("chunk_no", "line_no", "commit_hash"),
     ),
-    "rejected_runs": Table(
-        {**INCOMING_TABLES["runner_feed"].columns, "reason": "string"}, key=("message_key",)
-    ),
+    "rejected_runs": Table({**RUN_COLUMNS, "reason": "string"}, key=("message_key",)),
     "rejected_builds": Table(
         dict(
             message_key="string",

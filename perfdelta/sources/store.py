@@ -1,8 +1,9 @@
 """Write access to a catalogue, as plain Parquet folders. Nothing is ever deleted or overwritten.
 
-Jobs read from a source folder and write to a target folder. The first write of a table carries its
-stored rows over; from then on the target's copy is the one that is read, and appends write only new
-rows. Source and target may be the same folder. One job writes to a target at a time.
+Jobs read from a source folder and write to a target folder, which may be the same. The first write of
+a table carries its stored rows over; from then on the target's table is the one that is read, and
+appends write only new rows. The results are too large to carry over, so their folder in the target
+names the source's as its base instead. One job writes to a target at a time.
 """
 
 import secrets
@@ -14,7 +15,7 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from perfdelta.sources.catalog import Catalog, Source, finished_version, table_versions
+from perfdelta.sources.catalog import BASE_NOTE, Catalog, Source, finished_version, unused_version
 from perfdelta.sources.folders import Folder, new_shared_folder
 from perfdelta.sources.schemas import TABLES
 
@@ -51,6 +52,10 @@ class Store(Catalog):
         fresh = rows.join(taken, list(table.key), "left_anti")
         if path := finished_version(self.target, name):
             self._write(name, fresh, path, "append")
+        elif table.bulky and (base := self.location(name)):
+            path = unused_version(self.target, name)
+            Folder(self.spark, path).write_note(BASE_NOTE, base)
+            self._write(name, fresh, path, "append")
         else:
             self.replace(name, stored.unionByName(fresh))
 
@@ -69,9 +74,7 @@ class Store(Catalog):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Write the table's next version, which readers switch to once it is complete."""
-        version = max(table_versions(self.target, name), default=0) + 1
-        entry = f"{name}.parquet" if version == 1 else f"{name}.v{version}.parquet"
-        self._write(name, rows, self.target / entry, "errorifexists")
+        self._write(name, rows, unused_version(self.target, name), "errorifexists")
 
     def _write(self, name: str, rows: DataFrame, path: str, mode: str) -> None:
         table = TABLES[name]

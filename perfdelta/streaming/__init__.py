@@ -1,4 +1,8 @@
-"""Streaming jobs, which keep tables current as exports, runner messages and results arrive."""
+"""Streaming jobs, which keep tables current as exports, runner messages and results arrive.
+
+Each job takes in what is new in its ``inbox`` folder and keeps its table and checkpoint under ``target``.
+Without an inbox, it streams the source's stored table instead.
+"""
 
 from perfdelta.streaming.feed import (
     stream_answer_watch,

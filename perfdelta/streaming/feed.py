@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from perfdelta.functions.times import MICROS_PER_MINUTE, micros_between
 from perfdelta.plans.runners.builds import BUILD, reported_files, review_builds
-from perfdelta.plans.runners.measurements import INGESTED_COLUMNS, ingest_runs
+from perfdelta.plans.runners.measurements import INGESTED_COLUMNS, ingest_runs, stretch_of
 from perfdelta.sources.catalog import Source
 from perfdelta.sources.feed import messages
-from perfdelta.sources.schemas import TABLES
+from perfdelta.sources.schemas import RUN_COLUMNS
 from perfdelta.sources.store import Store
 from perfdelta.streaming.live_table import LiveTable, RolledUpTable
 
@@ -27,13 +27,15 @@ class LiveIngest(LiveTable):
 
     name = "ingest_results"
     input_table = "runner_feed"
-    input_columns = tuple(column for column in TABLES["runner_feed"].columns if column not in ("host", "executable"))
+    input_columns = ("kind", *RUN_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         ingest_runs(self.store, batch)
 
     def read(self) -> DataFrame:
-        return self.store.or_empty("results").join(self.store.or_empty("result_messages"), "id").select(*INGESTED_COLUMNS)
+        origins = self.store.or_empty("result_messages")
+        results = self.store.or_empty("results").where(stretch_of(origins))
+        return results.join(origins, "id").select(*INGESTED_COLUMNS)
 
 
 class LiveBuildDigests(RolledUpTable):
@@ -51,7 +53,9 @@ class LiveBuildDigests(RolledUpTable):
             f"{digest}, n bigint, latest struct<sent_at:timestamp,message_key:string>",
             [*BUILD, "executable_hash"],
         )
-        self.summary = self.change_log("digests", f"{digest}, built_at timestamp, n_builds bigint, n_digests bigint", BUILD)
+        self.summary = self.change_log(
+            "digests", f"{digest}, built_at timestamp, n_builds bigint, n_digests bigint", BUILD
+        )
 
     def updates(self, arrivals: DataFrame) -> DataFrame:
         return (
@@ -158,21 +162,29 @@ class LiveThroughput(LiveTable):
         return self._hours.read()
 
 
-def stream_ingest_results(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def stream_ingest_results(
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Stream the feed's runs into the results table, each exactly once, and return those appended."""
-    return LiveIngest(Store(spark, source, target)).replay()
+    return LiveIngest(Store(spark, source, target)).catch_up(inbox)
 
 
-def stream_build_digests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def stream_build_digests(
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Stream the build reports into a table of latest digests, which exposes irreproducible builds."""
-    return LiveBuildDigests(Store(spark, source, target)).replay()
+    return LiveBuildDigests(Store(spark, source, target)).catch_up(inbox)
 
 
-def stream_answer_watch(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def stream_answer_watch(
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Stream the runs into a per-test count of the answers that differ from the golden digest."""
-    return LiveAnswers(Store(spark, source, target)).replay()
+    return LiveAnswers(Store(spark, source, target)).catch_up(inbox)
 
 
-def stream_runner_throughput(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def stream_runner_throughput(
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Stream the runs into each system's hourly throughput; late runs revise hours already written."""
-    return LiveThroughput(Store(spark, source, target)).replay()
+    return LiveThroughput(Store(spark, source, target)).catch_up(inbox)

@@ -55,6 +55,8 @@ class LiveCommits(LiveTable):
         return commits.join(files, "commit_hash", "left").join(suites, "commit_hash", "left").fillna(0)
 
 
-def stream_new_commits(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def stream_new_commits(
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Stream the log exports into a table of the commits that are new, with the suites each affects."""
-    return LiveCommits(Store(spark, source, target)).replay()
+    return LiveCommits(Store(spark, source, target)).catch_up(inbox)

@@ -61,27 +61,36 @@ class LiveTable(ABC):
             .start()
         )
 
-    def replay(self, deliveries: int = 3) -> DataFrame:
-        """Fill the table from the stored ``input_table``, and return it.
+    def catch_up(self, inbox: str | None = None) -> DataFrame:
+        """Take in the files that are new in ``inbox``, or else replay the stored table, and return the result."""
+        if inbox is None:
+            self.replay()
+        else:
+            self._drain(inbox)
+        return self.read()
+
+    def replay(self, deliveries: int = 3) -> None:
+        """Backfill from the stored ``input_table``.
 
-        All rows are dealt out to several deliveries, regardless of their time. The stream is stopped
-        after each delivery and restarted from its checkpoint for the next. A replay that was
-        interrupted goes on with the deliveries that are left.
+        All its rows are dealt out to several deliveries, regardless of their time. The stream stops
+        after each delivery and restarts from its checkpoint for the next, and so does a replay that
+        was interrupted.
         """
-        spark = self.store.spark
-        inbox = Folder(spark, self.folder / "inbox")
         if "outbox" not in self.folder:
             dealt = self.folder / f"dealt-{uuid.uuid4().hex}"
             turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)).alias("delivery")
             self.store[self.input_table].select(*self.input_columns, turn).write.parquet(dealt, partitionBy="delivery")
             self.folder.receive(dealt, "outbox")
-        outbox = Folder(spark, self.folder / "outbox")
-        inbox.mark("_OPEN")
-        for delivery in outbox.names("delivery=*") or [None]:
-            if delivery:
-                inbox.receive(outbox / delivery, delivery)
-            self.start(read_inbox(spark, self.input_table, inbox.path)).awaitTermination()
-        return self.read()
+        outbox, inbox = (Folder(self.store.spark, self.folder / name) for name in ("outbox", "inbox"))
+        waiting = outbox.names("delivery=*")
+        for delivery in waiting:
+            inbox.receive(outbox / delivery, delivery)
+            self._drain(inbox.path)
+        if not waiting and "inbox" in self.folder:
+            self._drain(inbox.path)
+
+    def _drain(self, inbox: str) -> None:
+        self.start(read_inbox(self.store.spark, self.input_table, inbox)).awaitTermination()
 
     def change_log(self, name: str, schema: str, key: Sequence[str]) -> ChangeLog:
         return ChangeLog(self.store.spark, self.folder / name, schema, key)

@@ -47,12 +47,10 @@ class LiveReport(LiveTable):
         self._cells.upsert(batch_no, batch)
         commits = self.store["commits"]
         changed = with_commit(self._cells.written_by(batch_no).select("commit_id").distinct(), commits)
-        family = (
-            commits.join(changed.selectExpr("explode(array(commit_hash, parent_hash)) AS commit_hash"), "commit_hash", "left_semi")
-            .unionByName(commits.join(changed.selectExpr("commit_hash AS parent_hash"), "parent_hash", "left_semi"))
-            .selectExpr("id AS commit_id")
-        )
-        cells = materialize(with_commit(self._cells.read(matching=family), commits).drop("summary"))
+        own_and_parents = changed.selectExpr("explode(array(commit_hash, parent_hash)) AS commit_hash")
+        children = commits.join(changed.selectExpr("commit_hash AS parent_hash"), "parent_hash", "left_semi")
+        family = commits.join(own_and_parents, "commit_hash", "left_semi").unionByName(children)
+        cells = materialize(with_commit(self._cells.read(matching=family.selectExpr("id AS commit_id")), commits))
         rows = with_whole_scores(with_names(with_scores(parent_pairs(cells)), self.store))
         self._report.upsert(batch_no, rows.select(*self._report.key, "a_n", "b_n", *TIME_COLUMNS, "rel_diff", "sigmas"))
 
@@ -152,18 +150,26 @@ class LiveSessions(LiveTable):
         )
 
 
-def stream_regression_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def stream_regression_report(
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Stream the results into a report that stays current; late parent results revise their children's rows."""
-    return LiveReport(Store(spark, source, target)).replay()
+    return LiveReport(Store(spark, source, target)).catch_up(inbox)
 
 
 def stream_test_coverage(
-    spark: SparkSession, source: Source, target: str | None = None, baseline: str = DEFAULT_BASELINE
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    inbox: str | None = None,
+    baseline: str = DEFAULT_BASELINE,
 ) -> DataFrame:
     """Stream the results into a table of each required commit's started and finished tests per system."""
-    return LiveCoverage(Store(spark, source, target), baseline).replay()
+    return LiveCoverage(Store(spark, source, target), baseline).catch_up(inbox)
 
 
-def stream_runner_sessions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def stream_runner_sessions(
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Stream the results into each system's working sessions, to see when runners worked and stalled."""
-    return LiveSessions(Store(spark, source, target)).replay()
+    return LiveSessions(Store(spark, source, target)).catch_up(inbox)

@@ -10,7 +10,8 @@ from tests.support import at, commit_hash, write_catalog
 SYSTEMS = [f"system-{name}" for name in ("0", "1", "2", "a", "b", "é")]
 UNKNOWN_SYSTEM = "system/unknown=7"
 
-ODD_TEXTS = ["", " padded ", 'say "hi", twice', "back\\slash\\", "line\nbreak", "crlf\r\nend\r", "説明 🙂", "\\N", "#", '""']
+ODD_TEXTS = ["", " padded ", 'say "hi", twice', "back\\slash\\", "line\nbreak", "crlf\r\nend\r", "説明 🙂"]
+ODD_TEXTS += ["\\N", "#", '""']
 PATHS = [
     *(f"src/core/file{number}.c" for number in range(12)),
     *(f"src/Core/deep/er/{text}.h" for text in ODD_TEXTS),
@@ -78,7 +79,8 @@ def _suites():
 
 
 def _functions():
-    functions = [("big_add", 1, "b"), ("big_sqrt", 1, None), ("Big_div", 2, "b"), ("lost_mul", 5, "b"), ("idle_mul", 4, "b")]
+    functions = [("big_add", 1, "b"), ("big_sqrt", 1, None), ("Big_div", 2, "b")]
+    functions += [("lost_mul", 5, "b"), ("idle_mul", 4, "b")]
     return [
         dict(id=number, name=name, benchmark_id=suite, x_label="a", y_label=label)
         for number, (name, suite, label) in enumerate(functions, 1)
@@ -136,7 +138,8 @@ def _links(chance, ids):
     links = {(max(ids) + 2, 1), (-5, 1), (ids[30], 3 * len(PATHS)), (ids[31], 3 * len(PATHS))}
     for number, commit in enumerate(ids):
         start = chance.randrange(22)
-        files = [*range(start, start + chance.randrange(4)), *chance.sample(range(len(PATHS)), 3), _mostly(chance, 22, 0, 1, 2, share=0.3)]
+        files = [*range(start, start + chance.randrange(4)), *chance.sample(range(len(PATHS)), 3)]
+        files.append(_mostly(chance, 22, 0, 1, 2, share=0.3))
         if number % 20 == 7:
             files += chance.sample(range(25, len(PATHS)), 70)
         links |= {(commit, 3 * file + 1) for file in files if number % 13}
@@ -153,30 +156,30 @@ def _results(chance, ids, tests):
                 continue
             for test in [*tests, dict(id=99, function_id=1, x=1)]:
                 suite = {1: 1, 2: 1, 3: 2}.get(test["function_id"]) or chance.choice([1, 4, 9])
-                level = speed * factor * (test["x"] + 1) ** 3 * _mostly(chance, 0.37, 0.0, -1.0, 0.2, 3e6, 1e-5, share=0.05)
-                noise = _mostly(chance, 0.02, 0.0, 0.3, share=0.25)
-                count = 300 if (number, factor, test["id"]) in [(20, 1, 1), (21, 1, 1)] else _mostly(chance, 3, 1, 2, 11, share=0.4)
-                slopes = [level * math.exp(chance.gauss(0, noise)) for _ in range(count)]
-                for slope in slopes:
-                    rows.append(
-                        dict(
-                            id=f"result-{len(rows)}",
-                            measure_type=_mostly(chance, "time", "cycles", "cycles", "Time"),
-                            x=[1.0, 2.0, 4.0],
-                            y=_mostly(chance, [slope, 2 * slope, 4 * slope], [], [1.0, None, 2.0], [math.nan] * 3, share=0.02),
-                            r_squared=_mostly(chance, 0.999, 0.5, 0.99, math.nan),
-                            slope=_mostly(chance, slope, math.nan, math.inf, -math.inf, slopes[0], slopes[0]),
-                            intercept=0.0,
-                            iterations=4,
-                            benchmark_id=suite,
-                            system_config_id=system,
-                            commit_id=commit,
-                            test_id=test["id"],
-                            benchmark_duration_us=chance.randrange(-50, 5000),
-                            result_at=at(chance.choice([0, -175_680, -400_000]) + 5 * chance.randrange(-150, 150)),
-                        )
-                    )
-    return rows
+                scale = _mostly(chance, 0.37, 0.0, -1.0, 0.2, 3e6, 1e-5, share=0.05)
+                level = speed * factor * (test["x"] + 1) ** 3 * scale
+                is_hot = (number, factor, test["id"]) in [(20, 1, 1), (21, 1, 1)]
+                slot = dict(benchmark_id=suite, system_config_id=system, commit_id=commit, test_id=test["id"])
+                rows += [slot | measurement for measurement in _measurements(chance, level, is_hot)]
+    return [row | dict(id=f"result-{number}") for number, row in enumerate(rows)]
+
+
+def _measurements(chance, level, is_hot):
+    noise = _mostly(chance, 0.02, 0.0, 0.3, share=0.25)
+    count = 300 if is_hot else _mostly(chance, 3, 1, 2, 11, share=0.4)
+    slopes = [level * math.exp(chance.gauss(0, noise)) for _ in range(count)]
+    for slope in slopes:
+        yield dict(
+            measure_type=_mostly(chance, "time", "cycles", "cycles", "Time"),
+            x=[1.0, 2.0, 4.0],
+            y=_mostly(chance, [slope, 2 * slope, 4 * slope], [], [1.0, None, 2.0], [math.nan] * 3, share=0.02),
+            r_squared=_mostly(chance, 0.999, 0.5, 0.99, math.nan),
+            slope=_mostly(chance, slope, math.nan, math.inf, -math.inf, slopes[0], slopes[0]),
+            intercept=0.0,
+            iterations=4,
+            benchmark_duration_us=chance.randrange(-50, 5000),
+            result_at=at(chance.choice([0, -175_680, -400_000]) + 5 * chance.randrange(-150, 150)),
+        )
 
 
 def _exports(chance, commits):
@@ -193,7 +196,8 @@ def _exports(chance, commits):
             lines += [hashes[number] + _mostly(chance, f" {parent}", *odd_endings, share=0.3)]
             lines += chance.choices([*paths, ""], k=chance.randrange(5))
             for _ in range(chance.randrange(3)):
-                objects.append(dict(commit_hash=hashes[number], message=chance.choice(messages), epoch=chance.choice(epochs)))
+                message, epoch = chance.choice(messages), chance.choice(epochs)
+                objects.append(dict(commit_hash=hashes[number], message=message, epoch=epoch))
         text = chance.choice(["\n", "\r\n"]).join(lines + chance.choice([[], [""]]))
         chunks.append(dict(chunk_no=chunk_no, log_text=text, commit_objects=_mostly(chance, objects, None, share=0.15)))
     return chunks
@@ -239,10 +243,18 @@ def _feed(chance, ids):
 def _requests(chance):
     requests = []
     for number in chance.sample(range(200), 70):
-        names = [_mostly(chance, f"f{number}_{index}", None, "big_add", "shared", f"f{number}_0") for index in range(chance.randrange(3))]
-        specs = [dict(name=name, x_label=_mostly(chance, "a", None, share=0.03), y_label=chance.choice([None, "b", ""])) for name in names]
+        odd_names = [None, "big_add", "shared", f"f{number}_0"]
+        names = [_mostly(chance, f"f{number}_{index}", *odd_names) for index in range(chance.randrange(3))]
+        specs = [
+            dict(name=name, x_label=_mostly(chance, "a", None, share=0.03), y_label=chance.choice([None, "b", ""]))
+            for name in names
+        ]
         extras = [
-            dict(function_name=_mostly(chance, name, None, "big_add", share=0.2), x=_mostly(chance, 7, None), y=chance.choice([None, 3]))
+            dict(
+                function_name=_mostly(chance, name, None, "big_add", share=0.2),
+                x=_mostly(chance, 7, None),
+                y=chance.choice([None, 3]),
+            )
             for name in names[:1] * chance.randrange(3)
         ]
         requests.append(
@@ -252,7 +264,9 @@ def _requests(chance):
                 generate_function=_mostly(chance, "draw_integer", None, share=0.03),
                 hash_function=_mostly(chance, "digest_integer", None, share=0.03),
                 max_size=2**63 - 1 if len(requests) == 0 else chance.choice([None, -4, 0, 1, 2, 6, 7, 9, 27]),
-                watched_paths=_mostly(chance, chance.choices([PATHS[0], "planned.c", "wish.c"], k=3), None, [], [None], share=0.2),
+                watched_paths=_mostly(
+                    chance, chance.choices([PATHS[0], "planned.c", "wish.c"], k=3), None, [], [None], share=0.2
+                ),
                 function_specs=_mostly(chance, specs, None, [None]),
                 extra_cases=_mostly(chance, extras, None, [None]),
             )

@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -29,8 +30,8 @@ def at(minutes: float = 0) -> datetime:
 def result(commit_id: int, slope: float, test_id: int = 1, **columns) -> dict:
     """A ``results`` row of suite 1 on system ``s``, unless the columns say otherwise."""
     usual = dict(id=str(uuid.uuid4()), measure_type="time", benchmark_id=1, system_config_id="s", result_at=at())
-    line = dict(x=[1.0, 2.0], y=[slope, 2 * slope], intercept=0.0, r_squared=1.0, iterations=2, benchmark_duration_us=100)
-    return usual | line | dict(commit_id=commit_id, slope=float(slope), test_id=test_id) | columns
+    line = dict(x=[1.0, 2.0], y=[slope, 2 * slope], slope=float(slope), intercept=0.0, r_squared=1.0, iterations=2)
+    return usual | line | dict(commit_id=commit_id, test_id=test_id, benchmark_duration_us=100) | columns
 
 
 def chain(length: int) -> list[dict]:
@@ -54,12 +55,15 @@ def write_catalog(folder, **tables: list[dict]) -> str:
     """Write a catalogue folder. Tables that are not given are empty, and columns that are not given null."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name in GIVEN_TABLES:
-        columns = ", ".join(f"NULL::{_duckdb_type(kind)} AS {column}" for column, kind in TABLES[name].columns.items())
-        empty = duckdb.sql(f"SELECT {columns}").to_arrow_table()
-        pq.write_table(empty.from_pylist(tables.get(name, []), empty.schema), f"{folder}/{name}.parquet")
+        write_table(f"{folder}/{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
+def write_table(path, name: str, rows: list[dict]) -> None:
+    columns = ", ".join(f"NULL::{_duckdb_type(kind)} AS {column}" for column, kind in TABLES[name].columns.items())
+    pq.write_table(pa.Table.from_pylist(rows, duckdb.sql(f"SELECT {columns}").to_arrow_table().schema), path)
+
+
 def _duckdb_type(kind: str) -> str:
     if kind.startswith("array<"):
         return _duckdb_type(kind[6:-1]) + "[]"

@@ -36,7 +36,8 @@ def test_segments_are_those_of_trying_every_cut(spark, whole_or_split):
         return ((values - values.mean()) ** 2).sum()
 
     def cut(cells):
-        best, place = min(((cost(cells[:k]) + cost(cells[k:]), k) for k in range(2, len(cells) - 1)), default=(math.inf, 0))
+        options = [(cost(cells[:k]) + cost(cells[k:]), k) for k in range(2, len(cells) - 1)]
+        best, place = min(options, default=(math.inf, 0))
         return cut(cells[:place]) + cut(cells[place:]) if cost(cells) - best > 0.02 else [cells]
 
     all_series = grouped(run_sql(whole_or_split, f"WITH {CELLS} FROM cells WHERE mean > 0 ORDER BY commit_id"), SERIES)
@@ -63,7 +64,8 @@ def test_smoke_tests_are_the_greedy_cover(spark, whole_or_split):
         uncaught, pick_no = set().union(*catches.values()), 0
         while uncaught:
             case, pick_no = max(catches, key=lambda case: len(catches[case] & uncaught)), pick_no + 1
-            expected.append(dict(zip(CASE, case), benchmark_id=suite, pick_no=pick_no, n_caught=len(catches[case] & uncaught)))
+            caught = catches[case] & uncaught
+            expected.append(dict(zip(CASE, case), benchmark_id=suite, pick_no=pick_no, n_caught=len(caught)))
             uncaught -= catches[case]
     assert_same_rows(changes.smoke_test_selection(spark, whole_or_split), expected)
 
@@ -85,7 +87,8 @@ def test_q_values_follow_their_definition(spark, source):
         tested.append(dict(zip(CELL, cell_of(pair)), t_value=t, p_value=max(float(student_tail(t, degrees)), 1e-12)))
     tested.sort(key=lambda row: row["p_value"])
     scaled = [row["p_value"] * len(tested) / rank for rank, row in enumerate(tested, 1)]
-    expected = [row | dict(q_value=min(scaled[k:]), is_discovery=min(scaled[k:]) <= 0.05) for k, row in enumerate(tested)]
+    q_values = [min(scaled[place:]) for place in range(len(scaled))]
+    expected = [row | dict(q_value=q, is_discovery=q <= 0.05) for row, q in zip(tested, q_values)]
     assert_same_rows(changes.false_discovery_control(spark, source), expected)
 
 
@@ -135,7 +138,8 @@ def test_estimated_quantiles_are_within_one_percent_of_rank(spark, source):
         "FROM results JOIN tests t ON t.id = test_id WHERE measure_type = 'time' AND isfinite(slope) GROUP BY ALL",
     )
     estimates = values_of(usage.approx_slope_quantiles(spark, source), *keys, "n", "p50", "p90", "p99")
-    for (*key, slopes), (*own_key, n, p50, p90, p99) in zip(values_of(timings, *keys, "slopes"), estimates, strict=True):
+    exact = values_of(timings, *keys, "slopes")
+    for (*key, slopes), (*own_key, n, p50, p90, p99) in zip(exact, estimates, strict=True):
         assert (own_key, n) == (key, len(slopes))
         for level, value in [(0.5, p50), (0.9, p90), (0.99, p99)]:
             assert value in slopes[max(math.floor((level - 0.01) * n) - 1, 0) : math.ceil((level + 0.01) * n)]

@@ -38,7 +38,8 @@ def test_operands_have_their_size_and_are_repeatable_separate_draws(spark, sampl
         "SELECT t.id, x, y FROM tests t JOIN bench_functions f ON f.id = function_id "
         "JOIN benchmarks s ON s.id = benchmark_id WHERE generate_function = 'draw_integer' ORDER BY t.id",
     )
-    drawn, again = (values_of(answers.generate_operands(spark, sample), "test_id", "n_operands", "input_values") for _ in range(2))
+    columns = ("test_id", "n_operands", "input_values")
+    drawn, again = (values_of(answers.generate_operands(spark, sample), *columns) for _ in range(2))
     assert drawn == again
     long_operands = []
     for test, (test_id, count, operands) in zip(sizes, drawn, strict=True):

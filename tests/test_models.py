@@ -41,7 +41,8 @@ def error(rows: list[dict], predictions) -> float:
 def test_runtime_model_beats_a_constant_and_can_be_reloaded(spark, large_sample, target):
     predicted = rows_of(models.runtime_model(spark, large_sample, target))
     assert_same_rows(predicted, run_sql(large_sample, f"{TIMED_CELLS} AND {HELD_OUT_COMMITS}"))
-    usual = statistics.median(values_of(run_sql(large_sample, f"{TIMED_CELLS} AND NOT {HELD_OUT_COMMITS}"), "actual_slope"))
+    training = run_sql(large_sample, f"{TIMED_CELLS} AND NOT {HELD_OUT_COMMITS}")
+    usual = statistics.median(values_of(training, "actual_slope"))
     assert error(predicted, [row["predicted_slope"] for row in predicted]) < 0.4 * error(predicted, usual)
 
     (saved,) = Path(target, "models/runtime").iterdir()

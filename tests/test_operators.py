@@ -86,7 +86,8 @@ def test_tour_of_a_deep_forest_with_a_cycle(spark, shuffled):
 
 def test_components_of_long_paths_and_stars(spark):
     nodes = random.Random(0).sample(range(400), 400)
-    edges = [pair for n, pair in enumerate(zip(nodes, nodes[1:])) if n % 150] + [(999, leaf) for leaf in range(500, 560)]
+    paths = [pair for place, pair in enumerate(zip(nodes, nodes[1:])) if place % 150]
+    edges = paths + [(999, leaf) for leaf in range(500, 560)]
     labelled = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     assert dict(labelled.collect()) == components_of(edges)
 
@@ -115,12 +116,14 @@ def test_items_that_fill_the_same_huge_buckets_get_one_edge_each(spark):
 
 def test_threshold_search_through_several_levels(spark):
     chance = random.Random(0)
-    series = {key: [chance.choice([None, chance.random()]) for _ in range(length)] for key, length in [(None, 60), (1, 3)]}
+    lengths = {None: 60, 1: 3}
+    series = {key: [chance.choice([None, chance.random()]) for _ in range(lengths[key])] for key in lengths}
     values = [(key, position, value) for key in series for position, value in enumerate(series[key])]
     probes = [(key, start, chance.random() ** 3) for key in series for start in range(len(series[key]) + 1)]
 
     def scan(key, start, threshold):
-        return next((n for n, value in enumerate(series[key]) if n >= start and value is not None and value <= threshold), None)
+        low = (position for position, value in enumerate(series[key]) if value is not None and value <= threshold)
+        return next((position for position in low if position >= start), None)
 
     found = first_at_most(
         spark.createDataFrame(values, "key int, position bigint, value double"),

@@ -5,7 +5,7 @@ from perfdelta.functions.durations import format_durations
 from perfdelta.plans import reports
 from perfdelta.plans.reports.sql import REGRESSION_REPORT_SQL, TOP_CHANGE_PER_COMMIT_SQL
 from perfdelta.plans.reports.statistics import CellSummary
-from perfdelta.sources.catalog import Catalog, SchemaMismatch
+from perfdelta.sources.catalog import SchemaMismatch
 from perfdelta.sources.store import Store
 from tests.support import GIVEN_TABLES, chain, one_suite, result, rows_of, run_sql, snapshot, values_of, write_catalog
 
@@ -33,7 +33,8 @@ def compared(tmp_path_factory):
         for commit, side in enumerate(sides, 1)
         for seconds in side
     ]
-    return write_catalog(tmp_path_factory.mktemp("pairs"), commits=chain(2), results=results, **one_suite(len(COMPARISONS)))
+    suite = one_suite(len(COMPARISONS))
+    return write_catalog(tmp_path_factory.mktemp("pairs"), commits=chain(2), results=results, **suite)
 
 
 def test_report_scores_and_rounding(spark, compared):

@@ -45,7 +45,8 @@ def test_line_fit_is_exact_ignores_order_and_survives_extremes(spark):
         ([1e300, 2e300], [1e300, 4e300]),
         ([1e9, 1e9 + 1, 1e9 + 2], [1e-300, 2e-300, 3e-300]),
     ]
-    fitted = fit_lines(spark.createDataFrame(samples, "x array<double>, y array<double>"))
+    numbered = [(number, x, y) for number, (x, y) in enumerate(samples)]
+    fitted = fit_lines(spark.createDataFrame(numbered, "id int, x array<double>, y array<double>"), "id").orderBy("id")
     line, flat, ordered, shuffled, huge, tiny = map(tuple, fitted.select("slope", "intercept", "r_squared").collect())
     assert (line, flat, ordered) == ((2, 3, 1), (0, 0.1, 1), shuffled)
     assert huge == pytest.approx((3, -2e300, 1))
@@ -78,8 +79,9 @@ def test_hosts_are_matched_as_json_and_registered_once(spark, source, target):
     assert {tuple(host[field] for field in PROFILE): host["n_messages"] for host in hosts} == profiles
     for host in hosts:
         cpu = {field: host[field] for field in ("arch", "cores", "vendor_id", "brand")}
-        described = cpu, dict(name=host["os_name"], kernel_version=host["kernel_version"], os_version=host["os_version"])
-        assert host["stored_id"] == min((system["id"] for system in stored if documents(system) == described), default=None)
+        described = cpu, {"name": host["os_name"]} | {field: host[field] for field in ("kernel_version", "os_version")}
+        matches = [system["id"] for system in stored if documents(system) == described]
+        assert host["stored_id"] == min(matches, default=None)
         assert documents(written[host["system_config_id"]]) == described
     assert all(written[system["id"]] == system for system in stored)
     assert len(written) == len(stored) + sum(host["stored_id"] is None for host in hosts)

@@ -6,7 +6,7 @@ from perfdelta.plans.suites.lookups import UnknownTest, benchmark_test_ids, desc
 from perfdelta.plans.suites.watching import watched_paths
 from perfdelta.sources.catalog import Catalog
 from perfdelta.sources.store import StagedBatch, Store
-from tests.support import one_suite, rows_of, snapshot, values_of, write_catalog
+from tests.support import assert_same_rows, one_suite, rows_of, snapshot, values_of, write_catalog
 
 SUITE_TABLES = ("benchmarks", "bench_functions", "tests", "repo_files", "benchmark_files", "refused_requests")
 
@@ -29,7 +29,8 @@ CLASHING = ARITHMETIC | dict(request_id=2, name="other", watched_paths=["refused
 @pytest.fixture(scope="module")
 def requested(tmp_path_factory):
     files = [dict(id=4, file_path="old.c")]
-    return write_catalog(tmp_path_factory.mktemp("asked"), suite_requests=[ARITHMETIC, CLASHING], repo_files=files, **one_suite(2))
+    tables = one_suite(2) | dict(suite_requests=[ARITHMETIC, CLASHING], repo_files=files)
+    return write_catalog(tmp_path_factory.mktemp("asked"), **tables)
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +73,8 @@ def test_an_installation_that_stopped_is_finished_and_not_repeated(spark, reques
 
 
 def test_grid_ids_are_new_and_seeds_even_and_repeatable(spark, sample):
-    first, second = (values_of(suites.build_test_grids(spark, sample), "test_id", "seed_value", "x", "y") for _ in range(2))
+    columns = ("test_id", "seed_value", "x", "y")
+    first, second = (values_of(suites.build_test_grids(spark, sample), *columns) for _ in range(2))
     assert first == second
     ids, seeds, *_ = zip(*first)
     assert len(set(ids)) == len(set(seeds)) == len(first)
@@ -85,7 +87,7 @@ def test_added_watches_are_linked_once_and_take_effect(spark, odd, target):
     listed = rows_of(suites.register_watched_files(spark, odd, target))
     store = Store(spark, odd, target)
     assert store["benchmark_files"].count() == sum(row["n_stored"] + row["n_added"] for row in listed)
-    assert values_of(watched_paths(store), "benchmark_id", "file_path") == values_of(listed, "benchmark_id", "file_path")
+    assert_same_rows(listed, watched_paths(store))
     assert set(values_of(store["refused_requests"], "reason")) == {"unknown_suite"}
 
     before = snapshot(spark, target, "benchmark_files", "repo_files", "refused_requests")
