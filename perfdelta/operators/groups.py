@@ -100,32 +100,32 @@ class WholeGroups(Groups):
 class SlicedGroups(Groups):
     """A known number of groups, each spread over several tasks."""
 
-    def __init__(self, keys: Sequence[str], group_count: int, slice_count: int):
+    def __init__(self, keys: Sequence[str], group_count: int):
         super().__init__(keys)
         self._group_count = group_count
-        self._slice_count = slice_count
 
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         totals = rows.groupBy(*self.keys).agg(*(column.alias(name) for name, column in aggregates.items()))
         return join_null_safe(rows, broadcast_if_small(materialize(totals), self._group_count), self.keys)
 
     def running(self, rows: DataFrame, order: Order, **aggregates: Running) -> DataFrame:
+        slice_count, slice_keys = task_count(rows.sparkSession), [*self.keys, "_slice"]
         # Range bounds come from a sample, so the slices are fixed on disk before they are used twice.
-        ranges = rows.repartitionByRange(self._slice_count, *self.keys, *order)
+        ranges = rows.repartitionByRange(slice_count, *self.keys, *order)
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-        slice_keys = [*self.keys, "_slice"]
-        earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        one_per_task = sliced.repartitionById(slice_count, "_slice")
+        within_slice = WholeGroups(slice_keys).running(one_per_task, order, **aggregates)
+
         carries = {f"_carry_{name}": running for name, running in aggregates.items()}
-        carried = (
+        earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        from_earlier_slices = (
             sliced.groupBy(*slice_keys)
             .agg(*(running.aggregate(running.value).alias(name) for name, running in carries.items()))
             .withColumns({name: running.aggregate(name).over(earlier) for name, running in carries.items()})
         )
-        carried = broadcast_if_small(carried, self._group_count + self._slice_count)
-        one_per_task = sliced.repartitionById(self._slice_count, "_slice")
-        within = WholeGroups(slice_keys).running(one_per_task, order, **aggregates)
-        merged = {name: r.merge(F.col(f"_carry_{name}"), F.col(name)) for name, r in aggregates.items()}
-        return join_null_safe(within, carried, slice_keys).withColumns(merged).drop("_slice", *carries)
+        carried = broadcast_if_small(from_earlier_slices, self._group_count + slice_count)
+        merged = {name: running.merge(F.col(f"_carry_{name}"), F.col(name)) for name, running in aggregates.items()}
+        return join_null_safe(within_slice, carried, slice_keys).withColumns(merged).drop("_slice", *carries)
 
     def recent(self, rows: DataFrame, order: Order, value: Column, count: int, name: str) -> DataFrame:
         # Each block of positions also gets a copy of the last rows of the block before it.
@@ -160,17 +160,16 @@ class SizeSplit(NamedTuple):
 
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> SizeSplit:
     """Count the groups' rows and set the oversized groups apart. This reads the key columns once."""
-    spark = rows.sparkSession
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large = materialize(sizes.where(F.col("_rows") > rows_per_task(spark)))
+    large = materialize(sizes.where(F.col("_rows") > rows_per_task(rows.sparkSession)).select(*keys))
     if large.isEmpty():
         return SizeSplit(rows)
-    group_count, row_count = large.agg(F.count("*"), F.sum("_rows")).first()
-    large = broadcast_if_small(large.select(*keys), group_count)
+    group_count = large.count()
+    large = broadcast_if_small(large, group_count)
     return SizeSplit(
         join_null_safe(rows, large, keys, "left_anti"),
         materialize(join_null_safe(rows, large, keys, "left_semi")),
-        SlicedGroups(keys, group_count, task_count(spark, row_count)),
+        SlicedGroups(keys, group_count),
     )
 
 
@@ -197,5 +196,5 @@ def running_per_group(rows: DataFrame, keys: Sequence[str], order: Order, **aggr
 
 def running_overall(rows: DataFrame, order: Order, **aggregates: Running) -> DataFrame:
     """Add running aggregates over the whole table."""
-    table = SlicedGroups(["_table"], 1, task_count(rows.sparkSession))
+    table = SlicedGroups(["_table"], group_count=1)
     return table.running(rows.withColumn("_table", F.lit(0)), order, **aggregates).drop("_table")

@@ -13,7 +13,7 @@ from perfdelta.sources.folders import materialize
 def commit_parents(commits: DataFrame) -> DataFrame:
     """Each commit's ``id`` and ``parent_id``, which is null unless the parent is stored."""
     parents = commits.selectExpr("commit_hash AS parent_hash", "id AS parent_id")
-    return commits.join(parents, "parent_hash", "left").select("id", "parent_id")
+    return commits.join(parents, "parent_hash", "left").groupBy("id").agg(F.min("parent_id").alias("parent_id"))
 
 
 def commit_tour(commits: DataFrame) -> DataFrame:

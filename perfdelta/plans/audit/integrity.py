@@ -83,7 +83,7 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     Each table is read once and reduced to its distinct values before any is looked up.
     """
     catalog = Catalog(spark, source)
-    checked = [name for name in catalog.stored_tables() if name in FOREIGN_KEYS]
+    checked = [name for name in [*catalog.stored_tables(), "runner_feed"] if name in FOREIGN_KEYS]
     held = _labelled_union("table_name", {name: _value_counts(catalog[name], FOREIGN_KEYS[name]) for name in checked})
     present = _labelled_union(
         "column_name",

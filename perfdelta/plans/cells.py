@@ -53,13 +53,17 @@ def samples(catalog: Catalog, measure_type: str | None = "time") -> DataFrame:
 
 
 def cell_moments(catalog: Catalog, measure_type: str | None = "time", unit: float = 1.0) -> DataFrame:
-    """n, mean and variance of ``slope / unit`` per cell and measure type, at stored commits or not."""
-    return samples(catalog, measure_type).groupBy(*CELL, "measure_type").agg(*moments(F.col("slope") / unit))
+    """n, mean and variance of ``slope / unit`` per cell, at stored commits or not.
+
+    Without a ``measure_type``, each type gets its own rows and a column that names it.
+    """
+    keys = CELL if measure_type else [*CELL, "measure_type"]
+    return samples(catalog, measure_type).groupBy(*keys).agg(*moments(F.col("slope") / unit))
 
 
-def cells(catalog: Catalog, measure_type: str | None = "time", unit: float = 1.0) -> DataFrame:
-    """The moments of the cells at stored commits, with the commit's hash and its parent's."""
-    return with_commit(cell_moments(catalog, measure_type, unit), catalog["commits"])
+def cells(catalog: Catalog) -> DataFrame:
+    """The moments of the time cells at stored commits, with the commit's hash and its parent's."""
+    return with_commit(cell_moments(catalog), catalog["commits"])
 
 
 def parent_pairs(rows: DataFrame, values: Sequence[str] = ("n", "mean", "variance"), how: str = "inner") -> DataFrame:
@@ -69,6 +73,8 @@ def parent_pairs(rows: DataFrame, values: Sequence[str] = ("n", "mean", "varianc
     other columns and ``parent_id``. With ``how="left"``, cells without a counterpart stay.
     """
     same = [key for key in [*SERIES, "measure_type"] if key in rows.columns and key != "y"]
+    # An outer join would put this filter on one side only, and the sides would no longer share a scan.
+    rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in [*same, "commit_hash"]))
     # The most selective key comes first, since a merge join sorts by the leading bytes of that one.
     match = " AND ".join(["a.commit_hash = b.parent_hash", "a.y <=> b.y", *(f"a.{key} = b.{key}" for key in same)])
     return (

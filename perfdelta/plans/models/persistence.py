@@ -1,17 +1,30 @@
-"""Keeping trained models."""
-
-import uuid
+"""Keeping trained models. Every training adds a version, and scoring uses the newest."""
 
 from pyspark.ml import PipelineModel
 
+from perfdelta.sources.folders import Folder
 from perfdelta.sources.store import Store
 
 HELD_OUT_HASHES = "^[0-3]"
-"""Commits whose hash matches are kept out of training, which is a quarter of them, and always the same."""
+"""Commits whose hash matches are kept out of training: a quarter of them, and always the same."""
+
+
+def save_model(store: Store, name: str, model: PipelineModel) -> None:
+    """Save the model as the next version under ``models/NAME``."""
+    versions = _versions(store, name)
+    version = f"v{max((int(entry[1:]) for entry in versions.names('v*')), default=0) + 1:06}"
+    model.save(versions / version)
+    versions.mark(f"{version}/_SUCCESS")
+
+
+def load_model(store: Store, name: str) -> PipelineModel:
+    """Load the newest version that was saved in full."""
+    versions = _versions(store, name)
+    finished = versions.finished("v*")
+    if not finished:
+        raise FileNotFoundError(f"no model was saved under {versions.path}")
+    return PipelineModel.load(versions / finished[-1])
 
 
-def saved_and_reloaded(model: PipelineModel, store: Store, name: str) -> PipelineModel:
-    """Save the model as a new entry of ``models/NAME`` and load it, as a later scoring job would."""
-    path = store.target / f"models/{name}/{uuid.uuid4().hex}"
-    model.save(path)
-    return PipelineModel.load(path)
+def _versions(store: Store, name: str) -> Folder:
+    return Folder(store.spark, store.target / f"models/{name}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from perfdelta.functions.text import enclosing_folders
 from perfdelta.plans.cells import scored_pairs
-from perfdelta.plans.models.persistence import HELD_OUT_HASHES, saved_and_reloaded
+from perfdelta.plans.models.persistence import HELD_OUT_HASHES, load_model, save_model
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
 from perfdelta.sources.store import Store
@@ -30,7 +30,8 @@ def change_risk_model(spark: SparkSession, source: Source, target: str | None =
     training, held_out = examples.where("NOT held_out"), examples.where("held_out")
     if training.isEmpty():
         return held_out.select("commit_id", "changed", F.lit(0.5).alias("risk"))
-    model = saved_and_reloaded(train_risk_model(training), store, "change_risk")
+    save_model(store, "change_risk", train_risk_model(training))
+    model = load_model(store, "change_risk")
     risk = F.round(1 - vector_to_array(F.col("probability"))[0], 6)
     return model.transform(held_out).select("commit_id", "changed", risk.alias("risk"))
 

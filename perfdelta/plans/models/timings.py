@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from perfdelta.operators.joins import broadcast_if_small, join_null_safe
 from perfdelta.plans.cells import CASE, CELL, cells
-from perfdelta.plans.models.persistence import HELD_OUT_HASHES, saved_and_reloaded
+from perfdelta.plans.models.persistence import HELD_OUT_HASHES, load_model, save_model
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
 from perfdelta.sources.store import Store
@@ -33,7 +33,8 @@ def runtime_model(spark: SparkSession, source: Source, target: str | None = None
     if training.isEmpty():
         scored = held_out.withColumn("prediction", F.lit(0.0))
     else:
-        model = saved_and_reloaded(train_runtime_model(training), store, "runtime")
+        save_model(store, "runtime", train_runtime_model(training))
+        model = load_model(store, "runtime")
         scored = join_null_safe(held_out, predict_log_slopes(model, held_out.select(*SETUP).distinct()), SETUP)
     return scored.select(*CELL, "actual_slope", _as_slope(F.col("prediction")))
 

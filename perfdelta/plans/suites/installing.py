@@ -81,31 +81,26 @@ def review_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def register_benchmarks(catalog: Catalog, accepted: DataFrame) -> DataFrame:
-    """Give accepted requests a suite ``id``, in the order of submission."""
-    return number_rows(accepted, ["request_id"], "id", _last_used_id(catalog, "benchmarks", "benchmark_id"))
+    """Give accepted requests a suite ``id``, in the order of submission, that nothing refers to yet."""
+    after_id = highest_id(catalog["benchmarks"].select("id"), catalog["bench_functions"].select("benchmark_id"))
+    return number_rows(accepted, ["request_id"], "id", after_id)
 
 
 def register_functions(catalog: Catalog, suites: DataFrame) -> DataFrame:
     """The ``bench_functions`` rows of new suites."""
     functions = suites.select(F.col("id").alias("benchmark_id"), F.inline("function_specs"))
-    after_id = _last_used_id(catalog, "bench_functions", "function_id")
+    after_id = highest_id(catalog["bench_functions"].select("id"), catalog["tests"].select("function_id"))
     return number_rows(functions, ["benchmark_id", "name"], "id", after_id)
 
 
 def register_tests(catalog: Catalog, entries: DataFrame, functions: DataFrame, seed: int = 0) -> DataFrame:
     """The ``tests`` rows of new functions' grid entries. Their golden digests are still unknown."""
     resolved = entries.join(functions.selectExpr("name AS function_name", "id AS function_id"), "function_name")
-    return expand_tests(resolved, _last_used_id(catalog, "tests", "test_id"), seed).selectExpr(
+    return expand_tests(resolved, highest_id(catalog["tests"].select("id")), seed).selectExpr(
         "test_id AS id", "function_id", "x", "y", "CAST(NULL AS int) AS hash_value", "seed_value"
     )
 
 
-def _last_used_id(catalog: Catalog, table: str, column: str) -> int:
-    """The highest id that is stored or referred to, so that no orphaned row is adopted by a new one."""
-    others = [catalog[name] for name in ("bench_functions", "tests", "results") if name in catalog]
-    return highest_id(catalog[table].select("id"), *(rows.select(column) for rows in others if column in rows.columns))
-
-
 def _name_clashes(claims: DataFrame, stored: DataFrame) -> DataFrame:
     """Ids of the requests that claim a name which is stored or which an earlier request claimed."""
     owners = claims.groupBy("name").agg(F.min("request_id").alias("request_id")).join(stored, "name", "left_anti")

@@ -21,7 +21,7 @@ BROADCAST_ROWS = "spark.perfdelta.broadcastRows"
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
 def broadcast_rows(spark: SparkSession) -> int:

@@ -1,6 +1,7 @@
 """Folders of build files, one file per build, spread over sub-folders that tasks handle in parallel."""
 
 import posixpath
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +25,10 @@ def artifact_digest(content: Column) -> Column:
 
 
 def write_artifacts(files: DataFrame, folder: str) -> None:
-    """Store each row's ``content`` under its ``name``. A repeated task writes the same bytes again."""
+    """Store each row's ``content`` under its ``name``.
+
+    Files get their name only once they are complete, so a lost or duplicated task harms none.
+    """
     place = Folder(files.sparkSession, folder)
     uri = place.uri
 
@@ -33,8 +37,10 @@ def write_artifacts(files: DataFrame, folder: str) -> None:
         for name, content in rows:
             shard = posixpath.join(root, name[:SHARD_DIGITS])
             system.create_dir(shard)
-            with system.open_output_stream(posixpath.join(shard, name), compression=None) as file:
+            draft = posixpath.join(shard, f".{uuid.uuid4().hex}")
+            with system.open_output_stream(draft, compression=None) as file:
                 file.write(content)
+            system.move(draft, posixpath.join(shard, name))
 
     files.select("name", "content").foreachPartition(write)
     place.mark("_SUCCESS")
@@ -68,7 +74,7 @@ def _empty_files(spark: SparkSession, uri: str) -> DataFrame:
                 names = [entry.base_name for entry in entries if entry.is_file and entry.size == 0]
                 yield pa.record_batch({"name": pa.array(names, pa.string())})
 
-    return spark.range(16**SHARD_DIGITS).mapInArrow(list_shards, "name string")
+    return spark.range(16**SHARD_DIGITS).mapInArrow(list_shards, "name string").where("name NOT LIKE '.%'")
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:

@@ -5,7 +5,10 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """``unique`` lists further columns that never repeat. A ``bulky`` table is not copied to be added to."""
+    """``unique`` lists the columns besides the key that never repeat.
+
+    A ``bulky`` table is written in evenly sized files, and is never copied just to be added to.
+    """
 
     columns: dict[str, str]
     key: tuple[str, ...] = ("id",)

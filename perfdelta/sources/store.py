@@ -79,7 +79,7 @@ class Store(Catalog):
     def _write(self, name: str, rows: DataFrame, path: str, mode: str) -> None:
         table = TABLES[name]
         rows = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.columns.items()))
-        if table.partition_by:
+        if table.bulky:
             # Unlike a repartition, a rebalance splits the partition of a system with many rows.
             rows = rows.hint("rebalance", *table.partition_by)
         if table.sort_by:

@@ -5,10 +5,19 @@ import pytest
 from perfdelta.session import build_session
 from tests.odd_catalog import write_odd_catalog
 
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    session = build_session("local[*]", LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

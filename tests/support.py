@@ -3,6 +3,7 @@
 import hashlib
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -151,7 +152,24 @@ def session_settings(spark, settings: dict):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def tasks_of(spark, rows: int | None):
+def small_task_settings(rows: int) -> dict:
     """Make small tables take the ways meant for huge ones: split groups, and joins without broadcasts."""
-    limits = {ROWS_PER_TASK: rows, BROADCAST_ROWS: 2, "spark.sql.autoBroadcastJoinThreshold": -1}
-    return session_settings(spark, limits if rows else {})
+    return {ROWS_PER_TASK: rows, BROADCAST_ROWS: 2, "spark.sql.autoBroadcastJoinThreshold": -1}
+
+
+def tasks_of(spark, rows: int | None):
+    return session_settings(spark, small_task_settings(rows) if rows else {})
+
+
+@contextmanager
+def started_ahead(request, run):
+    """Start ``run`` for the ``case`` of each selected test of the requesting module, and give the futures.
+
+    On small tables a job mostly waits for planning, so several at a time take hardly longer than one.
+    """
+    cases = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {case: pool.submit(run, case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)

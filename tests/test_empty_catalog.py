@@ -3,16 +3,23 @@
 import pytest
 
 from perfdelta.cli import available_jobs
-from tests.support import rows_of, write_catalog
+from tests.support import rows_of, started_ahead, write_catalog
 
 JOBS = {name: job for name, job in available_jobs().items() if name != "sql"}
+COUNTS_PER_TABLE = {"load_catalog": "n_rows", "catalog_key_audit": "n_surplus_rows"}
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_catalog(tmp_path_factory.mktemp("empty"))
+def outcomes(request, spark, tmp_path_factory):
+    empty = write_catalog(tmp_path_factory.mktemp("empty"))
+    with started_ahead(request, lambda name: rows_of(JOBS[name](spark, empty))) as futures:
+        yield futures
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_finds_nothing(spark, empty, name):
-    assert [row for row in rows_of(JOBS[name](spark, empty)) if row.get("n_rows") != 0] == []
+@pytest.mark.parametrize("case", JOBS)
+def test_job_finds_nothing(outcomes, case):
+    rows = outcomes[case].result()
+    if case in COUNTS_PER_TABLE:
+        assert {row[COUNTS_PER_TABLE[case]] for row in rows} == {0}
+    else:
+        assert rows == []

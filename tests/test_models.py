@@ -2,18 +2,18 @@
 
 import random
 import statistics
-from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from perfdelta.plans import models
 from perfdelta.plans.cells import CELL
+from perfdelta.plans.models.persistence import load_model
 from perfdelta.plans.models.timings import WORK, predict_log_slopes
 from perfdelta.plans.sql import CELLS, PAIRS
 from perfdelta.sources.catalog import Catalog
+from perfdelta.sources.store import Store
 from tests.support import (
     assert_same_rows,
     chain,
@@ -45,9 +45,9 @@ def test_runtime_model_beats_a_constant_and_can_be_reloaded(spark, large_sample,
     usual = statistics.median(values_of(training, "actual_slope"))
     assert error(predicted, [row["predicted_slope"] for row in predicted]) < 0.4 * error(predicted, usual)
 
-    (saved,) = Path(target, "models/runtime").iterdir()
+    saved = load_model(Store(spark, large_sample, target), "runtime")
     unseen = spark.sql("SELECT 'new' AS system_config_id, 999L AS function_id, 7L AS x, CAST(NULL AS bigint) AS y")
-    assert np.isfinite(predict_log_slopes(PipelineModel.load(str(saved)), unseen).first().prediction)
+    assert np.isfinite(predict_log_slopes(saved, unseen).first().prediction)
 
 
 def test_converted_peers_beat_plain_peers(spark, large_sample):

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from perfdelta.plans import suites
+from perfdelta.plans.suites.arithmetic import arithmetic_suite_request
 from perfdelta.plans.suites.lookups import UnknownTest, benchmark_test_ids, described_tests
 from perfdelta.plans.suites.watching import watched_paths
 from perfdelta.sources.catalog import Catalog
@@ -10,26 +11,13 @@ from tests.support import assert_same_rows, one_suite, rows_of, snapshot, values
 
 SUITE_TABLES = ("benchmarks", "bench_functions", "tests", "repo_files", "benchmark_files", "refused_requests")
 
-ARITHMETIC = dict(
-    request_id=1,
-    name="arithmetic",
-    generate_function="draw_integer",
-    hash_function="digest_integer",
-    max_size=16384,
-    watched_paths=["old.c", "new.c", "new.c"],
-    function_specs=[
-        *(dict(name=f"long_{operation}", x_label="left", y_label="right") for operation in ("add", "mul", "div")),
-        dict(name="long_sqrt", x_label="size"),
-    ],
-    extra_cases=[dict(function_name="long_mul", x=size, y=size) for size in (5, 6, 7)],
-)
-CLASHING = ARITHMETIC | dict(request_id=2, name="other", watched_paths=["refused.c"])
-
 
 @pytest.fixture(scope="module")
-def requested(tmp_path_factory):
+def requested(spark, tmp_path_factory):
+    (request,) = rows_of(arithmetic_suite_request(spark, ["old.c", "new.c", "new.c"]))
+    clashing = request | dict(request_id=2, name="other", watched_paths=["refused.c"])
     files = [dict(id=4, file_path="old.c")]
-    tables = one_suite(2) | dict(suite_requests=[ARITHMETIC, CLASHING], repo_files=files)
+    tables = one_suite(2) | dict(suite_requests=[request, clashing], repo_files=files)
     return write_catalog(tmp_path_factory.mktemp("asked"), **tables)
 
 
@@ -43,17 +31,17 @@ def installed(spark, requested, tmp_path_factory):
 
 def test_a_full_suite_gets_all_its_tests(spark, installed):
     catalog = Catalog(spark, installed)
-    tests = described_tests(catalog).where("benchmark_name = 'arithmetic'")
+    tests = described_tests(catalog).where("benchmark_name = 'numeric'")
     per_function = dict(tests.groupBy("function_name").count().collect())
-    assert per_function == {"long_add": 408, "long_mul": 411, "long_div": 408, "long_sqrt": 48}
+    assert per_function == {"numeric_add": 408, "numeric_mul": 411, "numeric_div": 408, "numeric_sqrt": 48}
     assert tests.select("function_id", "x", "y").distinct().count() == 427
-    assert [row.test_id for row in benchmark_test_ids(catalog, "arithmetic").collect()] == list(range(3, 1278))
+    assert [row.test_id for row in benchmark_test_ids(catalog, "numeric").collect()] == list(range(3, 1278))
 
 
 def test_a_refused_request_leaves_only_its_quarantine_entry(spark, installed):
     catalog = Catalog(spark, installed)
     assert values_of(catalog["refused_requests"], "request_id", "reason") == [(2, "function_exists")]
-    assert values_of(catalog["benchmarks"], "id", "name") == [(1, "suite"), (2, "arithmetic")]
+    assert values_of(catalog["benchmarks"], "id", "name") == [(1, "suite"), (2, "numeric")]
     assert values_of(catalog["repo_files"], "id", "file_path") == [(4, "old.c"), (5, "new.c")]
     assert values_of(catalog["benchmark_files"], "id", "benchmark_id", "file_id") == [(1, 2, 4), (2, 2, 5), (3, 2, 5)]
 
