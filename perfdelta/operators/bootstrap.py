@@ -4,6 +4,7 @@ A small group travels as its sorted values and is resampled where it meets its p
 is resampled beforehand, chunk by chunk in parallel, and travels as the means of its resamples.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -95,7 +96,7 @@ def _draws_in_chunk(seed: int, n: int, chunk: int, chunk_size: int) -> np.ndarra
     The draws are divided between two halves of the chunks, again and again. Each division has its own
     seed, so all chunks agree on it without meeting, and their draws add up to exactly ``n``.
     """
-    draws, first, end = np.full(RESAMPLES, n), 0, -(-n // chunk_size)
+    draws, first, end = np.full(RESAMPLES, n), 0, math.ceil(n / chunk_size)
     while end - first > 1:
         middle = (first + end) // 2
         lower_share = (middle - first) * chunk_size / (min(end * chunk_size, n) - first * chunk_size)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perfdelta.operators.forest import Chains
-from perfdelta.sources.folders import materialize
+from perfdelta.sources.folders import materialize, materialize_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     labels = roots = _roots(edges)
     while True:
-        edges = materialize(_between_roots(edges, roots))
+        edges = materialize_table(_between_roots(edges, roots))
         if edges.isEmpty():
             return labels
         roots = _roots(edges)

@@ -1,11 +1,12 @@
 """Whole-forest questions, such as depth and ancestry, for chains as long as the table.
 
 Walking one parent per pass would take as many passes as the longest chain has nodes. Here, tasks
-shortcut all links within their own range of ids, which leaves a far smaller problem among the nodes
-that are linked to from other ranges. Where ids say nothing about ancestry and that does not help,
-pointer doubling takes over and needs a logarithmic number of passes.
+shortcut all links within their own range of ids, which leaves the same problem on far fewer *hubs*: the
+nodes that are linked to from other ranges. Where ids say nothing about ancestry and that does not
+help, hubs are drawn by hash instead, and a few passes of pointer doubling link every node to one.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 from perfdelta.operators.groups import per_group
 from perfdelta.operators.joins import broadcast_if_small
 from perfdelta.settings import rows_per_task, task_count
-from perfdelta.sources.folders import materialize
+from perfdelta.sources.folders import materialize, materialize_table
 
 # Ranges shorter than this cost more in scheduling than they gain in parallelism.
 SMALLEST_RANGE = 25_000
 
+HUB_SPACING = 16
+"""One node in this many is drawn as a hub."""
+
 _ENTER, _LEAVE = 0, 1
 
 
@@ -44,22 +48,27 @@ class Chains:
     def follow(self, links: DataFrame) -> DataFrame:
         """Link every node straight to its end. Nodes that only reach a cycle are left out."""
         links = materialize(links)
-        return self._follow(links, links.count())
+        return self._follow(links, links.count(), min(SMALLEST_RANGE, rows_per_task(links.sparkSession)))
 
-    def _follow(self, links: DataFrame, count: int) -> DataFrame:
+    def _follow(self, links: DataFrame, count: int, smallest_range: int) -> DataFrame:
         spark = links.sparkSession
-        ranges = min(task_count(spark, count), -(-count // min(SMALLEST_RANGE, rows_per_task(spark))))
-        shortened = links.repartitionByRange(max(ranges, 1), *self.key).mapInPandas(
-            self._shortcut, links.schema
-        )
-        if ranges <= 1:
+        ranges = max(min(task_count(spark, count), math.ceil(count / smallest_range)), 1)
+        shortened = links.repartitionByRange(ranges, *self.key).mapInPandas(self._shortcut, links.schema)
+        if ranges == 1:
             return shortened.where("done")
         shortened = materialize(shortened)
-        targets = shortened.where("NOT done").select(*self._next).distinct().toDF(*self.key)
-        hubs = materialize(shortened.join(targets, list(self.key), "left_semi"))
-        hub_count = hubs.count()
-        solved = self._follow(hubs, hub_count) if 2 * hub_count <= count else self._double(hubs)
-        return self._jump(shortened, broadcast_if_small(solved, hub_count))
+        hubs = self._linked_to(shortened)
+        if 2 * (hub_count := hubs.count()) > count:
+            shortened = self._double(shortened, salt=count)
+            hubs = self._linked_to(shortened)
+            hub_count = hubs.count()
+        solved = self._follow(hubs, hub_count, rows_per_task(spark))
+        return self._jump(shortened, broadcast_if_small(solved, hub_count), F.col("done"))
+
+    def _linked_to(self, links: DataFrame) -> DataFrame:
+        """The links that start where an unfinished link stops."""
+        targets = links.where("NOT done").select(*self._next).distinct().toDF(*self.key)
+        return materialize(links.join(targets, list(self.key), "left_semi"))
 
     def _shortcut(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Extend each link of one range until it ends or leaves the range."""
@@ -79,19 +88,23 @@ class Chains:
         pointers = {column: nodes[column].to_numpy()[last] for column in [*self._next, "done"]}
         yield nodes.assign(**pointers, **dict(zip(self.weights, weights.T)))[ahead < 0]
 
-    def _double(self, links: DataFrame) -> DataFrame:
-        """Halve every distance per pass. A pass that settles no node leaves only cycles."""
-        before, unsettled = None, links.where("NOT done").count()
+    def _double(self, links: DataFrame, salt: int) -> DataFrame:
+        """Double every link's reach until it stops at an end or a drawn hub.
+
+        A pass that settles no link leaves only those that run in circles, and they are dropped.
+        """
+        settled = F.col("done") | (F.pmod(F.xxhash64(F.lit(salt), *self._next), F.lit(HUB_SPACING)) == 0)
+        before, unsettled = None, links.where(~settled).count()
         while unsettled not in (0, before):
-            links = materialize(self._jump(links, links))
-            before, unsettled = unsettled, links.where("NOT done").count()
-        return links.where("done")
+            links = materialize_table(self._jump(links, links, settled))
+            before, unsettled = unsettled, links.where(~settled).count()
+        return links.where(settled)
 
-    def _jump(self, links: DataFrame, onward: DataFrame) -> DataFrame:
-        """Extend each unfinished link by the link of ``onward`` that starts where it stops."""
+    def _jump(self, links: DataFrame, onward: DataFrame, settled: Column) -> DataFrame:
+        """Extend each link that is not ``settled`` by the link of ``onward`` that starts where it stops."""
         meets = [F.col(f"near.next_{column}") == F.col(f"far.{column}") for column in self.key]
         extended = (
-            links.where("NOT done")
+            links.where(~settled)
             .alias("near")
             .join(onward.alias("far"), meets)
             .selectExpr(
@@ -100,7 +113,7 @@ class Chains:
                 *(f"near.{weight} + far.{weight} AS {weight}" for weight in self.weights),
             )
         )
-        return links.where("done").unionByName(extended)
+        return links.where(settled).unionByName(extended)
 
 
 def euler_tour(nodes: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ from perfdelta.sources.folders import materialize
 
 Order = Sequence[Column | str]
 
+FRAME_BLOCK = 4096
+"""Moving frames over an oversized group are computed in blocks of this many rows."""
+
 
 class Running(NamedTuple):
     """An aggregate over a group's rows so far. ``merge`` unites two partial results, either may be null."""
@@ -98,11 +101,15 @@ class WholeGroups(Groups):
 
 
 class SlicedGroups(Groups):
-    """A known number of groups, each spread over several tasks."""
+    """A known number of groups, each spread over several tasks.
+
+    The ``tiebreak`` columns let a slice end among rows that are equal in the order asked for.
+    """
 
-    def __init__(self, keys: Sequence[str], group_count: int):
+    def __init__(self, keys: Sequence[str], group_count: int, tiebreak: Sequence[str] = ()):
         super().__init__(keys)
         self._group_count = group_count
+        self._tiebreak = tiebreak
 
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         totals = rows.groupBy(*self.keys).agg(*(column.alias(name) for name, column in aggregates.items()))
@@ -111,7 +118,7 @@ class SlicedGroups(Groups):
     def running(self, rows: DataFrame, order: Order, **aggregates: Running) -> DataFrame:
         slice_count, slice_keys = task_count(rows.sparkSession), [*self.keys, "_slice"]
         # Range bounds come from a sample, so the slices are fixed on disk before they are used twice.
-        ranges = rows.repartitionByRange(slice_count, *self.keys, *order)
+        ranges = rows.repartitionByRange(slice_count, *self.keys, *order, *self._tiebreak)
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         one_per_task = sliced.repartitionById(slice_count, "_slice")
         within_slice = WholeGroups(slice_keys).running(one_per_task, order, **aggregates)
@@ -129,7 +136,7 @@ class SlicedGroups(Groups):
 
     def recent(self, rows: DataFrame, order: Order, value: Column, count: int, name: str) -> DataFrame:
         # Each block of positions also gets a copy of the last rows of the block before it.
-        size = max(rows_per_task(rows.sparkSession), count)
+        size = max(min(rows_per_task(rows.sparkSession), FRAME_BLOCK), count)
         own_block = floor_div(F.col("_position"), size)
         blocks = F.sequence(own_block, floor_div(F.col("_position") + count - 1, size))
         copies = self.running(rows, order, _position=running_count()).withColumn("_block", F.explode(blocks))
@@ -166,10 +173,11 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> SizeSplit:
         return SizeSplit(rows)
     group_count = large.count()
     large = broadcast_if_small(large, group_count)
+    oversized = join_null_safe(rows, large, keys, "left_semi")
     return SizeSplit(
         join_null_safe(rows, large, keys, "left_anti"),
-        materialize(join_null_safe(rows, large, keys, "left_semi")),
-        SlicedGroups(keys, group_count),
+        materialize(oversized.withColumn("_row", F.monotonically_increasing_id())),
+        SlicedGroups(keys, group_count, tiebreak=["_row"]),
     )
 
 
@@ -186,7 +194,7 @@ def per_group(
     result = compute(WholeGroups(["_group", *keys]), gathered).drop("_group")
     if split.oversized is None:
         return result
-    return result.unionByName(compute(split.oversized_groups, split.oversized))
+    return result.unionByName(compute(split.oversized_groups, split.oversized).drop("_row"))
 
 
 def running_per_group(rows: DataFrame, keys: Sequence[str], order: Order, **aggregates: Running) -> DataFrame:

@@ -1,5 +1,6 @@
 """Join shapes that recur in the jobs."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -35,7 +36,7 @@ def repeat_for_each(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     number. The repeated rows are never shuffled, and neither side has to fit in memory.
     """
     count = dimension.count()
-    pages = max(-(-count // ROWS_PER_PAGE), 1)
+    pages = max(math.ceil(count / ROWS_PER_PAGE), 1)
     paged = dimension.groupBy(F.pmod(F.hash(*dimension.columns), F.lit(pages)).alias("_page")).agg(
         F.collect_list(F.struct(*dimension.columns)).alias("_members")
     )

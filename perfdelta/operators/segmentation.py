@@ -1,11 +1,10 @@
 """Binary segmentation: cut series into stretches with a steady mean.
 
-Segments that fit in a task are cut to the end there. Longer ones are cut once per pass, from running
-sums over the whole cluster, until they fit or need no further cut.
+A series that fits in a task is cut to the end there. A longer one first gets its running sums, from
+which the cluster finds one cut per piece and pass, until the pieces fit or need no further cut.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -13,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perfdelta.operators.groups import Groups, running_count, running_sum, split_by_size
-from perfdelta.sources.folders import materialize
+from perfdelta.operators.joins import join_null_safe
+from perfdelta.settings import rows_per_task
+from perfdelta.sources.folders import materialize, materialize_table
 
 SHORTEST_SIDE = 2
 
@@ -27,65 +28,88 @@ def steady_segments(points: DataFrame, keys: Sequence[str], min_saving: float) -
     A segment costs its sum of squared distances from its mean. It is cut where the two sides cost
     least together, if that saves more than ``min_saving``.
     """
-    segment = [*keys, "segment"]
-    points, finished = materialize(points.select(*keys, "at", "value", F.lit(0).alias("segment"))), []
-    while True:
-        split = split_by_size(points, segment)
-        finished.append(_cut_within_tasks(split.ordinary, segment, min_saving))
-        if split.oversized is None:
-            return reduce(DataFrame.unionByName, finished).drop("segment")
-        judged = materialize(_with_best_cut(split.oversized_groups, split.oversized))
-        is_cut = F.coalesce(F.col("best") > min_saving, F.lit(False))
-        whole = [F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("n")]
-        finished.append(judged.where(~is_cut).groupBy(*segment).agg(*whole, F.avg("value").alias("mean")))
-        points = judged.where(is_cut).selectExpr(*keys, "at", "value", "segment + if(k > cut, cut, 0) AS segment")
-
-
-def _with_best_cut(groups: Groups, points: DataFrame) -> DataFrame:
-    """Add each point's place ``k``, and its segment's ``best`` saving and the place to ``cut`` after."""
-    k, n = F.col("k"), F.col("n")
-    centred = groups.totals(points, n=F.count("*"), mean=F.avg("value"))
-    summed = groups.running(centred, ["at"], k=running_count(), excess=running_sum(F.col("value") - F.col("mean")))
-    saving = F.when(F.least(k, n - k) >= SHORTEST_SIDE, F.col("excess") ** 2 * n / k / (n - k))
-    rated = groups.totals(materialize(summed.withColumn("saving", saving)), best=F.max("saving"))
-    return groups.totals(rated, cut=F.min(F.when(F.col("saving") >= F.col("best") * _TIE, k)))
-
-
-def _cut_within_tasks(points: DataFrame, segment: Sequence[str], min_saving: float) -> DataFrame:
-    @F.pandas_udf("array<struct<start:int,n:int,mean:double>>")
-    def pieces(series: pd.Series) -> pd.Series:
-        return series.map(lambda values: _pieces(values, min_saving))
+    series = split_by_size(materialize(points.select(*keys, "at", "value")), keys)
+    segments = _cut_within_tasks(series.ordinary, keys, min_saving)
+    if series.oversized is None:
+        return segments
+
+    piece = [*keys, "piece"]
+    pieces = split_by_size(materialize(_cut_down(series.oversized_groups, series.oversized, min_saving)), piece)
+    segments = segments.unionByName(_cut_within_tasks(pieces.ordinary, piece, min_saving).drop("piece"))
+    if pieces.oversized is None:
+        return segments
+    long_and_steady = pieces.oversized.groupBy(*piece).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("n"), F.avg("value").alias("mean")
+    )
+    return segments.unionByName(long_and_steady.drop("piece"))
+
+
+def _cut_down(groups: Groups, points: DataFrame, min_saving: float) -> DataFrame:
+    """Add the number of each point's ``piece``, after all cuts of pieces that are too long for a task."""
+    keys, limit = groups.keys, rows_per_task(points.sparkSession)
+    centred = groups.totals(points, mean=F.avg("value"))
+    walk = groups.running(centred, ["at"], k=running_count(), total=running_sum(F.col("value") - F.col("mean")))
+    walk = materialize_table(walk)
+
+    # A span holds the points after ``start`` up to ``end``, and the running total at both.
+    spans = walk.groupBy(*keys).agg(
+        F.lit(0).cast("bigint").alias("start"),
+        F.lit(0.0).alias("start_total"),
+        F.max("k").alias("end"),
+        F.max_by("total", "k").alias("end_total"),
+    )
+    halves = "stack(2, start, start_total, k, total, k, total, end, end_total) AS (start, start_total, end, end_total)"
+    spans = materialize_table(spans)
+    openings = spans.selectExpr(*keys, "start + 1 AS k")
+    while not spans.isEmpty():
+        cuts = materialize_table(_best_cuts(walk, spans, keys, limit).where(F.col("saving") > min_saving))
+        openings = openings.union(cuts.selectExpr(*keys, "k + 1"))
+        spans = cuts.selectExpr(*keys, halves).where(F.col("end") - F.col("start") > limit)
+
+    marked = join_null_safe(walk, openings.withColumn("opens", F.lit(1)), [*keys, "k"], "left")
+    return groups.running(marked, ["at"], piece=running_sum(F.col("opens"))).select(*keys, "piece", "at", "value")
+
+
+def _best_cuts(walk: DataFrame, spans: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
+    """Add to each span the point ``k`` to cut after, its ``total`` and the ``saving``.
+
+    Points meet their span through blocks of positions, each of which overlaps at most two spans.
+    """
+    blocks = spans.withColumn("block", F.expr(f"explode(sequence(start div {block_size}, end div {block_size}))"))
+    before, after = F.col("k") - F.col("start"), F.col("end") - F.col("k")
+    gap = (F.col("total") - F.col("start_total")) / before - (F.col("end_total") - F.col("total")) / after
+    saving = gap**2 * before * after / (before + after)
+    return (
+        join_null_safe(walk.withColumn("block", F.expr(f"k div {block_size}")), blocks, [*keys, "block"])
+        .where(F.least(before, after) >= SHORTEST_SIDE)
+        .groupBy(*spans.columns)
+        .agg(F.max(F.struct(saving.alias("saving"), after, "k", "total")).alias("best"))
+        .select(*spans.columns, "best.saving", "best.k", "best.total")
+    )
+
+
+def _cut_within_tasks(points: DataFrame, keys: Sequence[str], min_saving: float) -> DataFrame:
+    @F.pandas_udf("array<struct<first:bigint,last:bigint,n:bigint,mean:double>>")
+    def segments(places: pd.Series, values: pd.Series) -> pd.Series:
+        return pd.Series([_segments(*series, min_saving) for series in zip(places, values)], dtype=object)
 
     return (
-        points.groupBy(*segment)
+        points.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("points"))
-        .select(
-            *segment,
-            F.inline(
-                F.transform(
-                    pieces("points.value"),
-                    lambda piece: F.struct(
-                        F.col("points")[piece["start"]]["at"].alias("first"),
-                        F.col("points")[piece["start"] + piece["n"] - 1]["at"].alias("last"),
-                        piece["n"].cast("bigint").alias("n"),
-                        piece["mean"].alias("mean"),
-                    ),
-                )
-            ),
-        )
+        .select(*keys, F.inline(segments("points.at", "points.value")))
     )
 
 
-def _pieces(values: np.ndarray, min_saving: float) -> list[dict]:
-    pieces, pending = [], [(0, len(values))]
+def _segments(places: np.ndarray, values: np.ndarray, min_saving: float) -> list[dict]:
+    segments, pending = [], [(0, len(values))]
     while pending:
-        start, n = pending.pop()
-        mean = values[start : start + n].mean()
+        start, end = pending.pop()
+        n, mean = end - start, values[start:end].mean()
         k = np.arange(SHORTEST_SIDE, n - SHORTEST_SIDE + 1)
-        saving = np.cumsum(values[start : start + n] - mean)[k - 1] ** 2 * n / k / (n - k)
+        saving = np.cumsum(values[start:end] - mean)[k - 1] ** 2 * n / k / (n - k)
         if (best := saving.max(initial=0)) > min_saving:
-            cut = int(k[np.argmax(saving >= best * _TIE)])
-            pending += [(start, cut), (start + cut, n - cut)]
+            cut = start + int(k[np.argmax(saving >= best * _TIE)])
+            pending += [(start, cut), (cut, end)]
         else:
-            pieces.append({"start": start, "n": n, "mean": mean})
-    return pieces
+            segments.append({"first": places[start], "last": places[end - 1], "n": n, "mean": mean})
+    return segments

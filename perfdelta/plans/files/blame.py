@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perfdelta.plans.cells import scored_pairs
+from perfdelta.plans.history.paths import stored_links
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
 
@@ -15,19 +16,17 @@ def file_regression_blame(spark: SparkSession, source: Source) -> DataFrame:
     sweeping commit says little about any one of them.
     """
     catalog = Catalog(spark, source)
-    files = catalog["repo_files"].withColumnRenamed("id", "file_id")
-    links = catalog["commit_files"].join(files, "file_id", "left_semi")
     compared = scored_pairs(catalog).groupBy("commit_id").agg(F.bool_or("slower").alias("regressed"))
-    compared = materialize(compared.join(links.groupBy("commit_id").agg(F.count("*").alias("n_files")), "commit_id"))
+    links = materialize(stored_links(catalog).join(materialize(compared), "commit_id"))
+    shares = materialize(links.where("regressed").groupBy("commit_id").agg((1 / F.count("*")).alias("share")))
     return (
-        catalog["commit_files"]
-        .join(compared, "commit_id")
+        links.join(shares, "commit_id", "left")
         .groupBy("file_id")
         .agg(
             F.count("*").alias("n_compared"),
             F.count_if("regressed").alias("n_regressed"),
-            F.sum(F.col("regressed").cast("int") / F.col("n_files")).alias("blame"),
+            F.coalesce(F.sum("share"), F.lit(0.0)).alias("blame"),
         )
-        .join(files, "file_id")
+        .join(catalog["repo_files"].withColumnRenamed("id", "file_id"), "file_id")
         .select("file_id", "file_path", "n_compared", "n_regressed", "blame")
     )

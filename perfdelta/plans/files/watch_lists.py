@@ -10,6 +10,7 @@ from perfdelta.operators.components import connected_components
 from perfdelta.operators.joins import flag_matches
 from perfdelta.operators.set_similarity import JaccardTies
 from perfdelta.plans.cells import at_stored_commits
+from perfdelta.plans.history.paths import stored_links
 from perfdelta.plans.suites.watching import suite_touches, watched_files, watched_paths
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
@@ -28,7 +29,7 @@ def watch_list_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     times likelier that is than for any commit.
     """
     catalog = Catalog(spark, source)
-    links = materialize(_stored_links(catalog))
+    links = materialize(stored_links(catalog))
     touches = materialize(at_stored_commits(suite_touches(catalog), catalog))
     commit_count = links.agg(F.count_distinct("commit_id")).scalar()
     confidence = F.col("n_together") / F.col("file_commits")
@@ -83,7 +84,7 @@ def cochange_groups(spark: SparkSession, source: Source) -> DataFrame:
     commits that touched either. A group is all files connected by ties, named after its smallest id.
     """
     catalog = Catalog(spark, source)
-    members = materialize(_stored_links(catalog).selectExpr("file_id AS item", "commit_id AS bucket"))
+    members = materialize(stored_links(catalog).selectExpr("file_id AS item", "commit_id AS bucket"))
     components = connected_components(JaccardTies(MIN_COMMITS_TOGETHER, HABITUAL_SHARE).spanning_edges(members))
     files = materialize(
         _files_with_watch_flag(catalog)
@@ -117,12 +118,6 @@ def approx_hot_files(spark: SparkSession, source: Source, min_share: float = 0.0
     )
 
 
-def _stored_links(catalog: Catalog) -> DataFrame:
-    """The links whose commit and file are both stored."""
-    links = catalog["commit_files"].join(catalog.ids("repo_files", "file_id"), "file_id", "left_semi")
-    return at_stored_commits(links, catalog)
-
-
 def _files_with_watch_flag(catalog: Catalog) -> DataFrame:
     files = catalog["repo_files"].withColumnRenamed("id", "file_id")
     return flag_matches(files, watched_paths(catalog).select("file_path").distinct(), "is_watched")

@@ -68,7 +68,7 @@ def system_drift(spark: SparkSession, source: Source) -> DataFrame:
 def identical_binary_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Measure each system's false-alarm rate on commits that build the same executable as their parent."""
     catalog = Catalog(spark, source)
-    builds = catalog["compilations"]
+    builds = catalog["compilations"].distinct()
     is_control = F.col("own_digest") == F.col("parent_digest")
     return (
         scored_pairs(catalog)

@@ -52,13 +52,13 @@ FROM scaled GROUP BY ALL
 """
 
 IDENTICAL_BINARY_CHANGES_SQL = f"""
-WITH {PAIRS}
+WITH {PAIRS}, builds AS (SELECT DISTINCT * FROM compilations)
 SELECT p.system_config_id, count(*) AS n_pairs, count(*) FILTER (a.executable_hash = b.executable_hash) AS n_controls,
     count(*) FILTER (a.executable_hash = b.executable_hash AND (slower OR faster)) AS n_false_alarms,
     n_false_alarms / nullif(n_controls, 0) AS false_alarm_rate
 FROM pairs p
-LEFT JOIN compilations a ON a.system_config_id = p.system_config_id AND a.commit_id = p.parent_id
-LEFT JOIN compilations b ON b.system_config_id = p.system_config_id AND b.commit_id = p.commit_id
+LEFT JOIN builds a ON a.system_config_id = p.system_config_id AND a.commit_id = p.parent_id
+LEFT JOIN builds b ON b.system_config_id = p.system_config_id AND b.commit_id = p.commit_id
 GROUP BY p.system_config_id
 """
 

@@ -52,7 +52,7 @@ def record_build_digests(spark: SparkSession, source: Source, target: str | None
     Returns the merged table, with whether each row was ``inserted``, ``updated`` or ``kept``.
     """
     store = Store(spark, source, target)
-    stored = store["compilations"].selectExpr(*BUILD, "executable_hash AS stored_hash", "true AS is_stored")
+    stored = store["compilations"].distinct().selectExpr(*BUILD, "executable_hash AS stored_hash", "true AS is_stored")
     built = upsert_artifact_hashes(store, store["runner_feed"]).withColumn("is_built", F.lit(True))
     return stored.join(built, BUILD, "full").selectExpr(
         *BUILD,
@@ -63,7 +63,7 @@ def record_build_digests(spark: SparkSession, source: Source, target: str | None
 
 def lookup_artifact_hashes(keys: DataFrame, compilations: DataFrame) -> DataFrame:
     """Add the ``recorded_hash`` of each system and commit; null if it was never built."""
-    return keys.join(compilations.withColumnRenamed("executable_hash", "recorded_hash"), BUILD, "left")
+    return keys.join(compilations.distinct().withColumnRenamed("executable_hash", "recorded_hash"), BUILD, "left")
 
 
 def stale_artifacts(required: DataFrame, compilations: DataFrame, cached: DataFrame) -> DataFrame:

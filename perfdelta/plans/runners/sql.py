@@ -32,7 +32,7 @@ RECORD_BUILD_DIGESTS_SQL = f"""
 WITH {FEED}, latest AS (FROM stored_builds QUALIFY {_LATEST})
 SELECT system_config_id, commit_id, if(message_key IS NULL, executable_hash, sha512(executable)) AS executable_hash,
     CASE WHEN message_key IS NULL THEN 'kept' WHEN c.commit_id IS NULL THEN 'inserted' ELSE 'updated' END AS action
-FROM compilations c FULL JOIN latest USING (system_config_id, commit_id)
+FROM (SELECT DISTINCT * FROM compilations) c FULL JOIN latest USING (system_config_id, commit_id)
 """
 
 PLAN_REBUILDS_SQL = f"""
@@ -43,7 +43,7 @@ SELECT system_config_id, commit_id, executable_hash AS recorded_hash, sha512(exe
     CASE WHEN recorded_hash IS NULL THEN 'unrecorded' WHEN actual_hash IS NULL THEN 'missing'
         WHEN recorded_hash != actual_hash THEN 'mismatch' ELSE 'ok' END AS reason,
     reason != 'ok' AS should_compile
-FROM needed LEFT JOIN compilations USING (system_config_id, commit_id)
+FROM needed LEFT JOIN (SELECT DISTINCT * FROM compilations) USING (system_config_id, commit_id)
 LEFT JOIN cached USING (system_config_id, commit_id)
 """
 

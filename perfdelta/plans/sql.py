@@ -82,7 +82,7 @@ new_paths AS (
 WATCHES = """
 watches AS (SELECT DISTINCT id AS benchmark_id, unnest(watched_paths) AS file_path FROM benchmarks),
 links AS (
-    SELECT commit_id, file_id, file_path
+    SELECT DISTINCT commit_id, file_id, file_path
     FROM commit_files JOIN commits c ON c.id = commit_id JOIN repo_files f ON f.id = file_id
 ),
 touches AS (SELECT DISTINCT benchmark_id, commit_id FROM links JOIN watches USING (file_path)),

@@ -8,8 +8,8 @@ from perfdelta.plans.cells import CASE, samples
 from perfdelta.settings import GOOD_FIT
 from perfdelta.sources.catalog import Catalog, Source
 
-SKETCH_BITS = 15
-"""Distinct counts use 2**15 registers, for a standard error of about 0.6%."""
+SKETCH_BITS = 14
+"""Distinct counts use 2**14 registers, for a standard error of about 0.8%."""
 
 QUANTILE_ACCURACY = 1000
 """An estimated quantile's rank is off by at most one part in this many."""

@@ -1,5 +1,7 @@
 """Defaults of the benchmarking process, and the settings that size the work of one task."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 DEFAULT_BASELINE = "ba5eba5eba5eba5eba5eba5eba5eba5eba5eba5e"
@@ -30,4 +32,4 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession, rows: int = 0) -> int:
     """The session's shuffle width, raised if ``rows`` would overfill that many tasks."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_task(spark)))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / rows_per_task(spark)))

@@ -1,5 +1,8 @@
 """The feed of messages that the machines running the tests send in."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,4 +18,13 @@ def messages(feed: DataFrame, kind: str, *columns: Column | str) -> DataFrame:
     A resent message is an exact copy. Columns are computed before the copies are collapsed, so bulky
     samples and executables are reduced where they are read and never shuffled.
     """
-    return of_kind(feed, kind).select("message_key", *columns).distinct()
+    rows = of_kind(feed, kind).select("message_key", *columns)
+    if rows.isStreaming:
+        # Streams do not combine before the shuffle, so a flood of resends would all reach one task.
+        rows = rows.mapInArrow(_without_nearby_copies, rows.schema)
+    return rows.distinct()
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(~batch["message_key"].to_pandas().duplicated()))

@@ -56,6 +56,8 @@ class Store(Catalog):
             path = unused_version(self.target, name)
             Folder(self.spark, path).write_note(BASE_NOTE, base)
             self._write(name, fresh, path, "append")
+        elif set(table.key) == set(table.columns):
+            self.replace(name, stored.unionByName(rows).distinct())
         else:
             self.replace(name, stored.unionByName(fresh))
 

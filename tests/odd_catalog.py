@@ -39,11 +39,7 @@ def write_odd_catalog(folder, seed: int = 1) -> str:
         commits=commits,
         repo_files=[dict(id=3 * number + 1, file_path=path) for number, path in enumerate(PATHS)],
         commit_files=_links(chance, ids),
-        compilations=[
-            dict(system_config_id=system, commit_id=commit, executable_hash=chance.choice([None, *map(_digest, b"ab")]))
-            for system in [*SYSTEMS[:3], UNKNOWN_SYSTEM]
-            for commit in chance.sample([*ids, -5], 50)
-        ],
+        compilations=_compilations(chance, ids),
         results=_results(chance, ids, tests),
         history_exports=_exports(chance, commits),
         runner_feed=_feed(chance, ids),
@@ -51,8 +47,8 @@ def write_odd_catalog(folder, seed: int = 1) -> str:
     )
 
 
-def _digest(byte: int) -> str:
-    return hashlib.sha512(bytes([byte])).hexdigest()
+def _with_copies(rows):
+    return rows + rows[::7]
 
 
 def _mostly(chance, usual, *odd_values, share=0.08):
@@ -134,7 +130,7 @@ def _commits(chance):
 
 
 def _links(chance, ids):
-    """Small commits, sweeping ones, a file that most commits touch, and links to nothing."""
+    """Small commits, sweeping ones, a file that most commits touch, links to nothing and repeated links."""
     links = {(max(ids) + 2, 1), (-5, 1), (ids[30], 3 * len(PATHS)), (ids[31], 3 * len(PATHS))}
     for number, commit in enumerate(ids):
         start = chance.randrange(22)
@@ -143,7 +139,17 @@ def _links(chance, ids):
         if number % 20 == 7:
             files += chance.sample(range(25, len(PATHS)), 70)
         links |= {(commit, 3 * file + 1) for file in files if number % 13}
-    return [dict(commit_id=commit, file_id=file) for commit, file in sorted(links)]
+    return _with_copies([dict(commit_id=commit, file_id=file) for commit, file in sorted(links)])
+
+
+def _compilations(chance, ids):
+    digests = [None, *(hashlib.sha512(content).hexdigest() for content in (b"a", b"b"))]
+    builds = [
+        dict(system_config_id=system, commit_id=commit, executable_hash=chance.choice(digests))
+        for system in [*SYSTEMS[:3], UNKNOWN_SYSTEM]
+        for commit in chance.sample([*ids, -5], 50)
+    ]
+    return _with_copies(builds)
 
 
 def _results(chance, ids, tests):

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from perfdelta.operators import joins
 from perfdelta.operators.components import connected_components
 from perfdelta.operators.forest import euler_tour
-from perfdelta.operators.groups import per_group, running_min, running_sum, split_by_size
+from perfdelta.operators.groups import per_group, running_count, running_min, running_sum, split_by_size
 from perfdelta.operators.numbering import number_rows
+from perfdelta.operators.segmentation import steady_segments
 from perfdelta.operators.set_similarity import JaccardTies
 from perfdelta.operators.threshold_search import first_at_most
 from tests.support import grouped, rows_of, session_settings, tasks_of, values_of
@@ -49,6 +50,15 @@ def test_group_operations(spark, task_rows):
         assert all([row["median"], row["high"]] == pytest.approx(np.quantile(values, [0.5, 0.9])) for row in rows)
 
 
+def test_a_group_of_identical_rows_is_still_spread_over_tasks(spark):
+    copies = spark.range(4000).select(F.lit(1).alias("key"), F.lit(0.5).alias("value"))
+    with tasks_of(spark, 100):
+        split = split_by_size(copies, ["key"])
+    ranked = split.oversized_groups.running(split.oversized, ["value"], rank=running_count())
+    assert values_of(ranked, "rank") == list(range(1, 4001))
+    assert max(values_of(ranked.groupBy(F.spark_partition_id()).count(), "count")) < 1000
+
+
 def test_numbering_runs_through_all_partitions(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = number_rows(spark.range(500).repartition(5), [F.desc("id")], "place", after=2**40)
@@ -114,6 +124,13 @@ def test_items_that_fill_the_same_huge_buckets_get_one_edge_each(spark):
     assert JaccardTies(2, Fraction(1, 4)).spanning_edges(members).count() == 30_000 - 1
 
 
+def test_a_long_series_can_take_many_passes_and_keep_a_long_steady_stretch(spark):
+    points = spark.range(50).selectExpr("1 AS series", "id AS at", "pow(4, greatest(id div 2 - 9, 0)) AS value")
+    with tasks_of(spark, 4):
+        segments = values_of(steady_segments(points, ["series"], 0.02), "first", "last", "mean")
+    assert segments == [(0, 19, 1), *((2 * step + 18, 2 * step + 19, 4**step) for step in range(1, 16))]
+
+
 def test_threshold_search_through_several_levels(spark):
     chance = random.Random(0)
     lengths = {None: 60, 1: 3}
