@@ -23,11 +23,12 @@ def rank_test_changes(spark: SparkSession, source: Source) -> DataFrame:
     sorted once, together with its children's results, which read off their rank in it.
     """
     catalog = Catalog(spark, source)
+    parents = materialize(commit_parents(catalog["commits"]).withColumnRenamed("id", "commit_id"))
     # A child's result is placed both before and after the parent's equal slopes; ties so count half.
     roles = "stack(3, parent_id, -1, commit_id, 0, parent_id, 1) AS (host, role)"
     entries = (
         samples(catalog)
-        .join(commit_parents(catalog["commits"]).withColumnRenamed("id", "commit_id"), "commit_id")
+        .join(parents, "commit_id")
         .selectExpr(*CELL, "parent_id", "slope", roles)
         .where(F.col("host").isNotNull())
     )

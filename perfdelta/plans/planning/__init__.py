@@ -2,7 +2,7 @@
 
 from perfdelta.plans.planning.backlog import coverage_progress, remaining_cycles, slot_coverage
 from perfdelta.plans.planning.impact import commits_to_measure, incoming_commit_impact
-from perfdelta.plans.planning.work_lists import plan_next_cycle
+from perfdelta.plans.planning.work_lists import plan_next_cycle, system_work_list
 
 __all__ = [
     "commits_to_measure",
@@ -11,4 +11,5 @@ __all__ = [
     "plan_next_cycle",
     "remaining_cycles",
     "slot_coverage",
+    "system_work_list",
 ]

@@ -1,9 +1,9 @@
 """Work lists: the tests that each system should run in its next cycle."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfdelta.operators.groups import Groups, per_group, running_sum
+from perfdelta.operators.groups import running_per_group, running_sum
 from perfdelta.operators.joins import repeat_for_each
 from perfdelta.plans.planning.coverage import SUITE_COMMIT, Requirements
 from perfdelta.settings import DEFAULT_BASELINE, TARGET_RESULTS, task_count
@@ -28,19 +28,33 @@ def plan_next_cycle(
     disturbance does not always hit the same tests.
     """
     store = Store(spark, source, target)
-    planner = CyclePlanner(store, baseline, target_results)
+    planner = CyclePlanner(store, store["results"], baseline, target_results)
     store.replace("work_lists", planner.next_tests(store.ids("system_configs", "system_config_id"), seed))
     return store["work_lists"]
 
 
+def system_work_list(
+    spark: SparkSession,
+    source: Source,
+    system: str,
+    baseline: str = DEFAULT_BASELINE,
+    target_results: int = TARGET_RESULTS,
+) -> DataFrame:
+    """Give one system's next tests in their order, reading only its own results and writing nothing."""
+    catalog = Catalog(spark, source)
+    own_results = catalog["results"].where(F.col("system_config_id") == system)
+    asking = spark.range(1).select(F.lit(system).alias("system_config_id"))
+    return CyclePlanner(catalog, own_results, baseline, target_results).next_tests(asking).orderBy("run_order")
+
+
 class CyclePlanner:
-    """Plans the next cycle of any systems from one pass over the results."""
+    """Plans the next cycle of any systems from one pass over their results."""
 
-    def __init__(self, catalog: Catalog, baseline: str, target_results: int = TARGET_RESULTS):
+    def __init__(self, catalog: Catalog, results: DataFrame, baseline: str, target_results: int = TARGET_RESULTS):
         self._catalog = catalog
         self._target_results = target_results
         self._required = Requirements(catalog, baseline)
-        self._measured = materialize(self._required.measured(catalog["results"]))
+        self._measured = materialize(self._required.measured(results))
         self._slot_count = self._required.commits.agg(F.sum("n_tests")).first()[0] or 0
 
     def least_covered(self, systems: DataFrame) -> DataFrame:
@@ -67,44 +81,36 @@ class CyclePlanner:
     def next_tests(self, systems: DataFrame, seed: int = 0) -> DataFrame:
         """One row per system and slot that is due, with its ``run_order``.
 
-        Tests travel as one array per commit, no longer than the test catalogue, and become rows only
-        after the last shuffle.
+        Places are reserved per commit. A commit's tests, at most all tests there are, are only listed
+        and put in order after the last shuffle.
         """
-        shuffled = F.transform(
-            "test_ids",
-            lambda test: F.struct(
-                F.xxhash64(F.lit(seed), "system_config_id", "commit_id", "min_count", test).alias("draw"),
-                "benchmark_id",
-                test.alias("test_id"),
-            ),
+        reserved = running_per_group(
+            materialize(self._due_tests(systems)),
+            ["system_config_id"],
+            ["commit_id", "benchmark_id"],
+            through=running_sum(F.col("n_due")),
         )
-        due = materialize(self._due_tests(systems))
+        suites = self._required.tests.groupBy("benchmark_id").agg(F.collect_list("test_id").alias("all_tests"))
         names = self._catalog["benchmarks"].selectExpr("id AS benchmark_id", "name AS benchmark_name")
-
-        def with_start(groups: Groups, rows: DataFrame) -> DataFrame:
-            counted = groups.running(rows, ["commit_id", "benchmark_id"], through=running_sum(F.col("n_due")))
-            return counted.withColumn("start", F.col("through") - F.col("n_due"))
-
-        all_tests = self._required.tests.groupBy("benchmark_id").agg(F.collect_list("test_id").alias("all_tests"))
-        unmeasured = F.array_except("all_tests", F.coalesce("measured_tests", F.array()))
+        queue = F.sort_array(F.flatten(F.collect_list(_lots_of_due_tests(seed))))
         return (
-            per_group(due, ["system_config_id"], with_start)
-            .repartitionByRange(task_count(self._catalog.spark), "system_config_id", "commit_id")
-            .join(all_tests, "benchmark_id")
-            .withColumn("test_ids", F.when(F.col("min_count") == 0, unmeasured).otherwise(F.col("measured_tests")))
-            .groupBy("system_config_id", "commit_id", "commit_hash", F.col("min_count").alias("count_results"))
-            .agg(F.min("start").alias("start"), F.sort_array(F.flatten(F.collect_list(shuffled))).alias("queue"))
-            .select("*", F.posexplode("queue").alias("place", "item"))
+            reserved.repartitionByRange(task_count(self._catalog.spark), "system_config_id", "commit_id")
+            .join(suites, "benchmark_id")
+            .groupBy("system_config_id", "commit_id", "commit_hash", "min_count")
+            .agg(F.min(F.col("through") - F.col("n_due")).alias("before"), queue.alias("queue"))
+            .select("*", F.posexplode("queue").alias("place", "lot"))
+            .withColumn("benchmark_id", F.col("lot.benchmark_id"))
+            .join(names, "benchmark_id")
             .selectExpr(
                 "system_config_id",
                 "commit_id",
                 "commit_hash",
-                "item.benchmark_id",
-                "item.test_id",
-                "count_results",
-                "start + place + 1 AS run_order",
+                "benchmark_id",
+                "benchmark_name",
+                "lot.test_id",
+                "min_count AS count_results",
+                "before + place + 1 AS run_order",
             )
-            .join(names, "benchmark_id")
         )
 
     def _due_tests(self, systems: DataFrame) -> DataFrame:
@@ -126,3 +132,15 @@ class CyclePlanner:
             .withColumn("n_due", F.when(F.col("min_count") == 0, F.col("n_tests") - listed).otherwise(listed))
             .where("n_due > 0")
         )
+
+
+def _lots_of_due_tests(seed: int) -> Column:
+    """A row's due tests, each behind a repeatable draw to sort by that changes from cycle to cycle."""
+    unmeasured = F.array_except("all_tests", F.coalesce("measured_tests", F.array()))
+    due = F.when(F.col("min_count") == 0, unmeasured).otherwise(F.col("measured_tests"))
+
+    def lot(test: Column) -> Column:
+        draw = F.xxhash64(F.lit(seed), "system_config_id", "commit_id", "min_count", test)
+        return F.struct(draw.alias("draw"), "benchmark_id", test.alias("test_id"))
+
+    return F.transform(due, lot)

@@ -17,7 +17,8 @@ def load_catalog(spark: SparkSession, source: Source, target: str | None = None)
 
     A table whose schema is not the declared one stops the load before anything is written. Results
     are partitioned by system. The suites' watch lists become the link table ``benchmark_files``, and
-    watched paths that no commit has touched yet enter ``repo_files``. Returns each table's row count.
+    watched paths that no commit has touched yet enter ``repo_files``. Tables that the target has
+    already are not copied again. Returns each table's row count.
     """
     store = Store(spark, source, target)
     given = [name for name in CATALOG_TABLES if name != "benchmark_files"]

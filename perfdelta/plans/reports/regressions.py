@@ -47,6 +47,7 @@ def results_detail(spark: SparkSession, source: Source) -> DataFrame:
     """
     catalog = Catalog(spark, source)
     results = catalog["results"].withColumnsRenamed({"x": "result_x", "y": "result_y"})
+    # Commits are joined last and to unaggregated rows, so adaptive execution can split a much-measured one.
     detail = with_commit(with_names(with_case(results, catalog["tests"]), catalog), catalog["commits"]).select(
         "measure_type",
         "slope",

@@ -38,7 +38,9 @@ def measurement_cycle(
         lambda: _check_answers(store, feed),
     )
     planner, newcomers = concurrently(
-        spark, lambda: CyclePlanner(store, baseline, target_results), lambda: _register_newcomers(store, feed)
+        spark,
+        lambda: CyclePlanner(store, store["results"], baseline, target_results),
+        lambda: _register_newcomers(store, feed),
     )
     systems = store.ids("system_configs", "system_config_id").join(newcomers, "system_config_id", "left_anti")
     any_newcomer = newcomers.agg(F.min("system_config_id").alias("system_config_id")).dropna()

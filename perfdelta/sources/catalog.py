@@ -86,7 +86,7 @@ class Catalog:
     def _read(self, name: str, path: str) -> DataFrame:
         rows = self.spark.read.schema(TABLES[name].ddl).parquet(path).selectExpr(*TABLES[name].columns)
         if TABLES[name].bulky and BASE_NOTE in (folder := Folder(self.spark, path)):
-            return self._read(name, folder.read_note(BASE_NOTE)).unionByName(rows)
+            return self._read(name, folder.resolve(folder.read_note(BASE_NOTE))).unionByName(rows)
         return rows
 
     def _frame(self, name: str) -> DataFrame:

@@ -66,6 +66,10 @@ class Folder:
         """The path with its special characters escaped."""
         return self._hadoop_path(self.path).toUri().toASCIIString()
 
+    def resolve(self, path: str) -> str:
+        """An absolute path as it is, or a relative one as seen from this folder."""
+        return self._hadoop_path(self.path, path).toString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """Names of the entries that match a glob pattern; none if the folder does not exist."""
         return sorted(path.getName() for path in self._glob(pattern))

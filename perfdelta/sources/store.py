@@ -53,10 +53,9 @@ class Store(Catalog):
         if path := finished_version(self.target, name):
             self._write(name, fresh, path, "append")
         elif table.bulky and (base := self.location(name)):
-            path = unused_version(self.target, name)
-            Folder(self.spark, path).write_note(BASE_NOTE, base)
-            self._write(name, fresh, path, "append")
+            self._write(name, fresh, self._version_based_on(name, base), "append")
         elif set(table.key) == set(table.columns):
+            # A table of nothing but keys also sheds any repeats that the source had.
             self.replace(name, stored.unionByName(rows).distinct())
         else:
             self.replace(name, stored.unionByName(fresh))
@@ -78,6 +77,12 @@ class Store(Catalog):
         """Write the table's next version, which readers switch to once it is complete."""
         self._write(name, rows, unused_version(self.target, name), "errorifexists")
 
+    def _version_based_on(self, name: str, base: str) -> str:
+        """Begin a version that includes the rows at ``base``. Within one folder, the link survives a move."""
+        path, (folder, _, entry) = unused_version(self.target, name), base.rpartition("/")
+        Folder(self.spark, path).write_note(BASE_NOTE, f"../{entry}" if folder == self.target.path else base)
+        return path
+
     def _write(self, name: str, rows: DataFrame, path: str, mode: str) -> None:
         table = TABLES[name]
         rows = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.columns.items()))

@@ -12,15 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from perfdelta.functions.numbers import floor_div
 from perfdelta.sources.changelog import ChangeLog
 from perfdelta.sources.folders import Folder
 from perfdelta.sources.schemas import TABLES
 from perfdelta.sources.store import Store
 
+LONGEST_RUN = 10_000
+"""A replay deals out runs of up to this many neighbouring rows, as runners send their work in bursts."""
+
 
 def read_inbox(spark: SparkSession, table: str, folder: str, **options: object) -> DataFrame:
     """Stream the Parquet files that arrive anywhere under ``folder``, with the table's declared schema."""
-    return spark.readStream.schema(TABLES[table].ddl).options(recursiveFileLookup=True, **options).parquet(folder)
+    # By default, Spark would pass over a file that is a week older than the newest it has seen.
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **options}
+    return spark.readStream.schema(TABLES[table].ddl).options(**options).parquet(folder)
 
 
 class LiveTable(ABC):
@@ -77,10 +83,7 @@ class LiveTable(ABC):
         was interrupted.
         """
         if "outbox" not in self.folder:
-            dealt = self.folder / f"dealt-{uuid.uuid4().hex}"
-            turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)).alias("delivery")
-            self.store[self.input_table].select(*self.input_columns, turn).write.parquet(dealt, partitionBy="delivery")
-            self.folder.receive(dealt, "outbox")
+            self._deal_out(deliveries)
         outbox, inbox = (Folder(self.store.spark, self.folder / name) for name in ("outbox", "inbox"))
         waiting = outbox.names("delivery=*")
         for delivery in waiting:
@@ -89,12 +92,20 @@ class LiveTable(ABC):
         if not waiting and "inbox" in self.folder:
             self._drain(inbox.path)
 
-    def _drain(self, inbox: str) -> None:
-        self.start(read_inbox(self.store.spark, self.input_table, inbox)).awaitTermination()
-
     def change_log(self, name: str, schema: str, key: Sequence[str]) -> ChangeLog:
         return ChangeLog(self.store.spark, self.folder / name, schema, key)
 
+    def _deal_out(self, deliveries: int) -> None:
+        rows = self.store[self.input_table].select(*self.input_columns)
+        run_length = min(rows.count() // (100 * deliveries) + 1, LONGEST_RUN)
+        turn = F.pmod(floor_div(F.monotonically_increasing_id(), run_length), F.lit(deliveries))
+        dealt = self.folder / f"dealt-{uuid.uuid4().hex}"
+        rows.withColumn("delivery", turn).write.parquet(dealt, partitionBy="delivery")
+        self.folder.receive(dealt, "outbox")
+
+    def _drain(self, inbox: str) -> None:
+        self.start(read_inbox(self.store.spark, self.input_table, inbox)).awaitTermination()
+
 
 class RolledUpTable(LiveTable):
     """A live table whose stream aggregates to a fine key, the ``details``, behind a coarser ``summary``.

@@ -16,7 +16,10 @@ from perfdelta.streaming.live_table import LiveTable, RolledUpTable
 
 
 class LiveReport(LiveTable):
-    """The commit-against-parent report, in seconds. The stream's state is each cell's moments."""
+    """The commit-against-parent report, in seconds. The stream's state is each cell's moments.
+
+    Commits are looked up anew for each batch. Tests are those at the start, so restart after installing a suite.
+    """
 
     name = "regression_report"
     input_table = "results"

@@ -5,14 +5,15 @@ import pytest
 from perfdelta.cli import available_jobs
 from tests.support import rows_of, started_ahead, write_catalog
 
-JOBS = {name: job for name, job in available_jobs().items() if name != "sql"}
+JOBS = available_jobs()
+ARGUMENTS = {"sql": ["SELECT * FROM regression_report"], "system_work_list": ["any system"]}
 COUNTS_PER_TABLE = {"load_catalog": "n_rows", "catalog_key_audit": "n_surplus_rows"}
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tmp_path_factory):
     empty = write_catalog(tmp_path_factory.mktemp("empty"))
-    with started_ahead(request, lambda name: rows_of(JOBS[name](spark, empty))) as futures:
+    with started_ahead(request, lambda name: rows_of(JOBS[name](spark, empty, *ARGUMENTS.get(name, [])))) as futures:
         yield futures
 
 

@@ -52,3 +52,8 @@ def test_work_lists_go_by_commit_and_are_shuffled_repeatably(spark, odd, target)
     assert values_of(planning.plan_next_cycle(spark, odd, seed=1), *columns) != values_of(plan, *columns)
     own_list = spark.read.parquet(f"{target}/work_lists.parquet/system_config_id=system-1")
     assert own_list.count() == sum(row["system_config_id"] == "system-1" for row in plan)
+
+
+def test_one_system_can_ask_for_its_own_list(spark, odd):
+    planned = planning.plan_next_cycle(spark, odd).where("system_config_id = 'system-1'").orderBy("run_order")
+    assert planning.system_work_list(spark, odd, "system-1").collect() == planned.collect()

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from perfdelta.plans import audit, changes, noise, planning, reports, runners, trends
+from perfdelta.sources.catalog import Catalog
 from perfdelta.sources.store import Store
 from tests.support import session_settings
 
@@ -57,6 +59,19 @@ def test_one_systems_report_reads_only_its_partition(spark, sample, target, caps
     assert re.search(rf"PartitionFilters: \[[^]]*{system}", scan)
 
 
+def test_a_much_measured_commit_is_split_in_the_detail_join(spark, sample, capsys):
+    catalog = Catalog(spark, sample)
+    tables = {name: catalog[name] for name in catalog.stored_tables()}
+    tables["results"] = tables["results"].withColumn("commit_id", F.expr("if(id < '8', 1, commit_id)")).repartition(8)
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "40k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, scaled_down):
+        assert "skew=true" in final_plan(spark, reports.results_detail(spark, tables), capsys)
+
+
 def test_lines_are_fitted_in_generated_code_with_one_shuffle(spark, sample, capsys):
     plan = final_plan(spark, runners.fit_measurements(spark, sample), capsys)
     assert plan.count("Exchange") == 1

@@ -53,6 +53,14 @@ def test_results_are_added_to_without_being_copied(spark, tmp_path):
     assert values_of(Catalog(spark, folders[-1])["results"], "commit_id") == [1, 2, 3]
 
 
+def test_a_catalog_that_was_added_to_in_place_can_be_moved(spark, tmp_path):
+    folder = write_catalog(tmp_path / "here", results=[result(1, 1)])
+    more = Catalog(spark, write_catalog(tmp_path / "more", results=[result(2, 1)]))["results"]
+    Store(spark, folder, folder).append("results", more)
+    moved = Path(folder).rename(tmp_path / "there")
+    assert values_of(Catalog(spark, str(moved))["results"], "commit_id") == [1, 2]
+
+
 def test_a_change_log_reads_only_its_newest_epoch(spark, target):
     schema = "key int, value string"
     log = ChangeLog(spark, target, schema, ["key"], batches_per_epoch=2)

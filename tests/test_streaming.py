@@ -1,6 +1,7 @@
 """What the live tables hold between batches, and after a batch fails halfway."""
 
 import itertools
+import os
 from pathlib import Path
 
 import pytest
@@ -24,7 +25,9 @@ def deliver(spark, source, target, tmp_path):
     inbox.mkdir()
 
     def run(job, table, rows):
-        write_table(inbox / f"{next(numbers)}.parquet", table, rows)
+        path = inbox / f"{next(numbers)}.parquet"
+        write_table(path, table, rows)
+        os.utime(path, (at().timestamp(),) * 2)
         return job(spark, source, target, str(inbox))
 
     return run
@@ -45,6 +48,13 @@ def test_late_parent_results_create_and_revise_their_childs_row(deliver):
     assert report([result(1, 30)]) == [(2, 2, 50), (3, 1, 10)]
 
 
+def test_a_backfilled_table_goes_on_with_an_inbox_of_older_files(spark, source, target, deliver):
+    write_table(f"{source}/results.parquet", "results", [result(1, 1, result_at=at(minute)) for minute in range(6)])
+    for _ in range(2):
+        assert values_of(streaming.stream_runner_sessions(spark, source, target), "n_results") == [6]
+    assert values_of(deliver(streaming.stream_runner_sessions, "results", [result(1, 1)]), "n_results") == [7]
+
+
 def test_a_late_result_unites_two_sessions(deliver):
     def sessions(*minutes):
         rows = [result(1, 1, result_at=at(minute)) for minute in minutes]
