@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perfdelta.functions.numbers import RELIABLE_DIGITS, is_finite
@@ -10,42 +10,36 @@ from perfdelta.functions.numbers import RELIABLE_DIGITS, is_finite
 # Each unit is a thousandth of the one before it.
 UNITS = ("s", "ms", "us", "ns")
 
+# Room for the decimals of any double, without trailing zeros.
+_PLAIN_DIGITS = "0." + "#" * 340
+
+# Gives zero a logarithm, and changes no duration that a timer could measure.
+_TINY = 1e-300
+
 
 def format_durations(rows: DataFrame, columns: Sequence[str], digits: int = 2) -> DataFrame:
     """Replace columns of seconds by text with ``digits`` significant digits.
 
-    Values are rounded first, halves away from zero, and then shown in the largest unit that leaves
-    a magnitude of at least 1, without an exponent or trailing decimal zeros. Nulls stay null.
+    Values are rounded first, halves away from zero, and then shown in the largest unit that leaves a
+    magnitude of at least 1, without an exponent. Anything but a finite number gives null.
     """
-    sized = rows.withColumns({name: _with_power(F.col(name), digits) for name in columns})
-    rounded = sized.withColumns({name: _rounded(F.col(name), digits) for name in columns})
-    return rounded.withColumns({name: _with_unit(F.col(name)) for name in columns})
-
-
-def _with_power(seconds: Column, digits: int) -> Column:
-    """The value, and the power of ten of the last digit that is kept."""
-    power = F.coalesce(F.floor(F.log10(F.abs(seconds))), F.lit(0)) - (digits - 1)
-    return F.when(is_finite(seconds), F.struct(seconds.alias("seconds"), power.cast("int").alias("power")))
-
-
-def _rounded(sized: Column, digits: int) -> Column:
-    """The sign, the kept digits and their power: -0.00000149 gives ``-``, ``15`` and -7."""
+    # The rounded value is kept * 10 ** power. Each step has a column of its own and is computed once;
+    # as one expression, the generated code would be too long for the JVM to compile.
+    power, kept, unit = F.col("_power"), F.col("_kept"), F.col("_unit")
     # What falls short of a half only beyond the reliable digits is a half.
     half = 0.5 + 0.5 * 10.0 ** (digits - RELIABLE_DIGITS)
-    kept = F.floor(F.try_divide(F.abs(sized["seconds"]), F.pow(10.0, sized["power"])) + half)
-    sign = F.when(sized["seconds"] < 0, "-").otherwise("")
-    return F.struct(sign.alias("sign"), kept.cast("string").alias("digits"), sized["power"].alias("power"))
-
-
-def _with_unit(rounded: Column) -> Column:
-    digits = F.rtrim(rounded["digits"], F.lit("0"))
-    whole_seconds_digits = F.length(rounded["digits"]) + rounded["power"]
-    unit = F.least(F.greatest(F.ceil((1 - whole_seconds_digits) / 3), F.lit(0)), F.lit(len(UNITS) - 1)).cast("int")
-    whole_digits = whole_seconds_digits + 3 * unit
-    number = (
-        F.when(whole_digits <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits))
-        .when(whole_digits >= F.length(digits), F.rpad(digits, whole_digits, "0"))
-        .otherwise(F.overlay(digits, F.lit("."), whole_digits + 1, 0))
-    )
-    text = F.concat(rounded["sign"], number, F.lit(" "), F.get(F.lit(list(UNITS)), unit))
-    return F.when(digits == "", f"0 {UNITS[-1]}").otherwise(text)
+    fitting_unit = F.greatest(F.least(F.ceil((F.log10(kept) + power) / -3), F.lit(len(UNITS) - 1)), F.lit(0))
+    # Going through text gives the double nearest to the decimal, which prints without stray digits.
+    number = F.concat(kept, F.lit("e"), power + 3 * unit).cast("double")
+    suffix = F.elt(unit + 1, *(F.lit(f" {name}") for name in UNITS))
+    for name in columns:
+        seconds = F.col(name)
+        printed = F.call_function("format_number", number * F.signum(seconds) + 0.0, F.lit(_PLAIN_DIGITS))
+        rows = (
+            rows.withColumn(name, F.when(is_finite(seconds), seconds))
+            .withColumn("_power", F.floor(F.log10(F.abs(seconds) + _TINY)) - (digits - 1))
+            .withColumn("_kept", F.floor(F.abs(seconds) / F.pow(10.0, power) + half))
+            .withColumn("_unit", fitting_unit)
+            .withColumn(name, F.concat(printed, suffix))
+        )
+    return rows.drop("_power", "_kept", "_unit")

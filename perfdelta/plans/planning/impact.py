@@ -12,7 +12,7 @@ from perfdelta.plans.suites.lookups import suite_sizes
 from perfdelta.plans.suites.watching import suite_touches, watched_paths
 from perfdelta.settings import DEFAULT_BASELINE
 from perfdelta.sources.catalog import Catalog, Source
-from perfdelta.sources.commit_log import accepted_headers, read_commit_log
+from perfdelta.sources.commit_log import accepted_headers, changed_paths, read_commit_log
 
 
 def baseline_id(commits: DataFrame, baseline: str) -> Column:
@@ -66,8 +66,7 @@ def incoming_commit_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Tell from an export, before it is imported, which new commits touch which suites' files."""
     catalog = Catalog(spark, source)
     hits = (
-        accepted_headers(read_commit_log(catalog["history_exports"]))
-        .select("commit_hash", F.explode("paths").alias("file_path"))
+        changed_paths(accepted_headers(read_commit_log(catalog["history_exports"])))
         .join(watched_paths(catalog), "file_path")
         .groupBy("commit_hash", "benchmark_id")
         .agg(F.count_distinct("file_path").alias("n_paths"))

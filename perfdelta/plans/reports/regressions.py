@@ -22,9 +22,9 @@ def regression_report(spark: SparkSession, source: Source, measure_type: str = "
     mean time, their pooled deviation and their signed difference are readable text. ``rel_diff`` is
     the change in whole percent and ``sigmas`` its size in whole pooled deviations.
     """
-    ordered = _named_changes(Catalog(spark, source), measure_type).orderBy("commit_id", *_series_order())
-    report = format_durations(with_whole_scores(ordered).select(*REPORT_COLUMNS), TIME_COLUMNS)
-    return _as_view(report, "regression_report")
+    changes = with_whole_scores(_named_changes(Catalog(spark, source), measure_type))
+    ordered = changes.select(*REPORT_COLUMNS).orderBy("commit_id", *_series_order())
+    return _as_view(format_durations(ordered, TIME_COLUMNS), "regression_report")
 
 
 def top_change_per_commit(spark: SparkSession, source: Source, unscored_first: bool = True) -> DataFrame:
@@ -33,11 +33,11 @@ def top_change_per_commit(spark: SparkSession, source: Source, unscored_first: b
     Times are in seconds. A pair whose noise is unknown ranks highest, as it needs more measurements
     before the commit can be cleared; ``unscored_first=False`` ranks it lowest.
     """
-    sigmas = F.rint("sigmas")
-    strongest = sigmas.desc_nulls_first() if unscored_first else sigmas.desc_nulls_last()
+    changes = with_whole_scores(_named_changes(Catalog(spark, source), "time"))
+    strongest = F.desc_nulls_first("sigmas") if unscored_first else F.desc_nulls_last("sigmas")
     place = F.row_number().over(Window.partitionBy("commit_id").orderBy(strongest, *_series_order()))
-    top = _named_changes(Catalog(spark, source), "time").withColumn("place", place).where("place = 1")
-    return _as_view(with_whole_scores(top.orderBy("commit_id")).select(*REPORT_COLUMNS), "top_change_per_commit")
+    top = changes.withColumn("place", place).where("place = 1").select(*REPORT_COLUMNS)
+    return _as_view(top.orderBy("commit_id"), "top_change_per_commit")
 
 
 def results_detail(spark: SparkSession, source: Source) -> DataFrame:

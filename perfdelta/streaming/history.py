@@ -39,7 +39,7 @@ class LiveCommits(LiveTable):
         concurrently(
             self.store.spark,
             lambda: self.commits.upsert(batch_no, dedup_staged_commits(earlier.unionByName(headers))),
-            lambda: self.paths.upsert(batch_no, changed_paths(unseen)),
+            lambda: self.paths.upsert(batch_no, changed_paths(unseen).distinct()),
             lambda: self.store.append("rejected_headers", rejected_headers(entries)),
         )
 

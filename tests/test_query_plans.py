@@ -45,6 +45,13 @@ def test_results_are_read_once_without_their_samples_and_stay_in_the_jvm(spark,
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_the_reports_generated_code_is_short_enough_for_the_jvm_to_compile(spark, sample, capsys):
+    report = reports.regression_report(spark, sample)
+    report.collect()
+    report.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_filters_reach_the_scan(spark, sample, capsys):
     (scan,) = results_scans(final_plan(spark, trends.drift_since_baseline(spark, sample), capsys))
     assert "EqualTo(measure_type,time)" in scan and "GreaterThanOrEqual(commit_id," in scan
