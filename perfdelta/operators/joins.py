@@ -6,10 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perfdelta.settings import broadcast_rows
+from perfdelta.settings import broadcast_rows, rows_per_task
+from perfdelta.sources.folders import materialize
 
 ROWS_PER_PAGE = 1024
 
+LANES_PER_TASK = 16
+"""A salted key is cut finer than the task size, so that hashing spreads its lanes evenly."""
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other. The result has the left side's key columns."""
@@ -23,6 +27,23 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= broadcast_rows(rows.sparkSession) else rows
 
 
+def join_salted(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join in which no ``key`` sends more of ``rows`` to one task than fit there.
+
+    Keys are counted first. The rows of a too frequent one are dealt into lanes by a hash of the unique
+    column ``spread_by``, and its dimension row is repeated for each lane.
+    """
+    limit = rows_per_task(rows.sparkSession)
+    frequent = rows.groupBy(key).count().where(F.col("count") > limit)
+    lanes = materialize(frequent.select(key, F.ceil(F.col("count") / limit * LANES_PER_TASK).alias("_lanes")))
+    if lanes.isEmpty():
+        return rows.join(dimension, key)
+    lanes, lane_count = broadcast_if_small(lanes, lanes.count()), F.coalesce("_lanes", F.lit(1))
+    salted = rows.join(lanes, key, "left").withColumn("_lane", F.pmod(F.xxhash64(spread_by), lane_count))
+    repeated = dimension.join(lanes, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
+    return salted.join(repeated, [key, "_lane"]).drop("_lanes", "_lane")
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row agrees with one of the distinct ``keys``."""
     marked = rows.join(keys.withColumn(flag, F.lit(True)), keys.columns, "left")

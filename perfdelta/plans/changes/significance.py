@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from perfdelta.functions.numbers import student_two_sided
 from perfdelta.operators.bootstrap import ratio_interval, resampling_bases
 from perfdelta.operators.groups import Groups, per_group, running_count, running_min, running_overall, running_sum
+from perfdelta.operators.joins import join_salted
 from perfdelta.plans.ancestry.tree import commit_parents
 from perfdelta.plans.cells import CELL, SERIES, cells, parent_pairs, samples, with_commit
 from perfdelta.sources.catalog import Catalog, Source
@@ -23,15 +24,12 @@ def rank_test_changes(spark: SparkSession, source: Source) -> DataFrame:
     sorted once, together with its children's results, which read off their rank in it.
     """
     catalog = Catalog(spark, source)
-    parents = materialize(commit_parents(catalog["commits"]).withColumnRenamed("id", "commit_id"))
+    parents = commit_parents(catalog["commits"]).withColumnRenamed("id", "commit_id")
+    placed = join_salted(samples(catalog), parents, "commit_id", spread_by="id")
+    placed = materialize(placed.select(*CELL, "parent_id", "slope"))
     # A child's result is placed both before and after the parent's equal slopes; ties so count half.
     roles = "stack(3, parent_id, -1, commit_id, 0, parent_id, 1) AS (host, role)"
-    entries = (
-        samples(catalog)
-        .join(parents, "commit_id")
-        .selectExpr(*CELL, "parent_id", "slope", roles)
-        .where(F.col("host").isNotNull())
-    )
+    entries = placed.selectExpr(*CELL, "slope", roles).where(F.col("host").isNotNull())
     is_own = F.col("role") == 0
 
     def rank(groups: Groups, rows: DataFrame) -> DataFrame:

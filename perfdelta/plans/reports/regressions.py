@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from perfdelta.functions.durations import format_durations
 from perfdelta.functions.numbers import whole_percent
 from perfdelta.functions.times import MICROS_PER_SECOND
+from perfdelta.operators.joins import join_salted
 from perfdelta.plans.cells import cell_moments, parent_pairs, with_case, with_commit, with_scores
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.schemas import CATALOG_TABLES
@@ -13,6 +14,19 @@ from perfdelta.sources.schemas import CATALOG_TABLES
 NAMED_SERIES = ["benchmark_name", "system_config_id", "function_name", "x", "y"]
 TIME_COLUMNS = ["a_avg", "b_avg", "pooled_stddev", "abs_diff"]
 REPORT_COLUMNS = ["commit_id", "commit_hash", "summary", *NAMED_SERIES, *TIME_COLUMNS, "rel_diff", "sigmas"]
+DETAIL_COLUMNS = [
+    "measure_type",
+    "slope",
+    "result_at",
+    *NAMED_SERIES,
+    "commit_id",
+    "commit_hash",
+    "parent_hash",
+    "result_x",
+    "result_y",
+    "r_squared",
+    "intercept",
+]
 
 
 def regression_report(spark: SparkSession, source: Source, measure_type: str = "time") -> DataFrame:
@@ -46,22 +60,9 @@ def results_detail(spark: SparkSession, source: Source) -> DataFrame:
     ``x`` and ``y`` are the test's sizes; the timing samples are ``result_x`` and ``result_y``.
     """
     catalog = Catalog(spark, source)
-    results = catalog["results"].withColumnsRenamed({"x": "result_x", "y": "result_y"})
-    # Commits are joined last and to unaggregated rows, so adaptive execution can split a much-measured one.
-    detail = with_commit(with_names(with_case(results, catalog["tests"]), catalog), catalog["commits"]).select(
-        "measure_type",
-        "slope",
-        "result_at",
-        *NAMED_SERIES,
-        "commit_id",
-        "commit_hash",
-        "parent_hash",
-        "result_x",
-        "result_y",
-        "r_squared",
-        "intercept",
-    )
-    return _as_view(detail, "results_detail")
+    _register_detail_view(catalog)
+    commits = catalog["commits"].withColumnRenamed("id", "commit_id")
+    return join_salted(_named_results(catalog), commits, "commit_id", spread_by="id").select(*DETAIL_COLUMNS)
 
 
 def register_views(spark: SparkSession, source: Source) -> None:
@@ -70,8 +71,9 @@ def register_views(spark: SparkSession, source: Source) -> None:
     for name in CATALOG_TABLES:
         if name in catalog:
             catalog[name].createOrReplaceTempView(name)
-    for report in (results_detail, regression_report, top_change_per_commit):
-        report(spark, source)
+    _register_detail_view(catalog)
+    regression_report(spark, source)
+    top_change_per_commit(spark, source)
 
 
 def with_names(rows: DataFrame, catalog: Catalog) -> DataFrame:
@@ -93,6 +95,16 @@ def report_cells(catalog: Catalog, measure_type: str | None) -> DataFrame:
     return with_commit(cell_moments(catalog, measure_type, MICROS_PER_SECOND), catalog["commits"], "summary")
 
 
+def _named_results(catalog: Catalog) -> DataFrame:
+    results = catalog["results"].withColumnsRenamed({"x": "result_x", "y": "result_y"})
+    return with_names(with_case(results, catalog["tests"]), catalog)
+
+
+def _register_detail_view(catalog: Catalog) -> None:
+    """Queries of the view mostly read a small part, so it counts no keys and leaves skew to adaptive execution."""
+    _as_view(with_commit(_named_results(catalog), catalog["commits"]).select(*DETAIL_COLUMNS), "results_detail")
+
+
 def _named_changes(catalog: Catalog, measure_type: str) -> DataFrame:
     return with_names(with_scores(parent_pairs(report_cells(catalog, measure_type))), catalog)
 

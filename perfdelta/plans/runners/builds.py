@@ -67,7 +67,7 @@ def lookup_artifact_hashes(keys: DataFrame, compilations: DataFrame) -> DataFram
 
 
 def stale_artifacts(required: DataFrame, compilations: DataFrame, cached: DataFrame) -> DataFrame:
-    """Judge required builds. One is reusable only if the cached file's ``actual_hash`` is the recorded one."""
+    """Check required builds. One is reusable only if the cached file's ``actual_hash`` is the recorded one."""
     recorded, actual = F.col("recorded_hash"), F.col("actual_hash")
     reason = (
         F.when(recorded.isNull(), "unrecorded")

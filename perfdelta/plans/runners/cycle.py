@@ -31,17 +31,10 @@ def measurement_cycle(
     """
     store = Store(spark, source, target)
     feed = store["runner_feed"]
-    valid_runs, *_ = concurrently(
-        spark,
-        lambda: ingest_runs(store, feed),
-        lambda: upsert_artifact_hashes(store, feed),
-        lambda: _check_answers(store, feed),
-    )
-    planner, newcomers = concurrently(
-        spark,
-        lambda: CyclePlanner(store, store["results"], baseline, target_results),
-        lambda: _register_newcomers(store, feed),
-    )
+    newcomers, _ = concurrently(spark, lambda: _register_newcomers(store, feed), lambda: _check_answers(store, feed))
+    valid_runs, _ = concurrently(spark, lambda: ingest_runs(store, feed), lambda: upsert_artifact_hashes(store, feed))
+
+    planner = CyclePlanner(store, store["results"], baseline, target_results)
     systems = store.ids("system_configs", "system_config_id").join(newcomers, "system_config_id", "left_anti")
     any_newcomer = newcomers.agg(F.min("system_config_id").alias("system_config_id")).dropna()
     concurrently(

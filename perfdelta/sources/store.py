@@ -66,7 +66,7 @@ class Store(Catalog):
         rows = rows.selectExpr(*table.columns)
         if finished_version(self.target, name) and rows.subtract(stored).isEmpty():
             return
-        self.replace(name, stored.join(rows, list(table.key), "left_anti").unionByName(rows))
+        self.replace(name, stored.distinct().join(rows, list(table.key), "left_anti").unionByName(rows))
 
     def carry_over(self, name: str) -> None:
         """Copy the source's table unchanged, unless the target has it already."""

@@ -31,7 +31,7 @@ def sample():
 
 @pytest.fixture(scope="session")
 def large_sample():
-    """A catalogue folder with enough commits to judge a model."""
+    """A catalogue folder with enough commits to evaluate a model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from perfdelta.plans import audit, changes, noise, planning, reports, runners, trends
+from perfdelta.plans.reports.regressions import register_views
 from perfdelta.sources.catalog import Catalog
 from perfdelta.sources.store import Store
-from tests.support import session_settings
+from tests.support import session_settings, tasks_of, values_of
 
 
 def final_plan(spark, rows, capsys) -> str:
@@ -66,17 +67,29 @@ def test_one_systems_report_reads_only_its_partition(spark, sample, target, caps
     assert re.search(rf"PartitionFilters: \[[^]]*{system}", scan)
 
 
-def test_a_much_measured_commit_is_split_in_the_detail_join(spark, sample, capsys):
+@pytest.fixture
+def half_at_one_commit(spark, sample):
     catalog = Catalog(spark, sample)
-    tables = {name: catalog[name] for name in catalog.stored_tables()}
-    tables["results"] = tables["results"].withColumn("commit_id", F.expr("if(id < '8', 1, commit_id)")).repartition(8)
+    results = catalog["results"].withColumn("commit_id", F.expr("if(id < '8', 1, commit_id)")).repartition(8)
+    return {name: catalog[name] for name in catalog.stored_tables()} | {"results": results}
+
+
+def test_the_detail_job_salts_a_much_measured_commit(spark, half_at_one_commit):
+    with tasks_of(spark, 500), session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        detail = reports.results_detail(spark, half_at_one_commit)
+        task_sizes = values_of(detail.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(task_sizes) < 0.25 * sum(task_sizes)
+
+
+def test_the_detail_view_lets_spark_split_a_much_measured_commit(spark, half_at_one_commit, capsys):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "40k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with session_settings(spark, scaled_down):
-        assert "skew=true" in final_plan(spark, reports.results_detail(spark, tables), capsys)
+        register_views(spark, half_at_one_commit)
+        assert "skew=true" in final_plan(spark, spark.table("results_detail"), capsys)
 
 
 def test_lines_are_fitted_in_generated_code_with_one_shuffle(spark, sample, capsys):
