@@ -5,6 +5,7 @@ therefore tried many times on a histogram of the points, and the best is refined
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,30 +21,43 @@ _LAST_BIN = 40
 _FINEST_SCALE = 0.01
 
 
+class _Tally(NamedTuple):
+    """Points summed up by label: one row of ``labels``, ``counts`` and ``means`` per combination."""
+
+    labels: np.ndarray
+    counts: np.ndarray
+    means: np.ndarray
+
+
 def with_clusters(points: DataFrame, axes: Sequence[str], count: int, name: str) -> DataFrame:
     """Add the number of each point's cluster. ``points`` is read once per refinement pass."""
-    histogram = _weighted_means(points, [_bin(F.col(axis)) for axis in axes], axes)
-    if not len(histogram):
+    if points.isEmpty():
         return points.withColumn(name, F.lit(0))
-    centres = _best_start(histogram[:, -len(axes) :], histogram[:, len(axes)], count)
-    before = centres
+    histogram = _tally(points, [_bin(F.col(axis)) for axis in axes], axes)
+    if not np.isfinite(histogram.means).all():
+        raise ValueError("only points with finite coordinates can be clustered")
+
+    centres = _best_start(histogram.means, histogram.counts, count)
+    members = _tally(points, [_nearest(axes, centres)], axes)
     while True:
-        flows = _weighted_means(points, [_nearest(axes, before), _nearest(axes, centres)], axes)
-        was, now, weights, means = flows[:, 0], flows[:, 1].astype(int), flows[:, 2], flows[:, 3:]
-        if before is not centres and weights[was != now].sum() <= SETTLED_SHARE * weights.sum():
-            return points.withColumn(name, _nearest(axes, before))
-        before, centres = centres, _recentred(centres, means, weights, now)
+        moved = _recentred(centres, members.means, members.counts, members.labels[:, -1])
+        members = _tally(points, [_nearest(axes, centres), _nearest(axes, moved)], axes)
+        switching = members.counts[members.labels[:, 0] != members.labels[:, 1]].sum()
+        if switching <= SETTLED_SHARE * members.counts.sum():
+            return points.withColumn(name, _nearest(axes, centres))
+        centres = moved
 
 
 def _bin(value: Column) -> Column:
     return F.signum(value) * F.least(F.rint(3 * F.asinh(F.abs(value) / _FINEST_SCALE)), F.lit(_LAST_BIN))
 
 
-def _weighted_means(points: DataFrame, labels: Sequence[Column], axes: Sequence[str]) -> np.ndarray:
-    """One sorted row per combination of labels: the labels, the number of points and their mean."""
-    means = (F.round(F.avg(axis), 12) for axis in axes)
+def _tally(points: DataFrame, labels: Sequence[Column], axes: Sequence[str]) -> _Tally:
+    """Collect one row per combination of labels, sorted and rounded so that partitioning cannot show."""
     named = (label.alias(f"label_{index}") for index, label in enumerate(labels))
-    return np.array(sorted(points.groupBy(*named).agg(F.count("*"), *means).collect()), dtype=float)
+    summed = points.groupBy(*named).agg(F.count("*"), *(F.round(F.avg(axis), 12) for axis in axes))
+    rows, width = np.array(sorted(summed.collect()), dtype=float), len(labels)
+    return _Tally(rows[:, :width].astype(int), rows[:, width], rows[:, width + 1 :])
 
 
 def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:

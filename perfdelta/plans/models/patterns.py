@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perfdelta.functions.numbers import is_finite
 from perfdelta.operators.clustering import with_clusters
 from perfdelta.plans.cells import scored_pairs
 from perfdelta.sources.catalog import Catalog, Source
@@ -19,7 +20,7 @@ def cluster_change_patterns(spark: SparkSession, source: Source, clusters: int =
     axes = {"min_change": F.min(change), "mean_change": F.avg(change), "max_change": F.max(change)}
     points = (
         scored_pairs(Catalog(spark, source))
-        .where(change.isNotNull())
+        .where(is_finite(change))
         .groupBy("commit_id", "function_id")
         .agg(*(aggregate.alias(name) for name, aggregate in axes.items()))
     )

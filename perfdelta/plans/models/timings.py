@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from perfdelta.functions.numbers import is_finite
 from perfdelta.operators.joins import broadcast_if_small, join_null_safe
 from perfdelta.plans.cells import CASE, CELL, cells
 from perfdelta.plans.models.persistence import HELD_OUT_HASHES, load_model, save_model
@@ -99,7 +100,7 @@ def _with_system_effects(timed: DataFrame) -> DataFrame:
 
 
 def _positive_cells(catalog: Catalog, is_held_out: Column) -> DataFrame:
-    timed = cells(catalog).where("mean > 0").withColumn("held_out", is_held_out)
+    timed = cells(catalog).where((F.col("mean") > 0) & is_finite(F.col("mean"))).withColumn("held_out", is_held_out)
     return materialize(timed.selectExpr(*CELL, "held_out", "mean AS actual_slope", "ln(mean) AS log_slope"))
 
 

@@ -84,8 +84,13 @@ class Catalog:
             )
 
     def _read(self, name: str, path: str) -> DataFrame:
-        rows = self.spark.read.schema(TABLES[name].ddl).parquet(path).selectExpr(*TABLES[name].columns)
-        if TABLES[name].bulky and BASE_NOTE in (folder := Folder(self.spark, path)):
+        table, folder = TABLES[name], Folder(self.spark, path)
+        rows = self.spark.read.schema(table.ddl).parquet(path).selectExpr(*table.columns)
+        for column in table.partition_by:
+            # Spark files empty text under the partition for nulls, and these columns are never null.
+            if folder.names(f"{column}=__HIVE_DEFAULT_PARTITION__"):
+                rows = rows.fillna("", [column])
+        if table.bulky and folder.names(BASE_NOTE):
             return self._read(name, folder.resolve(folder.read_note(BASE_NOTE))).unionByName(rows)
         return rows
 

@@ -112,6 +112,16 @@ def test_clusters_are_stable_and_as_good_as_many_restarts(spark, large_sample):
     assert distances(own)[np.arange(len(own)), own].sum() <= 1.05 * min(map(restart, range(100)))
 
 
+def test_timings_that_overflow_do_not_derail_the_models(spark, tmp_path):
+    # The slopes of test 2 are made up to be absurd: their sums and ratios leave the range of doubles.
+    results = [result(commit, commit) for commit in range(1, 9)]
+    results += [result(commit, 1e308 if commit % 2 else 1e-300, 2) for commit in range(1, 9) for _ in range(2)]
+    source = write_catalog(tmp_path, commits=chain(8), results=results, **one_suite(2))
+    assert models.cluster_change_patterns(spark, source).count() == 7
+    predicted = values_of(models.runtime_model(spark, source), "predicted_slope")
+    assert predicted and np.isfinite(np.log(predicted)).all()
+
+
 def test_disturbances_are_judged_by_their_own_system(spark, tmp_path):
     chance, counts = random.Random(0), [2.0**power for power in range(5, 15)]
 

@@ -61,6 +61,13 @@ def test_a_catalog_that_was_added_to_in_place_can_be_moved(spark, tmp_path):
     assert values_of(Catalog(spark, str(moved))["results"], "commit_id") == [1, 2]
 
 
+def test_any_system_id_survives_partitioning(spark, tmp_path, target):
+    systems = ["", " ", "007", "A", "a", "a/b=c%"]
+    source = write_catalog(tmp_path / "source", results=[result(1, 1, system_config_id=system) for system in systems])
+    Store(spark, source, target).carry_over("results")
+    assert values_of(Catalog(spark, target)["results"], "system_config_id") == systems
+
+
 def test_a_change_log_reads_only_its_newest_epoch(spark, target):
     schema = "key int, value string"
     log = ChangeLog(spark, target, schema, ["key"], batches_per_epoch=2)
