@@ -20,9 +20,6 @@ from perfdelta.operators.joins import broadcast_if_small
 from perfdelta.settings import rows_per_task, task_count
 from perfdelta.sources.folders import materialize, materialize_table
 
-# Ranges shorter than this cost more in scheduling than they gain in parallelism.
-SMALLEST_RANGE = 25_000
-
 HUB_SPACING = 16
 """One node in this many is drawn as a hub."""
 
@@ -48,21 +45,23 @@ class Chains:
     def follow(self, links: DataFrame) -> DataFrame:
         """Link every node straight to its end. Nodes that only reach a cycle are left out."""
         links = materialize(links)
-        return self._follow(links, links.count(), min(SMALLEST_RANGE, rows_per_task(links.sparkSession)))
+        count = links.count()
+        return self._follow(links, count, task_count(links.sparkSession, count))
 
-    def _follow(self, links: DataFrame, count: int, smallest_range: int) -> DataFrame:
-        spark = links.sparkSession
-        ranges = max(min(task_count(spark, count), math.ceil(count / smallest_range)), 1)
+    def _follow(self, links: DataFrame, count: int, ranges: int) -> DataFrame:
         shortened = links.repartitionByRange(ranges, *self.key).mapInPandas(self._shortcut, links.schema)
         if ranges == 1:
             return shortened.where("done")
-        shortened = materialize(shortened)
+        shortened, limit = materialize(shortened), rows_per_task(links.sparkSession)
         hubs = self._linked_to(shortened)
-        if 2 * (hub_count := hubs.count()) > count:
+        hub_count = hubs.count()
+        if hub_count > max(count / 2, limit):
             shortened = self._double(shortened, salt=count)
             hubs = self._linked_to(shortened)
             hub_count = hubs.count()
-        solved = self._follow(hubs, hub_count, rows_per_task(spark))
+        if hub_count == 0:
+            return shortened.where("done")
+        solved = self._follow(hubs, hub_count, math.ceil(hub_count / limit))
         return self._jump(shortened, broadcast_if_small(solved, hub_count), F.col("done"))
 
     def _linked_to(self, links: DataFrame) -> DataFrame:
