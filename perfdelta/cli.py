@@ -5,7 +5,7 @@ import importlib
 import inspect
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,9 +31,14 @@ def available_jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("perfdelta", description="Performance-regression analytics on Spark.")
+    return parser_for(available_jobs(), "perfdelta", "Performance-regression analytics on Spark.")
+
+
+def parser_for(jobs: Mapping[str, Job], program: str, description: str) -> argparse.ArgumentParser:
+    """A parser with one sub-command per job."""
+    parser = argparse.ArgumentParser(program, description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in available_jobs().items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(job=job)
@@ -44,8 +49,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     rows = job(build_session(), **options)
     if output:

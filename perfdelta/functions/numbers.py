@@ -41,7 +41,7 @@ def whole_percent(share: Column) -> Column:
     return F.coalesce(F.when(is_near_half, F.round(exact * 100).cast("double")), F.rint(percent) + 0.0)
 
 
-def floor_div(value: Column, divisor: int) -> Column:
+def floor_div(value: Column, divisor: Column | int) -> Column:
     """Whole-number division that rounds down, also below zero and beyond the range of doubles."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 

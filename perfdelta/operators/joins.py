@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perfdelta.settings import broadcast_rows, rows_per_task
@@ -27,21 +27,43 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= broadcast_rows(rows.sparkSession) else rows
 
 
-def join_salted(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """An inner join in which no ``key`` sends more of ``rows`` to one task than fit there.
+def join_salted(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join in which no ``key`` sends more of ``rows`` to one task than fit there.
 
-    Keys are counted first. The rows of a too frequent one are dealt into lanes by a hash of the unique
-    column ``spread_by``, and its dimension row is repeated for each lane.
+    Keys are counted first, unless ``counts`` already has their ``count``. The rows of a too frequent one
+    are dealt into lanes by a hash of ``spread_by``, which must vary among them, and its dimension rows
+    are repeated for each lane.
     """
     limit = rows_per_task(rows.sparkSession)
-    frequent = rows.groupBy(key).count().where(F.col("count") > limit)
+    frequent = (rows.groupBy(key).count() if counts is None else counts).where(F.col("count") > limit)
     lanes = materialize(frequent.select(key, F.ceil(F.col("count") / limit * LANES_PER_TASK).alias("_lanes")))
     if lanes.isEmpty():
-        return rows.join(dimension, key)
+        return rows.join(dimension, key, how)
     lanes, lane_count = broadcast_if_small(lanes, lanes.count()), F.coalesce("_lanes", F.lit(1))
-    salted = rows.join(lanes, key, "left").withColumn("_lane", F.pmod(F.xxhash64(spread_by), lane_count))
+    salted = join_null_safe(rows, lanes, [key], "left").withColumn("_lane", F.pmod(F.xxhash64(spread_by), lane_count))
     repeated = dimension.join(lanes, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
-    return salted.join(repeated, [key, "_lane"]).drop("_lanes", "_lane")
+    return salted.join(repeated, [key, "_lane"], how).drop("_lanes", "_lane")
+
+
+def join_dimension(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Broadcast a stored ``dimension`` if its rows are few enough, and otherwise :func:`join_salted` it."""
+    if dimension.count() <= broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(dimension), key, how)
+    return join_salted(rows, dimension, key, spread_by, how, counts)
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:

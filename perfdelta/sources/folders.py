@@ -35,14 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
+def materialize_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table. Loops must use this one.
 
     A checkpoint inherits its plan's size estimate, which every self-join squares, so that after a few
     dozen passes the optimiser does nothing but multiply. A table's size is measured afresh.
     """
     path = new_shared_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
