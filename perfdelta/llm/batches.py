@@ -110,3 +110,24 @@ def as_binaries(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Cut a flat array into one binary value for each of the ``sizes``, which count elements."""
     offsets = pa.py_buffer(offsets_of(sizes) * values.itemsize)
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, offsets, pa.py_buffer(values)]).cast(pa.binary())
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble whole numbers into 64-bit hashes. The constants are those of the SplitMix64 finaliser."""
+    values = values.astype(np.uint64)
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(differs)
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The result of ``np.unique``, by a sort that is several times as fast on hashes."""
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]

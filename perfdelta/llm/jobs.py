@@ -3,8 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfdelta.llm import decontamination, line_dedup, packing, quality, sharding, token_files
+from perfdelta.llm import (
+    decontamination,
+    language,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    token_files,
+    toxicity,
+)
 from perfdelta.llm.corpus import read_table
+from perfdelta.llm.minhash import MinHash
+from perfdelta.llm.sampling import in_fold
 from perfdelta.llm.tokenization import Vocabulary
 from perfdelta.sources.catalog import Source
 from perfdelta.sources.folders import new_shared_folder
@@ -13,9 +26,14 @@ __all__ = [
     "benchmark_contamination",
     "dedup_line_windows",
     "encode_token_files",
+    "language_predictions",
+    "near_duplicate_groups",
     "pack_documents",
     "quality_rules",
+    "secret_candidates",
+    "secret_spans",
     "shard_documents",
+    "toxicity_scores",
 ]
 
 
@@ -26,6 +44,27 @@ def quality_rules(spark: SparkSession, source: Source, fence: float = 3.0) -> Da
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_signals")
 
 
+def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Learn toxicity from the ``labels`` table, holding out a fifth of the ids, and score every document."""
+    documents, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
+    held_out = in_fold(F.col("doc_id"), folds=5, fold=0)
+    model = toxicity.ToxicityModel.from_documents(documents, labels.where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    scores = toxicity.score_toxicity(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "worst_word")
+
+
+def secret_candidates(spark: SparkSession, source: Source) -> DataFrame:
+    """List all that might be a secret. With a boolean ``secret`` added, these rows are ``secret_findings``."""
+    return secret_scan.list_candidates(read_table(spark, source, "documents"))
+
+
+def secret_spans(spark: SparkSession, source: Source, recall: float = 0.98) -> DataFrame:
+    """Learn from the ``secret_findings`` table what a secret looks like, and locate those of every document."""
+    model = secret_scan.SecretModel.fit(read_table(spark, source, "secret_findings"), recall=recall)
+    return secret_scan.summarise_findings(secret_scan.scan_secrets(read_table(spark, source, "documents"), model))
+
+
 def benchmark_contamination(spark: SparkSession, source: Source) -> DataFrame:
     """Report for every document how much of it is text of the ``benchmark`` table, and of which items."""
     documents, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
@@ -66,6 +105,12 @@ def shard_documents(spark: SparkSession, source: Source, target: str | None = No
     )
 
 
+def near_duplicate_groups(spark: SparkSession, source: Source, threshold: float = 0.85) -> DataFrame:
+    """Give every document its group of near copies, and keep the lowest id of each group."""
+    documents = read_table(spark, source, "documents")
+    return near_duplicates.find_near_duplicates(documents, MinHash(threshold)).drop("text_hash")
+
+
 def pack_documents(
     spark: SparkSession,
     source: Source,
@@ -79,6 +124,14 @@ def pack_documents(
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), sequence_length)
 
 
+def language_predictions(spark: SparkSession, source: Source) -> DataFrame:
+    """Learn the languages from ``lang``, holding out a quarter of the ids, and predict that of every document."""
+    documents = read_table(spark, source, "documents")
+    held_out = in_fold(F.col("doc_id"), folds=4, fold=2)
+    predictions = language.identify_languages(documents, language.LanguageModel.fit(documents.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
 def dedup_line_windows(spark: SparkSession, source: Source, window_lines: int = line_dedup.WINDOW_LINES) -> DataFrame:
     """Give every document without the runs of lines that already occur earlier in the corpus."""
     return line_dedup.dedup_lines(read_table(spark, source, "documents"), window_lines)

@@ -1,7 +1,9 @@
 """Small corpora for the tests. All their text is made up."""
 
 import random
+import re
 from collections import Counter
+from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import functions as F
@@ -77,3 +79,18 @@ def by_id(rows):
 def bag(rows, *columns):
     """The rows as a multiset of tuples."""
     return Counter(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
+
+
+def plain_groups(texts, percent):
+    """Each id's number of shingles and lowest linked id, by comparing all pairs."""
+    sets = {}
+    for doc_id, text in texts.items():
+        found = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
+        sets[doc_id] = {" ".join(found[at : at + 5]) for at in range(max(len(found) - 4, bool(found)))}
+    lowest = {doc_id: doc_id for doc_id in sets}
+    for small, large in combinations(sorted(sets, key=lambda doc_id: len(sets[doc_id])), 2):
+        a, b = sets[small], sets[large]
+        if a and 100 * len(a) >= percent * len(b) and 100 * (both := len(a & b)) >= percent * (len(a) + len(b) - both):
+            low, high = sorted((lowest[small], lowest[large]))
+            lowest = {doc_id: low if label == high else label for doc_id, label in lowest.items()}
+    return {doc_id: (len(sets[doc_id]), lowest[doc_id]) for doc_id in sets}
