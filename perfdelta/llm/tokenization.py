@@ -1,10 +1,9 @@
 """Turning texts into token ids with a ready-made tokenizer of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from perfdelta.llm.batches import WordMemo, as_binaries, bounded_ranges, map_texts, offsets_of, split_words
+from perfdelta.llm.batches import WordMemo, Words, as_binaries, map_texts, split_words
 from perfdelta.llm.corpus import WHITE_SPACE
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -21,81 +20,107 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 """How ids lie in a binary ``ids`` column, unless a function says otherwise."""
 
-_BYTES_PER_CALL = 4096
-_PROBE_WORDS = ["It's", "12", "of", "the", "naïve", "(tests).", "語"]
+_ID_LISTS = pa.large_list(pa.uint32())
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '!"#$%&()*,.:;?'
+_PLAIN = f"^[{_LETTERS}]+$"
+_PROBES = [
+    *(gap.join(["", "It's", "12", "of", "the", "naïve", "(tests).", "語", "", ""]) for gap in WHITE_SPACE),
+    *(f"{letter} {letter}or{letter}" for letter in _LETTERS),
+    *(f"Word{mark} word{mark}{_MARKS}" for mark in _MARKS),
+]
+
+
+class TextEncoder:
+    """Gives the list of ids of each text, by running the tokenizer over all of it."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    @property
+    def size(self) -> int:
+        return max(self._tokenizer.get_vocab().values()) + 1
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return pa.array(lists, _ID_LISTS)
+
+
+class WordEncoder(TextEncoder):
+    """Gives the same ids many times as fast, for a tokenizer that ignores case and splits at spaces and punctuation.
+
+    Each distinct word is tokenized once. A *plain* word, of Latin-1 letters only, is first parted from its
+    closing punctuation, and goes straight to the tokenizer's model.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._known = WordMemo(self._encode_new)
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        stems, marks = pc.ascii_rtrim(words.vocabulary, _MARKS), pc.utf8_ltrim(words.vocabulary, _LETTERS)
+        parted = pc.binary_join_element_wise(pc.utf8_lower(stems), marks, " ")
+        parts = split_words(pc.if_else(pc.match_substring_regex(stems, _PLAIN), parted, words.vocabulary))
+        word_ids = _per_owner(parts, self._known(parts.vocabulary), len(words.vocabulary))
+        return _per_owner(words, word_ids, len(texts))
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, _PLAIN).to_numpy(zero_copy_only=False)
+        spelled = "\n".join(words.filter(plain).to_numpy(zero_copy_only=False)).translate(self._spelling)
+        tokenize_word = self._tokenizer.model.tokenize
+        direct = [[token.id for token in tokenize_word(word)] for word in spelled.splitlines()]
+        lists = pa.concat_arrays([pa.array(direct, _ID_LISTS), super().__call__(words.filter(~plain))])
+        return lists.take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition. It travels with the tasks, so executors need no copy of the file."""
+    """A tokenizer's definition. It travels with the job, so executors need no copy of the file."""
 
     definition: str
     size: int
     wordwise: bool
-    """Whether the tokenizer drops white space, so that a word's ids do not depend on its neighbours."""
+    """Whether :class:`WordEncoder` reproduces the tokenizer on probes of all its assumptions."""
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
         """Read a tokenizer file; by default ``word_bpe_49k.json`` in the folder ``$TOKENIZER_DIR``."""
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
-        tokenizer = _whole_text_tokenizer(definition)
-        apart = [token for word in _PROBE_WORDS for token in _ids(tokenizer, word)]
-        wordwise = all(_ids(tokenizer, gap.join(["", *_PROBE_WORDS, "", ""])) == apart for gap in WHITE_SPACE)
-        return cls(definition, max(tokenizer.get_vocab().values()) + 1, wordwise)
+        whole, probes = TextEncoder(definition), pa.array(_PROBES)
+        return cls(definition, whole.size, WordEncoder(definition)(probes).equals(whole(probes)))
 
 
 def tokenize(documents: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.dtype = ID_TYPE) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens`` and the binary ``ids``, which end with ``end_id``.
 
-    A null text is an empty one. No other special tokens are added. With a wordwise vocabulary, a task
-    tokenizes each distinct word once, which gives the same ids several times as fast.
+    A null text is an empty one. No other special tokens are added.
     """
-    encode = None
+    new_encoder = WordEncoder if vocabulary.wordwise else TextEncoder
+    # A Python worker keeps its own copy of a broadcast from task to task, and with it the words it has seen.
+    per_worker = documents.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
 
     def compute(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        nonlocal encode
-        encode = encode or _encoder(vocabulary)
-        ids, counts = encode(texts)
-        ended = np.insert(ids.astype(id_type), np.cumsum(counts), end_id)
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = new_encoder(per_worker.value["definition"])
+        lists = per_worker.value["encoder"](texts)
+        counts = lists.value_lengths().to_numpy()
+        ended = np.insert(lists.flatten().to_numpy().astype(id_type), np.cumsum(counts), end_id)
         return counts + 1, as_binaries(ended, counts + 1)
 
     return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), compute, "n_tokens long, ids binary")
 
 
-def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to all their ids in a row and the number of ids of each."""
-    tokenizer = _whole_text_tokenizer(vocabulary.definition)
-    ids_of_words = WordMemo(lambda words: _encode_words(tokenizer, words))
-
-    def by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists = [_ids(tokenizer, text) for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(lists), np.uint32), np.array([len(ids) for ids in lists])
-
-    def by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
-        lists = ids_of_words(words.vocabulary).take(words.ids)
-        counts = np.bincount(words.owners, lists.value_lengths().to_numpy(), len(texts))
-        return lists.flatten().to_numpy(), counts.astype(np.int64)
-
-    return by_word if vocabulary.wordwise else by_text
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    ids, counts = [], np.zeros(len(words), np.int64)
-    strings = words.to_numpy(zero_copy_only=False).tolist()
-    for start, stop in bounded_ranges(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
-        encoding = tokenizer.encode(strings[start:stop], is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        counts[start:stop] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=stop - start)
-    return pa.LargeListArray.from_arrays(offsets_of(counts), np.array(ids, np.uint32))
-
-
-def _whole_text_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+def _per_owner(words: Words, id_lists: pa.Array, owners: int) -> pa.Array:
+    """One list for each owner, of its words' lists in a row."""
+    per_word = id_lists.take(words.ids)
+    first_words = np.searchsorted(words.owners, np.arange(owners + 1))
+    return pa.LargeListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
