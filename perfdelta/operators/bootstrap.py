@@ -1,12 +1,11 @@
 """Bootstrap intervals for the ratio of two groups' means, repeatable and for groups of any size.
 
-A small group travels as its sorted values and is resampled where it meets its partner. A larger one
-is resampled beforehand, chunk by chunk in parallel, and travels as the means of its resamples.
+A group's sorted values are cut into chunks of a fixed size, and each chunk's draws are seeded by the
+group's keys and the chunk's number. So the data alone decide the result, and no setting does.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -15,30 +14,32 @@ from pyspark.sql import functions as F
 
 from perfdelta.functions.numbers import floor_div
 from perfdelta.operators.groups import Groups, per_group, running_count
-from perfdelta.settings import rows_per_task, task_count
+from perfdelta.settings import task_count
 from perfdelta.sources.folders import materialize
 
 RESAMPLES = 1000
-SMALL_GROUP = 256
-CHUNK_SIZE = 8192
+CHUNK_SIZE = 1024
 
 
 def resampling_bases(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group: ``n``, ``mean`` and the ``basis`` that :func:`ratio_interval` takes."""
-    chunk_size = min(CHUNK_SIZE, rows_per_task(rows.sparkSession))
+    """One row per group: ``n``, ``mean`` and the ``basis`` that :func:`ratio_interval` takes.
+
+    Several chunks are resampled here, in parallel. A single one is smaller than its resamples, so it
+    travels as it is and makes the very same draws later.
+    """
 
     def in_chunks(groups: Groups, part: DataFrame) -> DataFrame:
         ranked = groups.running(groups.totals(part, n=F.count("*")), [value], rank=running_count())
-        return ranked.groupBy(*keys, "n", floor_div(F.col("rank") - 1, chunk_size).alias("chunk")).agg(
+        return ranked.groupBy(*keys, "n", floor_div(F.col("rank") - 1, CHUNK_SIZE).alias("chunk")).agg(
             F.sort_array(F.collect_list(value)).alias("values")
         )
 
+    total, seed = F.aggregate("values", F.lit(0.0), lambda so_far, v: so_far + v), F.xxhash64(*keys)
     chunks = per_group(rows.select(*keys, value), keys, in_chunks)
-    chunks = materialize(chunks.withColumn("total", F.aggregate("values", F.lit(0.0), lambda total, v: total + v)))
-    is_small = F.col("n") <= min(SMALL_GROUP, chunk_size)
-    small = chunks.where(is_small).selectExpr(*keys, "n", "total", "values", "false AS resampled")
-    large = _resampled_means(chunks.where(~is_small), keys, chunk_size).withColumn("resampled", F.lit(True))
-    return small.unionByName(large).selectExpr(*keys, "n", "total / n AS mean", "struct(values, resampled) AS basis")
+    chunks = materialize(chunks.withColumns({"total": total, "seed": F.shiftrightunsigned(seed, 1)}))
+    single = chunks.where(F.col("n") <= CHUNK_SIZE).drop("chunk")
+    several = _resampled_means(chunks.where(F.col("n") > CHUNK_SIZE), [*keys, "n", "seed"])
+    return single.unionByName(several).selectExpr(*keys, "n", "total / n AS mean", "struct(seed, n, values) AS basis")
 
 
 def ratio_interval(top: Column, bottom: Column, confidence: float = 0.95) -> Column:
@@ -46,43 +47,29 @@ def ratio_interval(top: Column, bottom: Column, confidence: float = 0.95) -> Col
     tail = round(RESAMPLES * (1 - confidence) / 2)
     places = [tail - 1, RESAMPLES - tail]
 
-    @F.pandas_udf("low double, high double")
-    def interval(batches: Iterator[tuple[pd.DataFrame, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
-        weights = lru_cache(maxsize=128)(_resampling_weights)
+    def means(bases: pd.DataFrame) -> Iterator[np.ndarray]:
+        for seed, n, values in bases.itertuples(index=False):
+            yield values if n > CHUNK_SIZE else _resampled_sums(seed, n, 0, values) / n
 
-        def means(side: int, bases: pd.DataFrame) -> Iterator[np.ndarray]:
-            for values, resampled in zip(bases["values"], bases["resampled"]):
-                yield values if resampled else values @ weights(side, len(values))
-
-        for tops, bottoms in batches:
-            bounds = [np.sort(b / a)[places] for b, a in zip(means(0, tops), means(1, bottoms))]
-            yield pd.DataFrame(bounds, columns=["low", "high"])
+    @F.pandas_udf("low double, high double")
+    def interval(tops: pd.DataFrame, bottoms: pd.DataFrame) -> pd.DataFrame:
+        bounds = [np.sort(b / a)[places] for b, a in zip(means(tops), means(bottoms))]
+        return pd.DataFrame(bounds, columns=["low", "high"])
 
     return interval(top, bottom)
 
 
-def _resampling_weights(side: int, n: int) -> np.ndarray:
-    """The share that each of ``n`` values has in each resample. The two sides draw independently."""
-    return np.random.default_rng([side, n]).multinomial(n, np.full(n, 1 / n), RESAMPLES).T / n
-
-
-def _resampled_means(chunks: DataFrame, keys: Sequence[str], chunk_size: int) -> DataFrame:
+def _resampled_means(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     @F.pandas_udf("array<double>")
-    def resampled_sums(seeds: pd.Series, sizes: pd.Series, numbers: pd.Series, contents: pd.Series) -> pd.Series:
-        sums = []
-        for seed, n, chunk, values in zip(seeds, sizes, numbers, contents):
-            random = np.random.default_rng([seed, chunk])
-            draws = _draws_in_chunk(seed, n, chunk, chunk_size)
-            sums.append([values.take(random.integers(len(values), size=count)).sum() for count in draws])
-        return pd.Series(sums, dtype=object)
-
-    sums = resampled_sums(F.shiftrightunsigned(F.xxhash64(*keys), 1), "n", "chunk", "values")
+    def sums(seeds: pd.Series, sizes: pd.Series, numbers: pd.Series, contents: pd.Series) -> pd.Series:
+        return pd.Series(list(map(_resampled_sums, seeds, sizes, numbers, contents)), dtype=object)
+
     return (
         chunks.repartition(task_count(chunks.sparkSession), *keys, "chunk")
-        .select(*keys, "n", "total", F.posexplode(sums).alias("resample", "sum"))
-        .groupBy(*keys, "n", "resample")
+        .select(*keys, "total", F.posexplode(sums("seed", "n", "chunk", "values")).alias("resample", "sum"))
+        .groupBy(*keys, "resample")
         .agg(F.sum("total").alias("total"), (F.sum("sum") / F.col("n")).alias("mean"))
-        .groupBy(*keys, "n")
+        .groupBy(*keys)
         .agg(
             F.max("total").alias("total"),
             F.sort_array(F.collect_list(F.struct("resample", "mean")))["mean"].alias("values"),
@@ -90,16 +77,23 @@ def _resampled_means(chunks: DataFrame, keys: Sequence[str], chunk_size: int) ->
     )
 
 
-def _draws_in_chunk(seed: int, n: int, chunk: int, chunk_size: int) -> np.ndarray:
+def _resampled_sums(seed: int, n: int, chunk: int, values: np.ndarray) -> np.ndarray:
+    """What one chunk of a group of ``n`` values adds to the sum of each resample."""
+    draws = _draws_in_chunk(seed, n, chunk)
+    drawn = values.take(np.random.default_rng([seed, chunk]).integers(len(values), size=draws.sum()))
+    return np.bincount(np.repeat(np.arange(RESAMPLES), draws), drawn, RESAMPLES)
+
+
+def _draws_in_chunk(seed: int, n: int, chunk: int) -> np.ndarray:
     """How many of each resample's ``n`` draws fall in one chunk.
 
     The draws are divided between two halves of the chunks, again and again. Each division has its own
     seed, so all chunks agree on it without meeting, and their draws add up to exactly ``n``.
     """
-    draws, first, end = np.full(RESAMPLES, n), 0, math.ceil(n / chunk_size)
+    draws, first, end = np.full(RESAMPLES, n), 0, math.ceil(n / CHUNK_SIZE)
     while end - first > 1:
         middle = (first + end) // 2
-        lower_share = (middle - first) * chunk_size / (min(end * chunk_size, n) - first * chunk_size)
+        lower_share = (middle - first) * CHUNK_SIZE / (min(end * CHUNK_SIZE, n) - first * CHUNK_SIZE)
         lower = np.random.default_rng([seed, first, end]).binomial(draws, lower_share)
         draws, first, end = (lower, first, middle) if chunk < middle else (draws - lower, middle, end)
     return draws

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STARTS = 20
+MAX_PASSES = 1000
 SETTLED_SHARE = 0.002
 """Refinement ends when no more than this share of the points would change cluster."""
 
@@ -21,6 +22,10 @@ _LAST_BIN = 40
 _FINEST_SCALE = 0.01
 
 
+class NotConverged(RuntimeError):
+    """The centres did not come to rest."""
+
+
 class _Tally(NamedTuple):
     """Points summed up by label: one row of ``labels``, ``counts`` and ``means`` per combination."""
 
@@ -39,13 +44,14 @@ def with_clusters(points: DataFrame, axes: Sequence[str], count: int, name: str)
 
     centres = _best_start(histogram.means, histogram.counts, count)
     members = _tally(points, [_nearest(axes, centres)], axes)
-    while True:
+    for _ in range(MAX_PASSES):
         moved = _recentred(centres, members.means, members.counts, members.labels[:, -1])
         members = _tally(points, [_nearest(axes, centres), _nearest(axes, moved)], axes)
         switching = members.counts[members.labels[:, 0] != members.labels[:, 1]].sum()
         if switching <= SETTLED_SHARE * members.counts.sum():
             return points.withColumn(name, _nearest(axes, centres))
         centres = moved
+    raise NotConverged(f"the clusters still moved after {MAX_PASSES} passes")
 
 
 def _bin(value: Column) -> Column:
@@ -77,11 +83,12 @@ def _run(bins: np.ndarray, weights: np.ndarray, count: int, random: np.random.Ge
     while len(centres) < count and pull.sum() > 0:
         centres = np.vstack([centres, random.choice(bins, p=pull / pull.sum())])
         pull = weights * _distances(bins, centres).min(axis=1)
-    while True:
+    for _ in range(MAX_PASSES):
         moved = _recentred(centres, bins, weights, _distances(bins, centres).argmin(axis=1))
         if np.allclose(moved, centres):
             return moved
         centres = moved
+    raise NotConverged(f"the clusters still moved after {MAX_PASSES} passes")
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

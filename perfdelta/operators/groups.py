@@ -49,8 +49,8 @@ def running_min(value: Column, inclusive: bool = True) -> Running:
     return Running(F.min, F.least, value, inclusive)
 
 
-def running_max(value: Column) -> Running:
-    return Running(F.max, F.greatest, value)
+def running_max(value: Column, inclusive: bool = True) -> Running:
+    return Running(F.max, F.greatest, value, inclusive)
 
 
 class Groups(ABC):

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 MOMENTS_SCHEMA = "n bigint, mean double, variance double"
 
+# Dividing by a power of two is exact, and leaves room to add up a trillion of the largest doubles.
+_HEADROOM = 2.0**40
+
 
 def moments(value: Column) -> list[Column]:
     """Aggregates ``n``, ``mean`` and the sample ``variance``, which is null for a single value.
@@ -17,20 +20,20 @@ def moments(value: Column) -> list[Column]:
     constant = F.min(value) == F.max(value)
     return [
         F.count("*").alias("n"),
-        F.when(constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
+        F.least(F.greatest(F.avg(value / _HEADROOM) * _HEADROOM, F.min(value)), F.max(value)).alias("mean"),
         F.when(constant & (F.count("*") > 1), 0.0).otherwise(F.var_samp(value)).alias("variance"),
     ]
 
 
-def merge_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pool the few rows of moments that each key has into one.
+def merge_moments(parts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Pool the few rows of moments that each key has into one, along with any ``more`` aggregates.
 
     Besides the pooled moments, it gives ``n_parts`` and the two sums of squares behind the variance:
     ``within`` the parts, and ``between`` their means.
     """
     n, mean, group = F.col("n"), F.col("mean"), Window.partitionBy(*keys)
     agreed = F.min(mean).over(group) == F.max(mean).over(group)
-    pooled = F.when(agreed, mean).otherwise(F.sum(n * mean).over(group) / F.sum(n).over(group))
+    pooled = F.when(agreed, mean).otherwise(F.sum(mean / _HEADROOM * n).over(group) / F.sum(n).over(group) * _HEADROOM)
     return (
         parts.withColumn("pooled", pooled)
         .groupBy(*keys)
@@ -40,6 +43,7 @@ def merge_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.max("pooled").alias("mean"),
             F.sum(F.coalesce((n - 1) * F.col("variance"), F.lit(0.0))).alias("within"),
             F.sum(n * (mean - F.col("pooled")) ** 2).alias("between"),
+            *more,
         )
         .withColumn("variance", F.try_divide(F.col("within") + F.col("between"), n - 1))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from perfdelta.functions.numbers import geometric_mean
 from perfdelta.functions.times import MICROS_PER_SECOND
-from perfdelta.operators.groups import running_count, running_per_group, running_sum
+from perfdelta.operators.groups import running_count, running_max, running_per_group, running_sum
 from perfdelta.operators.joins import broadcast_if_small, flag_matches
 from perfdelta.operators.moments import moments
 from perfdelta.plans.cells import CELL, MIN_CHANGE, parent_pairs, samples, with_commit
@@ -19,9 +19,6 @@ from perfdelta.sources.folders import materialize
 DECISIVE_ERRORS = 1.96
 """A pair is decided once its change is this many standard errors above or below the slow-down limit."""
 
-EXTRA_RUNS = (1, 2, 4, 8, 16, 32)
-"""The numbers of further runs per side that are weighed against each other."""
-
 WATCHED_WEIGHT = 3
 """How much more a doubt matters when the commit touched a file that the suite watches."""
 
@@ -40,12 +37,15 @@ def allocate_measurement_budget(
     the pair really is slower times the chance that those runs decide it. Every system then works down
     its pairs by ``priority`` until its budget is used: ``budget_seconds`` if given, or else
     ``budget_share`` of the time it has spent on its cells so far.
+
+    Runs of a cell serve all its pairs and are paid for once. Returns one row per cell to measure, with
+    its ``extra_runs``, the number of pairs they serve and the prospects of the most urgent of those.
     """
     catalog = Catalog(spark, source)
-    run_time = F.greatest(F.avg("benchmark_duration_us"), F.lit(1.0)).alias("run_us")
+    run_time = F.greatest(F.ceil(F.avg("benchmark_duration_us")), F.lit(1)).alias("run_us")
     timed = samples(catalog).groupBy(*CELL).agg(*moments(F.col("slope")), run_time).where("mean > 0")
     timed = materialize(with_commit(timed, catalog["commits"]))
-    time_so_far = F.sum(F.col("n") * F.col("run_us"))
+    time_so_far = F.sum(F.col("n") * F.col("run_us").cast("double"))
     budget = time_so_far * budget_share if budget_seconds is None else F.lit(budget_seconds * MICROS_PER_SECOND)
     systems = materialize(
         timed.groupBy("system_config_id")
@@ -58,31 +58,43 @@ def allocate_measurement_budget(
     pairs = parent_pairs(timed, ("n", "mean", "variance", "run_us"))
     undecided = _undecided(pairs.join(broadcast_if_small(systems, systems.count()), "system_config_id"))
     offers = _best_offers(flag_matches(with_names(undecided, catalog), suite_touches(catalog), "touches_suite"))
+    requests = materialize(_cell_requests(offers))
+    prospects = F.struct("priority", "touches_suite", "ratio", "chance_slower", "chance_settled")
+    return (
+        requests.join(_granted_pairs(requests), "pair")
+        .groupBy("system_config_id", "benchmark_name", "function_name", "x", "y", "commit_id", "budget_us")
+        .agg(
+            F.max("runs_per_side").alias("extra_runs"),
+            F.sum("added_us").alias("cost_us"),
+            F.count("*").alias("n_pairs"),
+            F.min(prospects).alias("most_urgent"),
+        )
+        .select("*", "most_urgent.*")
+        .drop("most_urgent")
+    )
+
+
+def _cell_requests(offers: DataFrame) -> DataFrame:
+    """Each ``pair`` once for either of its cells, with the ``added_us`` beyond what better pairs ask of that cell."""
+    sides = F.expr("stack(2, parent_id, a_run_us, pair.commit_id, b_run_us) AS (commit_id, run_us)")
+    requests = materialize(offers.withColumn("pair", F.struct(*CELL)).drop("commit_id").select("*", sides))
+    asked_before = running_max(F.col("runs_per_side"), inclusive=False)
+    added_runs = F.greatest(F.col("runs_per_side") - F.coalesce("asked_before", F.lit(0)), F.lit(0))
+    in_turn = running_per_group(requests, CELL, [F.desc("worth"), "pair"], asked_before=asked_before)
+    return in_turn.withColumn("added_us", added_runs * F.col("run_us"))
+
+
+def _granted_pairs(requests: DataFrame) -> DataFrame:
+    """The ``pair`` and ``priority`` of those that fit in their system's budget, the worthiest first."""
+    cost = F.sum(F.col("added_us").cast("double")).alias("cost_us")
     queued = running_per_group(
-        materialize(offers.where("cost_us <= budget_us")),
+        requests.groupBy("system_config_id", "budget_us", "worth", "pair").agg(cost),
         ["system_config_id"],
-        [F.desc("worth"), *CELL],
+        [F.desc("worth"), "pair"],
         priority=running_count(),
         spent_us=running_sum(F.col("cost_us")),
     )
-    return queued.where("spent_us <= budget_us").select(
-        "system_config_id",
-        "priority",
-        "benchmark_name",
-        "function_name",
-        "x",
-        "y",
-        "commit_id",
-        F.col("parent_id").alias("parent_commit_id"),
-        "touches_suite",
-        "ratio",
-        "chance_slower",
-        "runs_per_side",
-        "chance_settled",
-        "cost_us",
-        "spent_us",
-        "budget_us",
-    )
+    return queued.where("spent_us <= budget_us").select("pair", "priority")
 
 
 def _undecided(pairs: DataFrame) -> DataFrame:
@@ -98,24 +110,27 @@ def _undecided(pairs: DataFrame) -> DataFrame:
 
 
 def _best_offers(undecided: DataFrame) -> DataFrame:
-    """Add each pair's most rewarding runs_per_side, with their chance_settled, cost_us and ``worth``."""
+    """Add each pair's most rewarding runs_per_side, with their chance_settled and ``worth``.
+
+    Every power of two that the whole budget could pay for is weighed.
+    """
+    one_each = F.col("a_run_us") + F.col("b_run_us")
 
     def offer(runs: Column) -> Column:
         needed = DECISIVE_ERRORS * _error_after(runs)
         # How far the estimate can still move is the uncertainty that the further runs take away.
         movement = F.sqrt(F.col("error") ** 2 - _error_after(runs) ** 2)
         settled = sum(_normal_below(F.try_divide(sign * F.col("margin") - needed, movement)) for sign in (1, -1))
-        cost = F.ceil(runs * (F.col("a_run_us") + F.col("b_run_us")))
         value = settled * F.col("chance_slower") * F.when(F.col("touches_suite"), WATCHED_WEIGHT).otherwise(1)
         return F.struct(
-            F.round(F.log(value / cost), 9).alias("worth"),
+            F.round(F.log(value / (runs * one_each)), 9).alias("worth"),
             runs.alias("runs_per_side"),
             settled.alias("chance_settled"),
-            cost.alias("cost_us"),
         )
 
-    best = F.array_max(F.transform(F.lit(list(EXTRA_RUNS)), offer))
-    return undecided.select("*", F.inline(F.array(best)))
+    doublings = F.sequence(F.lit(0), F.floor(F.log2(F.col("budget_us") / one_each)))
+    best = F.array_max(F.transform(doublings, lambda times: offer(F.pow(2.0, times).cast("bigint"))))
+    return undecided.where(one_each <= F.col("budget_us")).select("*", F.inline(F.array(best)))
 
 
 def _error_after(extra_runs: Column) -> Column:

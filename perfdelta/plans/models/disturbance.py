@@ -1,6 +1,6 @@
 """Telling disturbed measurements from normal ones, by what is normal on their own system."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perfdelta.functions.numbers import is_finite
@@ -15,12 +15,11 @@ from perfdelta.sources.folders import materialize
 SYMPTOMS = {"misfit": "scattered_samples", "spike": "interrupted", "shift": "whole_run_off"}
 PROFILE = ["system_config_id", "measure_type"]
 
-MIN_RESULTS_TO_LEARN = 30
-"""A system with fewer results is held to what is normal on all systems together."""
+PRIOR_RESULTS = 10
+"""A system's own norms are blended with those of all systems, which count as this many of its results."""
 
-# Symptoms are learned on a grid of this step and reach, so each profile is a histogram of bounded size.
+# Symptoms are learned on a grid of this step. As they are logarithms of doubles, the grid is bounded.
 _STEP = 0.005
-_REACH = 20.0
 
 # The 90th percentile of a normal distribution, in standard deviations.
 _P90_SIGMAS = 1.2816
@@ -101,14 +100,15 @@ def _norms(sound: DataFrame) -> DataFrame:
     """Per system and measure type, each symptom's ``*_normal`` value and its ``*_spread``."""
     histograms = materialize(
         sound.unpivot(PROFILE, list(SYMPTOMS), "symptom", "value")
-        .groupBy(*PROFILE, "symptom", _on_grid(F.col("value")).alias("value"))
+        .groupBy(*PROFILE, "symptom", (F.rint(F.col("value") / _STEP) * _STEP).alias("value"))
         .agg(F.count("*").alias("n"))
-        .dropna()
+        .where(is_finite(F.col("value")))
     )
     levels = F.percentile("value", [0.5, 0.9], F.col("n"))
-    own = histograms.groupBy(*PROFILE, "symptom").agg(F.when(F.sum("n") >= MIN_RESULTS_TO_LEARN, levels).alias("own"))
+    own = histograms.groupBy(*PROFILE, "symptom").agg(levels.alias("own"), F.sum("n").alias("n"))
     everywhere = histograms.groupBy("measure_type", "symptom").agg(levels.alias("everywhere"))
-    learned = F.coalesce("own", "everywhere")
+    weight = F.col("n") / (F.col("n") + PRIOR_RESULTS)
+    learned = [weight * F.col("own")[level] + (1 - weight) * F.col("everywhere")[level] for level in range(2)]
     spread = F.greatest((learned[1] - learned[0]) / _P90_SIGMAS, F.lit(4 * _STEP))
     return (
         own.join(everywhere, ["measure_type", "symptom"])
@@ -116,7 +116,3 @@ def _norms(sound: DataFrame) -> DataFrame:
         .pivot("symptom", list(SYMPTOMS))
         .agg(F.max(learned[0]).alias("normal"), F.max(spread).alias("spread"))
     )
-
-
-def _on_grid(value: Column) -> Column:
-    return F.when(F.abs(value) > _REACH, F.signum(value) * _REACH).otherwise(F.rint(value / _STEP) * _STEP)

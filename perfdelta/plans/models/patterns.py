@@ -16,7 +16,7 @@ def cluster_change_patterns(spark: SparkSession, source: Source, clusters: int =
     A flat change has all three near zero, a uniform one has them equal, and one confined to some sizes
     has them far apart. Clusters are numbered from the strongest speed-up to the strongest slow-down.
     """
-    change = F.log("ratio")
+    change = F.log("b_mean") - F.log("a_mean")
     axes = {"min_change": F.min(change), "mean_change": F.avg(change), "max_change": F.max(change)}
     points = (
         scored_pairs(Catalog(spark, source))

@@ -11,7 +11,18 @@ from perfdelta.plans import changes, files, noise, trends, usage
 from perfdelta.plans.cells import CASE, CELL, SERIES
 from perfdelta.plans.sql import CELLS, PAIRS
 from perfdelta.plans.usage.sql import EXACT_DISTINCT_COVERAGE_SQL
-from tests.support import assert_same_rows, grouped, rows_of, run_sql, tasks_of, values_of, write_catalog
+from tests.support import (
+    assert_same_rows,
+    chain,
+    grouped,
+    one_suite,
+    result,
+    rows_of,
+    run_sql,
+    tasks_of,
+    values_of,
+    write_catalog,
+)
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -116,6 +127,19 @@ def test_bootstrap_is_repeatable(spark, odd):
     assert first == second
 
 
+def test_bootstrap_does_not_depend_on_the_task_size_and_cells_draw_apart(spark, tmp_path):
+    sizes = {1: 2500, 2: 300, 3: 20, 4: 20}
+    slopes = np.random.default_rng(0).lognormal(size=(2, 2500))
+    results = [result(side + 1, slope, test) for test, n in sizes.items() for side in (0, 1) for slope in slopes[side, :n]]
+    source = write_catalog(tmp_path, commits=chain(2), results=results, **one_suite(4))
+    whole = rows_of(changes.bootstrap_change_intervals(spark, source).orderBy("x"))
+    with tasks_of(spark, 60):
+        assert_same_rows(changes.bootstrap_change_intervals(spark, source), whole)
+    assert whole[2]["ratio"] == whole[3]["ratio"] and whole[2]["ratio_low"] != whole[3]["ratio_low"]
+    normal_width = 2 * 1.96 * np.sqrt((slopes.var(axis=1) / slopes.mean(axis=1) ** 2).sum() / 2500)
+    assert np.log(whole[0]["ratio_high"] / whole[0]["ratio_low"]) == pytest.approx(normal_width, rel=0.1)
+
+
 def test_sample_takes_ten_of_each_cell_without_bias(spark, source):
     cells = grouped(run_sql(source, f"WITH {CELLS} FROM samples"), CELL)
     drawn = rows_of(noise.balanced_result_sample(spark, source))

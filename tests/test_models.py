@@ -162,9 +162,37 @@ def test_budget_goes_to_undecided_pairs_and_first_to_cheap_ones(spark, tmp_path)
     source = write_catalog(tmp_path, commits=chain(2), system_configs=[dict(id="s")], results=results, **one_suite(4))
 
     ample = rows_of(models.allocate_measurement_budget(spark, source, budget_seconds=10.0))
-    assert values_of(ample, "priority", "x") == [(1, cheap_doubt), (2, costly_doubt)]
+    assert values_of(ample, "priority", "x") == [(1, cheap_doubt)] * 2 + [(2, costly_doubt)] * 2
     just_short = (sum(row["cost_us"] for row in ample) - 1) / 1e6
-    assert values_of(models.allocate_measurement_budget(spark, source, budget_seconds=just_short), "x") == [cheap_doubt]
+    scarce = models.allocate_measurement_budget(spark, source, budget_seconds=just_short)
+    assert values_of(scarce, "x", "commit_id") == [(cheap_doubt, 1), (cheap_doubt, 2)]
+
+
+def test_a_cell_of_two_pairs_is_paid_for_once_and_gets_as_many_runs_as_it_takes(spark, tmp_path):
+    results = [result(commit, 1.05**commit * spread) for commit in (1, 2, 3) for spread in (0.9, 1.1) * 100]
+    source = write_catalog(tmp_path, commits=chain(3), system_configs=[dict(id="s")], results=results, **one_suite(1))
+    plan = rows_of(models.allocate_measurement_budget(spark, source, budget_seconds=10.0))
+    assert values_of(plan, "commit_id", "n_pairs") == [(1, 1), (2, 2), (3, 1)]
+    assert all(row["cost_us"] == 100 * row["extra_runs"] and row["extra_runs"] >= 256 for row in plan)
+
+
+def test_one_more_result_never_makes_a_score_jump(spark, tmp_path):
+    def run(system, miss, name):
+        return result(1, 1, id=f"{system} {name}", system_config_id=str(system), x=[1e6, 2e6], y=[1e6 + miss, 2e6])
+
+    # The timings are made up: one shaky system, and quiet ones that differ only in their number of results.
+    results = [run("shaky", 1000 + 10 * n, n) for n in range(2000)]
+    for size in range(26, 34):
+        results += [*(run(size, 1, n) for n in range(size - 1)), run(size, 500, "probe")]
+    scores = models.disturbed_run_scores(spark, write_catalog(tmp_path, results=results, **one_suite(1)))
+    probes = [score for _, score in values_of(scores.where("result_id LIKE '%probe'"), "result_id", "score")]
+    assert all(1 < later / earlier < 1.06 for earlier, later in zip(probes, probes[1:]))
+
+
+def test_overflowing_ratios_and_means_keep_their_rows(spark, tmp_path):
+    results = [result(1, 1e-300), result(2, 1.5e308), result(2, 1.7e308), result(3, 1)]
+    patterns = models.cluster_change_patterns(spark, write_catalog(tmp_path, commits=chain(3), results=results, **one_suite(1)))
+    assert values_of(patterns, "commit_id", "mean_change") == [(2, pytest.approx(1400.4, 1e-4)), (3, pytest.approx(-709.7, 1e-4))]
 
 
 def test_no_system_exceeds_its_budget(spark, odd):
