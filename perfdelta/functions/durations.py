@@ -9,6 +9,7 @@ from perfdelta.functions.numbers import RELIABLE_DIGITS, is_finite
 
 # Each unit is a thousandth of the one before it.
 UNITS = ("s", "ms", "us", "ns")
+CYCLE_UNITS = ("Mcycles", "kcycles", "cycles")
 
 # Room for the decimals of any double, without trailing zeros.
 _PLAIN_DIGITS = "0." + "#" * 340
@@ -17,8 +18,10 @@ _PLAIN_DIGITS = "0." + "#" * 340
 _TINY = 1e-300
 
 
-def format_durations(rows: DataFrame, columns: Sequence[str], digits: int = 2) -> DataFrame:
-    """Replace columns of seconds by text with ``digits`` significant digits.
+def format_durations(
+    rows: DataFrame, columns: Sequence[str], digits: int = 2, units: Sequence[str] = UNITS
+) -> DataFrame:
+    """Replace columns of seconds, or of the first of other ``units``, by text with ``digits`` significant digits.
 
     Values are rounded first, halves away from zero, and then shown in the largest unit that leaves a
     magnitude of at least 1, without an exponent. Anything but a finite number gives null.
@@ -28,10 +31,10 @@ def format_durations(rows: DataFrame, columns: Sequence[str], digits: int = 2) -
     power, kept, unit = F.col("_power"), F.col("_kept"), F.col("_unit")
     # What falls short of a half only beyond the reliable digits is a half.
     half = 0.5 + 0.5 * 10.0 ** (digits - RELIABLE_DIGITS)
-    fitting_unit = F.greatest(F.least(F.ceil((F.log10(kept) + power) / -3), F.lit(len(UNITS) - 1)), F.lit(0))
+    fitting_unit = F.greatest(F.least(F.ceil((F.log10(kept) + power) / -3), F.lit(len(units) - 1)), F.lit(0))
     # Going through text gives the double nearest to the decimal, which prints without stray digits.
     number = F.concat(kept, F.lit("e"), power + 3 * unit).cast("double")
-    suffix = F.elt(unit + 1, *(F.lit(f" {name}") for name in UNITS))
+    suffix = F.elt(unit + 1, *(F.lit(f" {name}") for name in units))
     for name in columns:
         seconds = F.col(name)
         printed = F.call_function("format_number", number * F.signum(seconds) + 0.0, F.lit(_PLAIN_DIGITS))

@@ -1,5 +1,7 @@
 """Least-squares lines through the sample arrays of each row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,36 +25,58 @@ def fit_lines(rows: DataFrame, *keys: str) -> DataFrame:
     Rows with equal keys must be copies. Points are summed where they are read, in sorted order, so
     only the sums are shuffled and the order of the samples cannot change the last digit.
     """
-    x, y = F.col("x"), F.col("y")
-    points = F.when(sample_fault(x, y).isNull(), F.sort_array(F.arrays_zip("x", "y")))
-    prepared = rows.select(
-        *keys,
-        points.alias("points"),
-        *(F.array_min(axis).alias(f"{axis}_low") for axis in "xy"),
-        *(_unit(F.col(axis)).alias(f"{axis}_unit") for axis in "xy"),
-    )
-    # Measured from the lowest value, sums of squares do not cancel however far the points are from zero.
-    u, v = (F.expr(f"{axis} / {axis}_unit - {axis}_low / {axis}_unit") for axis in "xy")
-    count = F.count("*")
+    scales = _scales()
+    terms = _terms(F.col("x"), F.col("y"))
     sums = (
-        prepared.withColumn("n", F.array_size("points").cast("bigint"))
+        rows.select(*keys, _points().alias("points"), *(scale.alias(name) for name, scale in scales.items()))
+        .withColumn("n", F.array_size("points").cast("bigint"))
         .select("*", F.inline_outer("points"))
         .groupBy(*keys)
-        .agg(
-            *(F.max(name).alias(name) for name in ("n", "x_low", "y_low", "x_unit", "y_unit")),
-            (F.sum(u) / count).alias("u_mean"),
-            (F.sum(v) / count).alias("v_mean"),
-            (count * F.sum(u * u) - F.sum(u) * F.sum(u)).alias("uu"),
-            (count * F.sum(u * v) - F.sum(u) * F.sum(v)).alias("uv"),
-            (count * F.sum(v * v) - F.sum(v) * F.sum(v)).alias("vv"),
-        )
+        .agg(*(F.max(name).alias(name) for name in ("n", *scales)), *(F.sum(terms[name]).alias(name) for name in terms))
     )
-    return sums.withColumn("rise", F.try_divide("uv", "uu")).selectExpr(
-        *keys,
-        "n",
-        "rise * y_unit / x_unit AS slope",
-        "y_low + (v_mean - rise * (u_mean + x_low / x_unit)) * y_unit AS intercept",
-        "if(rise * uv >= vv, 1, rise * uv / vv) AS r_squared",
+    return _lines(sums, keys)
+
+
+def with_lines(rows: DataFrame) -> DataFrame:
+    """Add the four values of :func:`fit_lines` to every row, without any shuffle."""
+    no_points = F.struct(*(F.lit(0.0).alias(name) for name in _terms(F.col("x"), F.col("y"))))
+
+    def add_point(sums: Column, point: Column) -> Column:
+        return F.struct(*((sums[name] + term).alias(name) for name, term in _terms(point["x"], point["y"]).items()))
+
+    summed = rows.withColumns({"points": _points(), **_scales()}).withColumns(
+        {"n": F.array_size("points").cast("bigint"), "sums": F.aggregate("points", no_points, add_point)}
+    )
+    # A generator keeps a later filter from being rewritten to sum the points again for each use.
+    return _lines(summed.select("*", F.inline_outer(F.array("sums"))), rows.columns)
+
+
+def _points() -> Column:
+    return F.when(sample_fault(F.col("x"), F.col("y")).isNull(), F.sort_array(F.arrays_zip("x", "y")))
+
+
+def _scales() -> dict[str, Column]:
+    return {f"{axis}_low": F.array_min(axis) for axis in "xy"} | {f"{axis}_unit": _unit(F.col(axis)) for axis in "xy"}
+
+
+def _terms(x: Column, y: Column) -> dict[str, Column]:
+    """What a point adds to each sum. Measured from the lowest value, squares do not cancel however large."""
+    u, v = (at / F.col(f"{axis}_unit") - F.expr(f"{axis}_low / {axis}_unit") for axis, at in zip("xy", (x, y)))
+    return {"sum_u": u, "sum_v": v, "sum_uu": u * u, "sum_uv": u * v, "sum_vv": v * v}
+
+
+def _lines(sums: DataFrame, kept: Sequence[str]) -> DataFrame:
+    spreads = {a + b: F.expr(f"n * sum_{a}{b} - sum_{a} * sum_{b}") for a, b in ("uu", "uv", "vv")}
+    return (
+        sums.withColumns(spreads)
+        .withColumn("rise", F.try_divide("uv", "uu"))
+        .selectExpr(
+            *kept,
+            "n",
+            "rise * y_unit / x_unit AS slope",
+            "y_low + (sum_v / n - rise * (sum_u / n + x_low / x_unit)) * y_unit AS intercept",
+            "if(rise * uv >= vv, 1, rise * uv / vv) AS r_squared",
+        )
     )
 
 

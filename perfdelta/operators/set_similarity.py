@@ -2,7 +2,9 @@
 
 Every item's buckets are ranked from the smallest to the largest. Two items can share no more buckets
 than either has left from the first one they share, which rules out most pairs before they are formed
-(the prefix and position filters of Xiao et al., 2008).
+(the prefix and position filters of Xiao et al., 2008). Each item also has a bitmap of its hashed buckets.
+Every bit in which two bitmaps differ stands for a bucket that is not shared, which rules out unrelated
+pairs before they are shuffled or counted (Sandes, Teodoro and Melo, 2020).
 
 Large buckets are handled apart. Items that lie in exactly the same large buckets differ, as far as
 those go, only in their total number of buckets, and the one with the fewest is the most similar to
@@ -19,6 +21,8 @@ from perfdelta.operators.groups import Groups, per_group, running_count
 from perfdelta.settings import task_count
 from perfdelta.sources.folders import materialize
 
+_BITMAP = [f"bits_{word}" for word in range(4)]
+
 
 @dataclass(frozen=True)
 class JaccardTies:
@@ -36,7 +40,8 @@ class JaccardTies:
 
         def rank(groups: Groups, rows: DataFrame) -> DataFrame:
             largest_first = [F.desc("bucket_size"), F.desc("bucket")]
-            return groups.totals(groups.running(rows, largest_first, left=running_count()), degree=F.count("*"))
+            ranked = groups.running(rows, largest_first, left=running_count())
+            return groups.totals(ranked, degree=F.count("*"), **_bitmap_words())
 
         sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("bucket_size")))
         ranked = materialize(per_group(materialize(members.join(sizes, "bucket")), ["item"], rank))
@@ -53,12 +58,13 @@ class JaccardTies:
         heavier = meeting.where(self._tied(left, left, degree))
         heavier = heavier.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         a_degree, b_degree = F.col("a_degree"), F.col("b_degree")
+        unshared = sum(F.expr(f"bit_count(a_{word} ^ b_{word})") for word in _BITMAP)
         candidates = (
             _as_side(lighter, "a")
             .repartition(tasks, "bucket", "lane")
             .join(_as_side(heavier, "b"), ["bucket", "lane"])
             .where("a_degree < b_degree OR (a_degree = b_degree AND a < b)")
-            .where(self._tied(F.least("a_left", "b_left"), a_degree, b_degree))
+            .where(self._tied(F.least("a_left", "b_left", (a_degree + b_degree - unshared) / 2), a_degree, b_degree))
             .select("a", "b", a_degree, b_degree)
             .distinct()
         )
@@ -107,7 +113,14 @@ class JaccardTies:
         return (shared >= self.min_shared) & (a_degree * self.min_share.numerator <= self._reach(shared, b_degree))
 
 
+def _bitmap_words() -> dict[str, Column]:
+    bit = f"pmod(hash(bucket), {64 * len(_BITMAP)})"
+    return {
+        name: F.bit_or(F.expr(f"if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)"))
+        for word, name in enumerate(_BITMAP)
+    }
+
+
 def _as_side(members: DataFrame, side: str) -> DataFrame:
-    return members.select("bucket", "lane", "item", "degree", "left").toDF(
-        "bucket", "lane", side, f"{side}_degree", f"{side}_left"
-    )
+    own = (f"{name} AS {side}_{name}" for name in ("degree", "left", *_BITMAP))
+    return members.selectExpr("bucket", "lane", f"item AS {side}", *own)

@@ -20,7 +20,7 @@ WALK = ["root_id", "step"]
 def nearest_measured_ancestor(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each cell with its counterpart at the closest ancestor that has one, however far back."""
     catalog = Catalog(spark, source)
-    visits = _visits(cell_moments(catalog).select(*CELL, "mean"), catalog)
+    visits = tour_visits(cell_moments(catalog).select(*CELL, "mean"), catalog)
     nested = running_per_group(visits, SERIES, WALK, nesting=running_sum(F.col("sign"))).where("sign = 1")
     # A cell's nearest measured ancestor is the cell last entered one nesting level further out.
     roles = materialize(nested.withColumn("level", F.explode(F.array("nesting", F.col("nesting") - 1))))
@@ -51,7 +51,7 @@ def cumulative_suite_change(spark: SparkSession, source: Source) -> DataFrame:
     )
     sign = F.col("sign")
     chained = running_per_group(
-        _visits(steps, catalog),
+        tour_visits(steps, catalog),
         ["benchmark_id", "root_id"],
         ["step"],
         n_steps=running_sum(sign),
@@ -79,7 +79,7 @@ def branch_changes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _visits(rows: DataFrame, catalog: Catalog) -> DataFrame:
+def tour_visits(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Each row twice: at the ``step`` that enters its commit, with ``sign`` 1, and that leaves it, with -1."""
     rows, tour = concurrently(catalog.spark, lambda: materialize(rows), lambda: commit_tour(catalog["commits"]))
     return rows.join(tour, "commit_id").selectExpr(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from perfdelta.operators.forest import euler_tour
 from perfdelta.operators.groups import Groups, per_group, running_max
+from perfdelta.operators.joins import join_dimension
 from perfdelta.settings import DEFAULT_BASELINE
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
@@ -13,7 +14,8 @@ from perfdelta.sources.folders import materialize
 def commit_parents(commits: DataFrame) -> DataFrame:
     """Each commit's ``id`` and ``parent_id``, which is null unless the parent is stored."""
     parents = commits.selectExpr("commit_hash AS parent_hash", "id AS parent_id")
-    return commits.join(parents, "parent_hash", "left").groupBy("id").agg(F.min("parent_id").alias("parent_id"))
+    linked = join_dimension(commits.select("id", "parent_hash"), parents, "parent_hash", spread_by="id", how="left")
+    return linked.groupBy("id").agg(F.min("parent_id").alias("parent_id"))
 
 
 def commit_tour(commits: DataFrame) -> DataFrame:
@@ -23,8 +25,8 @@ def commit_tour(commits: DataFrame) -> DataFrame:
 
 def commit_depths(spark: SparkSession, source: Source) -> DataFrame:
     """Give every commit's root, its distance from it, and the number of commits that inherit its changes."""
-    return commit_tour(Catalog(spark, source)["commits"]).selectExpr(
-        "commit_id", "root_id", "depth", "(leave - enter) div 2 AS n_descendants"
+    return euler_tour(commit_parents(Catalog(spark, source)["commits"])).selectExpr(
+        "id AS commit_id", "root_id", "depth", "(leave - enter) div 2 AS n_descendants"
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perfdelta.functions.numbers import is_finite
-from perfdelta.operators.line_fit import fit_lines
+from perfdelta.operators.line_fit import with_lines
 from perfdelta.plans.suites.lookups import suite_tests
 from perfdelta.settings import GOOD_FIT
 from perfdelta.sources.catalog import Catalog, Source
@@ -26,7 +26,7 @@ def refit_stored_results(spark: SparkSession, source: Source, tolerance: float =
     )
     described = ["result_id", "system_config_id", "commit_id", "test_id", "stored_slope"]
     return (
-        fit_lines(results, *described)
+        with_lines(results.select(*described, "x", "y"))
         .select(*described, refitted.alias("refitted_slope"), "r_squared", finding.alias("finding"))
         .where(F.col("finding").isNotNull())
     )

@@ -66,13 +66,18 @@ def cells(catalog: Catalog) -> DataFrame:
     return with_commit(cell_moments(catalog), catalog["commits"])
 
 
-def parent_pairs(rows: DataFrame, values: Sequence[str] = ("n", "mean", "variance"), how: str = "inner") -> DataFrame:
+def parent_pairs(
+    rows: DataFrame,
+    values: Sequence[str] = ("n", "mean", "variance"),
+    how: str = "inner",
+    also_equal: Sequence[str] = (),
+) -> DataFrame:
     """Join each cell to the same cell at its commit's parent; ``values`` come as ``a_*`` and ``b_*``.
 
     Only the direct parent counts, since measured commits have gaps. The result also has the child's
     other columns and ``parent_id``. With ``how="left"``, cells without a counterpart stay.
     """
-    same = [key for key in [*SERIES, "measure_type"] if key in rows.columns and key != "y"]
+    same = [key for key in [*SERIES, "measure_type", *also_equal] if key in rows.columns and key != "y"]
     # An outer join would put this filter on one side only, and the sides would no longer share a scan.
     rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in [*same, "commit_hash"]))
     # The most selective key comes first, since a merge join sorts by the leading bytes of that one.

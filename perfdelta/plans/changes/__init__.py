@@ -1,5 +1,6 @@
 """Judging commit-against-parent changes: verdicts, their extent and their statistical weight."""
 
+from perfdelta.plans.changes.backtest import backtest_result_target
 from perfdelta.plans.changes.significance import bootstrap_change_intervals, false_discovery_control, rank_test_changes
 from perfdelta.plans.changes.verdicts import (
     change_by_size,
@@ -10,6 +11,7 @@ from perfdelta.plans.changes.verdicts import (
 )
 
 __all__ = [
+    "backtest_result_target",
     "bootstrap_change_intervals",
     "change_by_size",
     "commit_verdicts",

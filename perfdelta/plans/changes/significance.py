@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from perfdelta.functions.numbers import student_two_sided
 from perfdelta.operators.bootstrap import ratio_interval, resampling_bases
 from perfdelta.operators.groups import Groups, per_group, running_count, running_min, running_overall, running_sum
-from perfdelta.operators.joins import join_salted
-from perfdelta.plans.ancestry.tree import commit_parents
+from perfdelta.operators.joins import join_dimension
 from perfdelta.plans.cells import CELL, SERIES, cells, parent_pairs, samples, with_commit
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
@@ -20,30 +19,28 @@ def rank_test_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each commit with its parent by medians and ranks, which outlying timings cannot sway.
 
     ``u_statistic`` is Mann and Whitney's count of the result combinations in which the commit is
-    slower, and ``cliffs_delta`` scales it from -1 to 1. No combinations are formed: each cell is
-    sorted once, together with its children's results, which read off their rank in it.
+    slower, and ``cliffs_delta`` scales it from -1 to 1. No combinations are formed: the distinct slopes
+    of each paired cell are sorted once, together with its children's, which read off their rank in it.
     """
     catalog = Catalog(spark, source)
-    parents = commit_parents(catalog["commits"]).withColumnRenamed("id", "commit_id")
-    placed = join_salted(samples(catalog), parents, "commit_id", spread_by="id")
-    placed = materialize(placed.select(*CELL, "parent_id", "slope"))
-    # A child's result is placed both before and after the parent's equal slopes; ties so count half.
+    # A child's slope is placed both before and after the parent's equal one; ties so count half.
     roles = "stack(3, parent_id, -1, commit_id, 0, parent_id, 1) AS (host, role)"
-    entries = placed.selectExpr(*CELL, "slope", roles).where(F.col("host").isNotNull())
-    is_own = F.col("role") == 0
+    entries = _paired_slopes(catalog).selectExpr(*CELL, "slope", "weight", roles).where(F.col("host").isNotNull())
+    is_own, weight = F.col("role") == 0, F.col("weight")
+    own_weight = F.when(is_own, weight).otherwise(0)
 
     def rank(groups: Groups, rows: DataFrame) -> DataFrame:
-        ranked = groups.running(rows, ["slope", "role"], rank=running_sum(is_own.cast("int")))
-        return groups.totals(ranked, host_n=F.count_if(is_own))
+        ranked = groups.running(rows, ["slope", "role"], rank=running_sum(own_weight))
+        return groups.totals(ranked, host_n=F.sum(own_weight))
 
-    middle = F.when(is_own & F.expr("2 * rank - host_n BETWEEN 0 AND 2"), F.col("slope"))
+    middle = F.when(is_own & F.expr("host_n BETWEEN 2 * (rank - weight) AND 2 * rank"), F.col("slope"))
     ranked_cells = (
         per_group(entries, [*SERIES, "host"], rank)
         .groupBy(*CELL)
         .agg(
-            F.count_if(is_own).alias("n"),
+            F.sum(own_weight).alias("n"),
             F.avg(middle).alias("median"),
-            (F.sum(F.when(~is_own, F.col("rank").cast("double"))) / 2).alias("u_statistic"),
+            (F.sum(F.when(~is_own, F.col("rank").cast("double") * weight)) / 2).alias("u_statistic"),
         )
     )
     pairs = parent_pairs(with_commit(materialize(ranked_cells), catalog["commits"]), ("n", "median"))
@@ -52,6 +49,19 @@ def rank_test_changes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _paired_slopes(catalog: Catalog) -> DataFrame:
+    """The distinct slopes of the cells in any pair, with their ``weight`` and, on a child's side, ``parent_id``."""
+    sizes = with_commit(samples(catalog).groupBy(*CELL).count(), catalog["commits"])
+    sides = parent_pairs(sizes, ["count"]).selectExpr(
+        *SERIES, "stack(2, parent_id, a_count, bigint(NULL), commit_id, b_count, parent_id) AS (commit_id, n, parent_id)"
+    )
+    cell = F.struct(*CELL).alias("cell")
+    paired = materialize(sides.groupBy(cell).agg(F.max("n").alias("count"), F.max("parent_id").alias("parent_id")))
+    slopes = join_dimension(samples(catalog).select(cell, "id", "slope"), paired, "cell", "id", counts=paired)
+    weighted = slopes.groupBy("cell", "parent_id", "slope").agg(F.count("*").alias("weight"))
+    return materialize(weighted.select("cell.*", "parent_id", "slope", "weight"))
+
+
 def false_discovery_control(spark: SparkSession, source: Source, rate: float = 0.05) -> DataFrame:
     """Test every pair with Welch's t-test, holding the share of false discoveries overall to ``rate``.
 

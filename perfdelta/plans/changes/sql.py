@@ -60,3 +60,31 @@ SELECT {CELL}, count(DISTINCT a_id) AS a_n, count(DISTINCT id) AS b_n,
     2 * u_statistic / count(*) - 1 AS cliffs_delta
 FROM combinations GROUP BY {CELL}
 """
+
+BACKTEST_RESULT_TARGET_SQL = f"""
+WITH {PAIRS},
+kept AS (
+    SELECT {CELL}, parent_id, target, count(*) AS n, avg(slope) AS mean, sum(benchmark_duration_us) AS duration_us,
+        if(min(slope) = max(slope) AND n > 1, 0, var_samp(slope)) AS variance
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY {CELL}, test_id ORDER BY result_at, id) AS turn FROM samples
+    ) JOIN range(1, 11) targets(target) ON turn <= target
+    GROUP BY {CELL}, parent_id, target
+),
+flags AS (
+    SELECT b.system_config_id, b.target, p.slower::INT - p.faster::INT AS final,
+        sqrt(((a.n - 1) * a.variance + (b.n - 1) * b.variance) / (a.n + b.n - 2)) AS noise,
+        if(a.mean > 0 AND noise > 0 AND abs(b.mean - a.mean) >= greatest(0.05 * a.mean, 3 * noise),
+            sign(b.mean - a.mean), 0) AS flag
+    FROM kept b JOIN kept a ON a.commit_id = b.parent_id AND a.target = b.target AND {SAME_SERIES}
+    JOIN pairs p ON p.commit_id = b.commit_id AND {SAME_SERIES.replace("a.", "p.")}
+)
+FROM (
+    SELECT system_config_id, target, sum(n)::BIGINT AS n_results, sum(duration_us)::BIGINT AS duration_us
+    FROM kept GROUP BY ALL
+) JOIN (
+    SELECT system_config_id, target, count(*) FILTER (flag != 0 AND flag = final) AS n_confirmed,
+        count(*) FILTER (flag != 0) - n_confirmed AS n_false, count(*) FILTER (final != 0) - n_confirmed AS n_missed
+    FROM flags GROUP BY system_config_id, target
+) USING (system_config_id, target)
+"""

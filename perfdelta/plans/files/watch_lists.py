@@ -10,7 +10,7 @@ from perfdelta.operators.components import connected_components
 from perfdelta.operators.joins import flag_matches
 from perfdelta.operators.set_similarity import JaccardTies
 from perfdelta.plans.cells import at_stored_commits
-from perfdelta.plans.history.paths import stored_links
+from perfdelta.plans.history.paths import stored_links, with_file
 from perfdelta.plans.suites.watching import suite_touches, watched_files, watched_paths
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
@@ -66,9 +66,8 @@ def watch_coverage_by_folder(spark: SparkSession, source: Source) -> DataFrame:
         catalog.ids("commits", "commit_id"), suite_touches(catalog).select("commit_id").distinct(), "triggers"
     )
     activity = (
-        catalog["commit_files"]
+        with_file(catalog["commit_files"], files)
         .join(materialize(commits), "commit_id")
-        .join(files, "file_id")
         .select(folder, "commit_id", "triggers")
         .distinct()
         .groupBy("folder")

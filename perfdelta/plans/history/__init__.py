@@ -1,5 +1,6 @@
 """Bringing a repository's history into the catalogue: commits, paths and which commit touched what."""
 
+from perfdelta.plans.history.folder_import import import_log_folder
 from perfdelta.plans.history.importing import import_history, resume_history_import
 from perfdelta.plans.history.paths import encode_file_paths
 from perfdelta.plans.history.staging import load_staging_csv, parse_commit_log, resolve_commit_hashes
@@ -7,6 +8,7 @@ from perfdelta.plans.history.staging import load_staging_csv, parse_commit_log,
 __all__ = [
     "encode_file_paths",
     "import_history",
+    "import_log_folder",
     "load_staging_csv",
     "parse_commit_log",
     "resolve_commit_hashes",

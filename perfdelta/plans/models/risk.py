@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from perfdelta.functions.text import enclosing_folders
 from perfdelta.plans.cells import scored_pairs
+from perfdelta.plans.history.paths import with_file
 from perfdelta.plans.models.persistence import HELD_OUT_HASHES, load_model, save_model
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
@@ -56,7 +57,7 @@ def with_commit_terms(rows: DataFrame, catalog: Catalog) -> DataFrame:
     opening = F.concat(F.lit("opens with "), F.get(words, 0))
     said = catalog["commits"].withColumnRenamed("id", "commit_id").join(wanted, "commit_id")
     files = catalog["repo_files"].withColumnRenamed("id", "file_id")
-    touched = catalog["commit_files"].join(wanted, "commit_id").join(files, "file_id")
+    touched = with_file(catalog["commit_files"].join(wanted, "commit_id"), files)
     places = F.array_append(enclosing_folders(F.col("file_path")), F.col("file_path"))
     terms = (
         said.select("commit_id", F.explode(F.array_append(words, opening)).alias("term"))

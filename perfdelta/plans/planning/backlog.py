@@ -4,21 +4,32 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perfdelta.operators.joins import repeat_for_each
-from perfdelta.plans.planning.coverage import SYSTEM_SLOT, Requirements
+from perfdelta.plans.planning.coverage import SUITE_COMMIT, Requirements
 from perfdelta.settings import DEFAULT_BASELINE, TARGET_RESULTS
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
 
 
-def slot_coverage(spark: SparkSession, source: Source, baseline: str = DEFAULT_BASELINE) -> DataFrame:
-    """List every required test on every system with its number of results, which may be 0."""
-    catalog = Catalog(spark, source)
+def slot_coverage(
+    spark: SparkSession, source: Source, baseline: str = DEFAULT_BASELINE, target_results: int = TARGET_RESULTS
+) -> DataFrame:
+    """List every required test with the systems that have started and finished it.
+
+    ``counts`` has the number of results of each stored system with any; all the others have none.
+    """
+    catalog, slot = Catalog(spark, source), [*SUITE_COMMIT, "test_id"]
     required = Requirements(catalog, baseline)
-    return (
-        repeat_for_each(required.slots(), catalog.ids("system_configs", "system_config_id"))
-        .join(required.measured(catalog["results"]), SYSTEM_SLOT, "left")
-        .fillna(0, ["count_results"])
+    started = (
+        required.measured(catalog["results"])
+        .join(catalog.ids("system_configs", "system_config_id"), "system_config_id", "left_semi")
+        .groupBy(*slot)
+        .agg(
+            F.count("*").alias("n_started"),
+            F.count_if(F.col("count_results") >= target_results).alias("n_finished"),
+            F.sort_array(F.collect_list(F.struct("system_config_id", "count_results"))).alias("counts"),
+        )
     )
+    return required.slots().join(started, slot, "left").fillna(0).withColumn("counts", F.coalesce("counts", F.array()))
 
 
 def coverage_progress(

@@ -28,7 +28,10 @@ QUALIFY n = min(n) OVER (PARTITION BY system_config_id) AND n < 10
 
 SLOT_COVERAGE_SQL = f"""
 WITH {SLOTS}
-SELECT system_config_id, benchmark_id, commit_id, test_id, n AS count_results FROM slots
+SELECT benchmark_id, commit_id, test_id, count(*) FILTER (n > 0) AS n_started, count(*) FILTER (n >= 10) AS n_finished,
+    coalesce(list(struct_pack(system_config_id, count_results := n) ORDER BY system_config_id) FILTER (n > 0), [])
+        AS counts
+FROM slots GROUP BY ALL
 """
 
 COVERAGE_PROGRESS_SQL = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perfdelta.functions.durations import format_durations
+from perfdelta.functions.durations import CYCLE_UNITS, UNITS, format_durations
 from perfdelta.functions.numbers import whole_percent
 from perfdelta.functions.times import MICROS_PER_SECOND
 from perfdelta.operators.joins import join_salted
@@ -38,20 +38,23 @@ def regression_report(spark: SparkSession, source: Source, measure_type: str = "
     """
     changes = with_whole_scores(_named_changes(Catalog(spark, source), measure_type))
     ordered = changes.select(*REPORT_COLUMNS).orderBy("commit_id", *_series_order())
-    return _as_view(format_durations(ordered, TIME_COLUMNS), "regression_report")
+    units = CYCLE_UNITS if measure_type == "cycles" else UNITS
+    return _as_view(format_durations(ordered, TIME_COLUMNS, units=units), "regression_report")
 
 
-def top_change_per_commit(spark: SparkSession, source: Source, unscored_first: bool = True) -> DataFrame:
+def top_change_per_commit(
+    spark: SparkSession, source: Source, unscored_first: bool = True, readable: bool = False
+) -> DataFrame:
     """Show each commit's most significant change, faster or slower, over all suites and systems.
 
-    Times are in seconds. A pair whose noise is unknown ranks highest, as it needs more measurements
-    before the commit can be cleared; ``unscored_first=False`` ranks it lowest.
+    Times are in seconds, or text with a unit if ``readable``. A pair whose noise is unknown ranks highest,
+    as it needs more measurements before the commit can be cleared; ``unscored_first=False`` ranks it lowest.
     """
     changes = with_whole_scores(_named_changes(Catalog(spark, source), "time"))
     strongest = F.desc_nulls_first("sigmas") if unscored_first else F.desc_nulls_last("sigmas")
     place = F.row_number().over(Window.partitionBy("commit_id").orderBy(strongest, *_series_order()))
-    top = changes.withColumn("place", place).where("place = 1").select(*REPORT_COLUMNS)
-    return _as_view(top.orderBy("commit_id"), "top_change_per_commit")
+    top = changes.withColumn("place", place).where("place = 1").select(*REPORT_COLUMNS).orderBy("commit_id")
+    return _as_view(format_durations(top, TIME_COLUMNS) if readable else top, "top_change_per_commit")
 
 
 def results_detail(spark: SparkSession, source: Source) -> DataFrame:

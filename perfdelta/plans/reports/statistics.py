@@ -1,8 +1,9 @@
 """The unformatted numbers behind the reports, and a stored summary that is refreshed batch by batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perfdelta.operators.joins import join_dimension, join_null_safe
 from perfdelta.operators.moments import MOMENTS_SCHEMA, merge_moments, moments
 from perfdelta.plans.cells import CELL, at_stored_commits, parent_pairs, usable_results, with_case, with_scores
 from perfdelta.plans.reports.regressions import NAMED_SERIES, report_cells, with_names
@@ -51,51 +52,71 @@ def change_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 class CellSummary:
-    """Stored statistics of the time cells. A new batch is merged in without reading earlier results."""
+    """Stored statistics of the time cells, which also record the results they cover: a span of time and a digest."""
 
     SCHEMA = (
         "benchmark_id bigint, system_config_id string, function_id bigint, x bigint, y bigint, "
-        f"commit_id bigint, {MOMENTS_SCHEMA}, changed_by bigint, was_stored boolean"
+        f"commit_id bigint, {MOMENTS_SCHEMA}, first_at timestamp, last_at timestamp, digest bigint"
     )
 
     def __init__(self, store: Store):
         self._store = store
         self._log = ChangeLog(store.spark, store.target / "cell_summary", self.SCHEMA, CELL)
 
-    def merge(self, batch_no: int, results: DataFrame) -> None:
-        """Merge in a batch of results, rewriting only the cells it touches.
+    @property
+    def batch_count(self) -> int:
+        return self._log.next_batch_no()
 
-        Batches are numbered upwards. Each builds on the state before its own number, so merging it
-        a second time counts nothing twice.
+    def refresh(self, results: DataFrame) -> None:
+        """Make the summary that of ``results``, writing only the cells that change; none if it is so already.
+
+        Results newer than any that is covered are merged into the stored moments. A commit whose older
+        results no longer match its digests, because some came late or were withdrawn, is summed up afresh.
         """
-        batch = with_case(usable_results(results), self._store["tests"]).groupBy(*CELL).agg(*moments(F.col("slope")))
-        batch = materialize(at_stored_commits(batch, self._store))
-        earlier = self._log.read(before=batch_no, matching=batch.select(*CELL)).select(*batch.columns)
-        merged = merge_moments(earlier.unionByName(batch), CELL).select(
-            *batch.columns,
-            F.lit(batch_no).cast("bigint").alias("changed_by"),
-            (F.col("n_parts") > 1).alias("was_stored"),
-        )
-        self._log.upsert(batch_no, merged)
+        timed = with_case(usable_results(results), self._store["tests"])
+        timed = timed.withColumn("digest", F.xxhash64("id", "slope", *CELL))
+        covered = materialize(self._log.read().groupBy("commit_id").agg(F.sum("n").alias("n"), *_coverage()))
+        newest = covered.agg(F.max(F.unix_micros("last_at"))).first()[0]
+        is_new = F.lit(True) if newest is None else F.col("result_at") > F.timestamp_micros(F.lit(newest))
+
+        balance = timed.where(~is_new).selectExpr("commit_id", "-1 AS n", "digest")
+        balance = balance.union(covered.select(*balance.columns)).groupBy("commit_id")
+        differs = ((F.sum("n") != 0) | (F.bit_xor("digest") != 0)).alias("stale")
+        stale = materialize(balance.agg(differs).where("stale"))
+        due = join_dimension(timed, stale, "commit_id", "id", "left").where(is_new | F.col("stale"))
+        batch = materialize(due.groupBy(*CELL).agg(*moments(F.col("slope")), *_coverage("result_at", "result_at")))
+        if batch.isEmpty() and stale.isEmpty():
+            return
+
+        earlier = self._log.read(matching=batch.select(*CELL)).where("n > 0").join(stale, "commit_id", "left_anti")
+        merged = merge_moments(earlier.unionByName(batch), CELL, *_coverage()).select(*batch.columns)
+        emptied = join_null_safe(self._log.read(matching=stale.select("commit_id")), batch, CELL, "left_anti")
+        rows = merged.unionByName(emptied.selectExpr(*CELL, "0L AS n"), allowMissingColumns=True)
+        self._log.upsert(self.batch_count, rows)
 
     def read(self) -> DataFrame:
-        """Each cell's moments, the batch that last changed it, and whether it existed before that."""
-        return self._log.read()
+        """The cells of the commits that are stored by now."""
+        return at_stored_commits(self._log.read().where("n > 0"), self._store)
 
 
 def refresh_cell_stats(
     spark: SparkSession, source: Source, target: str | None = None, cutoff: str = "2024-09-01T00:00:00Z"
 ) -> DataFrame:
-    """Store the cell statistics of the results before ``cutoff``, then merge in the later results.
+    """Merge the results that the target's cell statistics do not cover yet into them.
 
-    ``action`` tells what the later batch did to each cell: ``kept``, ``inserted`` or ``updated``.
+    A new target first gets the statistics of the results before ``cutoff``. ``action`` tells what the
+    results from then on did to each cell: ``kept``, ``inserted`` or ``updated``.
     """
-    store = Store(spark, source, target)
+    store, moment = Store(spark, source, target), F.lit(cutoff).cast("timestamp")
     summary = CellSummary(store)
-    is_earlier = F.col("result_at") < F.lit(cutoff).cast("timestamp")
-    summary.merge(0, store["results"].where(is_earlier))
-    summary.merge(1, store["results"].where(~is_earlier))
-    action = F.when(F.col("changed_by") == 0, "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
+    if summary.batch_count == 0:
+        summary.refresh(store["results"].where(F.col("result_at") < moment))
+    summary.refresh(store["results"])
+    action = F.when(F.col("last_at") < moment, "kept").when(F.col("first_at") < moment, "updated").otherwise("inserted")
     return summary.read().select(
         *CELL, "n", F.col("mean").alias("mean_slope"), F.sqrt("variance").alias("stddev_slope"), action.alias("action")
     )
+
+
+def _coverage(first_at: str = "first_at", last_at: str = "last_at") -> list[Column]:
+    return [F.min(first_at).alias("first_at"), F.max(last_at).alias("last_at"), F.bit_xor("digest").alias("digest")]

@@ -9,7 +9,7 @@ from perfdelta.plans.planning.impact import required_commits
 from perfdelta.settings import DEFAULT_BASELINE
 from perfdelta.sources.artifacts import artifact_digest, artifact_digests, artifact_name, write_artifacts
 from perfdelta.sources.catalog import Catalog, Source
-from perfdelta.sources.feed import messages
+from perfdelta.sources.feed import messages, of_kind
 from perfdelta.sources.folders import materialize
 from perfdelta.sources.store import Store, concurrently
 
@@ -95,9 +95,9 @@ def plan_rebuilds(spark: SparkSession, source: Source, baseline: str = DEFAULT_B
 def digest_artifact_files(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Archive every built executable as a file, and give the size and SHA-512 of each file in the archive."""
     store = Store(spark, source, target)
-    built = store["runner_feed"].where(F.col("executable").isNotNull())
+    built = of_kind(store["runner_feed"], "build").where(F.col("executable").isNotNull())
     name = artifact_name(F.col("message_key")).alias("name")
-    write_artifacts(messages(built, "build", name, F.col("executable").alias("content")), store.target / "artifacts")
+    write_artifacts(built.select(name, F.col("executable").alias("content")), store.target / "artifacts")
     return (
         artifact_digests(spark, store.target / "artifacts")
         .join(messages(store["runner_feed"], "build", name), "name")

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfdelta.functions.identifiers import stable_uuid
 from perfdelta.plans.answers.golden import golden_digests, mismatching_runs, observed_answers, store_golden_digests
 from perfdelta.plans.planning.work_lists import CyclePlanner
 from perfdelta.plans.runners.builds import upsert_artifact_hashes
 from perfdelta.plans.runners.measurements import ingest_runs
-from perfdelta.plans.runners.systems import register_system_configs, system_profiles
+from perfdelta.plans.runners.systems import match_system_configs, store_new_systems, system_profiles
 from perfdelta.settings import DEFAULT_BASELINE, TARGET_RESULTS
 from perfdelta.sources.catalog import Source
 from perfdelta.sources.folders import materialize
 from perfdelta.sources.store import Store, concurrently
 
+ANY_NEW_SYSTEM = "<any new system>"
+"""The id under which the shared first work list is planned. No result bears it."""
+
 
 def measurement_cycle(
     spark: SparkSession,
@@ -25,9 +27,9 @@ def measurement_cycle(
     """Apply the feed's hosts, builds, answers and measurements, then write the next work lists.
 
     Every step skips what is stored already, so a cycle that stopped anywhere is simply run again.
-    Systems that this feed introduces have measured nothing and so all have the same work, which is
-    written once, to ``first_work_list``. Returns, for each of the other systems, its valid runs in
-    the feed, its lowest slot count afterwards and the length of its work list.
+    The systems that this cycle registers and that have no results all have the same work, which is
+    written once, to ``first_work_list``. Returns, for each system stored before the cycle, its valid
+    runs in the feed, its lowest slot count afterwards and the length of its work list.
     """
     store = Store(spark, source, target)
     feed = store["runner_feed"]
@@ -35,16 +37,17 @@ def measurement_cycle(
     valid_runs, _ = concurrently(spark, lambda: ingest_runs(store, feed), lambda: upsert_artifact_hashes(store, feed))
 
     planner = CyclePlanner(store, store["results"], baseline, target_results)
-    systems = store.ids("system_configs", "system_config_id").join(newcomers, "system_config_id", "left_anti")
-    any_newcomer = newcomers.agg(F.min("system_config_id").alias("system_config_id")).dropna()
+    systems = store.ids("system_configs", "system_config_id")
+    beginners = materialize(newcomers.subtract(store["results"].select("system_config_id").distinct()))
+    any_beginner = beginners.limit(1).select(F.lit(ANY_NEW_SYSTEM).alias("system_config_id"))
     concurrently(
         spark,
-        lambda: store.replace("work_lists", planner.next_tests(systems)),
-        lambda: store.replace("first_work_list", planner.next_tests(any_newcomer)),
+        lambda: store.replace("work_lists", planner.next_tests(systems.subtract(beginners))),
+        lambda: store.replace("first_work_list", planner.next_tests(any_beginner)),
     )
     appended = valid_runs.groupBy("system_config_id").count()
     return (
-        planner.least_covered(systems)
+        planner.least_covered(systems.subtract(newcomers))
         .join(appended, "system_config_id", "left")
         .selectExpr("system_config_id", "coalesce(count, 0) AS n_appended", "min_count", "n_next")
     )
@@ -58,7 +61,14 @@ def _check_answers(store: Store, feed: DataFrame) -> None:
 
 
 def _register_newcomers(store: Store, feed: DataFrame) -> DataFrame:
-    """Register the feed's hosts. Returns the systems that owe their entry to it, also on a rerun."""
-    hosts = register_system_configs(store, system_profiles(feed))
-    entered = hosts.select(stable_uuid("system", F.col("machine")).alias("id"), "created_at")
-    return store["system_configs"].join(entered, ["id", "created_at"], "left_semi").selectExpr("id AS system_config_id")
+    """Register the feed's hosts, and return the systems that owe their entry to this cycle.
+
+    They are first noted under a digest of the feed, by which a rerun of the same cycle knows them.
+    """
+    keys = feed.select("message_key").distinct()
+    cycle = keys.agg(F.coalesce(F.bit_xor(F.xxhash64("message_key")), F.lit(0))).first()[0]
+    hosts = match_system_configs(store, system_profiles(feed))
+    unseen = hosts.where("stored_id IS NULL").select("system_config_id", F.lit(cycle).alias("cycle")).distinct()
+    store.append("cycle_newcomers", unseen)
+    store_new_systems(store, hosts)
+    return store["cycle_newcomers"].where(F.col("cycle") == cycle).select("system_config_id")

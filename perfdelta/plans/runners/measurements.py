@@ -4,13 +4,17 @@ A run times a test at several iteration counts. The slope of the line through th
 cost of one call, free of the timer's own overhead, which ends up in the intercept.
 """
 
+from collections.abc import Sequence
+from itertools import chain, pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perfdelta.functions.identifiers import stable_uuid
+from perfdelta.functions.numbers import floor_div
 from perfdelta.functions.times import micros_between
 from perfdelta.operators.joins import flag_matches
-from perfdelta.operators.line_fit import fit_lines, sample_fault
+from perfdelta.operators.line_fit import fit_lines, sample_fault, with_lines
 from perfdelta.settings import GOOD_FIT, MEASURE_TYPES
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.feed import of_kind
@@ -18,6 +22,9 @@ from perfdelta.sources.folders import materialize
 from perfdelta.sources.schemas import RUN_COLUMNS
 from perfdelta.sources.store import Store, concurrently
 
+SECONDS_PER_DAY = 86_400
+MAX_DAY_RANGES = 16
+
 # The table that each id of a run must be found in.
 RUN_TARGETS = {
     "system_config_id": "system_configs",
@@ -58,18 +65,23 @@ def ingest_measurements(spark: SparkSession, source: Source, target: str | None
 
 def ingest_runs(store: Store, feed: DataFrame) -> DataFrame:
     """Store the runs of ``feed`` as results or in quarantine, and return the valid ones."""
-    sent = of_kind(feed, "run").select(*RUN_COLUMNS)
-    reviewed = review_runs(sent, store).dropDuplicates(["message_key"])
-    runs = materialize(as_results(reviewed.join(fit_lines(sent, "message_key"), "message_key")))
+    runs = materialize(fitted_runs(feed, store))
     valid = runs.where(F.col("reason").isNull())
+    days = days_of(runs, "sent_at")
     concurrently(
         store.spark,
-        lambda: append_results(store, valid),
-        lambda: store.append("rejected_runs", runs.where(F.col("reason").isNotNull())),
+        lambda: append_results(store, valid, days),
+        lambda: store.append("rejected_runs", runs.where("reason IS NOT NULL"), among=on_days("sent_at", days)),
     )
     return valid
 
 
+def fitted_runs(feed: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each run of the feed once, as a result with its ``reason``. Copies go before anything is fitted or joined."""
+    sent = of_kind(feed, "run").select(*RUN_COLUMNS).dropDuplicates(["message_key"])
+    return as_results(review_runs(with_lines(sent), catalog))
+
+
 def review_runs(runs: DataFrame, catalog: Catalog) -> DataFrame:
     """Add the ``reason`` why a run cannot be stored; null for a valid run."""
     flagged = runs
@@ -98,22 +110,31 @@ def as_results(runs: DataFrame) -> DataFrame:
     )
 
 
-def append_results(store: Store, results: DataFrame) -> None:
+def append_results(store: Store, results: DataFrame, days: Sequence[int]) -> None:
     """Append the results that are not stored yet, and note in ``result_messages`` where each came from.
 
-    A result that was stored before has the same ``result_at``, so only that stretch of the table is
-    searched for its id.
+    A result that was stored before has the same ``result_at``, so only the results' own ``days`` are
+    searched for their ids.
     """
-    stretch = stretch_of(results)
+    among = on_days("result_at", days)
     concurrently(
         store.spark,
-        lambda: store.append("results", results, among=stretch),
-        lambda: store.append("result_messages", results, among=stretch),
+        lambda: store.append("results", results, among),
+        lambda: store.append("result_messages", results, among),
     )
 
 
-def stretch_of(results: DataFrame) -> Column:
-    """A filter for the span of ``result_at`` that the rows cover. Scans use it to skip older files."""
-    moment = F.unix_micros("result_at")
-    bounds = results.agg(F.min(moment), F.max(moment)).first()
-    return F.col("result_at").between(*(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds))
+def days_of(rows: DataFrame, column: str) -> list[int]:
+    """The UTC days, counted from 1970, on which a timestamp column has a value. The calendar bounds them."""
+    days = rows.select(floor_div(F.unix_seconds(column), SECONDS_PER_DAY)).dropna().distinct()
+    return sorted(day for (day,) in days.collect())
+
+
+def on_days(column: str, days: Sequence[int]) -> Column:
+    """A filter that passes at least the ascending ``days``, as a few ranges by which scans skip other files."""
+    gaps = sorted((pair for pair in pairwise(days) if pair[1] > pair[0] + 1), key=lambda pair: pair[0] - pair[1])
+    ends = sorted(chain(days[:1], days[-1:], *gaps[: MAX_DAY_RANGES - 1]))
+    matches = F.lit(False)
+    for first, last in zip(ends[::2], ends[1::2]):
+        matches |= F.col(column).between(*(F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (first, last + 1)))
+    return matches

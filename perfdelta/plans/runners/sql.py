@@ -65,3 +65,13 @@ FROM runs r LEFT JOIN builds b
 WHERE r.system_config_id IS NOT NULL AND r.commit_id IS NOT NULL AND r.started_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY r.message_key ORDER BY b.sent_at DESC, b.message_key DESC) = 1
 """
+
+SUPERSEDED_RESULTS_SQL = """
+SELECT id AS result_id, system_config_id, benchmark_id, commit_id, test_id,
+    b.executable_hash AS measured_hash, c.executable_hash AS current_hash,
+    count(*) FILTER ((measured_hash != current_hash) IS NOT TRUE)
+        OVER (PARTITION BY system_config_id, benchmark_id, commit_id, test_id) AS n_left
+FROM results LEFT JOIN result_builds b ON b.result_id = id
+LEFT JOIN (SELECT DISTINCT * FROM compilations) c USING (system_config_id, commit_id)
+QUALIFY measured_hash != current_hash
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perfdelta.functions.identifiers import stable_uuid
 from perfdelta.functions.text import canonical_json
-from perfdelta.sources.catalog import Source
+from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.feed import messages
 from perfdelta.sources.folders import materialize
 from perfdelta.sources.store import Store, concurrently
@@ -45,14 +45,21 @@ def system_profiles(feed: DataFrame) -> DataFrame:
 
 def register_system_configs(store: Store, seen: DataFrame) -> DataFrame:
     """Store the machines of ``seen`` that are new, and add ``stored_id`` and ``system_config_id``."""
-    stored = with_machine(store["system_configs"]).groupBy("machine").agg(F.min("id").alias("stored_id"))
-    matched = with_machine(seen).join(stored, "machine", "left")
-    matched = materialize(
-        matched.withColumn("system_config_id", F.coalesce("stored_id", stable_uuid("system", F.col("machine"))))
-    )
+    matched = match_system_configs(store, seen)
+    store_new_systems(store, matched)
+    return matched
+
+
+def match_system_configs(catalog: Catalog, seen: DataFrame) -> DataFrame:
+    """Add each machine's ``stored_id``, if it has one, and the ``system_config_id`` that it has or will get."""
+    stored = with_machine(catalog["system_configs"]).groupBy("machine").agg(F.min("id").alias("stored_id"))
+    own_id = F.coalesce("stored_id", stable_uuid("system", F.col("machine")))
+    return materialize(with_machine(seen).join(stored, "machine", "left").withColumn("system_config_id", own_id))
+
+
+def store_new_systems(store: Store, matched: DataFrame) -> None:
     new = matched.where(F.col("stored_id").isNull()).withColumnRenamed("system_config_id", "id")
     store.append("system_configs", new.dropDuplicates(["id"]))
-    return matched
 
 
 def with_machine(systems: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from perfdelta.operators.joins import flag_matches
 from perfdelta.operators.numbering import highest_id, number_rows
+from perfdelta.plans.suites.arithmetic import arithmetic_suite_request
 from perfdelta.plans.suites.grids import expand_tests, grid_entries
 from perfdelta.plans.suites.watching import declared_watches, stage_watch_links
 from perfdelta.sources.catalog import Catalog, Source
@@ -12,15 +13,24 @@ from perfdelta.sources.folders import materialize
 from perfdelta.sources.store import StagedBatch, Store, concurrently, finish_staged_batches
 
 
-def install_suites(spark: SparkSession, source: Source, target: str | None = None, seed: int = 0) -> DataFrame:
+def install_suites(
+    spark: SparkSession, source: Source, target: str | None = None, seed: int = 0, arithmetic_paths: str | None = None
+) -> DataFrame:
     """Install the requested suites with their functions, watch links and test grids.
 
     Faulty requests go to ``refused_requests`` and leave no other trace. Returns every request's
     status and, for the installed ones, their new id and how much they brought along.
+
+    With ``arithmetic_paths``, a comma-separated list of files to watch, the ready-made arithmetic suite
+    is installed in place of the table ``suite_requests``.
     """
     store = Store(spark, source, target)
     finish_staged_batches(store)
-    requests = materialize(review_requests(store["suite_requests"], store))
+    if arithmetic_paths is None:
+        submitted = store["suite_requests"]
+    else:
+        submitted = arithmetic_suite_request(spark, [path for path in arithmetic_paths.split(",") if path])
+    requests = materialize(review_requests(submitted, store))
     accepted = requests.where("status = 'installed'")
     entries = grid_entries(accepted)
     batch = StagedBatch(store)
@@ -82,25 +92,31 @@ def review_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:
 
 def register_benchmarks(catalog: Catalog, accepted: DataFrame) -> DataFrame:
     """Give accepted requests a suite ``id``, in the order of submission, that nothing refers to yet."""
-    after_id = highest_id(catalog["benchmarks"].select("id"), catalog["bench_functions"].select("benchmark_id"))
+    after_id = _last_used_id(catalog, "benchmarks", "benchmark_id", ["bench_functions", "benchmark_files", "results"])
     return number_rows(accepted, ["request_id"], "id", after_id)
 
 
 def register_functions(catalog: Catalog, suites: DataFrame) -> DataFrame:
     """The ``bench_functions`` rows of new suites."""
     functions = suites.select(F.col("id").alias("benchmark_id"), F.inline("function_specs"))
-    after_id = highest_id(catalog["bench_functions"].select("id"), catalog["tests"].select("function_id"))
+    after_id = _last_used_id(catalog, "bench_functions", "function_id", ["tests"])
     return number_rows(functions, ["benchmark_id", "name"], "id", after_id)
 
 
 def register_tests(catalog: Catalog, entries: DataFrame, functions: DataFrame, seed: int = 0) -> DataFrame:
     """The ``tests`` rows of new functions' grid entries. Their golden digests are still unknown."""
     resolved = entries.join(functions.selectExpr("name AS function_name", "id AS function_id"), "function_name")
-    return expand_tests(resolved, highest_id(catalog["tests"].select("id")), seed).selectExpr(
+    return expand_tests(resolved, _last_used_id(catalog, "tests", "test_id", ["results"]), seed).selectExpr(
         "test_id AS id", "function_id", "x", "y", "CAST(NULL AS int) AS hash_value", "seed_value"
     )
 
 
+def _last_used_id(catalog: Catalog, table: str, reference: str, referring: list[str]) -> int:
+    """The highest id that the table holds or that any row refers to, so that a new row adopts no orphans."""
+    references = (catalog[name].select(reference) for name in referring if name in catalog)
+    return highest_id(catalog[table].select("id"), *references)
+
+
 def _name_clashes(claims: DataFrame, stored: DataFrame) -> DataFrame:
     """Ids of the requests that claim a name which is stored or which an earlier request claimed."""
     owners = claims.groupBy("name").agg(F.min("request_id").alias("request_id")).join(stored, "name", "left_anti")

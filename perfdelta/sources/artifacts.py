@@ -1,7 +1,7 @@
 """Folders of build files, one file per build, spread over sub-folders that tasks handle in parallel."""
 
+import hashlib
 import posixpath
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -9,10 +9,14 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perfdelta.settings import task_count
+from perfdelta.sources.files import open_folder, write_files
 from perfdelta.sources.folders import Folder
 
 SHARD_DIGITS = 2
 
+_BLOCK_BYTES = 1 << 18
+
 
 def artifact_name(key: Column) -> Column:
     """A file name that stands for ``key`` and is valid everywhere, whatever the key holds."""
@@ -25,58 +29,39 @@ def artifact_digest(content: Column) -> Column:
 
 
 def write_artifacts(files: DataFrame, folder: str) -> None:
-    """Store each row's ``content`` under its ``name``.
-
-    Files get their name only once they are complete, so a lost or duplicated task harms none.
-    """
-    place = Folder(files.sparkSession, folder)
-    uri = place.uri
-
-    def write(rows: Iterator) -> None:
-        system, root = _open(uri)
-        for name, content in rows:
-            shard = posixpath.join(root, name[:SHARD_DIGITS])
-            system.create_dir(shard)
-            draft = posixpath.join(shard, f".{uuid.uuid4().hex}")
-            with system.open_output_stream(draft, compression=None) as file:
-                file.write(content)
-            system.move(draft, posixpath.join(shard, name))
-
-    files.select("name", "content").foreachPartition(write)
-    place.mark("_SUCCESS")
+    """Store each row's ``content`` under its ``name``. Rows with the same name must be copies."""
+    path = F.concat_ws("/", F.substring("name", 1, SHARD_DIGITS), "name")
+    write_files(files.withColumn("path", path), folder)
 
 
 def artifact_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """The name, n_bytes and executable_hash of every file of an artifact folder."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(folder)
-        .select(F.substring_index("path", "/", -1).alias("name"), "content")
-    )
-    empty = _empty_files(spark, Folder(spark, folder).uri).withColumn("content", F.lit(b""))
-    return files.unionByName(empty).select(
-        "name",
-        F.length("content").cast("bigint").alias("n_bytes"),
-        artifact_digest(F.col("content")).alias("executable_hash"),
-    )
-
-
-def _empty_files(spark: SparkSession, uri: str) -> DataFrame:
-    """Names of the files of length zero, which Spark's file sources pass over."""
+    """The name, n_bytes and executable_hash of every file of an artifact folder.
+
+    Tasks list the shards, and only the names are shuffled to spread the reading. No file is held whole.
+    """
+    uri = Folder(spark, folder).uri
 
     def list_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(uri)
+        system, root = open_folder(uri)
+        for shard in (number for batch in batches for number in batch["id"].to_pylist()):
+            selector = fs.FileSelector(posixpath.join(root, f"{shard:0{SHARD_DIGITS}x}"), allow_not_found=True)
+            names = [entry.base_name for entry in system.get_file_info(selector) if entry.is_file]
+            yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_folder(uri)
         for batch in batches:
-            for shard in batch["id"].to_pylist():
-                path = posixpath.join(root, f"{shard:0{SHARD_DIGITS}x}")
-                entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-                names = [entry.base_name for entry in entries if entry.is_file and entry.size == 0]
-                yield pa.record_batch({"name": pa.array(names, pa.string())})
+            yield pa.RecordBatch.from_pylist([_digested(system, root, name) for name in batch["name"].to_pylist()])
 
-    return spark.range(16**SHARD_DIGITS).mapInArrow(list_shards, "name string").where("name NOT LIKE '.%'")
+    names = spark.range(16**SHARD_DIGITS).mapInArrow(list_shards, "name string").where("name NOT LIKE '.%'")
+    spread = names.repartition(task_count(spark), "name")
+    return spread.mapInArrow(read_files, "name string, n_bytes bigint, executable_hash string")
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URI; the two name the S3 scheme differently."""
-    return fs.FileSystem.from_uri("s3" + uri.removeprefix("s3a") if uri.startswith("s3a:") else uri)
+def _digested(system: fs.FileSystem, root: str, name: str) -> dict:
+    digest, size = hashlib.sha512(), 0
+    with system.open_input_stream(posixpath.join(root, name[:SHARD_DIGITS], name), compression=None) as file:
+        while block := file.read(_BLOCK_BYTES):
+            digest.update(block)
+            size += len(block)
+    return {"name": name, "n_bytes": size, "executable_hash": digest.hexdigest()}

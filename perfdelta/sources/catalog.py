@@ -21,22 +21,22 @@ class SchemaMismatch(ValueError):
 
 def finished_version(folder: Folder, name: str) -> str | None:
     """Path of the newest of ``NAME.parquet``, ``NAME.v2.parquet`` and so on that was written in full."""
-    version = _highest_version(name, folder.finished(f"{name}.*"))
-    return _version_path(folder, name, version) if version else None
+    versions = _versions(name, folder.finished(f"{name}.*"))
+    return folder / versions[max(versions)] if versions else None
 
 
-def unused_version(folder: Folder, name: str) -> str:
-    """Path for the table's next version, past any that a failed write left behind."""
-    return _version_path(folder, name, _highest_version(name, folder.names(f"{name}.*")) + 1)
+def unused_version(folder: Folder, name: str, partial: bool = False) -> str:
+    """Path for the table's next version, past any that a failed write left behind.
 
+    A ``partial`` one holds only what was added to its base, and ends in ``.added.parquet`` to say so.
+    """
+    version = max(_versions(name, folder.names(f"{name}.*")), default=0) + 1
+    return folder / f"{name}{f'.v{version}' if version > 1 else ''}{'.added' if partial else ''}.parquet"
 
-def _highest_version(name: str, entries: list[str]) -> int:
-    matches = (re.fullmatch(rf"{name}(?:\.v(\d+))?\.parquet", entry) for entry in entries)
-    return max((int(match[1] or 1) for match in matches if match), default=0)
 
-
-def _version_path(folder: Folder, name: str, version: int) -> str:
-    return folder / (f"{name}.parquet" if version == 1 else f"{name}.v{version}.parquet")
+def _versions(name: str, entries: list[str]) -> dict[int, str]:
+    matches = (re.fullmatch(rf"{name}(?:\.v(\d+))?(?:\.added)?\.parquet", entry) for entry in entries)
+    return {int(match[1] or 1): match[0] for match in matches if match}
 
 
 class Catalog:

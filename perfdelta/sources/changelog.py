@@ -1,5 +1,6 @@
 """A keyed table that is kept current by writing only the rows that each numbered batch changed."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +14,8 @@ class ChangeLog:
     """Upserts over Parquet: ``epoch=E/batch=N`` holds batch N's rows, and a key's newest row counts.
 
     The first batch of an epoch also writes the rows that it did not change. Readers therefore open
-    only the newest epoch, and the older ones can be expired.
+    only the newest epoch, and the older ones can be expired. An epoch lasts until it has
+    ``batches_per_epoch`` batches and has grown by half, so copying costs at most a few times the changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], batches_per_epoch: int = 32):
@@ -23,47 +25,51 @@ class ChangeLog:
         self._schema = schema
         self._batches_per_epoch = batches_per_epoch
 
+    def next_batch_no(self) -> int:
+        """The number after that of the last finished batch; 0 for a new table."""
+        return max(self._newest_epoch()[1], default=-1) + 1
+
     def upsert(self, batch_no: int, rows: DataFrame) -> None:
-        """Record ``rows``, one per key, as a batch. Doing so again only adds copies, which readers collapse."""
-        earlier = self._current_batches(before=batch_no)
-        if earlier and self._epoch(earlier[0]) != self._epoch(batch_no):
-            rows = join_null_safe(self.read(before=batch_no), rows, self.key, "left_anti").unionByName(rows)
-        rows.write.parquet(self._path(batch_no), mode="append")
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that were current ``before`` a batch.
-
-        ``matching`` holds some of the key columns and keeps only rows that agree with one of its own.
-        """
-        rows = self._scan(self._current_batches(before))
-        if matching is not None:
-            rows = join_null_safe(rows, matching, matching.columns, "left_semi")
+        """Record ``rows``, one per key, as a batch. A batch that was finished before keeps the rows it has."""
+        epoch, batches = self._newest_epoch()
+        if batches and batch_no <= max(batches):
+            # A stream saves its state only once all rows of the batch have been computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        if self._is_overgrown(epoch, batches):
+            epoch, rows = epoch + 1, self._newest(self._scan().unionByName(rows.withColumn("batch", F.lit(batch_no))))
+        # Written aside first, a batch can never mix with the files of an attempt that was stopped.
+        draft = self._folder / f"_draft-{uuid.uuid4().hex}"
+        rows.write.parquet(draft)
+        Folder(self._spark, self._folder / f"epoch={epoch}").receive(draft, f"batch={batch_no}")
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows. ``matching`` holds some key columns, and keeps the rows that agree with one of its own."""
+        rows = self._scan()
+        return self._newest(rows if matching is None else join_null_safe(rows, matching, matching.columns, "left_semi"))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"))
         return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age", "batch")
 
-    def written_by(self, batch_no: int) -> DataFrame:
-        """The rows that one batch wrote, which include all that it changed."""
-        return self._scan([batch_no]).drop("batch")
-
-    def _current_batches(self, before: int | None) -> list[int]:
-        """The finished batches of the newest epoch that has any."""
+    def _newest_epoch(self) -> tuple[int, list[int]]:
+        """The newest epoch that has finished batches, and their numbers."""
         for epoch in sorted(_numbers(self._folder.names("epoch=*")), reverse=True):
-            finished = _numbers(self._folder.finished(f"epoch={epoch}/batch=*"))
-            if batches := [number for number in finished if before is None or number < before]:
-                return batches
-        return []
-
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, batch bigint")
+            if batches := _numbers(self._folder.finished(f"epoch={epoch}/batch=*")):
+                return epoch, batches
+        return 0, []
+
+    def _is_overgrown(self, epoch: int, batches: Sequence[int]) -> bool:
+        if len(batches) < self._batches_per_epoch:
+            return False
+        return self._folder.size(f"epoch={epoch}") >= 1.5 * self._folder.size(f"epoch={epoch}/batch={min(batches)}")
+
+    def _scan(self) -> DataFrame:
+        epoch, batches = self._newest_epoch()
+        reader, base = self._spark.read.schema(f"{self._schema}, batch bigint"), self._folder / f"epoch={epoch}"
         if not batches:
             return reader.parquet()
-        return reader.option("basePath", self._epoch(batches[0])).parquet(*map(self._path, batches))
-
-    def _epoch(self, batch_no: int) -> str:
-        return self._folder / f"epoch={batch_no // self._batches_per_epoch}"
-
-    def _path(self, batch_no: int) -> str:
-        return f"{self._epoch(batch_no)}/batch={batch_no}"
+        return reader.option("basePath", base).parquet(*(f"{base}/batch={number}" for number in batches))
 
 
 def _numbers(names: list[str]) -> list[int]:

@@ -1,5 +1,6 @@
 """Folders on the cluster's file system, and the shared place for intermediate data."""
 
+import itertools
 import tempfile
 import uuid
 
@@ -78,6 +79,15 @@ class Folder:
         """Names of the matching sub-folders that Spark finished writing."""
         return sorted(path.getParent().getName() for path in self._glob(f"{pattern}/_SUCCESS"))
 
+    def unused(self, stem: str) -> str:
+        """The first of the names ``stem-1``, ``stem-2`` and so on that is still free."""
+        taken = set(self.names(f"{stem}-*"))
+        return next(name for number in itertools.count(1) if (name := f"{stem}-{number}") not in taken)
+
+    def size(self, name: str) -> int:
+        """The bytes of all files under an entry."""
+        return self._system.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
         self._system.createNewFile(self._hadoop_path(self / name))

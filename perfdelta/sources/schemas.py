@@ -123,23 +123,37 @@ INCOMING_TABLES = {
     ),
 }
 
+ADJOINING_TABLES = {
+    "result_builds": Table(dict(result_id="string", executable_hash="string"), key=("result_id",)),
+    "release_tags": Table(dict(id="bigint", name="string", commit_hash="string")),
+    "comparison_requests": Table(dict(request_id="bigint", base_ref="string", head_ref="string"), key=("request_id",)),
+}
+
 RUN_COLUMNS = {
     name: kind
     for name, kind in INCOMING_TABLES["runner_feed"].columns.items()
     if name not in ("kind", "host", "executable")
 }
 
+_REJECTED_HEADER = dict(
+    chunk_no="bigint",
+    line_no="bigint",
+    commit_hash="string",
+    parent_hash="string",
+    paths="array<string>",
+    reason="string",
+)
+
 QUARANTINE_TABLES = {
-    "rejected_headers": Table(
-        dict(
-            chunk_no="bigint",
-            line_no="bigint",
-            commit_hash="string",
-            parent_hash="string",
-            paths="array<string>",
-            reason="string",
-        ),
-        key=("chunk_no", "line_no", "commit_hash"),
+    "rejected_headers": Table(_REJECTED_HEADER, key=("chunk_no", "line_no", "commit_hash")),
+    "rejected_log_headers": Table(
+        {"file_name": "string", **_REJECTED_HEADER}, key=("file_name", "line_no", "commit_hash")
+    ),
+    "superseded_results": Table(
+        {**CATALOG_TABLES["results"].columns, "measured_hash": "string", "current_hash": "string"}
+    ),
+    "unanswered_comparisons": Table(
+        {**ADJOINING_TABLES["comparison_requests"].columns, "reason": "string"}, key=("request_id",)
     ),
     "rejected_runs": Table({**RUN_COLUMNS, "reason": "string"}, key=("message_key",)),
     "rejected_builds": Table(
@@ -209,9 +223,23 @@ OUTPUT_TABLES = {
     "changed_evaluations": Table(
         dict(test_id="bigint", expected="int", actual="int"), key=("test_id", "actual")
     ),
+    "cycle_newcomers": Table(dict(system_config_id="string", cycle="bigint"), key=("system_config_id", "cycle")),
+    "release_changes": Table(
+        dict(
+            name="string",
+            commit_id="bigint",
+            commit_hash="string",
+            summary="string",
+            benchmark_id="bigint",
+            benchmark_name="string",
+            slower="boolean",
+            faster="boolean",
+        ),
+        key=("name", "commit_id", "benchmark_id"),
+    ),
     "system_aliases": Table(
         dict(system_config_id="string", canonical_id="string"), key=("system_config_id",)
     ),
 }
 
-TABLES = CATALOG_TABLES | INCOMING_TABLES | QUARANTINE_TABLES | OUTPUT_TABLES
+TABLES = CATALOG_TABLES | INCOMING_TABLES | ADJOINING_TABLES | QUARANTINE_TABLES | OUTPUT_TABLES

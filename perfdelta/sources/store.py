@@ -79,7 +79,7 @@ class Store(Catalog):
 
     def _version_based_on(self, name: str, base: str) -> str:
         """Begin a version that includes the rows at ``base``. Within one folder, the link survives a move."""
-        path, (folder, _, entry) = unused_version(self.target, name), base.rpartition("/")
+        path, (folder, _, entry) = unused_version(self.target, name, partial=True), base.rpartition("/")
         Folder(self.spark, path).write_note(BASE_NOTE, f"../{entry}" if folder == self.target.path else base)
         return path
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from perfdelta.functions.times import MICROS_PER_MINUTE, micros_between
 from perfdelta.plans.runners.builds import BUILD, reported_files, review_builds
-from perfdelta.plans.runners.measurements import INGESTED_COLUMNS, ingest_runs, stretch_of
+from perfdelta.plans.runners.measurements import INGESTED_COLUMNS, days_of, ingest_runs, on_days
 from perfdelta.sources.catalog import Source
 from perfdelta.sources.feed import messages
 from perfdelta.sources.schemas import RUN_COLUMNS
 from perfdelta.sources.store import Store
-from perfdelta.streaming.live_table import LiveTable, RolledUpTable
+from perfdelta.streaming.live_table import AggregatedTable, LiveTable
 
 ENVELOPE = ("message_key", "kind", "sent_at")
 
@@ -34,38 +34,31 @@ class LiveIngest(LiveTable):
 
     def read(self) -> DataFrame:
         origins = self.store.or_empty("result_messages")
-        results = self.store.or_empty("results").where(stretch_of(origins))
+        results = self.store.or_empty("results").where(on_days("result_at", days_of(origins, "result_at")))
         return results.join(origins, "id").select(*INGESTED_COLUMNS)
 
 
-class LiveBuildDigests(RolledUpTable):
+class LiveBuildDigests(AggregatedTable):
     """Each build's latest digest. More than one distinct digest means the build is not reproducible."""
 
     name = "build_digests"
     input_table = "runner_feed"
     input_columns = (*ENVELOPE, *BUILD, "executable")
-
-    def __init__(self, store: Store):
-        super().__init__(store)
-        digest = "system_config_id string, commit_id bigint, executable_hash string"
-        self.details = self.change_log(
-            "per_digest",
-            f"{digest}, n bigint, latest struct<sent_at:timestamp,message_key:string>",
-            [*BUILD, "executable_hash"],
-        )
-        self.summary = self.change_log(
-            "digests", f"{digest}, built_at timestamp, n_builds bigint, n_digests bigint", BUILD
-        )
+    totals_schema = (
+        "system_config_id string, commit_id bigint, executable_hash string, "
+        "n bigint, latest struct<sent_at:timestamp,message_key:string>"
+    )
+    totals_key = (*BUILD, "executable_hash")
 
     def updates(self, arrivals: DataFrame) -> DataFrame:
         return (
             reported_files(arrivals, "build")
-            .groupBy(*self.details.key)
+            .groupBy(*self.totals_key)
             .agg(F.count("*").alias("n"), F.max(F.struct("sent_at", "message_key")).alias("latest"))
         )
 
-    def summarise(self, details: DataFrame) -> DataFrame:
-        builds = details.groupBy(*BUILD).agg(
+    def read(self) -> DataFrame:
+        builds = self.totals.read().groupBy(*BUILD).agg(
             F.max_by("executable_hash", "latest").alias("executable_hash"),
             F.max("latest.sent_at").alias("built_at"),
             F.sum("n").alias("n_builds"),
@@ -74,7 +67,7 @@ class LiveBuildDigests(RolledUpTable):
         return review_builds(builds, self.store).where(F.col("reason").isNull()).drop("reason")
 
 
-class LiveAnswers(RolledUpTable):
+class LiveAnswers(AggregatedTable):
     """Each test's golden digest and the runs that differ from it.
 
     Runs are counted per digest, so a late run that turns out to be the first one simply changes which
@@ -84,28 +77,18 @@ class LiveAnswers(RolledUpTable):
     name = "answer_watch"
     input_table = "runner_feed"
     input_columns = (*ENVELOPE, "test_id", "hash_value")
-
-    def __init__(self, store: Store):
-        super().__init__(store)
-        self.details = self.change_log(
-            "per_digest",
-            "test_id bigint, hash_value int, n bigint, earliest struct<sent_at:timestamp,message_key:string>",
-            ["test_id", "hash_value"],
-        )
-        self.summary = self.change_log(
-            "status",
-            "test_id bigint, golden_digest int, n_runs bigint, n_mismatches bigint, first_mismatch_at timestamp",
-            ["test_id"],
-        )
+    totals_schema = "test_id bigint, hash_value int, n bigint, earliest struct<sent_at:timestamp,message_key:string>"
+    totals_key = ("test_id", "hash_value")
 
     def updates(self, arrivals: DataFrame) -> DataFrame:
         return (
-            messages(arrivals, "run", "sent_at", *self.details.key)
-            .groupBy(*self.details.key)
+            messages(arrivals, "run", "sent_at", *self.totals_key)
+            .groupBy(*self.totals_key)
             .agg(F.count("*").alias("n"), F.min(F.struct("sent_at", "message_key")).alias("earliest"))
         )
 
-    def summarise(self, details: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        details = self.totals.read()
         first_seen = details.dropna().groupBy("test_id").agg(F.min_by("hash_value", "earliest").alias("first_seen"))
         golden = (
             self.store["tests"]
@@ -125,20 +108,14 @@ class LiveAnswers(RolledUpTable):
         )
 
 
-class LiveThroughput(LiveTable):
+class LiveThroughput(AggregatedTable):
     """Each system's runs, busy time and delayed uploads per UTC hour in which the runs ended."""
 
     name = "runner_throughput"
     input_table = "runner_feed"
     input_columns = (*ENVELOPE, "system_config_id", "started_at", "ended_at")
-
-    def __init__(self, store: Store):
-        super().__init__(store)
-        self._hours = self.change_log(
-            "hours",
-            "system_config_id string, hour_start timestamp, n_runs bigint, busy_us bigint, n_delayed bigint",
-            ["system_config_id", "hour_start"],
-        )
+    totals_schema = "system_config_id string, hour_start timestamp, n_runs bigint, busy_us bigint, n_delayed bigint"
+    totals_key = ("system_config_id", "hour_start")
 
     def updates(self, arrivals: DataFrame) -> DataFrame:
         is_delayed = micros_between("ended_at", "sent_at") > DELAY_MINUTES * MICROS_PER_MINUTE
@@ -155,11 +132,8 @@ class LiveThroughput(LiveTable):
             .drop("window")
         )
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self._hours.upsert(batch_no, batch)
-
     def read(self) -> DataFrame:
-        return self._hours.read()
+        return self.totals.read()
 
 
 def stream_ingest_results(

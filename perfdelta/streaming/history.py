@@ -24,22 +24,21 @@ class LiveCommits(LiveTable):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.commits = self.change_log(
-            "commits",
+        self.headers = self.change_log(
+            "headers",
             "commit_hash string, parent_hash string, ordinal struct<chunk_no:bigint,line_no:bigint>",
-            ["commit_hash"],
+            ["commit_hash", "ordinal"],
         )
         self.paths = self.change_log("paths", "commit_hash string, file_path string", ["commit_hash", "file_path"])
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         entries = materialize(read_commit_log(batch).drop("body"))
-        unseen = unseen_commits(accepted_headers(entries), self.store["commits"])
-        headers = unseen.select("commit_hash", "parent_hash", F.struct("chunk_no", "line_no").alias("ordinal"))
-        earlier = self.commits.read(before=batch_no, matching=headers.select("commit_hash"))
+        accepted = accepted_headers(entries)
+        headers = accepted.select("commit_hash", "parent_hash", F.struct("chunk_no", "line_no").alias("ordinal"))
         concurrently(
             self.store.spark,
-            lambda: self.commits.upsert(batch_no, dedup_staged_commits(earlier.unionByName(headers))),
-            lambda: self.paths.upsert(batch_no, changed_paths(unseen).distinct()),
+            lambda: self.headers.upsert(batch_no, dedup_staged_commits(headers)),
+            lambda: self.paths.upsert(batch_no, changed_paths(accepted).distinct()),
             lambda: self.store.append("rejected_headers", rejected_headers(entries)),
         )
 
@@ -51,7 +50,7 @@ class LiveCommits(LiveTable):
             .groupBy("commit_hash")
             .agg(F.count_distinct("benchmark_id").alias("n_suites"))
         )
-        commits = self.commits.read().drop("ordinal")
+        commits = unseen_commits(dedup_staged_commits(self.headers.read()), self.store["commits"]).drop("ordinal")
         return commits.join(files, "commit_hash", "left").join(suites, "commit_hash", "left").fillna(0)
 
 

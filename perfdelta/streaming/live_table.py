@@ -2,6 +2,10 @@
 
 Runners can be offline for weeks and their rows must still count, so no job sets a watermark. State is
 kept small by other means: it holds a few numbers per key, and never samples or files.
+
+A batch writes the keys that it changed and reads nothing that is stored, so its cost does not grow with
+the table. The catalogue is joined when a table is read: a row that arrived before its commit, system or
+test was known counts as soon as that is.
 """
 
 import uuid
@@ -14,18 +18,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perfdelta.functions.numbers import floor_div
 from perfdelta.sources.changelog import ChangeLog
-from perfdelta.sources.folders import Folder
+from perfdelta.sources.folders import Folder, materialize
 from perfdelta.sources.schemas import TABLES
 from perfdelta.sources.store import Store
 
 LONGEST_RUN = 10_000
 """A replay deals out runs of up to this many neighbouring rows, as runners send their work in bursts."""
 
+BATCH_BYTES = 16 << 30
+"""A larger backlog of files is taken in several batches."""
+
+
+class HistoryRewritten(RuntimeError):
+    """A stream has counted rows that are no longer in its table."""
+
 
 def read_inbox(spark: SparkSession, table: str, folder: str, **options: object) -> DataFrame:
     """Stream the Parquet files that arrive anywhere under ``folder``, with the table's declared schema."""
     # By default, Spark would pass over a file that is a week older than the newest it has seen.
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **options}
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": BATCH_BYTES, **options}
     return spark.readStream.schema(TABLES[table].ddl).options(**options).parquet(folder)
 
 
@@ -76,54 +87,58 @@ class LiveTable(ABC):
         return self.read()
 
     def replay(self, deliveries: int = 3) -> None:
-        """Backfill from the stored ``input_table``.
+        """Backfill with the rows of the stored ``input_table`` that no earlier replay has taken in.
 
-        All its rows are dealt out to several deliveries, regardless of their time. The stream stops
-        after each delivery and restarts from its checkpoint for the next, and so does a replay that
-        was interrupted.
+        They are dealt out to several deliveries, regardless of their time. The stream stops after each
+        delivery and restarts from its checkpoint for the next, and so does a replay that was interrupted.
         """
-        if "outbox" not in self.folder:
-            self._deal_out(deliveries)
-        outbox, inbox = (Folder(self.store.spark, self.folder / name) for name in ("outbox", "inbox"))
-        waiting = outbox.names("delivery=*")
-        for delivery in waiting:
-            inbox.receive(outbox / delivery, delivery)
-            self._drain(inbox.path)
-        if not waiting and "inbox" in self.folder:
-            self._drain(inbox.path)
+        rows = self.store[self.input_table].select(*self.input_columns)
+        self._deliver_waiting()
+        if "inbox" in self.folder:
+            self._drain(self.folder / "inbox")
+            rows = self._undelivered(rows)
+        self._deal_out(rows, deliveries)
+        self._deliver_waiting()
 
     def change_log(self, name: str, schema: str, key: Sequence[str]) -> ChangeLog:
         return ChangeLog(self.store.spark, self.folder / name, schema, key)
 
-    def _deal_out(self, deliveries: int) -> None:
-        rows = self.store[self.input_table].select(*self.input_columns)
-        run_length = min(rows.count() // (100 * deliveries) + 1, LONGEST_RUN)
-        turn = F.pmod(floor_div(F.monotonically_increasing_id(), run_length), F.lit(deliveries))
-        dealt = self.folder / f"dealt-{uuid.uuid4().hex}"
-        rows.withColumn("delivery", turn).write.parquet(dealt, partitionBy="delivery")
-        self.folder.receive(dealt, "outbox")
+    def _undelivered(self, rows: DataFrame) -> DataFrame:
+        delivered = self.store.spark.read.schema(rows.schema).parquet(self.folder / "inbox", recursiveFileLookup=True)
+        missing = materialize(rows.exceptAll(delivered))
+        if lost := delivered.count() + missing.count() - rows.count():
+            raise HistoryRewritten(f"{self.input_table} has lost {lost} rows since the last replay; use a new target")
+        return missing
+
+    def _deal_out(self, rows: DataFrame, deliveries: int) -> None:
+        if count := rows.count():
+            run_length = min(count // (100 * deliveries) + 1, LONGEST_RUN)
+            turn = F.pmod(floor_div(F.monotonically_increasing_id(), run_length), F.lit(deliveries))
+            dealt = self.folder / f"dealt-{uuid.uuid4().hex}"
+            rows.withColumn("delivery", turn).write.parquet(dealt, partitionBy="delivery")
+            self.folder.receive(dealt, self.folder.unused("outbox"))
+
+    def _deliver_waiting(self) -> None:
+        inbox = Folder(self.store.spark, self.folder / "inbox")
+        for name in self.folder.names("outbox-*"):
+            outbox = Folder(self.store.spark, self.folder / name)
+            for delivery in outbox.names("delivery=*"):
+                inbox.receive(outbox / delivery, inbox.unused("delivery"))
+                self._drain(inbox.path)
 
     def _drain(self, inbox: str) -> None:
         self.start(read_inbox(self.store.spark, self.input_table, inbox)).awaitTermination()
 
 
-class RolledUpTable(LiveTable):
-    """A live table whose stream aggregates to a fine key, the ``details``, behind a coarser ``summary``.
+class AggregatedTable(LiveTable):
+    """A live table that is read from the running aggregates of its stream, the ``totals``."""
 
-    Each batch revises only the summary rows whose details it changed.
-    """
-
-    details: ChangeLog
-    summary: ChangeLog
+    totals_schema: str
+    totals_key: Sequence[str]
 
-    @abstractmethod
-    def summarise(self, details: DataFrame) -> DataFrame:
-        """The summary rows of all details of some summary keys."""
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self.totals = self.change_log("totals", self.totals_schema, self.totals_key)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.details.upsert(batch_no, batch)
-        touched = self.details.written_by(batch_no).select(*self.summary.key)
-        self.summary.upsert(batch_no, self.summarise(self.details.read(matching=touched)))
-
-    def read(self) -> DataFrame:
-        return self.summary.read()
+        self.totals.upsert(batch_no, batch)

@@ -4,91 +4,61 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perfdelta.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND, micros_between
-from perfdelta.operators.moments import MOMENTS_SCHEMA, moments
+from perfdelta.operators.moments import MOMENTS_SCHEMA, merge_moments, moments
 from perfdelta.plans.cells import CELL, parent_pairs, usable_results, with_case, with_commit, with_scores
 from perfdelta.plans.planning.coverage import SUITE_COMMIT, SYSTEM_SLOT, Requirements, result_counts
 from perfdelta.plans.reports.regressions import NAMED_SERIES, TIME_COLUMNS, with_names, with_whole_scores
 from perfdelta.settings import DEFAULT_BASELINE, TARGET_RESULTS
 from perfdelta.sources.catalog import Source
-from perfdelta.sources.folders import materialize
 from perfdelta.sources.store import Store
-from perfdelta.streaming.live_table import LiveTable, RolledUpTable
+from perfdelta.streaming.live_table import AggregatedTable
 
+_SLOT_SCHEMA = "system_config_id string, benchmark_id bigint, commit_id bigint, test_id bigint"
 
-class LiveReport(LiveTable):
-    """The commit-against-parent report, in seconds. The stream's state is each cell's moments.
 
-    Commits are looked up anew for each batch. Tests are those at the start, so restart after installing a suite.
-    """
+class LiveReport(AggregatedTable):
+    """The commit-against-parent report, in seconds. The stream keeps the moments of each system's slots."""
 
     name = "regression_report"
     input_table = "results"
     input_columns = (*SYSTEM_SLOT, "measure_type", "slope")
-
-    def __init__(self, store: Store):
-        super().__init__(store)
-        self._cells = self.change_log(
-            "cells",
-            "benchmark_id bigint, system_config_id string, function_id bigint, x bigint, y bigint, "
-            f"commit_id bigint, {MOMENTS_SCHEMA}",
-            CELL,
-        )
-        self._report = self.change_log(
-            "report",
-            "commit_id bigint, benchmark_name string, system_config_id string, function_name string, x bigint, "
-            "y bigint, a_n bigint, b_n bigint, a_avg double, b_avg double, pooled_stddev double, "
-            "abs_diff double, rel_diff double, sigmas double",
-            ["commit_id", *NAMED_SERIES],
-        )
+    totals_schema = f"{_SLOT_SCHEMA}, {MOMENTS_SCHEMA}"
+    totals_key = SYSTEM_SLOT
 
     def updates(self, arrivals: DataFrame) -> DataFrame:
-        timed = with_case(usable_results(arrivals), self.store["tests"])
-        return timed.groupBy(*CELL).agg(*moments(F.col("slope") / MICROS_PER_SECOND))
-
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        """Revise the rows of the commits that got results, and of their children."""
-        self._cells.upsert(batch_no, batch)
-        commits = self.store["commits"]
-        changed = with_commit(self._cells.written_by(batch_no).select("commit_id").distinct(), commits)
-        own_and_parents = changed.selectExpr("explode(array(commit_hash, parent_hash)) AS commit_hash")
-        children = commits.join(changed.selectExpr("commit_hash AS parent_hash"), "parent_hash", "left_semi")
-        family = commits.join(own_and_parents, "commit_hash", "left_semi").unionByName(children)
-        cells = materialize(with_commit(self._cells.read(matching=family.selectExpr("id AS commit_id")), commits))
-        rows = with_whole_scores(with_names(with_scores(parent_pairs(cells)), self.store))
-        self._report.upsert(batch_no, rows.select(*self._report.key, "a_n", "b_n", *TIME_COLUMNS, "rel_diff", "sigmas"))
+        return usable_results(arrivals).groupBy(*SYSTEM_SLOT).agg(*moments(F.col("slope") / MICROS_PER_SECOND))
 
     def read(self) -> DataFrame:
-        return self._report.read()
+        pooled = merge_moments(with_case(self.totals.read(), self.store["tests"]), CELL)
+        cells = with_commit(pooled.select(*CELL, "n", "mean", "variance"), self.store["commits"])
+        rows = with_whole_scores(with_names(with_scores(parent_pairs(cells)), self.store))
+        return rows.select("commit_id", *NAMED_SERIES, "a_n", "b_n", *TIME_COLUMNS, "rel_diff", "sigmas")
 
 
-class LiveCoverage(RolledUpTable):
-    """How complete each required commit's measurements are. Requirements are those at the job's start."""
+class LiveCoverage(AggregatedTable):
+    """How complete each required commit's measurements are."""
 
     name = "test_coverage"
     input_table = "results"
     input_columns = SYSTEM_SLOT
+    totals_schema = f"{_SLOT_SCHEMA}, count_results bigint"
+    totals_key = SYSTEM_SLOT
 
     def __init__(self, store: Store, baseline: str = DEFAULT_BASELINE, target_results: int = TARGET_RESULTS):
         super().__init__(store)
-        self._required = Requirements(store, baseline)
+        self._baseline = baseline
         self._target_results = target_results
-        key = "system_config_id string, benchmark_id bigint, commit_id bigint"
-        self.details = self.change_log("counts", f"{key}, test_id bigint, count_results bigint", SYSTEM_SLOT)
-        self.summary = self.change_log(
-            "coverage",
-            f"{key}, n_tests bigint, n_started bigint, n_finished bigint, min_count bigint",
-            ["system_config_id", *SUITE_COMMIT],
-        )
 
     def updates(self, arrivals: DataFrame) -> DataFrame:
         return result_counts(arrivals)
 
-    def summarise(self, details: DataFrame) -> DataFrame:
-        count = F.col("count_results")
+    def read(self) -> DataFrame:
+        required, count = Requirements(self.store, self._baseline), F.col("count_results")
         return (
-            details.join(self._required.tests, ["benchmark_id", "test_id"])
-            .join(self._required.commits, SUITE_COMMIT)
-            .groupBy(*self.summary.key, "n_tests")
+            self.totals.read()
+            .join(required.tests, ["benchmark_id", "test_id"])
+            .join(required.commits, SUITE_COMMIT)
+            .groupBy("system_config_id", *SUITE_COMMIT, "n_tests")
             .agg(
                 F.count("*").alias("n_started"),
                 F.count_if(count >= self._target_results).alias("n_finished"),
@@ -97,7 +67,7 @@ class LiveCoverage(RolledUpTable):
         )
 
 
-class LiveSessions(LiveTable):
+class LiveSessions(AggregatedTable):
     """Each system's working sessions: runs of results with no pause longer than ``gap_minutes``.
 
     The stream sums results into fixed windows of that length, inside which no session can end, and
@@ -108,16 +78,15 @@ class LiveSessions(LiveTable):
     name = "runner_sessions"
     input_table = "results"
     input_columns = ("system_config_id", "result_at", "benchmark_duration_us")
+    totals_schema = (
+        "system_config_id string, window_start timestamp, first_at timestamp, last_at timestamp, "
+        "n_results bigint, duration_us bigint"
+    )
+    totals_key = ("system_config_id", "window_start")
 
     def __init__(self, store: Store, gap_minutes: int = 10):
         super().__init__(store)
         self._gap_minutes = gap_minutes
-        self._windows = self.change_log(
-            "windows",
-            "system_config_id string, window_start timestamp, first_at timestamp, last_at timestamp, "
-            "n_results bigint, duration_us bigint",
-            ["system_config_id", "window_start"],
-        )
 
     def updates(self, arrivals: DataFrame) -> DataFrame:
         return (
@@ -132,14 +101,11 @@ class LiveSessions(LiveTable):
             .drop("window")
         )
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self._windows.upsert(batch_no, batch)
-
     def read(self) -> DataFrame:
         in_time = Window.partitionBy("system_config_id").orderBy("window_start")
         pause = micros_between(F.lag("last_at").over(in_time), "first_at")
         return (
-            self._windows.read()
+            self.totals.read()
             .withColumn("after_pause", pause > self._gap_minutes * MICROS_PER_MINUTE)
             .withColumn("session", F.count_if("after_pause").over(in_time))
             .groupBy("system_config_id", "session")

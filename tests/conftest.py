@@ -3,6 +3,7 @@ import os
 import pytest
 
 from perfdelta.session import build_session
+from perfdelta.sources.folders import CHECKPOINT_DIR
 from tests.odd_catalog import write_odd_catalog
 
 LOCAL_SETTINGS = {
@@ -15,9 +16,15 @@ LOCAL_SETTINGS = {
 }
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", LOCAL_SETTINGS)
+def spark(tmp_path_factory):
+    session = build_session("local[*]", LOCAL_SETTINGS | {CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -26,13 +33,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample():
     """A catalogue folder with a thousand commits."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
     """A catalogue folder with enough commits to evaluate a model."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

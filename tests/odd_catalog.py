@@ -30,8 +30,7 @@ def write_odd_catalog(folder, seed: int = 1) -> str:
     chance = random.Random(seed)
     commits, tests = _commits(chance), _tests(chance)
     ids = [commit["id"] for commit in commits]
-    return write_catalog(
-        folder,
+    tables = dict(
         benchmarks=_suites(),
         bench_functions=_functions(),
         tests=tests,
@@ -45,6 +44,14 @@ def write_odd_catalog(folder, seed: int = 1) -> str:
         runner_feed=_feed(chance, ids),
         suite_requests=_requests(chance),
     )
+    tags = _release_tags(chance, commits)
+    return write_catalog(
+        folder,
+        **tables,
+        result_builds=_result_builds(chance, tables["results"]),
+        release_tags=tags,
+        comparison_requests=_comparisons(chance, commits, tags),
+    )
 
 
 def _with_copies(rows):
@@ -278,3 +285,24 @@ def _requests(chance):
             )
         )
     return requests
+
+
+def _release_tags(chance, commits):
+    """Names move, share commits, are withdrawn, lie on cycles or equal another commit's hash."""
+    hashes = [commit["commit_hash"] for commit in commits]
+    names = [*(f"v{number}" for number in range(10)), "V1", "é", hashes[5]]
+    settings = [(chance.choice(names), _mostly(chance, chance.choice(hashes), None, "abc123")) for _ in range(30)]
+    settings += [("baseline", DEFAULT_BASELINE), ("Baseline", DEFAULT_BASELINE), ("loop", hashes[81]), ("v0", None)]
+    return [dict(id=7 * number, name=name, commit_hash=commit) for number, (name, commit) in enumerate(settings)]
+
+
+def _comparisons(chance, commits, tags):
+    refs = [None, "", "v1 ", *["baseline"] * 20, *(tag["name"] for tag in tags), *(c["commit_hash"] for c in commits)]
+    pairs = _with_copies([("baseline", "baseline"), *(chance.sample(refs, 2) for _ in range(60))])
+    return [dict(request_id=number, base_ref=base, head_ref=head) for number, (base, head) in enumerate(pairs)]
+
+
+def _result_builds(chance, results):
+    digests = [None, *(hashlib.sha512(content).hexdigest() for content in (b"a", b"b"))]
+    ids = ["unknown", *(row["id"] for row in results if chance.random() < 0.9)]
+    return [dict(result_id=result_id, executable_hash=chance.choice(digests)) for result_id in ids]

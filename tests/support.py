@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 
 from perfdelta.settings import BROADCAST_ROWS, ROWS_PER_TASK
 from perfdelta.sources.catalog import Catalog
-from perfdelta.sources.schemas import CATALOG_TABLES, INCOMING_TABLES, TABLES
+from perfdelta.sources.schemas import ADJOINING_TABLES, CATALOG_TABLES, INCOMING_TABLES, TABLES
 
-GIVEN_TABLES = [name for name in CATALOG_TABLES | INCOMING_TABLES if name != "benchmark_files"]
+GIVEN_TABLES = [name for name in CATALOG_TABLES | INCOMING_TABLES | ADJOINING_TABLES if name != "benchmark_files"]
 
 
 def commit_hash(label) -> str:
@@ -35,6 +35,33 @@ def result(commit_id: int, slope: float, test_id: int = 1, **columns) -> dict:
     return usual | line | dict(commit_id=commit_id, test_id=test_id, benchmark_duration_us=100) | columns
 
 
+def run_message(key: str, minute: float, **columns) -> dict:
+    """A ``runner_feed`` run of test 1 at commit 1 on system ``s``, with slope 2, unless the columns say otherwise."""
+    ids = dict(system_config_id="s", commit_id=1, benchmark_id=1, test_id=1)
+    timing = dict(measure_type="time", x=[1.0, 2.0], y=[5.0, 7.0], iterations=2, started_at=at(), ended_at=at(1))
+    return dict(message_key=key, kind="run", sent_at=at(minute)) | ids | timing | columns
+
+
+def file_message(key: str, minute: float, executable: bytes | None, kind: str = "build", commit_id: int = 1) -> dict:
+    """A ``runner_feed`` report of a file on system ``s``."""
+    envelope = dict(message_key=key, kind=kind, sent_at=at(minute))
+    return envelope | dict(system_config_id="s", commit_id=commit_id, executable=executable)
+
+
+def sha512(content: bytes) -> str:
+    return hashlib.sha512(content).hexdigest()
+
+
+def required_history(length: int, test_count: int) -> dict[str, list[dict]]:
+    """System ``s`` and a suite that requires a whole chain of commits, if commit 1 is the baseline."""
+    return one_suite(test_count, ("watched.c",)) | dict(
+        system_configs=[dict(id="s")],
+        commits=chain(length),
+        repo_files=[dict(id=1, file_path="watched.c")],
+        commit_files=[dict(commit_id=n, file_id=1) for n in range(2, length + 1)],
+    )
+
+
 def chain(length: int) -> list[dict]:
     """``commits`` rows with ids from 1, each the child of the one before."""
     return [
@@ -74,7 +101,7 @@ def _duckdb_type(kind: str) -> str:
 def run_sql(folder: str, sql: str) -> list[dict]:
     """Run DuckDB SQL over the tables of a catalogue folder."""
     with duckdb.connect() as connection:
-        connection.create_function("sha512", lambda content: hashlib.sha512(content).hexdigest(), ["BLOB"], "VARCHAR")
+        connection.create_function("sha512", sha512, ["BLOB"], "VARCHAR")
         for name in GIVEN_TABLES:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table().to_pylist()

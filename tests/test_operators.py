@@ -149,3 +149,11 @@ def test_threshold_search_through_several_levels(spark):
         fan_out=4,
     )
     assert {tuple(row) for row in found.collect()} == {(*probe, scan(*probe)) for probe in probes}
+
+
+def test_many_large_unrelated_buckets_tie_only_the_planted_twins(spark):
+    chance = random.Random(0)
+    members = [(item, bucket) for bucket in range(120) for item in chance.sample(range(600), 90)]
+    members += [(item + 1000, bucket) for item, bucket in members if item < 5 and bucket % 20]
+    edges = JaccardTies(3, Fraction(3, 5)).spanning_edges(spark.createDataFrame(members, "item long, bucket long"))
+    assert {frozenset(edge) for edge in edges.collect()} == {frozenset((item, item + 1000)) for item in range(5)}

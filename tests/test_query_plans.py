@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from perfdelta.plans import audit, changes, noise, planning, reports, runners, trends
+from perfdelta.plans.history.paths import with_file
 from perfdelta.plans.reports.regressions import register_views
+from perfdelta.plans.runners import builds
+from perfdelta.plans.runners.measurements import fitted_runs
 from perfdelta.sources.catalog import Catalog
 from perfdelta.sources.store import Store
 from tests.support import session_settings, tasks_of, values_of
@@ -96,3 +99,29 @@ def test_lines_are_fitted_in_generated_code_with_one_shuffle(spark, sample, caps
     plan = final_plan(spark, runners.fit_measurements(spark, sample), capsys)
     assert plan.count("Exchange") == 1
     assert not re.search(r"- (Project|Generate|\w*Aggregate)", plan)
+
+
+def test_stored_results_are_refitted_without_a_shuffle(spark, sample, capsys):
+    plan = final_plan(spark, audit.refit_stored_results(spark, sample), capsys)
+    assert "Exchange" not in plan and plan.count("aggregate(") == 1
+
+
+def test_runs_are_ingested_from_one_scan_and_one_shuffle(spark, sample, capsys):
+    catalog = Catalog(spark, sample)
+    plan = final_plan(spark, fitted_runs(catalog["runner_feed"], catalog), capsys)
+    assert plan.count("runner_feed.parquet") == plan.count("Exchange hashpartitioning") == 1
+
+
+def test_executables_are_archived_without_a_shuffle(spark, sample, capsys, monkeypatch):
+    archived = []
+    monkeypatch.setattr(builds, "write_artifacts", lambda files, folder: archived.append(files))
+    runners.digest_artifact_files(spark, sample)
+    assert "Exchange" not in final_plan(spark, *archived, capsys)
+
+
+def test_a_much_touched_file_is_split_without_adaptive_execution(spark):
+    links = spark.range(8000).selectExpr("id AS commit_id", "if(id % 2 = 0, 0, id) AS file_id")
+    with tasks_of(spark, 500), session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = with_file(links, spark.range(8000).toDF("file_id"))
+        task_sizes = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(task_sizes) < 0.25 * sum(task_sizes) == 2000

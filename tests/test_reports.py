@@ -4,10 +4,23 @@ import pytest
 from perfdelta.functions.durations import format_durations
 from perfdelta.plans import reports
 from perfdelta.plans.reports.sql import REGRESSION_REPORT_SQL, TOP_CHANGE_PER_COMMIT_SQL
+from perfdelta.plans.reports.sql import REFRESH_CELL_STATS_SQL
 from perfdelta.plans.reports.statistics import CellSummary
 from perfdelta.sources.catalog import SchemaMismatch
 from perfdelta.sources.store import Store
-from tests.support import GIVEN_TABLES, chain, one_suite, result, rows_of, run_sql, snapshot, values_of, write_catalog
+from tests.support import (
+    GIVEN_TABLES,
+    assert_same_rows,
+    at,
+    chain,
+    one_suite,
+    result,
+    rows_of,
+    run_sql,
+    snapshot,
+    values_of,
+    write_catalog,
+)
 
 # The parent's and the child's samples in seconds, then pooled_stddev, abs_diff, rel_diff and sigmas.
 COMPARISONS = {
@@ -116,7 +129,37 @@ def test_merging_a_batch_into_the_summary_again_changes_nothing(spark, tmp_path,
     results = [result(1, 1), result(1, 3), result(1, 8), result(2, 9)]
     store = Store(spark, write_catalog(tmp_path, commits=chain(2), results=results, **one_suite(1)), target)
     summary = CellSummary(store)
-    summary.merge(0, store["results"].where("slope < 5"))
+    summary.refresh(store["results"].where("slope < 5"))
     for _ in range(2):
-        summary.merge(1, store["results"].where("slope > 5"))
+        summary.refresh(store["results"])
         assert values_of(summary.read(), "commit_id", "n", "mean", "variance") == [(1, 3, 4, 13), (2, 1, 9, None)]
+        assert summary.batch_count == 2
+
+
+def test_a_summary_follows_new_late_and_withdrawn_results(spark, tmp_path, target):
+    def refresh(step, results, cutoff):
+        source = write_catalog(tmp_path / step, commits=chain(3), results=results, **one_suite(1))
+        refreshed = rows_of(reports.refresh_cell_stats(spark, source, target, at(cutoff).isoformat()))
+        assert_same_rows(refreshed, run_sql(source, f"SELECT * EXCLUDE (action) FROM ({REFRESH_CELL_STATS_SQL})"))
+        return values_of(refreshed, "commit_id", "n", "action")
+
+    def measured(*rows):
+        return [result(commit, slope, result_at=at(minute)) for commit, slope, minute in rows]
+
+    results = measured((1, 1, 0), (1, 3, 20), (2, 5, 1))
+    assert refresh("first", results, 10) == [(1, 2, "updated"), (2, 1, "kept")]
+    results += measured((2, 6, 30), (3, 7, 31))
+    assert refresh("newer", results, 10) == [(1, 2, "updated"), (2, 2, "updated"), (3, 1, "inserted")]
+    assert values_of(spark.read.parquet(f"{target}/cell_summary").where("batch = 2"), "commit_id") == [2, 3]
+    results += measured((1, 9, 5), (1, 2, 40))
+    assert refresh("late", results, 35) == [(1, 4, "updated"), (2, 2, "kept"), (3, 1, "kept")]
+    assert refresh("fewer", [row for row in results[1:] if row["commit_id"] != 2], 35) == [(1, 3, "updated"), (3, 1, "kept")]
+
+
+def test_cycles_and_top_changes_are_shown_in_their_own_units(spark, tmp_path):
+    results = [result(commit, 800 * commit, measure_type=kind) for commit in (1, 2) for kind in ("time", "cycles")]
+    source = write_catalog(tmp_path, commits=chain(2), results=results, **one_suite(1))
+    cycles = reports.regression_report(spark, source, "cycles")
+    assert values_of(cycles, "a_avg", "b_avg") == [("800 cycles", "1.6 kcycles")]
+    top = reports.top_change_per_commit(spark, source, readable=True)
+    assert values_of(top, "a_avg", "b_avg") == [("800 us", "1.6 ms")]

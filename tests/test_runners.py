@@ -9,7 +9,20 @@ from perfdelta.plans import planning, runners
 from perfdelta.plans.runners.systems import PROFILE
 from perfdelta.sources.catalog import Catalog
 from perfdelta.sources.store import Store
-from tests.support import GIVEN_TABLES, assert_same_rows, rows_of, run_sql, snapshot, values_of
+from tests.support import (
+    GIVEN_TABLES,
+    assert_same_rows,
+    at,
+    commit_hash,
+    required_history,
+    result,
+    rows_of,
+    run_message,
+    run_sql,
+    snapshot,
+    values_of,
+    write_catalog,
+)
 
 CYCLE_TABLES = (
     "system_configs",
@@ -142,3 +155,46 @@ def test_a_cycle_that_stopped_or_is_repeated_applies_nothing_twice(spark, odd, t
     assert_same_rows([row for row in planned if row["system_config_id"] in lengths], store["work_lists"])
     first_work = store["first_work_list"].drop("run_order")
     assert_same_rows([row for row in planned if row["system_config_id"] == newcomer], first_work)
+
+
+def test_a_cycle_tells_its_own_newcomers_from_systems_that_another_job_registered(spark, tmp_path, target):
+    def host(name):
+        return dict(message_key=name, kind="host", sent_at=at(), host=dict(brand=name))
+
+    def catalog(name, *feed):
+        return write_catalog(tmp_path / name, runner_feed=list(feed), **required_history(2, 1))
+
+    hosts = [host("earlier"), host("busy"), host("idle")]
+    ids = dict(values_of(runners.register_hosts(spark, catalog("trial", *hosts)), "brand", "system_config_id"))
+    runners.register_hosts(spark, catalog("before", hosts[0]), target)
+    source = catalog("cycle", *hosts, run_message("run", 1, system_config_id=ids["busy"]))
+    summary = runners.measurement_cycle(spark, source, target, commit_hash(1))
+    assert dict(values_of(summary, "system_config_id", "n_next")) == {"s": 2, ids["earlier"]: 2}
+    written = Catalog(spark, target)
+    assert Counter(values_of(written["work_lists"], "system_config_id")) == {"s": 2, ids["earlier"]: 2, ids["busy"]: 1}
+    assert values_of(written["first_work_list"], "commit_id") == [1, 2]
+
+
+def test_expiry_survives_a_stop_and_follows_further_results_and_rebuilds(spark, tmp_path, target, monkeypatch):
+    def expire(step, current, *names):
+        source = write_catalog(
+            tmp_path / step,
+            results=[result(1, 1, id=name) for name in names],
+            result_builds=[dict(result_id=name, executable_hash=name[0]) for name in names if name != "untraced"],
+            compilations=[dict(system_config_id="s", commit_id=1, executable_hash=current)] * 2,
+        )
+        aside = values_of(runners.expire_superseded_results(spark, source, target), "result_id", "current_hash", "n_left")
+        return aside, values_of(Catalog(spark, target)["results"], "id")
+
+    def fail_on_results(store, name, rows, replace=Store.replace):
+        if name == "results":
+            raise InterruptedError
+        replace(store, name, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Store, "replace", fail_on_results)
+        expire("stopped", "b", "a1", "b1", "untraced")
+    assert expire("restarted", "b", "a1", "b1", "untraced") == ([("a1", "b", 2)], ["b1", "untraced"])
+    returned = expire("returned", "a", "a1", "b1", "untraced", "a2", "b2")
+    assert returned == ([("b1", "a", 3), ("b2", "a", 3)], ["a1", "a2", "untraced"])
+    assert values_of(Catalog(spark, target)["superseded_results"], "y") == [[1, 2]] * 2

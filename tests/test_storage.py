@@ -49,7 +49,8 @@ def test_results_are_added_to_without_being_copied(spark, tmp_path):
     for commit, (source, target) in enumerate(zip(folders, folders[1:]), 2):
         more = Catalog(spark, write_catalog(tmp_path / f"more{commit}", results=[result(commit, 1)]))["results"]
         Store(spark, source, target).append("results", more)
-        assert values_of(spark.read.parquet(f"{target}/results.parquet"), "commit_id") == [commit]
+        assert values_of(spark.read.parquet(f"{target}/results.added.parquet"), "commit_id") == [commit]
+        assert not Path(target, "results.parquet").exists()
     assert values_of(Catalog(spark, folders[-1])["results"], "commit_id") == [1, 2, 3]
 
 
@@ -75,8 +76,16 @@ def test_a_change_log_reads_only_its_newest_epoch(spark, target):
     for number in (0, 1, 5, 5):
         log.upsert(number, spark.createDataFrame(batches[number], schema))
     assert values_of(log.read(), "key", "value") == [(1, "c"), (2, "d"), (None, "e")]
-    assert values_of(log.read(before=1), "key", "value") == batches[0]
-    assert all("epoch=2" in path for path in log.read().inputFiles())
+    assert all("epoch=1" in path for path in log.read().inputFiles())
+
+
+def test_a_finished_batch_takes_no_other_rows_and_small_batches_copy_nothing(spark, target):
+    log = ChangeLog(spark, target, "id bigint, value int", ["id"], batches_per_epoch=2)
+    log.upsert(0, spark.range(50_000).selectExpr("id", "0 AS value"))
+    for number, value in [(1, 1), (2, 2), (3, 3), (3, -1), (1, -1)]:
+        log.upsert(number, spark.range(1).selectExpr("id", f"{value} AS value"))
+    assert values_of(log.read().where("value != 0"), "id", "value") == [(0, 3)]
+    assert spark.read.parquet(target).count() == 50_003
 
 
 def test_the_key_audit_finds_single_and_composite_repeats(spark, tmp_path):

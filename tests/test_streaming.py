@@ -9,13 +9,29 @@ from pyspark.errors import StreamingQueryException
 
 from perfdelta import streaming
 from perfdelta.sources.store import Store
-from perfdelta.streaming.feed import LiveAnswers, LiveIngest
-from tests.support import at, chain, one_suite, result, values_of, write_catalog, write_table
+from perfdelta.streaming.feed import LiveAnswers, LiveBuildDigests, LiveIngest, LiveThroughput
+from perfdelta.streaming.history import LiveCommits
+from perfdelta.streaming.live_table import HistoryRewritten, read_inbox
+from perfdelta.streaming.results import LiveCoverage, LiveReport
+from tests.support import (
+    at,
+    chain,
+    commit_hash,
+    file_message,
+    required_history,
+    result,
+    rows_of,
+    run_message,
+    sha512,
+    values_of,
+    write_catalog,
+    write_table,
+)
 
 
 @pytest.fixture
 def source(tmp_path):
-    return write_catalog(tmp_path / "source", commits=chain(3), system_configs=[dict(id="s")], **one_suite(1))
+    return write_catalog(tmp_path / "source", **required_history(3, 1))
 
 
 @pytest.fixture
@@ -24,21 +40,15 @@ def deliver(spark, source, target, tmp_path):
     inbox, numbers = Path(tmp_path, "inbox"), itertools.count()
     inbox.mkdir()
 
-    def run(job, table, rows):
+    def run(job, table, rows, **options):
         path = inbox / f"{next(numbers)}.parquet"
         write_table(path, table, rows)
         os.utime(path, (at().timestamp(),) * 2)
-        return job(spark, source, target, str(inbox))
+        return job(spark, source, target, str(inbox), **options)
 
     return run
 
 
-def run_message(key, minute, **columns):
-    ids = dict(system_config_id="s", commit_id=1, benchmark_id=1, test_id=1)
-    timing = dict(measure_type="time", x=[1.0, 2.0], y=[5.0, 7.0], iterations=2, started_at=at(), ended_at=at(1))
-    return dict(message_key=key, kind="run", sent_at=at(minute)) | ids | timing | columns
-
-
 def test_late_parent_results_create_and_revise_their_childs_row(deliver):
     def report(rows):
         return values_of(deliver(streaming.stream_regression_report, "results", rows), "commit_id", "a_n", "rel_diff")
@@ -94,3 +104,80 @@ def test_a_repeated_batch_or_message_is_ingested_once(spark, source, target, del
     store = Store(spark, source, target)
     assert values_of(store["results"], "result_at", "y") == [(at(5), [5, 7]), (at(90_000), [5, 7])]
     assert values_of(store["rejected_runs"], "message_key", "reason") == [("stray", "unknown_test_id")]
+
+
+def test_results_that_precede_their_commit_or_test_count_once_it_is_stored(spark, source, target, deliver):
+    early = [result(3, 10), result(4, 20), result(1, 10, test_id=2), result(2, 30, test_id=2)]
+    assert rows_of(deliver(streaming.stream_regression_report, "results", early)) == []
+    write_catalog(source, **required_history(4, 2))
+    assert values_of(LiveReport(Store(spark, source, target)).read(), "commit_id", "rel_diff") == [(2, 200), (4, 100)]
+
+
+def test_a_batch_writes_only_its_own_slots_and_reads_nothing_stored(spark, source, target, deliver, tmp_path):
+    deliver(streaming.stream_regression_report, "results", [result(commit, 1) for commit in (1, 2, 3)])
+    totals = Path(target, "streams/regression_report/totals/epoch=0")
+    # The stored files are deliberately corrupted, so that any attempt to read them would fail.
+    for path in [*totals.glob("batch=0/*.parquet"), *Path(source).glob("*.parquet")]:
+        path.write_text("not Parquet")
+    write_table(tmp_path / "inbox/more.parquet", "results", [result(2, 3)])
+    arrivals = read_inbox(spark, "results", str(tmp_path / "inbox"))
+    LiveReport(Store(spark, source, target)).start(arrivals).awaitTermination()
+    assert values_of(spark.read.parquet(str(totals / "batch=1")), "commit_id", "n", "mean") == [(2, 2, 2e-6)]
+
+
+def test_a_second_replay_takes_in_added_rows_and_refuses_removed_ones(spark, source, target):
+    def replay(*minutes):
+        write_table(f"{source}/results.parquet", "results", [result(1, 1, result_at=at(minute)) for minute in minutes])
+        return values_of(streaming.stream_runner_sessions(spark, source, target), "n_results")
+
+    assert replay(0) == [1]
+    assert replay(0, 0) == [2]
+    with pytest.raises(HistoryRewritten, match="lost 1 rows"):
+        replay(0, 5)
+
+
+def test_build_digests_between_batches_and_after_a_failed_one(source, deliver, monkeypatch):
+    def digests(*messages):
+        table = deliver(streaming.stream_build_digests, "runner_feed", list(messages))
+        return values_of(table, "commit_id", "executable_hash", "n_builds", "n_digests")
+
+    with fail_after_storing(LiveBuildDigests, monkeypatch):
+        digests(file_message("b", 5, b"new"), file_message("early", 5, b"four", commit_id=4))
+    assert digests(file_message("b", 5, b"new")) == [(1, sha512(b"new"), 1, 1)]
+    write_table(f"{source}/commits.parquet", "commits", chain(4))
+    assert digests(file_message("a", 1, b"old")) == [(1, sha512(b"new"), 2, 2), (4, sha512(b"four"), 1, 1)]
+
+
+def test_new_commits_between_batches_and_after_a_failed_one(deliver, monkeypatch):
+    def commits(chunk_no, parent, *paths):
+        log_text = "\n".join([f"{commit_hash(9)} {commit_hash(parent)}", *paths, commit_hash(1), "stored.c"])
+        table = deliver(streaming.stream_new_commits, "history_exports", [dict(chunk_no=chunk_no, log_text=log_text)])
+        return values_of(table, "parent_hash", "n_files", "n_suites")
+
+    with fail_after_storing(LiveCommits, monkeypatch):
+        commits(5, 2, "a.c")
+    assert commits(4, 1, "a.c", "b.c") == [(commit_hash(2), 2, 0)]
+    assert commits(6, 3, "watched.c") == [(commit_hash(3), 3, 1)]
+
+
+def test_throughput_between_batches_and_after_a_failed_one(deliver, monkeypatch):
+    def hours(*runs):
+        table = deliver(streaming.stream_runner_throughput, "runner_feed", list(runs))
+        return values_of(table, "hour_start", "n_runs", "busy_us", "n_delayed")
+
+    with fail_after_storing(LiveThroughput, monkeypatch):
+        hours(run_message("a", 11))
+    next_hour = run_message("b", 60, started_at=at(58), ended_at=at(60))
+    assert hours(run_message("a", 11), next_hour) == [(at(0), 1, 60e6, 0), (at(60), 1, 120e6, 0)]
+    assert hours(run_message("late", 9000)) == [(at(0), 2, 120e6, 1), (at(60), 1, 120e6, 0)]
+
+
+def test_coverage_between_batches_and_after_a_failed_one(deliver, monkeypatch):
+    def coverage(*commits):
+        table = deliver(streaming.stream_test_coverage, "results", [result(c, 1) for c in commits], baseline=commit_hash(1))
+        return values_of(table, "commit_id", "n_finished", "min_count")
+
+    with fail_after_storing(LiveCoverage, monkeypatch):
+        coverage(*[2] * 8)
+    assert coverage(2) == [(2, 0, 9)]
+    assert coverage(2, 3) == [(2, 1, 10), (3, 0, 1)]

@@ -7,7 +7,7 @@ from perfdelta.plans.suites.lookups import UnknownTest, benchmark_test_ids, desc
 from perfdelta.plans.suites.watching import watched_paths
 from perfdelta.sources.catalog import Catalog
 from perfdelta.sources.store import StagedBatch, Store
-from tests.support import assert_same_rows, one_suite, rows_of, snapshot, values_of, write_catalog
+from tests.support import assert_same_rows, one_suite, result, rows_of, snapshot, values_of, write_catalog
 
 SUITE_TABLES = ("benchmarks", "bench_functions", "tests", "repo_files", "benchmark_files", "refused_requests")
 
@@ -87,3 +87,10 @@ def test_strict_specs_fail_only_on_an_unknown_test(spark, odd, requested):
     assert suites.suite_test_specs(spark, requested, strict=True).count() == 2
     with pytest.raises(UnknownTest, match="test 12 "):
         suites.suite_test_specs(spark, odd, strict=True)
+
+
+def test_the_shipped_suite_installs_by_option_and_adopts_no_orphan_results(spark, tmp_path, target):
+    source = write_catalog(tmp_path, results=[result(1, 1, test_id=40, benchmark_id=7)], **one_suite(1))
+    installed = suites.install_suites(spark, source, target, arithmetic_paths="a.c,b.c")
+    assert values_of(installed, "benchmark_id", "n_watched", "n_tests") == [(8, 2, 1275)]
+    assert values_of(Catalog(spark, target)["tests"], "id") == [1, *range(41, 1316)]
