@@ -66,7 +66,8 @@ def split_words(texts: pa.Array) -> Words:
     words = lists.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
     encoded = words.dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy()[filled], lists.value_parent_indices().to_numpy()[filled])
+    ids, owners = encoded.indices.to_numpy(), lists.value_parent_indices().to_numpy()
+    return Words(encoded.dictionary, ids[filled], owners[filled])
 
 
 class WordMemo:

@@ -59,7 +59,8 @@ class CharCnn:
 
     @classmethod
     def untrained(cls, random: np.random.Generator) -> "CharCnn":
-        layers = {"filters": (KERNEL * EMBEDDING, FILTERS), "dense": (2 * len(_ROLES) * FILTERS, HIDDEN), "out": (HIDDEN, 1)}
+        pooled = 2 * len(_ROLES) * FILTERS
+        layers = {"filters": (KERNEL * EMBEDDING, FILTERS), "dense": (pooled, HIDDEN), "out": (HIDDEN, 1)}
         weights = {"embedding": random.normal(0, 0.1, (len(_ROLES) * _ALPHABET, EMBEDDING))}
         for name, (inputs, outputs) in layers.items():
             weights[name] = random.normal(0, np.sqrt(2 / inputs), (inputs, outputs))

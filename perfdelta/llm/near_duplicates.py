@@ -51,7 +51,10 @@ def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), lan
     labelled = join_dimension(rows.where(linkable), grouped, "fingerprint", "doc_id", "left", counts=grouped)
     component_id = F.coalesce("component", "doc_id")
     return labelled.unionByName(rows.where(~linkable), allowMissingColumns=True).select(
-        *ROW_KEY, "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+        *ROW_KEY,
+        "n_shingles",
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 

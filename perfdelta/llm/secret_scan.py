@@ -23,8 +23,8 @@ from perfdelta.llm.batches import bounded_ranges, map_texts
 from perfdelta.llm.calibration import platt_scaling, recall_threshold
 from perfdelta.llm.char_cnn import AFTER, BEFORE, WITHIN, CharCnn, encode_inputs, sigmoid
 
-CANDIDATES = "candidates array<struct<kind: string, start: int, end: int, before: string, value: string, after: string>>"
-FINDINGS = "findings array<struct<kind: string, start: int, end: int, probability: double>>"
+CANDIDATES = "candidates array<struct<kind:string, start:int, end:int, before:string, value:string, after:string>>"
+FINDINGS = "findings array<struct<kind:string, start:int, end:int, probability:double>>"
 
 MAX_TRAINING_VALUE = 512
 
@@ -50,7 +50,9 @@ BASE_RULES = {
 }
 OPEN_RULES = {
     "value": Rule(r"""[:=]\x20?["']?([A-Za-z0-9!#$%*+?^_~][A-Za-z0-9!#$%*+./?^_~-]{4,}[A-Za-z0-9!#$%*+/?^_~-]=*)"""),
-    "token": Rule(r"([A-Za-z0-9+/_][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]=*)", lambda value: not _PLAIN_WORDS.fullmatch(value)),
+    "token": Rule(
+        r"([A-Za-z0-9+/_][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]=*)", lambda value: not _PLAIN_WORDS.fullmatch(value)
+    ),
 }
 
 
@@ -95,7 +97,8 @@ class SecretModel:
 
         inputs, owners = encode_inputs(list(compress(examples, ~held_out)))
         model = cls(CharCnn.fit(inputs, labels[~held_out][owners]), (1.0, 0.0), {})
-        model = replace(model, calibration=platt_scaling(model._logits(list(compress(examples, held_out))), labels[held_out]))
+        held_out_logits = model._logits(list(compress(examples, held_out)))
+        model = replace(model, calibration=platt_scaling(held_out_logits, labels[held_out]))
         thresholds = {}
         for kind in OPEN_RULES:
             secrets = [row[:3] for row in compress(sample, held_out) if row.secret and row.kind == kind]
@@ -124,7 +127,7 @@ def scan_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
 
     def scan(texts: pa.Array) -> tuple[list]:
         per_text = find_candidates(texts)
-        probabilities = iter(model.probabilities([found[3:] for candidates in per_text for found in candidates]).tolist())
+        probabilities = iter(model.probabilities([found[3:] for own in per_text for found in own]).tolist())
         judged = [[(*found[:3], next(probabilities)) for found in candidates] for candidates in per_text]
         return ([[found for found in own if found[-1] >= model.thresholds.get(found[0], 0)] for own in judged],)
 

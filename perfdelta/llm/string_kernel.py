@@ -87,7 +87,8 @@ class SubsequenceKernel:
             matches = np.searchsorted(known.codes, own.codes, "right") - first
             left = np.repeat(np.arange(len(matches)), matches)
             right = first[left] + np.arange(len(left)) - offsets_of(matches)[left]
-            cells, products = own.rows[left] * len(landmarks) + known.rows[right], own.weights[left] * known.weights[right]
+            cells = own.rows[left] * len(landmarks) + known.rows[right]
+            products = own.weights[left] * known.weights[right]
             values[part] = np.bincount(cells, products, values[part].size).reshape(-1, len(landmarks))
         return values
 

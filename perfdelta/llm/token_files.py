@@ -151,5 +151,6 @@ def _decode_frame(frame: dict, frequencies: np.ndarray, between: tuple[int, int]
     checkpoints = np.frombuffer(frame["checkpoints"], rans.CHECKPOINT)[first_block : last_block + 1]
     ids = rans.decode(rans.Blocks(checkpoints, np.frombuffer(frame["words"], rans.WORD)), frequencies)
     lengths = np.diff(offsets)
-    columns = [frame["doc_ids"][first:stop], frame["start"] + offsets[:-1], lengths, as_binaries(ids[skipped:], lengths)]
+    per_document = as_binaries(ids[skipped:], lengths)
+    columns = [frame["doc_ids"][first:stop], frame["start"] + offsets[:-1], lengths, per_document]
     yield pa.record_batch(columns, DOCUMENT)

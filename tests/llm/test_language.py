@@ -68,7 +68,8 @@ def test_odd_rows(odd_documents, model):
     assert Counter((row.doc_id, row.score) for row in predictions if row.lang_pred == "und") == Counter(
         (doc_id, 0) for doc_id in (3, 4, 5, 6, None)
     )
-    assert bag(odd_documents.where("doc_id IN (1, 2, 7, 9)")) < bag(keep_identified(odd_documents, model)) < bag(odd_documents)
+    kept = bag(keep_identified(odd_documents, model))
+    assert bag(odd_documents.where("doc_id IN (1, 2, 7, 9)")) < kept < bag(odd_documents)
 
 
 def test_nothing_to_learn_from(spark, no_documents):

@@ -46,7 +46,8 @@ def test_base_rules_at_their_limits(spark):
 
 def test_sketches_merge_without_loss_and_keep_their_error_bound(spark):
     values = np.random.default_rng(0).lognormal(size=3000)
-    rows = spark.createDataFrame([("all", at % 3, value) for at, value in enumerate(values.tolist())], ["key", "day", "value"])
+    dated = [("all", at % 3, value) for at, value in enumerate(values.tolist())]
+    rows = spark.createDataFrame(dated, ["key", "day", "value"])
     daily = build_sketches(rows, ["key", "day"], "value")
     assert bag(merge_sketches(daily, ["key"])) == bag(build_sketches(rows, ["key"], "value"))
     found = sketch_quantiles(daily, ["key"], low=0.1, high=0.75).first()

@@ -58,7 +58,8 @@ def test_base_spans_equal_a_plain_search(text):
 
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
-    network = CharCnn({name: draw.normal(0, 0.2, values.shape) for name, values in CharCnn.untrained(draw).weights.items()})
+    shapes = {name: values.shape for name, values in CharCnn.untrained(draw).weights.items()}
+    network = CharCnn({name: draw.normal(0, 0.2, shape) for name, shape in shapes.items()})
     inputs, labels = encode_inputs([("key = ", "abc123", " é"), ("", "Zz" * 20, "")])[0], np.array([1, 0])
 
     def loss(name, shift):

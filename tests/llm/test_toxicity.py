@@ -67,7 +67,8 @@ def test_odd_rows(spark, odd_documents, model):
     scores = score_toxicity(odd_documents, model).collect()
     assert len(scores) == odd_documents.count() and all(0 <= row.score < 0.5 for row in scores)
     assert Counter(row.doc_id for row in scores if row.score == 0) == Counter([3, 4, 5, 6, None])
-    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (3, 1), (7, None), (None, 1), (99, 0)], "doc_id long, toxic int")
+    odd_labels = [(1, 1), (1, 1), (2, 0), (3, 1), (7, None), (None, 1), (99, 0)]
+    labels = spark.createDataFrame(odd_labels, "doc_id long, toxic int")
     assert bag(jobs.toxicity_scores(spark, {"documents": odd_documents, "labels": labels}), "predicted") == {(0,): 15}
 
 
