@@ -53,7 +53,8 @@ def _paired_slopes(catalog: Catalog) -> DataFrame:
     """The distinct slopes of the cells in any pair, with their ``weight`` and, on a child's side, ``parent_id``."""
     sizes = with_commit(samples(catalog).groupBy(*CELL).count(), catalog["commits"])
     sides = parent_pairs(sizes, ["count"]).selectExpr(
-        *SERIES, "stack(2, parent_id, a_count, bigint(NULL), commit_id, b_count, parent_id) AS (commit_id, n, parent_id)"
+        *SERIES,
+        "stack(2, parent_id, a_count, bigint(NULL), commit_id, b_count, parent_id) AS (commit_id, n, parent_id)",
     )
     cell = F.struct(*CELL).alias("cell")
     paired = materialize(sides.groupBy(cell).agg(F.max("n").alias("count"), F.max("parent_id").alias("parent_id")))

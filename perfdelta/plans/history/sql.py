@@ -60,7 +60,8 @@ FROM commits
 
 IMPORT_LOG_FOLDER_SQL = f"""
 WITH {LOG}
-SELECT commit_hash, file_path, commit_id, parent_hash, file_path NOT IN (SELECT file_path FROM repo_files) AS is_new_path
+SELECT commit_hash, file_path, commit_id, parent_hash,
+    file_path NOT IN (SELECT file_path FROM repo_files) AS is_new_path
 FROM (SELECT *, (SELECT max(id) FROM commits) + row_number() OVER (ORDER BY ordinal DESC) AS commit_id FROM new_headers)
 LEFT JOIN new_paths USING (commit_hash)
 """

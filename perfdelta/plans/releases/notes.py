@@ -41,7 +41,8 @@ def release_speed_notes(spark: SparkSession, source: Source, target: str | None
 
     changes = _changed_commits(walk, heads).join(by_suite.where("slower OR faster"), "commit_id")
     suites = store["benchmarks"].selectExpr("id AS benchmark_id", "name AS benchmark_name")
-    store.replace("release_changes", with_commit(changes, store["commits"], "summary").join(suites, "benchmark_id", "left"))
+    described = with_commit(changes, store["commits"], "summary").join(suites, "benchmark_id", "left")
+    store.replace("release_changes", described)
     return heads.selectExpr(
         "name",
         "commit_id",

@@ -136,5 +136,6 @@ def on_days(column: str, days: Sequence[int]) -> Column:
     ends = sorted(chain(days[:1], days[-1:], *gaps[: MAX_DAY_RANGES - 1]))
     matches = F.lit(False)
     for first, last in zip(ends[::2], ends[1::2]):
-        matches |= F.col(column).between(*(F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (first, last + 1)))
+        midnights = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (first, last + 1))
+        matches |= F.col(column).between(*midnights)
     return matches

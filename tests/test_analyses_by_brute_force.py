@@ -130,7 +130,9 @@ def test_bootstrap_is_repeatable(spark, odd):
 def test_bootstrap_does_not_depend_on_the_task_size_and_cells_draw_apart(spark, tmp_path):
     sizes = {1: 2500, 2: 300, 3: 20, 4: 20}
     slopes = np.random.default_rng(0).lognormal(size=(2, 2500))
-    results = [result(side + 1, slope, test) for test, n in sizes.items() for side in (0, 1) for slope in slopes[side, :n]]
+    results = [
+        result(side + 1, slope, test) for test, n in sizes.items() for side in (0, 1) for slope in slopes[side, :n]
+    ]
     source = write_catalog(tmp_path, commits=chain(2), results=results, **one_suite(4))
     whole = rows_of(changes.bootstrap_change_intervals(spark, source).orderBy("x"))
     with tasks_of(spark, 60):

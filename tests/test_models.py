@@ -191,8 +191,9 @@ def test_one_more_result_never_makes_a_score_jump(spark, tmp_path):
 
 def test_overflowing_ratios_and_means_keep_their_rows(spark, tmp_path):
     results = [result(1, 1e-300), result(2, 1.5e308), result(2, 1.7e308), result(3, 1)]
-    patterns = models.cluster_change_patterns(spark, write_catalog(tmp_path, commits=chain(3), results=results, **one_suite(1)))
-    assert values_of(patterns, "commit_id", "mean_change") == [(2, pytest.approx(1400.4, 1e-4)), (3, pytest.approx(-709.7, 1e-4))]
+    source = write_catalog(tmp_path, commits=chain(3), results=results, **one_suite(1))
+    changes = dict(values_of(models.cluster_change_patterns(spark, source), "commit_id", "mean_change"))
+    assert changes == pytest.approx({2: 1400.4, 3: -709.7}, 1e-4)
 
 
 def test_no_system_exceeds_its_budget(spark, odd):

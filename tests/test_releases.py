@@ -8,13 +8,14 @@ from tests.support import assert_same_rows, at, chain, commit_hash, one_suite, r
 
 
 def tags(*settings):
-    return [dict(id=n, name=name, commit_hash=commit and commit_hash(commit)) for n, (name, commit) in enumerate(settings)]
+    return [dict(id=n, name=name, commit_hash=to and commit_hash(to)) for n, (name, to) in enumerate(settings)]
 
 
 def test_two_refs_are_compared_from_the_command_line(spark, tmp_path, target):
     results = [result(1, 9e6), result(1, 11e6), result(3, 14e6), result(3, 16e6), result(3, 1, test_id=2)]
     release_tags = tags(("old", 2), ("old", 1))
-    source = write_catalog(tmp_path / "source", commits=chain(3), results=results, release_tags=release_tags, **one_suite(2))
+    tables = dict(commits=chain(3), results=results, release_tags=release_tags, **one_suite(2))
+    source = write_catalog(tmp_path / "source", **tables)
     folders = ["--source", source, "--target", target, "--output", str(tmp_path / "output")]
     main(["compare_two_commits", *folders, "--base", commit_hash(3), "--head", "old"])
     (row,) = spark.read.parquet(folders[-1]).collect()

@@ -153,7 +153,8 @@ def test_a_summary_follows_new_late_and_withdrawn_results(spark, tmp_path, targe
     assert values_of(spark.read.parquet(f"{target}/cell_summary").where("batch = 2"), "commit_id") == [2, 3]
     results += measured((1, 9, 5), (1, 2, 40))
     assert refresh("late", results, 35) == [(1, 4, "updated"), (2, 2, "kept"), (3, 1, "kept")]
-    assert refresh("fewer", [row for row in results[1:] if row["commit_id"] != 2], 35) == [(1, 3, "updated"), (3, 1, "kept")]
+    results = [row for row in results[1:] if row["commit_id"] != 2]
+    assert refresh("fewer", results, 35) == [(1, 3, "updated"), (3, 1, "kept")]
 
 
 def test_cycles_and_top_changes_are_shown_in_their_own_units(spark, tmp_path):

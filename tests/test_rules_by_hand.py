@@ -39,7 +39,8 @@ def test_a_verdict_takes_five_percent_and_three_deviations_and_no_more(spark, tm
         for row in cell(1, before, deviation, test) + cell(2, after, deviation, test)
     ]
     results += [row | dict(benchmark_id=8) for row in [result(1, 100), *cell(2, 200)]]
-    verdicts = rows_of(changes.commit_verdicts(spark, write_catalog(tmp_path, commits=chain(2), results=results, **one_suite(2))))
+    source = write_catalog(tmp_path, commits=chain(2), results=results, **one_suite(2))
+    verdicts = rows_of(changes.commit_verdicts(spark, source))
     expected = {suite: verdict for suite, (_, verdict) in suites.items()} | {8: "unchanged"}
     assert dict(values_of(verdicts, "benchmark_id", "verdict")) == expected
     assert values_of(verdicts, "benchmark_id", "geo_ratio")[6:] == [(7, None), (8, 2)]
@@ -48,7 +49,9 @@ def test_a_verdict_takes_five_percent_and_three_deviations_and_no_more(spark, tm
 def test_each_cycle_takes_the_slots_at_the_lowest_count(spark, tmp_path):
     counts = {(1, 1): 7, (1, 2): 12, (2, 1): 9, (2, 2): 9}
     results = [
-        result(commit, 1, test, benchmark_duration_us=10**test) for (commit, test), n in counts.items() for _ in range(n)
+        result(commit, 1, test, benchmark_duration_us=10**test)
+        for (commit, test), n in counts.items()
+        for _ in range(n)
     ]
     source = write_catalog(tmp_path, results=results, **required_history(2, 2))
     cycles = planning.remaining_cycles(spark, source, commit_hash(1))
@@ -58,10 +61,11 @@ def test_each_cycle_takes_the_slots_at_the_lowest_count(spark, tmp_path):
 
 def test_rebuild_reasons_and_the_latest_cache_report(spark, tmp_path):
     recorded = {2: sha512(b"x"), 3: sha512(b"x"), 4: sha512(b""), 5: None, 6: sha512(b"x")}
-    cached = [("a", 1, b"x", 1), ("b", 1, b"x", 2), ("c", 2, None, 2), ("d", 1, b"x", 3), ("e", 1, b"y", 3), ("f", 1, b"", 4)]
+    cached = [("a", 1, b"x", 1), ("b", 1, b"x", 2), ("c", 2, None, 2)]
+    cached += [("d", 1, b"x", 3), ("e", 1, b"y", 3), ("f", 1, b"", 4)]
     source = write_catalog(
         tmp_path,
-        compilations=[dict(system_config_id="s", commit_id=n, executable_hash=digest) for n, digest in recorded.items()],
+        compilations=[dict(system_config_id="s", commit_id=n, executable_hash=recorded[n]) for n in recorded],
         runner_feed=[file_message(key, minute, file, "cache", commit) for key, minute, file, commit in cached],
         **required_history(6, 1),
     )
@@ -103,7 +107,8 @@ def test_wrong_answers_are_introduced_inherited_flaky_or_unexplained(spark, tmp_
 def test_equal_slopes_count_half_and_medians_take_the_midpoint(spark, tmp_path):
     slopes = {1: [1, 2, 2, 5], 2: [2, 2, 3, 7], 3: [0, 0, 0], 5: [1]}
     results = [result(commit, slope) for commit, values in slopes.items() for slope in values]
-    ranked = changes.rank_test_changes(spark, write_catalog(tmp_path, commits=chain(5), results=results, **one_suite(1)))
+    source = write_catalog(tmp_path, commits=chain(5), results=results, **one_suite(1))
+    ranked = changes.rank_test_changes(spark, source)
     assert values_of(ranked, "commit_id", "b_n", "a_median", "b_median", "u_statistic", "cliffs_delta") == [
         (2, 4, 2, 2.5, 11, 0.375),
         (3, 3, 2.5, 0, 0, -1),
@@ -122,8 +127,10 @@ def test_a_gap_is_probed_at_its_middle_suspect(spark, tmp_path):
 
 
 def test_speed_is_back_at_two_percent_above_the_old(spark, tmp_path):
-    results = [row for commit, mean in enumerate([100, 150, 102.25, -5, 102, 200, 199], 1) for row in cell(commit, mean)]
-    tracked = trends.regression_recovery(spark, write_catalog(tmp_path, commits=chain(7), results=results, **one_suite(1)))
+    means = [100, 150, 102.25, -5, 102, 200, 199]
+    results = [row for commit, mean in enumerate(means, 1) for row in cell(commit, mean)]
+    source = write_catalog(tmp_path, commits=chain(7), results=results, **one_suite(1))
+    tracked = trends.regression_recovery(spark, source)
     assert values_of(tracked, "commit_id", "recovered_commit_id", "n_slow_cells") == [(2, 5, 3), (6, None, 2)]
 
 

@@ -183,7 +183,8 @@ def test_expiry_survives_a_stop_and_follows_further_results_and_rebuilds(spark,
             result_builds=[dict(result_id=name, executable_hash=name[0]) for name in names if name != "untraced"],
             compilations=[dict(system_config_id="s", commit_id=1, executable_hash=current)] * 2,
         )
-        aside = values_of(runners.expire_superseded_results(spark, source, target), "result_id", "current_hash", "n_left")
+        expired = runners.expire_superseded_results(spark, source, target)
+        aside = values_of(expired, "result_id", "current_hash", "n_left")
         return aside, values_of(Catalog(spark, target)["results"], "id")
 
     def fail_on_results(store, name, rows, replace=Store.replace):

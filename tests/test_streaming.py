@@ -174,7 +174,8 @@ def test_throughput_between_batches_and_after_a_failed_one(deliver, monkeypatch)
 
 def test_coverage_between_batches_and_after_a_failed_one(deliver, monkeypatch):
     def coverage(*commits):
-        table = deliver(streaming.stream_test_coverage, "results", [result(c, 1) for c in commits], baseline=commit_hash(1))
+        rows = [result(commit, 1) for commit in commits]
+        table = deliver(streaming.stream_test_coverage, "results", rows, baseline=commit_hash(1))
         return values_of(table, "commit_id", "n_finished", "min_count")
 
     with fail_after_storing(LiveCoverage, monkeypatch):
