@@ -7,6 +7,8 @@
    in its group, and so on. Two nodes are thus linked even if neither resembles the first hub.
 4. A star too large for one task is dealt into *lanes*. If it is still in several groups afterwards, the nodes
    outside its largest group meet every lane, so splitting loses no link either.
+5. Before that, a count of shingles excuses the nodes with too much text of their own to resemble anything.
+   A star that only boilerplate holds together therefore costs time in proportion to its size.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perfdelta.llm.batches import SLICE_BYTES, bounded_ranges, map_texts, offsets_of
+from perfdelta.llm.batches import SLICE_BYTES, bounded_ranges, bounded_slices, map_texts, offsets_of
 from perfdelta.llm.corpus import ROW_KEY, join_verdicts, keyed_texts
 from perfdelta.llm.minhash import SKETCH, MinHash
 from perfdelta.operators.components import connected_components
@@ -104,7 +106,8 @@ def _linked_nodes(documents: DataFrame, nodes: DataFrame, minhash: MinHash, lane
     fetched = keyed_texts(join_verdicts(documents, materialize_table(in_stars), "left_semi"))
     texts = materialize_table(fetched.select(F.col("doc_id").alias("node"), "text").distinct())
 
-    stars = edges.groupBy("hub").agg(_lanes_for(lane_bytes).alias("lanes"), F.count("*").alias("count"))
+    lanes = _lanes_for(F.sum("weight"), F.count("*"), lane_bytes)
+    stars = edges.groupBy("hub").agg(lanes.alias("lanes"), F.count("*").alias("count"))
     split_stars = materialize_table(stars.where(F.col("lanes") > 1))
     members = join_dimension(edges, split_stars, "hub", "node", "left", counts=split_stars).fillna(1, ["lanes"])
     its_lanes = F.when(F.col("node") == F.col("hub"), _every_lane("lanes")).otherwise(F.array(_own_lane("lanes")))
@@ -114,28 +117,63 @@ def _linked_nodes(documents: DataFrame, nodes: DataFrame, minhash: MinHash, lane
     if split_stars.isEmpty():
         return components
 
-    split_members = _with_component(members.where(F.col("lanes") > 1), components)
-    late_links = materialize_table(_confirm(_second_seats(split_members, split_stars, lane_bytes), texts, minhash))
+    unsettled = _unsettled(_with_component(members.where(F.col("lanes") > 1), components), lane_bytes)
+    if not unsettled.isEmpty():
+        unsettled = _unsettled(unsettled.join(_loners(unsettled, texts, minhash), "node", "left_anti"), lane_bytes)
+    if unsettled.isEmpty():
+        return components
+    late_links = materialize_table(_confirm(_second_seats(unsettled), texts, minhash))
     return components if late_links.isEmpty() else connected_components(links.union(late_links))
 
 
-def _second_seats(members: DataFrame, split_stars: DataFrame, lane_bytes: int) -> DataFrame:
-    """Seat each lane of a split star's outsiders, as hubs, with each lane of its members."""
-    members = materialize_table(members.drop("count"))
-    groups = members.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
+def _unsettled(members: DataFrame, lane_bytes: int) -> DataFrame:
+    """The members of the stars that are in several groups, and whether each is an ``outsider`` to the largest.
+
+    ``lanes`` hold all of a star's members, and ``outer_lanes`` its outsiders.
+    """
+    members = materialize_table(members.select("hub", "node", "weight", "component"))
+    groups = members.groupBy("hub", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("count"))
     largest = F.max(F.struct("weight", "component"))
-    outer_lanes = F.ceil((F.sum("weight") - largest["weight"]) / lane_bytes)
-    stars = groups.groupBy("hub").agg(largest["component"].alias("largest"), outer_lanes.alias("outer_lanes"))
-    unsettled = materialize_table(stars.where(F.col("outer_lanes") > 0))
-    members = join_dimension(members, unsettled, "hub", "node", counts=split_stars)
-    members = members.withColumn("outer_lanes", F.least("outer_lanes", "lanes"))
+    stars = groups.groupBy("hub").agg(
+        largest["component"].alias("largest"),
+        F.sum("count").alias("count"),
+        _lanes_for(F.sum("weight"), F.sum("count"), lane_bytes).alias("lanes"),
+        _lanes_for(F.sum("weight") - largest["weight"], F.sum("count"), lane_bytes).alias("outer_lanes"),
+    )
+    stars = materialize_table(stars.where(F.col("outer_lanes") > 0))
+    joined = join_dimension(members, stars, "hub", "node", counts=stars)
+    return materialize_table(joined.withColumn("outsider", F.col("component") != F.col("largest")))
+
+
+def _loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The outsiders that share too few shingles with all other groups together to resemble a node of one."""
+    nodes = members.groupBy("node", "component").agg(F.bool_or("outsider").alias("outsider")).join(texts, "node")
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches):
+            (lists,) = minhash.shingle_lists(batch["text"])
+            groups = batch["component"].take(lists.value_parent_indices())
+            held = pa.table({"shingle": lists.flatten(), "group": groups})
+            ends = held.group_by("shingle", use_threads=False).aggregate([("group", "min"), ("group", "max")])
+            yield from ends.select(["shingle", "group_min", "group_max"]).to_batches()
+
+    holders = nodes.mapInArrow(summarise, "shingle long, lowest long, highest long").groupBy("shingle")
+    private = materialize_table(holders.agg((F.min("lowest") == F.max("highest")).alias("private")).where("private"))
+    sets = materialize_table(map_texts(nodes.where("outsider"), minhash.shingle_lists, "shingles array<bigint>"))
+    shingles = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    counted = join_dimension(shingles, private, "shingle", "node").groupBy("node", "size").count()
+    numerator, denominator = minhash.exact_threshold.as_integer_ratio()
+    return counted.where((F.col("size") - F.col("count")) * denominator < F.col("size") * numerator).select("node")
+
+
+def _second_seats(members: DataFrame) -> DataFrame:
+    """Seat each lane of a star's outsiders, as hubs, with each lane of its members."""
 
     def seated(rows: DataFrame, outer: Column, inner: Column, leads: bool) -> DataFrame:
         placed = rows.select("*", outer.alias("outer"), inner.alias("inner"), F.lit(leads).alias("leads"))
         return placed.withColumn("lane", F.col("outer") * F.col("lanes") + F.col("inner"))
 
-    outsiders = members.where(F.col("component") != F.col("largest"))
-    as_hubs = seated(outsiders, _own_lane("outer_lanes"), F.explode(_every_lane("lanes")), leads=True)
+    as_hubs = seated(members.where("outsider"), _own_lane("outer_lanes"), F.explode(_every_lane("lanes")), leads=True)
     return as_hubs.union(seated(members, F.explode(_every_lane("outer_lanes")), _own_lane("lanes"), leads=False))
 
 
@@ -165,8 +203,8 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _lanes_for(lane_bytes: int) -> Column:
-    return F.least(F.ceil(F.sum("weight") / lane_bytes), F.count("*") - 1)
+def _lanes_for(weight: Column, nodes: Column, lane_bytes: int) -> Column:
+    return F.least(F.ceil(weight / lane_bytes), nodes - 1)
 
 
 def _own_lane(lanes: str) -> Column:

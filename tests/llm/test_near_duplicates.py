@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from perfdelta.llm import jobs
+from perfdelta.llm import jobs, near_duplicates
 from perfdelta.llm.minhash import MinHash
 from perfdelta.llm.near_duplicates import NODE_BYTES, drop_near_duplicates, find_near_duplicates, link_sets, star_edges
 from tests.llm.support import bag, by_id, corpus, plain_groups
@@ -48,16 +48,33 @@ def test_groups_by_hand(spark):
     assert groups_of(found) == dict(enumerate(expected))
 
 
-def test_a_star_split_into_lanes_loses_no_link(spark):
+@pytest.fixture
+def one_bucket():
+    """The worst case: all texts share every bucket."""
+
     class OneBucket(MinHash):
         def signatures(self, sets):
             return np.ones((len(sets), self.bands * self.band_rows), np.uint64)
 
+    return OneBucket()
+
+
+def test_a_star_of_boilerplate_seats_only_its_linkable_nodes_again(spark, one_bucket, monkeypatch):
+    texts = [f"{numbered(0, 70)} {numbered(100 * n, 100 * n + 30)}" for n in range(1, 61)]
+    texts += [f"{text} more" for text in texts[10:16]]
+    second_seats, seated = near_duplicates._second_seats, []
+    monkeypatch.setattr(near_duplicates, "_second_seats", lambda rows: seated.append(rows) or second_seats(rows))
+    found = find_near_duplicates(corpus(spark, texts), one_bucket, lane_bytes=8 * NODE_BYTES)
+    assert groups_of(found) == plain_groups(dict(enumerate(texts)), 80)
+    assert {row.node for row in seated[0].collect()} <= {*range(10, 16), *range(60, 66)}
+
+
+def test_a_star_split_into_lanes_loses_no_link(spark, one_bucket):
     draw = random.Random(3)
     chain = [numbered(5 * step, 5 * step + 60) for step in range(25)]
     pairs = [numbered(start, start + length) for start in range(1000, 2500, 100) for length in (50, 52)]
     texts = draw.sample(chain + pairs + [numbered(5000, 5050)] * 30, 85)
-    found = find_near_duplicates(corpus(spark, texts), OneBucket(), lane_bytes=8 * NODE_BYTES)
+    found = find_near_duplicates(corpus(spark, texts), one_bucket, lane_bytes=8 * NODE_BYTES)
     assert groups_of(found) == plain_groups(dict(enumerate(texts)), 80)
 
 
