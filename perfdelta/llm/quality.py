@@ -25,11 +25,15 @@ MAX_REPEAT_PERCENT = 50
 
 
 class Signal(NamedTuple):
-    """The ratio of two counts. ``least_spread`` stands in for quartiles that lie closer together."""
+    """The ratio of two counts. ``least_spread`` stands in for quartiles that lie closer together.
+
+    ``damping`` is added to the whole, so that one case among a handful does not look like a habit.
+    """
 
     part: str
     whole: str
     least_spread: float
+    damping: int = 0
     may_be_too_low: bool = False
 
 
@@ -38,7 +42,7 @@ SIGNALS = {
     "symbols": Signal("n_symbols", "word_chars", 0.01),
     "capitals": Signal("n_capitals", "word_chars", 0.05),
     "non_letters": Signal("n_non_letters", "word_chars", 0.05),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.1),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.1, damping=5),
     "repeated_words": Signal("n_repeat_words", "n_words", 0.1),
 }
 
@@ -168,7 +172,7 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _signal_values() -> Column:
-    return _by_signal({name: F.try_divide(signal.part, signal.whole) for name, signal in SIGNALS.items()})
+    return _by_signal({name: F.try_divide(of.part, F.col(of.whole) + of.damping) for name, of in SIGNALS.items()})
 
 
 def _by_signal(values: dict[str, Column]) -> Column:

@@ -64,7 +64,8 @@ def test_limits_adapt_to_the_source(spark, request, scale):
     if scale:
         request.getfixturevalue(scale)
     rows = [(number, prose(number), "north", "web") for number in range(400)]
-    rows += [(number, table_like(number), "north", "tables") for number in range(400, 600)]
+    rows += [(number, table_like(number), "north", "tables") for number in range(400, 599)]
+    rows += [(599, "\n".join(["Menu", " ".join(words(0, 80)), "Menu"]), "north", "web")]
     # Deliberately corrupted texts, made up for the test.
     rows += [(600, table_like(600), "north", "web"), (601, prose(601).upper(), "north", "web")]
     judged = by_id(quality.judge_quality(corpus(spark, rows)))
