@@ -31,16 +31,19 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), whole_text())
 
 
-def join_verdicts(documents: DataFrame, verdicts: DataFrame, how: str, size: int | None = None) -> DataFrame:
-    """Join a stored table of verdicts to the documents by ``ROW_KEY``, without ever sorting the texts.
+def as_hashed_side(narrow: DataFrame, size: int) -> DataFrame:
+    """Make a join keep these rows in a hash table, so that the wide rows of its other side are never sorted.
 
-    Few verdicts are broadcast, so the texts do not move either. ``size`` counts the verdicts' array
-    elements, if they have any.
+    If their counted ``size`` allows, they are broadcast, and the wide rows do not move either.
     """
-    few = (verdicts.count() if size is None else size) <= broadcast_rows(documents.sparkSession)
+    return narrow.hint("broadcast" if size <= broadcast_rows(narrow.sparkSession) else "shuffle_hash")
+
+
+def join_verdicts(documents: DataFrame, verdicts: DataFrame, how: str, size: int | None = None) -> DataFrame:
+    """Join a stored table of verdicts to the documents by ``ROW_KEY``. ``size`` counts any array elements."""
     same_id = documents["doc_id"].eqNullSafe(verdicts["doc_id"])
     same_text = F.xxhash64(documents["text"]) == verdicts["text_hash"]
-    return documents.join(verdicts.hint("broadcast" if few else "shuffle_hash"), same_id & same_text, how)
+    return documents.join(as_hashed_side(verdicts, size or verdicts.count()), same_id & same_text, how)
 
 
 def columns_with(rows: DataFrame, **replacements: Column) -> list[Column]:

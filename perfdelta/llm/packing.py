@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from perfdelta.functions.numbers import floor_div
 from perfdelta.llm.batches import offsets_of
+from perfdelta.llm.corpus import as_hashed_side
 from perfdelta.llm.packing_plan import Plan, plan_sequences
 from perfdelta.llm.tokenization import ID_TYPE, Vocabulary, tokenize
 from perfdelta.operators.joins import broadcast_if_small
@@ -53,10 +54,13 @@ def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> D
     """Add each piece's ``sequence_id`` and ``offset``, both gapless from 0; columns of those names are replaced.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to the sequence length. Pieces of equal
-    length take their places in the order of ``doc_id`` and ``piece``.
+    length take their places in the order of ``doc_id`` and ``piece``. Other columns, such as the ids, are
+    stored once and never sorted.
     """
     spark = pieces.sparkSession
-    pieces = materialize_table(pieces.select("length", F.struct("*").alias("row")))
+    keyed = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
+    keyed = keyed.withColumns({"tiebreak": F.xxhash64("row"), "key": F.monotonically_increasing_id()})
+    pieces = materialize_table(keyed, compression="zstd")
     histogram = np.zeros(sequence_length + 1, np.int64)
     length = F.when(F.col("length").between(1, sequence_length), F.col("length")).otherwise(0)
     for value, count in pieces.groupBy(length).count().collect():
@@ -64,26 +68,26 @@ def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> D
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {sequence_length}")
 
-    ranked = number_rows(pieces, ["length", "row.doc_id", "row.piece", F.xxhash64("row")], "rank", after=-1)
+    ranked = number_rows(pieces.drop("row"), ["length", "doc_id", "piece", "tiebreak", "key"], "rank", after=-1)
     index = F.col("rank") - F.col("first_rank")
-    sequence_id = F.col("first_sequence") + floor_div(index, F.col("copies"))
-    offset = F.col("first_offset") + index % F.col("copies") * F.col("length")
-    return (
+    places = (
         ranked.join(_runs(spark, plan_sequences(histogram)), "length")
         .where((index >= 0) & (index < F.col("sequences") * F.col("copies")))
-        .select(F.col("row").withField("sequence_id", sequence_id).withField("offset", offset).alias("row"))
-        .select("row.*")
+        .select(
+            "key",
+            (F.col("first_sequence") + floor_div(index, F.col("copies"))).alias("sequence_id"),
+            (F.col("first_offset") + index % F.col("copies") * F.col("length")).alias("offset"),
+        )
     )
+    placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return pieces.join(as_hashed_side(places, histogram.sum()), "key").select(placed.alias("row")).select("row.*")
 
 
-def pack_sequences(
-    documents: DataFrame, vocabulary: Vocabulary, end_id: int, sequence_length: int = SEQUENCE_LENGTH
-) -> DataFrame:
-    """The finished sequences: ``sequence_id``, binary ``ids``, and the ``doc_ids`` and ``offsets`` of their pieces.
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """The sequences of placed pieces: ``sequence_id``, binary ``ids``, and the pieces' ``doc_ids`` and ``offsets``.
 
     The offsets are where a trainer resets positions and attention. No padding is added.
     """
-    placed = place_pieces(cut_pieces(documents, vocabulary, end_id, sequence_length), sequence_length)
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     sequences = placed.groupBy("sequence_id").agg(in_order)

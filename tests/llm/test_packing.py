@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from perfdelta.llm import jobs
-from perfdelta.llm.packing import pack_sequences, place_pieces
+from perfdelta.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from perfdelta.llm.packing_plan import best_fit, fit_patterns, plan_sequences
 from perfdelta.llm.tokenization import ID_TYPE
 from tests.llm.support import corpus, odd_rows, prose
@@ -65,7 +65,7 @@ def test_ten_billion_pieces_pack_almost_without_padding():
 def test_sequences_hold_the_documents_tokens(spark, vocabulary, plain_ids):
     texts = [prose(number, 1 + number % 9) for number in range(60)]
     found = {}
-    for row in pack_sequences(corpus(spark, texts), vocabulary, 0, sequence_length=64).collect():
+    for row in assemble_sequences(place_pieces(cut_pieces(corpus(spark, texts), vocabulary, 0, 64), 64)).collect():
         ids = np.frombuffer(row.ids, ID_TYPE).tolist()
         assert len(ids) <= 64
         found |= {doc_id: ids[slice(*span)] for doc_id, span in zip(row.doc_ids, pairwise([*row.offsets, None]))}
