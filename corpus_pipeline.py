@@ -9,8 +9,9 @@ documents look alike.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perfdelta.llm import decontamination, jobs, language, line_dedup, near_duplicates
+from perfdelta.llm import decontamination, language, line_dedup, near_duplicates, packing
 from perfdelta.llm.corpus import columns_with, read_table
+from perfdelta.llm.tokenization import Vocabulary
 from perfdelta.sources.folders import materialize_table
 
 
@@ -47,8 +48,12 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 2,048 tokens. A null text is an empty one."""
-    return jobs.pack_documents(spark, {"documents": docs})
+    """Give every piece of every row, with its token ``ids``, a place in a sequence of 2,048 tokens.
+
+    A null text is an empty one. ``packing.assemble_sequences`` joins the pieces up.
+    """
+    pieces = packing.cut_pieces(docs, Vocabulary.load(), end_id=0)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
