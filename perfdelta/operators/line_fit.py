@@ -62,11 +62,11 @@ def _scales() -> dict[str, Column]:
 def _terms(x: Column, y: Column) -> dict[str, Column]:
     """What a point adds to each sum. Measured from the lowest value, squares do not cancel however large."""
     u, v = (at / F.col(f"{axis}_unit") - F.expr(f"{axis}_low / {axis}_unit") for axis, at in zip("xy", (x, y)))
-    return {"sum_u": u, "sum_v": v, "sum_uu": u * u, "sum_uv": u * v, "sum_vv": v * v}
+    return {"total": F.lit(1.0), "sum_u": u, "sum_v": v, "sum_uu": u * u, "sum_uv": u * v, "sum_vv": v * v}
 
 
 def _lines(sums: DataFrame, kept: Sequence[str]) -> DataFrame:
-    spreads = {a + b: F.expr(f"n * sum_{a}{b} - sum_{a} * sum_{b}") for a, b in ("uu", "uv", "vv")}
+    spreads = {a + b: F.expr(f"total * sum_{a}{b} - sum_{a} * sum_{b}") for a, b in ("uu", "uv", "vv")}
     return (
         sums.withColumns(spreads)
         .withColumn("rise", F.try_divide("uv", "uu"))
@@ -74,7 +74,7 @@ def _lines(sums: DataFrame, kept: Sequence[str]) -> DataFrame:
             *kept,
             "n",
             "rise * y_unit / x_unit AS slope",
-            "y_low + (sum_v / n - rise * (sum_u / n + x_low / x_unit)) * y_unit AS intercept",
+            "y_low + (sum_v / total - rise * (sum_u / total + x_low / x_unit)) * y_unit AS intercept",
             "if(rise * uv >= vv, 1, rise * uv / vv) AS r_squared",
         )
     )

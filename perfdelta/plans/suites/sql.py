@@ -61,7 +61,9 @@ judged AS (
         ELSE 'installed' END AS status
     FROM suite_requests
 ),
-used_ids AS (SELECT id FROM benchmarks UNION SELECT benchmark_id FROM bench_functions),
+used_ids AS (
+    SELECT id FROM benchmarks UNION SELECT benchmark_id FROM bench_functions UNION SELECT benchmark_id FROM results
+),
 installed AS (
     SELECT request_id, coalesce(len(function_specs), 0) AS n_functions, coalesce(len(watched_paths), 0) AS n_watched,
         (SELECT count(*) FROM grid WHERE grid.request_id = judged.request_id) AS n_tests,
