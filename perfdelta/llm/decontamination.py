@@ -62,7 +62,8 @@ def find_contamination(
 
     No broadcast holds more than about ``max_broadcast_hashes``; a larger benchmark takes one scan for
     each such share. A null text has no words. Repeated rows are answered once, and rows without an id
-    once per text. An item without an id marks words but is not listed.
+    once per text. An item without an id marks words but is not listed. Texts of any length are read
+    whole, other columns are ignored, no items give no hits and no documents no rows.
     """
     windows = materialize_table(benchmark_windows(benchmark, window_words))
     count, widths = windows.agg(F.count_distinct("hash"), F.collect_set("width")).first()

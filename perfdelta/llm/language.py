@@ -1,9 +1,9 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-Each language has a reference text, held as a suffix automaton. A document is cut greedily into the longest
-*phrases* that occur in a reference. Phrases per byte times the logarithm of the reference's length
-estimates the cross-entropy, and the language with the lowest wins. All of a text is parsed, in passages
-of 512 bytes that advance side by side.
+Each language has a labelled text, its *exemplar*, held as a suffix automaton. A document is cut greedily
+into the longest *phrases* that occur in an exemplar. Phrases per byte times the logarithm of the exemplar's
+length estimates the cross-entropy, and the language with the lowest wins. All of a text is parsed, in
+passages of 512 bytes that advance side by side.
 """
 
 from dataclasses import dataclass
@@ -28,7 +28,7 @@ PASSAGE_BYTES = 512
 MIN_SCORE = 0.3
 
 MAX_MODEL_BYTES = 256 << 20
-MAX_REFERENCE_BYTES = 1 << 20
+MAX_EXEMPLAR_BYTES = 1 << 20
 
 _SPACE = ord(" ")
 _SYMBOL_OF = np.array([byte if byte > 127 or chr(byte) in ascii_lowercase else _SPACE for byte in range(256)], np.uint8)
@@ -37,30 +37,30 @@ _TRAINING_PASSAGE = r"(?s).{1,100}\S{0,30}"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, in alphabetical order: its name, the length of its reference and its automaton."""
+    """Per language, in alphabetical order: its name, the length of its exemplar and its automaton."""
 
     languages: list[str]
-    reference_lengths: np.ndarray
+    exemplar_lengths: np.ndarray
     automata: list[np.ndarray]
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, documents_per_language: int = 1000, reference_bytes: int = 1 << 16
+        cls, documents: DataFrame, documents_per_language: int = 1000, exemplar_bytes: int = 1 << 16
     ) -> "LanguageModel":
         """Learn from ``text`` and ``lang``; rows that lack either or an id teach nothing.
 
-        A language's reference is at most ``reference_bytes`` of distinct short passages, drawn from about
+        A language's exemplar is at most ``exemplar_bytes`` of distinct short passages, drawn from about
         ``documents_per_language`` documents, so that neither copies nor one long text can dominate it.
         """
-        if reference_bytes > MAX_REFERENCE_BYTES:
-            raise ValueError(f"a reference holds at most {MAX_REFERENCE_BYTES} bytes")
+        if exemplar_bytes > MAX_EXEMPLAR_BYTES:
+            raise ValueError(f"an exemplar holds at most {MAX_EXEMPLAR_BYTES} bytes")
         labelled = documents.select("doc_id", F.col("lang").cast("string").alias("label"), whole_text())
         passage = F.explode(F.regexp_extract_all("text", F.lit(_TRAINING_PASSAGE), 0)).alias("text")
         passages = thin(labelled, documents_per_language).select("label", passage).where(F.col("text").rlike(r"\p{L}"))
-        references = within_bytes(passages, reference_bytes).groupBy("label")
-        built = materialize_table(references.applyInArrow(_build, "label string, length long, edges binary"))
+        exemplars = within_bytes(passages, exemplar_bytes).groupBy("label")
+        built = materialize_table(exemplars.applyInArrow(_build, "label string, length long, edges binary"))
         if (built.agg(F.sum(F.length("edges"))).first()[0] or 0) > MAX_MODEL_BYTES:
-            raise ValueError("the automata are too large to send to every task; lower reference_bytes")
+            raise ValueError("the automata are too large to send to every task; lower exemplar_bytes")
         rows = sorted(built.collect())
         automata = [np.frombuffer(row.edges, EDGE) for row in rows]
         return cls([row.label for row in rows], np.array([row.length for row in rows]), automata)
@@ -76,7 +76,7 @@ class LanguageModel:
         symbols, lengths = normalise(texts)
         lanes, owners = _as_passages(symbols, lengths)
         phrases = np.array([np.bincount(owners, count_phrases(edges, lanes), len(texts)) for edges in self.automata])
-        phrase_bits = np.log2(self.reference_lengths)[:, None]
+        phrase_bits = np.log2(self.exemplar_lengths)[:, None]
         bits = phrases * phrase_bits
         winner, fewest = bits.argmin(axis=0), bits.min(axis=0)
         certainty = 1 / np.exp(2 * (fewest - bits) / phrase_bits.mean()).sum(axis=0)
@@ -90,7 +90,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id`` and the ``PREDICTION`` columns for every row, repeated or not; only the text is looked at.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model knows no
-    language. A tie goes to the language that is first in the alphabet.
+    language. A tie goes to the language that is first in the alphabet. Texts of any length are read whole,
+    other columns are ignored, and no rows give no rows.
     """
     return map_texts(documents.select("doc_id", "text"), model.classify, PREDICTION)
 
@@ -128,6 +129,6 @@ def _as_passages(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
 
 
 def _build(passages: pa.Table) -> pa.Table:
-    reference, _ = normalise(pa.array([" ".join(sorted(passages["text"].to_pylist()))]))
-    edges = build_automaton(reference.tobytes())
-    return pa.table({"label": passages["label"][:1], "length": [len(reference)], "edges": [edges.tobytes()]})
+    exemplar, _ = normalise(pa.array([" ".join(sorted(passages["text"].to_pylist()))]))
+    edges = build_automaton(exemplar.tobytes())
+    return pa.table({"label": passages["label"][:1], "length": [len(exemplar)], "edges": [edges.tobytes()]})

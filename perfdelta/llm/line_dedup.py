@@ -51,7 +51,8 @@ def dedup_lines(documents: DataFrame, window_lines: int = WINDOW_LINES) -> DataF
 
     A null text stays null, and a text with fewer lines than a window stays as it is. Repeated rows are
     one document, so they get the same answer and take nothing from each other. Rows without an id come
-    first, and a hash orders different texts under one id.
+    first, and a hash orders different texts under one id. Texts of any length are read whole, other
+    columns are ignored, and no rows give no rows.
     """
     joined, spans = join_spans(documents, repeated_line_spans(documents, window_lines))
     return joined.select(

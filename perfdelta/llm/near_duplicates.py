@@ -24,7 +24,7 @@ from perfdelta.llm.batches import SLICE_BYTES, bounded_ranges, bounded_slices, m
 from perfdelta.llm.corpus import ROW_KEY, join_verdicts, keyed_texts
 from perfdelta.llm.minhash import SKETCH, MinHash
 from perfdelta.operators.components import connected_components
-from perfdelta.operators.joins import join_dimension
+from perfdelta.operators.joins import join_dimension, join_salted
 from perfdelta.sources.folders import materialize_table
 
 LANE_BYTES = 1 << 20
@@ -37,7 +37,8 @@ def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), lan
     """For every row: ``ROW_KEY``, ``n_shingles``, ``component_id`` (the lowest id linked to it) and ``kept``.
 
     A row without words, text or id is linked with nothing and kept. Rows that share an id are each answered,
-    and count as one document. ``lane_bytes`` sizes the tasks and does not change the result.
+    and count as one document. A similarity exactly on the threshold links. Texts of any length are compared
+    whole, other columns are ignored, and no rows give no rows. ``lane_bytes`` only sizes the tasks.
     """
     weighed = keyed_texts(documents).withColumn("weight", F.octet_length("text") + NODE_BYTES)
     sketches = materialize_table(map_texts(weighed, minhash.sketch, SKETCH))
@@ -195,7 +196,7 @@ def _confirm(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
                 yield link_lanes(batch["members"][start:stop])
 
     members = F.sort_array(F.collect_list(F.struct("component", "leads", "text"))).alias("members")
-    lanes = seats.join(texts, "node").repartition("hub", "lane").groupBy("hub", "lane")
+    lanes = join_salted(seats, texts, "node", spread_by="lane").repartition("hub", "lane").groupBy("hub", "lane")
     return lanes.agg(members, F.sum("weight").alias("weight")).mapInArrow(link_batches, "a long, b long")
 
 

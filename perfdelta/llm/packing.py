@@ -41,6 +41,7 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and the binary ``ids``. A null or empty
     text is one piece that holds ``end_id``. Repeated rows and rows without an id give pieces like any other.
+    Other columns are ignored, and no rows give no pieces.
     """
     last_start = F.col("n_tokens") - 1
     starts = F.posexplode(F.sequence(F.lit(0), last_start, F.lit(sequence_length))).alias("piece", "start")

@@ -132,7 +132,8 @@ def judge_quality(documents: DataFrame, fence: float = 3.0) -> DataFrame:
     """Measure the documents, learn limits from all of them and give each row its verdict.
 
     A null text has no words and fails. A null ``lang`` or ``source`` is a group like any other. A value
-    exactly on a limit passes. Repeated rows and rows without an id are each counted and answered.
+    exactly on a limit passes. Repeated rows and rows without an id are each counted and answered. Texts
+    of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     measured = materialize_table(measure_texts(documents))
     return apply_limits(measured, learn_limits(materialize_table(sketch_signals(measured)), fence))

@@ -123,6 +123,8 @@ def scan_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
     """For every row, repeated or not: ``doc_id`` and its ``findings``, by start and then in the rules' order.
 
     A null text is an empty one and has no findings. Base findings may overlap each other, the others none.
+    A probability exactly on the threshold counts. Texts and candidates of any length are read whole, other
+    columns are ignored, and no rows give no rows.
     """
 
     def scan(texts: pa.Array) -> tuple[list]:

@@ -92,7 +92,7 @@ def assign_shards(documents: DataFrame, ring: Ring) -> DataFrame:
 
     Only ``doc_id`` decides the place on the ring, so a frequent source or text spreads like any other.
     Every row gets a slot of its own, also a repeated one or one without an id or text. Rows with the same
-    id are ordered by their text.
+    id are ordered by their text. A text's length plays no part, and no rows give no rows.
     """
     spark = documents.sparkSession
     tasks = task_count(spark, documents.count())

@@ -1,15 +1,15 @@
-"""Suffix automata (Blumer and others, 1985), and the parsing of texts into substrings of a reference."""
+"""Suffix automata (Blumer and others, 1985), and the parsing of texts into substrings of an exemplar."""
 
 import numpy as np
 
 EDGE = np.dtype([("source", "<i4"), ("symbol", "u1"), ("target", "<i4")])
 
 PADDING = 0
-"""The symbol that fills up a lane. It belongs to no phrase, and no reference may hold it."""
+"""The symbol that fills up a lane. It belongs to no phrase, and no exemplar may hold it."""
 
 
-def build_automaton(reference: bytes) -> np.ndarray:
-    """The edges of the smallest automaton whose paths from state 0 spell the substrings of ``reference``."""
+def build_automaton(exemplar: bytes) -> np.ndarray:
+    """The edges of the smallest automaton whose paths from state 0 spell the substrings of ``exemplar``."""
     moves, suffix, depth, last = [{}], [-1], [0], 0
 
     def add_state(its_moves: dict[int, int], its_suffix: int, its_depth: int) -> int:
@@ -18,7 +18,7 @@ def build_automaton(reference: bytes) -> np.ndarray:
         depth.append(its_depth)
         return len(moves) - 1
 
-    for symbol in reference:
+    for symbol in exemplar:
         state, last = last, add_state({}, 0, depth[last] + 1)
         while state >= 0 and symbol not in moves[state]:
             moves[state][symbol] = last

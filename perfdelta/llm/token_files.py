@@ -42,7 +42,9 @@ DOCUMENT = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.
 FREQUENCIES = "token_id long, frequency long"
 
 FRAME_TOKENS = 1 << 20
-FILE_TOKENS = 1 << 25
+FILE_TOKENS = 1 << 27
+
+_DRAWS_PER_FILE = 32
 
 
 def write_token_files(
@@ -51,7 +53,8 @@ def write_token_files(
     """Tokenize every row, add ``end_id`` to each, and write the ids to a new token folder.
 
     A null text is an empty one. Every row is written, also a repeated one. Rows without an id come first,
-    and rows with the same id are ordered by their tokens.
+    and rows with the same id are ordered by their tokens. A long document makes a longer frame, other
+    columns are ignored, and no rows give a folder without frames.
     """
     spark, folder = documents.sparkSession, Folder(documents.sparkSession, path)
     size = max(vocabulary.size, end_id + 1)
@@ -126,11 +129,14 @@ def _deal_into_files(tokens: DataFrame, files: int) -> tuple[DataFrame, np.ndarr
     """One sorted partition per range of ids, and the number of tokens before each.
 
     The ranges and their sizes come from the narrow columns alone, so the tokens are shuffled only once.
+    A few drawn ids per file decide where files end, and nothing else.
     """
     keyed = tokens.withColumn("key", F.coalesce(F.col("doc_id").cast("double"), F.lit(-(2.0**64))))
-    bounds = sorted(set(keyed.approxQuantile("key", [share / files for share in range(1, files + 1)], 0.1 / files)))
-    filed = with_range_number(keyed, "key", bounds[:-1], "file").drop("key")
-    sizes = np.zeros(max(len(bounds), 1), np.int64)
+    is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(tokens.count(), 1))) < _DRAWS_PER_FILE * files
+    drawn = np.sort(keyed.where(is_drawn).select("key").distinct().toArrow()["key"].to_numpy())
+    bounds = [keys[0] for keys in np.array_split(drawn, files)[1:] if len(keys)]
+    filed = with_range_number(keyed, "key", bounds, "file").drop("key")
+    sizes = np.zeros(len(bounds) + 1, np.int64)
     for file, n_tokens in filed.groupBy("file").sum("n_tokens").collect():
         sizes[file] = n_tokens
     return filed.repartitionById(len(sizes), "file").sortWithinPartitions("doc_id", "ids"), offsets_of(sizes)

@@ -104,7 +104,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row, repeated or not: ``doc_id``, its ``worst_word`` and a ``score`` from 0 to 1.
 
     Only the text is looked at, and all of it. A score of 0.5 is the machine's decision boundary. A text that
-    is null or has no letter scores 0. Of equally bad words, the first is named.
+    is null or has no letter scores 0. Of equally bad words, the first is named. Other columns are ignored,
+    and no rows give no rows.
     """
     margins_of = WordMemo(lambda forms: pa.array(model.machine.margins(forms)))
 

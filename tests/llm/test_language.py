@@ -19,11 +19,11 @@ def model(spark):
     return LanguageModel.fit(corpus(spark, rows))
 
 
-def plain_phrases(reference, text):
+def plain_phrases(exemplar, text):
     phrases = 0
     while text:
         length = 1
-        while length < len(text) and text[: length + 1] in reference:
+        while length < len(text) and text[: length + 1] in exemplar:
             length += 1
         phrases, text = phrases + 1, text[length:]
     return phrases
@@ -31,9 +31,9 @@ def plain_phrases(reference, text):
 
 @settings(deadline=None)
 @given(st.text("abc", min_size=1, max_size=60), st.text("abcd", max_size=60))
-def test_the_automaton_parses_like_a_substring_search(reference, text):
+def test_the_automaton_parses_like_a_substring_search(exemplar, text):
     lane = np.frombuffer(text.encode().ljust(64, b"\0"), np.uint8)[:, None]
-    assert count_phrases(build_automaton(reference.encode()), lane).tolist() == [plain_phrases(reference, text)]
+    assert count_phrases(build_automaton(exemplar.encode()), lane).tolist() == [plain_phrases(exemplar, text)]
 
 
 def test_normalising_by_hand():
