@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before kept, and the
 All but the last return the columns that they were given. The order matters: foreign matter goes before it
 can count as the first occurrence of a passage, and repeated passages go before they can make unrelated
 documents look alike.
+
+In every stage, texts of any length are read whole, extra columns of any name do no harm, the lowest id wins
+a tie, and a table without rows gives one without rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
