@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perfdelta.functions.numbers import floor_div
 from perfdelta.operators.groups import running_per_group, running_sum
 from perfdelta.operators.joins import repeat_for_each
 from perfdelta.plans.planning.coverage import SUITE_COMMIT, Requirements
-from perfdelta.settings import DEFAULT_BASELINE, TARGET_RESULTS, task_count
+from perfdelta.settings import DEFAULT_BASELINE, TARGET_RESULTS, rows_per_task, task_count
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
 from perfdelta.sources.store import Store
@@ -84,20 +85,22 @@ class CyclePlanner:
         Places are reserved per commit. A commit's tests, at most all tests there are, are only listed
         and put in order after the last shuffle.
         """
-        reserved = running_per_group(
-            materialize(self._due_tests(systems)),
-            ["system_config_id"],
-            ["commit_id", "benchmark_id"],
-            through=running_sum(F.col("n_due")),
+        turn = ["system_config_id", "commit_id", "commit_hash", "min_count"]
+        due = self._due_tests(systems).groupBy(*turn).agg(
+            F.sum("n_due").alias("n_due"), F.collect_list(F.struct("benchmark_id", "measured_tests")).alias("suites")
         )
+        reserved = running_per_group(materialize(due), turn[:1], ["commit_id"], through=running_sum(F.col("n_due")))
+        spark, before = self._catalog.spark, F.col("through") - F.col("n_due")
         suites = self._required.tests.groupBy("benchmark_id").agg(F.collect_list("test_id").alias("all_tests"))
         names = self._catalog["benchmarks"].selectExpr("id AS benchmark_id", "name AS benchmark_name")
         queue = F.sort_array(F.flatten(F.collect_list(_lots_of_due_tests(seed))))
         return (
-            reserved.repartitionByRange(task_count(self._catalog.spark), "system_config_id", "commit_id")
+            reserved.withColumns({"before": before, "page": floor_div(before, rows_per_task(spark))})
+            .repartition(task_count(spark), "system_config_id", "page")
+            .select("*", F.inline("suites"))
             .join(suites, "benchmark_id")
-            .groupBy("system_config_id", "commit_id", "commit_hash", "min_count")
-            .agg(F.min(F.col("through") - F.col("n_due")).alias("before"), queue.alias("queue"))
+            .groupBy(*turn, "page", "before")
+            .agg(queue.alias("queue"))
             .select("*", F.posexplode("queue").alias("place", "lot"))
             .withColumn("benchmark_id", F.col("lot.benchmark_id"))
             .join(names, "benchmark_id")

@@ -111,10 +111,10 @@ def register_tests(catalog: Catalog, entries: DataFrame, functions: DataFrame, s
     )
 
 
-def _last_used_id(catalog: Catalog, table: str, reference: str, referring: list[str]) -> int:
+def _last_used_id(catalog: Catalog, table: str, column: str, referring: list[str]) -> int:
     """The highest id that the table holds or that any row refers to, so that a new row adopts no orphans."""
-    references = (catalog[name].select(reference) for name in referring if name in catalog)
-    return highest_id(catalog[table].select("id"), *references)
+    uses = (catalog[name].select(column) for name in referring if name in catalog)
+    return highest_id(catalog[table].select("id"), *uses)
 
 
 def _name_clashes(claims: DataFrame, stored: DataFrame) -> DataFrame:
