@@ -26,9 +26,10 @@ SCORE = "score double, worst_word string"
 LEAST_SUSPICION = 4
 """A word must be this many times as common in toxic documents as expected to mark its sentence."""
 
-LEAST_STANDING = 0.4
+LEAST_STANDING = 0.3
 """On average, its suspicion must also reach this share of the highest in the documents that hold it."""
 
+STEM_LETTERS = (4, 6)
 LONGEST_WORD = 32
 SPELLED_OUT = 3
 """This many single letters in a row are also read as one word."""
@@ -194,6 +195,17 @@ def _once_per_owner(words: Words) -> Words:
 
 
 def _suspicion(held: Words, toxic: np.ndarray) -> np.ndarray:
+    """Each distinct word's excess in toxic owners, or that of a stem, which pools its rare inflections."""
+    suspicion = _excess(held, toxic)
+    for letters in STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(held.vocabulary, 0, letters).dictionary_encode()
+        stem_of = stems.indices.to_numpy()
+        held_stems = _once_per_owner(Words(stems.dictionary, stem_of[held.ids], held.owners))
+        suspicion = np.maximum(suspicion, _excess(held_stems, toxic)[stem_of])
+    return suspicion
+
+
+def _excess(held: Words, toxic: np.ndarray) -> np.ndarray:
     """Per distinct word, the toxic owners that hold it against the number that the clean ones lead to expect."""
     size = len(held.vocabulary)
     in_toxic, in_clean = (np.bincount(held.ids[side[held.owners]], minlength=size) for side in (toxic, ~toxic))
