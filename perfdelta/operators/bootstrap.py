@@ -53,7 +53,8 @@ def ratio_interval(top: Column, bottom: Column, confidence: float = 0.95) -> Col
 
     @F.pandas_udf("low double, high double")
     def interval(tops: pd.DataFrame, bottoms: pd.DataFrame) -> pd.DataFrame:
-        bounds = [np.sort(b / a)[places] for b, a in zip(means(tops), means(bottoms))]
+        # Reversing one side keeps the draws independent even where a group is compared with itself.
+        bounds = [np.sort(b / a[::-1])[places] for b, a in zip(means(tops), means(bottoms))]
         return pd.DataFrame(bounds, columns=["low", "high"])
 
     return interval(top, bottom)
