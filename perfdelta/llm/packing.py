@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from perfdelta.functions.numbers import floor_div
 from perfdelta.llm.batches import offsets_of
-from perfdelta.llm.corpus import as_hashed_side
 from perfdelta.llm.packing_plan import Plan, plan_sequences
 from perfdelta.llm.tokenization import ID_TYPE, Vocabulary, tokenize
 from perfdelta.operators.joins import broadcast_if_small
@@ -81,7 +80,7 @@ def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> D
         )
     )
     placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return pieces.join(as_hashed_side(places, histogram.sum()), "key").select(placed.alias("row")).select("row.*")
+    return pieces.join(places.hint("shuffle_hash"), "key").select(placed.alias("row")).select("row.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
