@@ -54,12 +54,6 @@ class MinHash:
         sizes = np.maximum(n_words - padding, n_words > 0)
         return [sorted_distinct(shingles[at : at + size]) for at, size in zip(offsets_of(n_words + padding), sizes)]
 
-    def shingle_lists(self, texts: pa.Array) -> tuple[pa.Array]:
-        """The same sets as a column."""
-        sets = self.shingle_sets(texts)
-        offsets = offsets_of(np.array([len(hashes) for hashes in sets]))
-        return (pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64)),)
-
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """One row per set: the smallest hash in each equal part, or bin, of the hash range.
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perfdelta.llm.batches import SLICE_BYTES, bounded_ranges, bounded_slices, map_texts, offsets_of
+from perfdelta.llm.batches import SLICE_BYTES, bounded_ranges, bounded_slices, map_texts, offsets_of, run_starts
 from perfdelta.llm.corpus import ROW_KEY, join_verdicts, keyed_texts
 from perfdelta.llm.minhash import SKETCH, MinHash
 from perfdelta.operators.components import connected_components
@@ -32,6 +32,8 @@ LANE_BYTES = 1 << 20
 NODE_BYTES = 2048
 """Added to the size of each text, which bounds the nodes of a lane too."""
 
+_HOLDING = "shingle long, lowest long, highest long, node long, size long"
+
 
 def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), lane_bytes: int = LANE_BYTES) -> DataFrame:
     """For every row: ``ROW_KEY``, ``n_shingles``, ``component_id`` (the lowest id linked to it) and ``kept``.
@@ -150,23 +152,38 @@ def _loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame
     """The outsiders that share too few shingles with all other groups together to resemble a node of one."""
     nodes = members.groupBy("node", "component").agg(F.bool_or("outsider").alias("outsider")).join(texts, "node")
 
-    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches):
-            (lists,) = minhash.shingle_lists(batch["text"])
-            groups = batch["component"].take(lists.value_parent_indices())
-            held = pa.table({"shingle": lists.flatten(), "group": groups})
-            ends = held.group_by("shingle", use_threads=False).aggregate([("group", "min"), ("group", "max")])
-            yield from ends.select(["shingle", "group_min", "group_max"]).to_batches()
-
-    holders = nodes.mapInArrow(summarise, "shingle long, lowest long, highest long").groupBy("shingle")
-    private = materialize_table(holders.agg((F.min("lowest") == F.max("highest")).alias("private")).where("private"))
-    sets = materialize_table(map_texts(nodes.where("outsider"), minhash.shingle_lists, "shingles array<bigint>"))
-    shingles = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    counted = join_dimension(shingles, private, "shingle", "node").groupBy("node", "size").count()
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_holdings(batch, minhash) for batch in bounded_slices(batches))
+
+    holdings = materialize_table(nodes.mapInArrow(tally, _HOLDING))
+    shingles = holdings.groupBy("shingle").agg(
+        (F.min("lowest") == F.max("highest")).alias("private"), F.count("node").alias("count")
+    )
+    private = materialize_table(shingles.where(F.col("private") & (F.col("count") > 0)))
+    claims = holdings.where(F.col("node").isNotNull())
+    counted = join_dimension(claims, private, "shingle", "node", counts=private).groupBy("node", "size").count()
     numerator, denominator = minhash.exact_threshold.as_integer_ratio()
     return counted.where((F.col("size") - F.col("count")) * denominator < F.col("size") * numerator).select("node")
 
 
+def _holdings(nodes: pa.RecordBatch, minhash: MinHash) -> pa.RecordBatch:
+    """Each shingle of some nodes with the lowest and the highest group that holds it among them.
+
+    It takes one row, and one for each further outsider to claim it only if no second group holds it here.
+    """
+    sets = minhash.shingle_sets(nodes["text"])
+    sizes, hashes = np.array([len(shingles) for shingles in sets]), np.concatenate(sets).view(np.int64)
+    order = np.argsort(hashes)
+    hashes, holders = hashes[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    starts, groups = run_starts(hashes), nodes["component"].to_numpy()[holders]
+    lengths = np.diff(starts, append=len(hashes))
+    lowest, highest = (np.repeat(end.reduceat(groups, starts), lengths) for end in (np.minimum, np.maximum))
+    claims = (lowest == highest) & nodes["outsider"].to_numpy(zero_copy_only=False)[holders]
+    claimants = pa.array(nodes["node"].to_numpy()[holders], mask=~claims)
+    columns = {"shingle": hashes, "lowest": lowest, "highest": highest, "node": claimants, "size": sizes[holders]}
+    return pa.record_batch(columns).take(np.union1d(starts, np.flatnonzero(claims)))
+
+
 def _second_seats(members: DataFrame) -> DataFrame:
     """Seat each lane of a star's outsiders, as hubs, with each lane of its members."""
 
