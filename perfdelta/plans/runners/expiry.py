@@ -1,16 +1,18 @@
 """Setting aside the results that were measured on an executable which has since been replaced."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perfdelta.operators.joins import broadcast_if_small, join_dimension
+from perfdelta.functions.identifiers import pack_digest, unpack_digest
+from perfdelta.operators.joins import broadcast_if_small, collect_matches, join_dimension, possible_matches
 from perfdelta.plans.planning.coverage import SYSTEM_SLOT, result_counts
 from perfdelta.plans.runners.builds import BUILD
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
-from perfdelta.sources.store import Store
+from perfdelta.sources.store import Arranged, Store
 
 DIGESTS = ["measured_hash", "current_hash"]
+RESULT_ORDER = [*BUILD, "id"]
 
 
 def expire_superseded_results(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -22,20 +24,20 @@ def expire_superseded_results(spark: SparkSession, source: Source, target: str |
     of results that its test has left for the same system, suite and commit.
     """
     store, given = Store(spark, source, target), Catalog(spark, source)
-    everything = store["results"].unionByName(_outside_results(store, given))
+    outside = _outside_results(store, given)
+    everything = store["results"].unionByName(outside)
     superseded = materialize(superseded_ids(everything, store))
-    superseded = broadcast_if_small(superseded, superseded.count())
 
-    returning = _outside_results(store, given).join(superseded, "id", "left_anti")
+    returning = outside.join(superseded, "id", "left_anti")
     if not returning.isEmpty():
         store.append("results", returning)
-    kept = store["results"]
-    if "superseded_results" not in store or _differ(store["superseded_results"].select("id", *DIGESTS), superseded):
-        store.replace("superseded_results", kept.unionByName(_outside_results(store, given)).join(superseded, "id"))
-    if kept.join(superseded, "id", "left_semi").isEmpty():
+    digests = superseded.select("id", *DIGESTS).distinct()
+    if "superseded_results" not in store or _differ(store["superseded_results"].select("id", *DIGESTS), digests):
+        store.replace("superseded_results", _to_set_aside(everything, superseded))
+    if superseded.join(outside, "id", "left_anti").isEmpty():
         store.carry_over("results")
     else:
-        store.replace("results", kept.join(superseded, "id", "left_anti"))
+        store.replace("results", _to_keep(store["results"], superseded))
 
     return (
         store["superseded_results"]
@@ -45,28 +47,49 @@ def expire_superseded_results(spark: SparkSession, source: Source, target: str |
 
 
 def superseded_ids(results: DataFrame, catalog: Catalog) -> DataFrame:
-    """The ``id`` and both digests of each result whose two digests are known and differ."""
-    build = F.struct(*BUILD).alias("build")
-    measured = catalog["result_builds"].selectExpr("result_id AS id", "executable_hash AS measured_hash")
-    current = catalog["compilations"].select(build, F.col("executable_hash").alias("current_hash"))
+    """The ``id``, system, commit and both digests of each result whose two digests are known and differ."""
+    build, digest = F.struct(*BUILD).alias("build"), pack_digest(F.col("executable_hash"))
+    traced = catalog["result_builds"].where("executable_hash IS NOT NULL")
+    measured = traced.select(F.col("result_id").alias("id"), digest.alias("measured_hash"))
+    current = catalog["compilations"].select(build, digest.alias("current_hash"))
     return (
-        join_dimension(results.select("id", build), current, "build", spread_by="id")
+        join_dimension(results.select("id", build), current, "build", spread_by="id", how="left")
         .join(measured, "id")
+        # Rows that share an id leave together, so that no id is in both tables.
+        .withColumn("builds", F.collect_set("build").over(Window.partitionBy("id")))
         .where("measured_hash != current_hash")
-        .select("id", *DIGESTS)
+        .select("id", F.inline("builds"), *DIGESTS)
         .distinct()
+        .withColumns({name: unpack_digest(F.col(name)) for name in DIGESTS})
     )
 
 
+def _to_set_aside(results: DataFrame, superseded: DataFrame) -> DataFrame:
+    """The superseded results whole, with both digests. Builds that have none are mostly ruled out unshuffled."""
+    suspects = possible_matches(results, superseded.select(*BUILD))
+    judged = collect_matches(suspects, superseded.withColumn("digests", F.struct(*DIGESTS)), RESULT_ORDER, "digests")
+    return judged.select(*results.columns, F.inline("digests"))
+
+
+def _to_keep(results: DataFrame, superseded: DataFrame) -> Arranged:
+    """The other results. The one shuffle that finds them also lays them out by system."""
+    judged = collect_matches(results, superseded.withColumn("marks", F.lit(True)), RESULT_ORDER, "marks")
+    return Arranged(judged.where(F.size("marks") == 0))
+
+
 def _outside_results(store: Store, given: Catalog) -> DataFrame:
     """The results that are set aside or in the source, and not in the store's ``results``."""
     kept = store["results"]
-    outside = store.or_empty("superseded_results").select(*kept.columns)
+    places = [store["superseded_results"].select(*kept.columns)] if "superseded_results" in store else []
     if store.location("results") != given.location("results"):
-        outside = outside.unionByName(given["results"].join(outside, "id", "left_anti"))
-    # Only ids are shuffled to find them; they are usually few enough to leave the samples where they are.
-    ids = materialize(outside.select("id").join(kept, "id", "left_anti"))
-    return outside.join(broadcast_if_small(ids, ids.count()), "id", "left_semi")
+        places.append(given["results"])
+    outside, seen = kept.limit(0), kept.select("id")
+    for rows in places:
+        # Only ids are shuffled to find them; they are usually few enough to leave the samples where they are.
+        ids = materialize(rows.select("id").join(seen, "id", "left_anti"))
+        outside = outside.unionByName(rows.join(broadcast_if_small(ids, ids.count()), "id", "left_semi"))
+        seen = seen.union(rows.select("id"))
+    return outside
 
 
 def _differ(first: DataFrame, second: DataFrame) -> bool:

@@ -16,6 +16,7 @@ from perfdelta.operators.numbering import number_rows
 from perfdelta.operators.segmentation import steady_segments
 from perfdelta.operators.set_similarity import JaccardTies
 from perfdelta.operators.threshold_search import first_at_most
+from perfdelta.settings import BROADCAST_ROWS
 from tests.support import grouped, rows_of, session_settings, tasks_of, values_of
 
 
@@ -157,3 +158,23 @@ def test_many_large_unrelated_buckets_tie_only_the_planted_twins(spark):
     members += [(item + 1000, bucket) for item, bucket in members if item < 5 and bucket % 20]
     edges = JaccardTies(3, Fraction(3, 5)).spanning_edges(spark.createDataFrame(members, "item long, bucket long"))
     assert {frozenset(edge) for edge in edges.collect()} == {frozenset((item, item + 1000)) for item in range(5)}
+
+
+@pytest.mark.parametrize("words, most", [(1, 5000), (1000, 600)])
+def test_possible_matches_lose_no_row_however_full_the_bitmap(spark, words, most):
+    rows = spark.range(5000).selectExpr("id", "nullif(id, 0) AS key")
+    with session_settings(spark, {BROADCAST_ROWS: words}):
+        found = values_of(joins.possible_matches(rows, rows.where("id % 10 = 0").select("key")), "id")
+    assert set(range(0, 5000, 10)) <= set(found)
+    assert len(set(found)) == len(found) <= most
+
+
+def test_matches_are_collected_in_even_tasks_in_key_order(spark):
+    rows = spark.range(4000).selectExpr("if(id < 3000, NULL, id) AS system", "id")
+    values = spark.createDataFrame([(None, 7, "a"), (None, 7, "b"), (1, 8, "c")], "system long, id long, found string")
+    with tasks_of(spark, 250):
+        collected = joins.collect_matches(rows, values, ["system", "id"], "found")
+    matched = rows_of(collected.withColumn("task", F.spark_partition_id()))
+    assert [row["id"] for row in matched] == list(range(4000))
+    assert {row["id"]: sorted(row["found"]) for row in matched if row["found"]} == {7: ["a", "b"]}
+    assert max(map(len, grouped(matched, ["task"]).values())) < 500

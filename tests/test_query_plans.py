@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from perfdelta.plans import audit, changes, noise, planning, reports, runners, trends
@@ -119,6 +120,22 @@ def test_executables_are_archived_without_a_shuffle(spark, sample, capsys, monke
     assert "Exchange" not in final_plan(spark, *archived, capsys)
 
 
+def test_kept_results_are_shuffled_once_however_many_expire(spark, sample, target, capsys, monkeypatch):
+    plans = {}
+
+    def explain_and_write(writer, path, write=DataFrameWriter.parquet, **options):
+        writer._df.explain("formatted")
+        plans[path.rpartition("/")[2]] = capsys.readouterr().out
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    with tasks_of(spark, 5000):
+        runners.expire_superseded_results(spark, sample, target)
+    for table in ("results.parquet", "superseded_results.parquet"):
+        assert len(re.findall(r"\) Exchange\nInput .* y#", plans[table])) == 1
+    assert "BroadcastHashJoin LeftSemi" in plans["superseded_results.parquet"]
+
+
 def test_a_much_touched_file_is_split_without_adaptive_execution(spark):
     links = spark.range(8000).selectExpr("id AS commit_id", "if(id % 2 = 0, 0, id) AS file_id")
     with tasks_of(spark, 500), session_settings(spark, {"spark.sql.adaptive.enabled": False}):

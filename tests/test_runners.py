@@ -20,6 +20,7 @@ from tests.support import (
     run_message,
     run_sql,
     snapshot,
+    tasks_of,
     values_of,
     write_catalog,
 )
@@ -199,3 +200,25 @@ def test_expiry_survives_a_stop_and_follows_further_results_and_rebuilds(spark,
     returned = expire("returned", "a", "a1", "b1", "untraced", "a2", "b2")
     assert returned == ([("b1", "a", 3), ("b2", "a", 3)], ["a1", "a2", "untraced"])
     assert values_of(Catalog(spark, target)["superseded_results"], "y") == [[1, 2]] * 2
+
+
+def test_expiry_moves_results_whole_and_compares_digests_as_text(spark, tmp_path, target):
+    # The digests, malformed ones included, are made up for the test.
+    replaced = {"other": "0abd", "upper": "0ABC", "short": "abc", "empty": "", "text": "né", "shared": "ff"}
+    measured = replaced | {"same": "0abc", "unknown": None}
+    results = [result(1, n + 0.5, id=name) for n, name in enumerate([*measured, "untraced", None])]
+    results.append(result(2, 1.0, id="shared"))
+    source = write_catalog(
+        tmp_path / "source",
+        results=results,
+        result_builds=[dict(result_id=name, executable_hash=digest) for name, digest in measured.items()] * 2,
+        compilations=[dict(system_config_id="s", commit_id=1, executable_hash="0abc")],
+    )
+    with tasks_of(spark, 3):
+        expired = runners.expire_superseded_results(spark, source, target)
+    assert values_of(expired, "commit_id", "n_left") == [(1, 4)] * 6 + [(2, 0)]
+    written, moved = Catalog(spark, target), [row for row in results if row["id"] in replaced]
+    assert_same_rows(written["results"], [row for row in results if row not in moved])
+    aside = [row | dict(measured_hash=replaced[row["id"]], current_hash="0abc") for row in moved]
+    assert_same_rows(written["superseded_results"], aside)
+    written.check_schema("results")
