Shuffle less in backtest_result_target by sharing rows between targets

Symptom: backtest_result_target shuffled 480 MB for 0.09 GB of input.
Evidence: Each cell became one row per target before it was aggregated (155 MB), joined to its commit (69 MB), paired with its parent (132 MB) and judged (26 MB), though most targets keep the same results.
Fix: Gather a cell's kept results once and give targets that keep the same results one row with a range; ranges are expanded only for the final sums per system.
Effect: at 1 GB of input CPU 648 -> 525 s, shuffle 6.13 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 772 -> 302 MB; at 6 GB of input CPU 2405 -> 1536 s, shuffle 38.20 -> 14.63 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.86 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 554 -> 336 MB; with hot keys, at 1 GB of input CPU 760 -> 482 s, shuffle 6.37 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 805 -> 302 MB.

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from perfdelta.operators.moments import moments
 from perfdelta.plans.cells import CELL, cell_moments, parent_pairs, samples, with_commit, with_scores
 from perfdelta.plans.planning.coverage import SYSTEM_SLOT
-from perfdelta.settings import TARGET_RESULTS
+from perfdelta.settings import TARGET_RESULTS, task_count
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
 
-_UNLIMITED = 0
+_TARGET_RANGE = ("from_target", "to_target")
 
 
 def backtest_result_target(spark: SparkSession, source: Source, highest_target: int = TARGET_RESULTS) -> DataFrame:
@@ -19,32 +19,60 @@ def backtest_result_target(spark: SparkSession, source: Source, highest_target:
     A target keeps a test's earliest results. Against the flags that all results give, a pair flagged the same
     way is confirmed, one flagged otherwise is false, and a final flag that is not confirmed is missed.
     """
-    catalog, target = Catalog(spark, source), F.col("target")
-    # Spark applies a limit on the rank before the shuffle, so a much-repeated test fills no task.
-    turn = F.row_number().over(Window.partitionBy(*SYSTEM_SLOT).orderBy("result_at", "id"))
-    limited = (
-        samples(catalog)
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= highest_target)
-        .withColumn("target", F.explode(F.sequence(F.col("turn").cast("bigint"), F.lit(highest_target))))
-        .groupBy(*CELL, "target")
-        .agg(*moments(F.col("slope")), F.sum("benchmark_duration_us").alias("duration_us"))
+    catalog = Catalog(spark, source)
+    limited = _limited_cells(catalog, highest_target).withColumn("is_final", F.lit(False))
+    unlimited = cell_moments(catalog).withColumns(
+        {"from_target": F.lit(1), "to_target": F.lit(highest_target), "is_final": F.lit(True)}
     )
-    unlimited = cell_moments(catalog).withColumn("target", F.lit(_UNLIMITED))
     cells = materialize(with_commit(limited.unionByName(unlimited, allowMissingColumns=True), catalog["commits"]))
+    pairs = (
+        parent_pairs(cells, ("n", "mean", "variance", *_TARGET_RANGE), also_equal=["is_final"])
+        .withColumn("from_target", F.greatest("a_from_target", "b_from_target"))
+        .withColumn("to_target", F.least("a_to_target", "b_to_target"))
+        .where("from_target <= to_target")
+    )
 
-    flag, final = F.col("slower").cast("int") - F.col("faster").cast("int"), F.col("final")
+    flag, final, is_final = F.col("flag"), F.col("final"), F.col("is_final")
+    each_target, confirmed = F.explode(F.sequence(*_TARGET_RANGE)), F.count_if(~is_final & (flag == final))
     verdicts = (
-        with_scores(parent_pairs(cells, also_equal=["target"]))
-        .withColumn("final", F.max(F.when(target == _UNLIMITED, flag)).over(Window.partitionBy(*CELL)))
+        with_scores(pairs)
+        .withColumn("flag", F.col("slower").cast("int") - F.col("faster").cast("int"))
+        .where(is_final | (flag != 0))
+        .withColumn("final", F.max(F.when(is_final, flag)).over(Window.partitionBy(*CELL)))
+        .withColumn("target", each_target)
         .groupBy("system_config_id", "target")
         .agg(
-            F.count_if((flag != 0) & (flag == final)).alias("n_confirmed"),
-            F.count_if((flag != 0) & (flag != final)).alias("n_false"),
-            F.count_if((final != 0) & (flag != final)).alias("n_missed"),
+            confirmed.alias("n_confirmed"),
+            F.count_if(~is_final & (flag != final)).alias("n_false"),
+            (F.count_if(is_final & (final != 0)) - confirmed).alias("n_missed"),
         )
     )
-    effort = cells.groupBy("system_config_id", "target").agg(
-        F.sum("n").alias("n_results"), F.sum("duration_us").alias("duration_us")
+    effort = (
+        cells.where(~is_final)
+        .withColumn("target", each_target)
+        .groupBy("system_config_id", "target")
+        .agg(F.sum("n").alias("n_results"), F.sum("duration_us").alias("duration_us"))
+    )
+    return effort.join(verdicts, ["system_config_id", "target"])
+
+
+def _limited_cells(catalog: Catalog, highest_target: int) -> DataFrame:
+    """The moments and ``duration_us`` of what each cell keeps under the targets ``from_target`` to ``to_target``.
+
+    Once a cell's tests have run out of results, all higher targets keep the same ones, so they share one row.
+    """
+    # Spark applies a limit on the rank before the shuffle, so a much-repeated test fills no task.
+    turn = F.row_number().over(Window.partitionBy(*SYSTEM_SLOT).orderBy("result_at", "id"))
+    target, last_turn = F.col("from_target"), F.col("last_turn")
+    return (
+        samples(catalog)
+        .withColumn("turn", turn)
+        .where(F.col("turn") <= highest_target)
+        # With each cell in one task, its results are repeated per target without being shuffled again.
+        .repartition(task_count(catalog.spark), *CELL)
+        .withColumn("last_turn", F.max("turn").over(Window.partitionBy(*CELL)))
+        .withColumn("from_target", F.explode(F.sequence(F.col("turn").cast("bigint"), last_turn)))
+        .withColumn("to_target", F.when(target < last_turn, target).otherwise(highest_target))
+        .groupBy(*CELL, *_TARGET_RANGE)
+        .agg(*moments(F.col("slope")), F.sum("benchmark_duration_us").alias("duration_us"))
     )
-    return effort.join(verdicts, ["system_config_id", "target"]).where(target != _UNLIMITED)

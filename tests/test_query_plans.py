@@ -7,13 +7,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from perfdelta.plans import audit, changes, noise, planning, reports, runners, trends
+from perfdelta.plans.changes import backtest
 from perfdelta.plans.history.paths import with_file
 from perfdelta.plans.reports.regressions import register_views
 from perfdelta.plans.runners import builds
 from perfdelta.plans.runners.measurements import fitted_runs
 from perfdelta.sources.catalog import Catalog
 from perfdelta.sources.store import Store
-from tests.support import session_settings, tasks_of, values_of
+from tests.support import chain, one_suite, result, session_settings, tasks_of, values_of, write_catalog
 
 
 def final_plan(spark, rows, capsys) -> str:
@@ -136,6 +137,16 @@ def test_kept_results_are_shuffled_once_however_many_expire(spark, sample, targe
     assert "BroadcastHashJoin LeftSemi" in plans["superseded_results.parquet"]
 
 
+def test_targets_that_keep_the_same_results_are_shuffled_as_one_row(spark, tmp_path, capsys, monkeypatch):
+    results = [result(commit, slope) for commit, count in [(1, 2), (2, 3)] for slope in range(count)]
+    source, stored = write_catalog(tmp_path, commits=chain(2), results=results, **one_suite(1)), []
+    monkeypatch.setattr(backtest, "materialize", lambda rows: stored.append(rows) or rows)
+    assert changes.backtest_result_target(spark, source, highest_target=50).count() == 50
+    (cells,) = stored
+    assert values_of(cells, "commit_id", "n") == [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (2, 3), (2, 3)]
+    assert not re.search("Exchange hashpartitioning.*target", final_plan(spark, cells, capsys))
+
+
 def test_a_much_touched_file_is_split_without_adaptive_execution(spark):
     links = spark.range(8000).selectExpr("id AS commit_id", "if(id % 2 = 0, 0, id) AS file_id")
     with tasks_of(spark, 500), session_settings(spark, {"spark.sql.adaptive.enabled": False}):

@@ -79,3 +79,32 @@ def test_a_low_target_raises_a_false_alarm_and_misses_a_change(spark, tmp_path):
         ("s", 2, 8, 800, 0, 1, 1),
         ("s", 3, 12, 1200, 1, 0, 0),
     ]
+
+
+def test_the_backtest_pairs_cells_of_unequal_size_and_counts_odd_rows(spark, tmp_path):
+    def timed(commit, *slopes, **columns):
+        return [result(commit, slope, result_at=at(turn), **columns) for turn, slope in enumerate(slopes)]
+
+    results = [
+        *timed(1, 100, 101),
+        *timed(2, 120, 121, 122, 60),
+        *timed(1, 100, 100, 101, 100, 100, 100, 100, test_id=2, id=None),
+        *timed(2, 50, 50, test_id=2, id="repeated", benchmark_duration_us=None),
+        *timed(1, 10, 11, benchmark_id=None),
+        *timed(2, 90, 91, benchmark_id=None),
+        *(row for commit in (1, 2) for system in (None, "flat") for row in timed(commit, 5, system_config_id=system)),
+        *timed(1, 1, 2, system_config_id="unpaired"),
+        *timed(None, 1),
+        *timed(9, 1),
+        *timed(1, float("nan")),
+    ]
+    # Commit 2 is stored twice, so its results and its pairs count twice.
+    source = write_catalog(tmp_path, commits=[*chain(2), chain(2)[1]], results=results, **one_suite(2))
+    assert sorted(changes.backtest_result_target(spark, source, highest_target=5).collect()) == [
+        *(("flat", target, 3, 300, 0, 0, 0) for target in range(1, 6)),
+        ("s", 1, 9, 700, 0, 0, 2),
+        ("s", 2, 18, 1400, 0, 2, 2),
+        ("s", 3, 21, 1700, 2, 2, 0),
+        ("s", 4, 24, 2000, 2, 0, 0),
+        ("s", 5, 25, 2100, 2, 0, 0),
+    ]
