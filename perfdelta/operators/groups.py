Shuffle less in rank_test_changes by pairing commits instead of cells

Symptom: rank_test_changes wrote 175 MB of shuffle and read 179 MB for 0.09 GB of input.
Evidence: Cells were paired through commit hashes before the ranking and again after it (70 MB); slopes were regrouped by value (26 MB), which scattered the groups to count (15 MB), and then sent up to three times (57 MB).
Fix: Pair commits once and let cells meet in the sort, which also gives the parent's count and median. A child's slope is doubled for ties only after the shuffle, and the sort's task count follows its rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 603 -> 436 s, shuffle 1.56 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.32 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 541 -> 140 MB; at 6 GB of input CPU 1547 -> 1223 s, shuffle 9.40 -> 5.03 GB, spill 2.49 -> 0.00 GB, read 2.38 -> 3.38 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 1829 -> 906 MB; with hot keys, at 1 GB of input CPU 446 -> 391 s, shuffle 1.63 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.33 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 541 -> 144 MB.

@@ -182,15 +182,17 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> SizeSplit:
 
 
 def per_group(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[Groups, DataFrame], DataFrame]
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[Groups, DataFrame], DataFrame], tasks: int | None = None
 ) -> DataFrame:
     """Apply ``compute`` to the ordinary and to the oversized groups, and unite the results.
 
-    ``rows`` is read more than once, so the caller materializes it if it is costly to compute.
+    ``rows`` is read more than once, so the caller materializes it if it is costly to compute. The ordinary
+    groups go to as many ``tasks`` as given, and otherwise to as many as Spark sees fit for their compressed size.
     """
     split = split_by_size(rows, keys)
+    ordinary = split.ordinary.repartition(tasks, *keys) if tasks else split.ordinary.repartition(*keys)
     # Sorts compare the leading column first. A hash there tells groups apart at once, whatever the keys.
-    gathered = split.ordinary.repartition(*keys).withColumn("_group", F.xxhash64(*keys))
+    gathered = ordinary.withColumn("_group", F.xxhash64(*keys))
     result = compute(WholeGroups(["_group", *keys]), gathered).drop("_group")
     if split.oversized is None:
         return result

@@ -1,6 +1,6 @@
 """Statistical tests of each pair that go beyond the report's mean and deviation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perfdelta.functions.numbers import student_two_sided
@@ -8,6 +8,7 @@ from perfdelta.operators.bootstrap import ratio_interval, resampling_bases
 from perfdelta.operators.groups import Groups, per_group, running_count, running_min, running_overall, running_sum
 from perfdelta.operators.joins import join_dimension
 from perfdelta.plans.cells import CELL, SERIES, cells, parent_pairs, samples, with_commit
+from perfdelta.settings import task_count
 from perfdelta.sources.catalog import Catalog, Source
 from perfdelta.sources.folders import materialize
 
@@ -19,48 +20,59 @@ def rank_test_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each commit with its parent by medians and ranks, which outlying timings cannot sway.
 
     ``u_statistic`` is Mann and Whitney's count of the result combinations in which the commit is
-    slower, and ``cliffs_delta`` scales it from -1 to 1. No combinations are formed: the distinct slopes
-    of each paired cell are sorted once, together with its children's, which read off their rank in it.
+    slower, and ``cliffs_delta`` scales it from -1 to 1. No combinations are formed: the slopes of each
+    cell, the *host*, are sorted once, together with its children's, which read off their rank in it.
     """
     catalog = Catalog(spark, source)
-    # A child's slope is placed both before and after the parent's equal one; ties so count half.
-    roles = "stack(3, parent_id, -1, commit_id, 0, parent_id, 1) AS (host, role)"
-    entries = _paired_slopes(catalog).selectExpr(*CELL, "slope", "weight", roles).where(F.col("host").isNotNull())
-    is_own, weight = F.col("role") == 0, F.col("weight")
-    own_weight = F.when(is_own, weight).otherwise(0)
-
-    def rank(groups: Groups, rows: DataFrame) -> DataFrame:
-        ranked = groups.running(rows, ["slope", "role"], rank=running_sum(own_weight))
-        return groups.totals(ranked, host_n=F.sum(own_weight))
-
-    middle = F.when(is_own & F.expr("host_n BETWEEN 2 * (rank - weight) AND 2 * rank"), F.col("slope"))
-    ranked_cells = (
-        per_group(entries, [*SERIES, "host"], rank)
-        .groupBy(*CELL)
-        .agg(
-            F.sum(own_weight).alias("n"),
-            F.avg(middle).alias("median"),
-            (F.sum(F.when(~is_own, F.col("rank").cast("double") * weight)) / 2).alias("u_statistic"),
-        )
+    timed = samples(catalog).dropna(subset=[key for key in SERIES if key != "y"])
+    paired = materialize(_paired_commits(timed, catalog["commits"]))
+    slopes = join_dimension(timed, paired, "commit_id", "id", counts=paired).select(*CELL, "parent_ids", "slope")
+    # Each slope goes to its own commit, as side 0, and to that commit's parent, where it is sorted in twice.
+    hosts = F.posexplode(F.array_prepend("parent_ids", F.col("commit_id"))).alias("side", "host")
+    entries = materialize(slopes).select(*CELL, "slope", hosts)
+    sorted_rows = paired.selectExpr("sum(count * (1 + 2 * size(parent_ids)))").first()[0] or 0
+
+    is_own, cell = F.col("side") == 0, Window.partitionBy(*CELL)
+    pairs = per_group(entries, [*SERIES, "host"], _rank_in_hosts, task_count(spark, sorted_rows)).withColumns(
+        {
+            "b_n": F.max(F.when(is_own, F.col("a_n"))).over(cell),
+            "b_median": F.max(F.when(is_own, F.col("a_median"))).over(cell),
+            # A commit that is stored with several parents is ranked against the one with the highest id.
+            "u_statistic": F.max_by("u_statistic", F.when(~is_own, F.col("host"))).over(cell),
+        }
     )
-    pairs = parent_pairs(with_commit(materialize(ranked_cells), catalog["commits"]), ("n", "median"))
-    return pairs.selectExpr(
+    return pairs.where(~is_own).selectExpr(
         *CELL, "a_n", "b_n", "a_median", "b_median", "u_statistic", "2 * u_statistic / a_n / b_n - 1 AS cliffs_delta"
     )
 
 
-def _paired_slopes(catalog: Catalog) -> DataFrame:
-    """The distinct slopes of the cells in any pair, with their ``weight`` and, on a child's side, ``parent_id``."""
-    sizes = with_commit(samples(catalog).groupBy(*CELL).count(), catalog["commits"])
-    sides = parent_pairs(sizes, ["count"]).selectExpr(
-        *SERIES,
-        "stack(2, parent_id, a_count, bigint(NULL), commit_id, b_count, parent_id) AS (commit_id, n, parent_id)",
+def _paired_commits(timed: DataFrame, commits: DataFrame) -> DataFrame:
+    """The measured commits with a measured parent or child: their ``count`` of results and such ``parent_ids``."""
+    # A whole commit is paired as one cell. Its real cells meet their counterparts when they are ranked.
+    sizes = timed.groupBy("commit_id").count().withColumn("y", F.lit(0))
+    sides = parent_pairs(with_commit(sizes, commits), ["count"]).selectExpr(
+        "stack(2, parent_id, a_count, bigint(NULL), commit_id, b_count, parent_id) AS (commit_id, n, parent_id)"
+    )
+    return sides.groupBy("commit_id").agg(F.max("n").alias("count"), F.collect_list("parent_id").alias("parent_ids"))
+
+
+def _rank_in_hosts(groups: Groups, entries: DataFrame) -> DataFrame:
+    """One row per cell and measured host: the host's ``a_n`` and ``a_median``, and a child's ``u_statistic``."""
+    is_own = F.col("side") == 0
+    # A child's slope is placed both before and after the parent's equal ones; ties so count half.
+    placed = entries.withColumn("role", F.explode(F.when(is_own, F.lit([0])).otherwise(F.lit([-1, 1]))))
+    ranked = groups.running(placed, ["slope", "role"], rank=running_sum(is_own.cast("int")))
+    middle = F.when(is_own & F.expr("a_n BETWEEN 2 * (rank - 1) AND 2 * rank"), F.col("slope"))
+    # Equal middle slopes are not summed, which could overflow. Adding zero turns -0.0 into 0.0.
+    median = F.when(F.min(middle) == F.max(middle), F.max(middle) + 0.0).otherwise(F.avg(middle))
+    u_statistic = F.sum(F.when(~is_own, F.col("rank").cast("double"))) / 2
+    ranked_cells = (
+        groups.totals(ranked, a_n=F.count_if(is_own))
+        .where("a_n > 0")
+        .groupBy(*groups.keys, "commit_id", "side", "a_n")
+        .agg(median.alias("median"), u_statistic.alias("u_statistic"))
     )
-    cell = F.struct(*CELL).alias("cell")
-    paired = materialize(sides.groupBy(cell).agg(F.max("n").alias("count"), F.max("parent_id").alias("parent_id")))
-    slopes = join_dimension(samples(catalog).select(cell, "id", "slope"), paired, "cell", "id", counts=paired)
-    weighted = slopes.groupBy("cell", "parent_id", "slope").agg(F.count("*").alias("weight"))
-    return materialize(weighted.select("cell.*", "parent_id", "slope", "weight"))
+    return groups.totals(ranked_cells, a_median=F.max("median"))
 
 
 def false_discovery_control(spark: SparkSession, source: Source, rate: float = 0.05) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from perfdelta.plans import audit, changes, noise, planning, reports, runners, trends
-from perfdelta.plans.changes import backtest
+from perfdelta.plans.changes import backtest, significance
 from perfdelta.plans.history.paths import with_file
 from perfdelta.plans.reports.regressions import register_views
 from perfdelta.plans.runners import builds
 from perfdelta.plans.runners.measurements import fitted_runs
+from perfdelta.settings import ROWS_PER_TASK
 from perfdelta.sources.catalog import Catalog
 from perfdelta.sources.store import Store
 from tests.support import chain, one_suite, result, session_settings, tasks_of, values_of, write_catalog
@@ -147,6 +148,23 @@ def test_targets_that_keep_the_same_results_are_shuffled_as_one_row(spark, tmp_p
     assert not re.search("Exchange hashpartitioning.*target", final_plan(spark, cells, capsys))
 
 
+def test_slopes_are_shuffled_once_to_enough_tasks_and_commits_looked_up_once(spark, sample, capsys, monkeypatch):
+    plans = []
+
+    def explain_and_materialize(rows, materialize=significance.materialize):
+        plans.append(final_plan(spark, rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr(significance, "materialize", explain_and_materialize)
+    with session_settings(spark, {ROWS_PER_TASK: 1000}):
+        ranking = final_plan(spark, changes.rank_test_changes(spark, sample), capsys)
+    assert "Join" not in ranking and ranking.count("Exchange") == 2
+    assert int(re.search(r"host#\w+, (\d+)\), REPARTITION_BY_NUM", ranking)[1]) > 20
+    commits, slopes = plans
+    assert not re.search("Exchange hashpartitioning.*function_id", commits)
+    assert "Exchange hashpartitioning" not in slopes
+
+
 def test_a_much_touched_file_is_split_without_adaptive_execution(spark):
     links = spark.range(8000).selectExpr("id AS commit_id", "if(id % 2 = 0, 0, id) AS file_id")
     with tasks_of(spark, 500), session_settings(spark, {"spark.sql.adaptive.enabled": False}):

@@ -1,5 +1,7 @@
 """Every label, limit and tie rule of the analyses, with rows worked out by hand."""
 
+import pytest
+
 from perfdelta.plans import ancestry, answers, changes, planning, runners, trends
 from tests.support import (
     at,
@@ -12,6 +14,7 @@ from tests.support import (
     rows_of,
     run_message,
     sha512,
+    tasks_of,
     values_of,
     write_catalog,
 )
@@ -115,6 +118,27 @@ def test_equal_slopes_count_half_and_medians_take_the_midpoint(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("task_rows", [None, 4])
+def test_ranks_with_null_keys_repeated_commits_and_extreme_slopes(spark, tmp_path, task_rows):
+    slopes = {(1, 1): [1, 3, 3], (2, 1): [3, 3], (3, 1): [2], (1, 2): [-0.0, -0.0], (3, 2): [1e308] * 2, (2, 3): [1]}
+    results = [result(n, slope, test, id="repeated") for (n, test), values in slopes.items() for slope in values]
+    for key in ("system_config_id", "benchmark_id", "test_id"):
+        results += [result(commit, 1, id=None, **{key: None}) for commit in (1, 2)]
+    results += [result(None, 1), result(9, 1), result(1, float("nan"))]
+    # Commit 2 is stored twice, and commit 3 once more with commit 1 as its parent.
+    commits = [*chain(3), chain(3)[1], chain(3)[2] | dict(parent_hash=commit_hash(1))]
+    source = write_catalog(tmp_path, commits=commits, results=results, **one_suite(3))
+    with tasks_of(spark, task_rows):
+        ranked = rows_of(changes.rank_test_changes(spark, source))
+    assert values_of(ranked, "commit_id", "x", "a_n", "b_n", "a_median", "b_median", "u_statistic") == [
+        *[(2, 1, 3, 2, 3, 3, 4)] * 2,
+        *[(3, 1, 2, 1, 3, 2, 0)] * 2,
+        (3, 1, 3, 1, 3, 2, 0),
+        (3, 2, 2, 2, 0, 1e308, 4),
+    ]
+    assert repr(min(values_of(ranked, "a_median"))) == "0.0"
+
+
 def test_a_gap_is_probed_at_its_middle_suspect(spark, tmp_path):
     commits = [commit | dict(id=10 * commit["id"]) for commit in chain(11)]
     results = [result(*timing) for timing in [(10, 100), (20, 100), (50, 110), (90, 99), (110, 100)]]
