Scan results four times instead of seven in expire_superseded_results

Symptom: expire_superseded_results read 10.75 million rows to process 1.2 million results.
Evidence: Each of the two written tables scanned the results three times: to count them, to sample range bounds and to shuffle them. The bitmap of affected builds was also built twice.
Fix: Count the results per system and commit once, and use those counts both to salt the join and to deal both tables into even tasks, spreading a much-measured build by id.
Effect: at 1 GB of input CPU 1117 -> 837 s, shuffle 4.99 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 2.22 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 264 -> 264 MB; at 6 GB of input CPU 3379 -> 2903 s, shuffle 30.87 -> 31.08 GB, spill 0.00 -> 0.00 GB, read 30.63 -> 13.20 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 705 -> 772 MB; with hot keys, at 1 GB of input CPU 916 -> 1023 s, shuffle 6.20 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.37 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,7 +1,7 @@
 """Join shapes that recur in the jobs."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,16 +85,26 @@ def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
 
 
-def collect_matches(rows: DataFrame, values: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def collect_matches(
+    rows: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    deal: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Add ``column``: the list of its non-null ``values`` with the row's ``keys``. Null keys match each other.
 
     Unlike a join, this leaves the rows in key order and in tasks of even size, so they can be written
-    partitioned by the first key without being shuffled again.
+    partitioned by the first key without being shuffled again. Finding those tasks takes two more reads of
+    both sides, unless the caller can ``deal`` rows by their keys to a ``_task``; the order then holds within each.
     """
     both = rows.withColumn("_is_row", F.lit(True)).unionByName(values.select(*keys, column), allowMissingColumns=True)
-    ordered = both.repartitionByRange(task_count(rows.sparkSession, both.count()), *keys)
-    matches = F.collect_list(column).over(Window.partitionBy(*keys))
-    return ordered.withColumn(column, matches).where("_is_row").drop("_is_row")
+    if deal:
+        dealt, together = deal(both), [*keys, "_task"]
+    else:
+        dealt, together = both.repartitionByRange(task_count(rows.sparkSession, both.count()), *keys), keys
+    matches = F.collect_list(column).over(Window.partitionBy(*together))
+    return dealt.withColumn(column, matches).where("_is_row").drop("_is_row", "_task")
 
 
 def repeat_for_each(rows: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from perfdelta.functions.identifiers import pack_digest, unpack_digest
 from perfdelta.operators.joins import broadcast_if_small, collect_matches, join_dimension, possible_matches
+from perfdelta.operators.layout import Layout
 from perfdelta.plans.planning.coverage import SYSTEM_SLOT, result_counts
 from perfdelta.plans.runners.builds import BUILD
 from perfdelta.sources.catalog import Catalog, Source
@@ -26,18 +27,22 @@ def expire_superseded_results(spark: SparkSession, source: Source, target: str |
     store, given = Store(spark, source, target), Catalog(spark, source)
     outside = _outside_results(store, given)
     everything = store["results"].unionByName(outside)
-    superseded = materialize(superseded_ids(everything, store))
+    build_sizes = materialize(everything.groupBy(*BUILD).count())
+    superseded = materialize(superseded_ids(everything, store, build_sizes))
+    # Both tables are written from the results and the superseded ids together, so both count towards a task.
+    loads = build_sizes.unionByName(superseded.select(*BUILD, F.lit(1).alias("count")))
+    layout = Layout(loads, "system_config_id", "commit_id", spread_by="id")
 
     returning = outside.join(superseded, "id", "left_anti")
     if not returning.isEmpty():
         store.append("results", returning)
     digests = superseded.select("id", *DIGESTS).distinct()
     if "superseded_results" not in store or _differ(store["superseded_results"].select("id", *DIGESTS), digests):
-        store.replace("superseded_results", _to_set_aside(everything, superseded))
+        store.replace("superseded_results", _to_set_aside(everything, superseded, layout))
     if superseded.join(outside, "id", "left_anti").isEmpty():
         store.carry_over("results")
     else:
-        store.replace("results", _to_keep(store["results"], superseded))
+        store.replace("results", _to_keep(store["results"], superseded, layout))
 
     return (
         store["superseded_results"]
@@ -46,14 +51,18 @@ def expire_superseded_results(spark: SparkSession, source: Source, target: str |
     )
 
 
-def superseded_ids(results: DataFrame, catalog: Catalog) -> DataFrame:
-    """The ``id``, system, commit and both digests of each result whose two digests are known and differ."""
+def superseded_ids(results: DataFrame, catalog: Catalog, build_sizes: DataFrame | None = None) -> DataFrame:
+    """The ``id``, system, commit and both digests of each result whose two digests are known and differ.
+
+    ``build_sizes``, the ``count`` of results per system and commit, saves counting them again.
+    """
     build, digest = F.struct(*BUILD).alias("build"), pack_digest(F.col("executable_hash"))
     traced = catalog["result_builds"].where("executable_hash IS NOT NULL")
     measured = traced.select(F.col("result_id").alias("id"), digest.alias("measured_hash"))
     current = catalog["compilations"].select(build, digest.alias("current_hash"))
+    counts = None if build_sizes is None else build_sizes.select(build, "count")
     return (
-        join_dimension(results.select("id", build), current, "build", spread_by="id", how="left")
+        join_dimension(results.select("id", build), current, "build", spread_by="id", how="left", counts=counts)
         .join(measured, "id")
         # Rows that share an id leave together, so that no id is in both tables.
         .withColumn("builds", F.collect_set("build").over(Window.partitionBy("id")))
@@ -64,16 +73,17 @@ def superseded_ids(results: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def _to_set_aside(results: DataFrame, superseded: DataFrame) -> DataFrame:
+def _to_set_aside(results: DataFrame, superseded: DataFrame, layout: Layout) -> DataFrame:
     """The superseded results whole, with both digests. Builds that have none are mostly ruled out unshuffled."""
     suspects = possible_matches(results, superseded.select(*BUILD))
-    judged = collect_matches(suspects, superseded.withColumn("digests", F.struct(*DIGESTS)), RESULT_ORDER, "digests")
+    digests = superseded.withColumn("digests", F.struct(*DIGESTS))
+    judged = collect_matches(suspects, digests, RESULT_ORDER, "digests", layout.deal)
     return judged.select(*results.columns, F.inline("digests"))
 
 
-def _to_keep(results: DataFrame, superseded: DataFrame) -> Arranged:
+def _to_keep(results: DataFrame, superseded: DataFrame, layout: Layout) -> Arranged:
     """The other results. The one shuffle that finds them also lays them out by system."""
-    judged = collect_matches(results, superseded.withColumn("marks", F.lit(True)), RESULT_ORDER, "marks")
+    judged = collect_matches(results, superseded.withColumn("marks", F.lit(True)), RESULT_ORDER, "marks", layout.deal)
     return Arranged(judged.where(F.size("marks") == 0))
 
 

@@ -12,6 +12,7 @@ from perfdelta.operators import joins
 from perfdelta.operators.components import connected_components
 from perfdelta.operators.forest import euler_tour
 from perfdelta.operators.groups import per_group, running_count, running_min, running_sum, split_by_size
+from perfdelta.operators.layout import Layout
 from perfdelta.operators.numbering import number_rows
 from perfdelta.operators.segmentation import steady_segments
 from perfdelta.operators.set_similarity import JaccardTies
@@ -178,3 +179,17 @@ def test_matches_are_collected_in_even_tasks_in_key_order(spark):
     assert [row["id"] for row in matched] == list(range(4000))
     assert {row["id"]: sorted(row["found"]) for row in matched if row["found"]} == {7: ["a", "b"]}
     assert max(map(len, grouped(matched, ["task"]).values())) < 500
+
+
+def test_a_layout_spreads_a_large_unit_and_keeps_small_units_and_groups_together(spark):
+    rows = spark.range(8000).selectExpr(
+        "if(id < 6000, NULL, id div 100) AS system", "if(id < 3000, NULL, id div 5) AS commit", "id"
+    )
+    with tasks_of(spark, 500):
+        layout = Layout(rows.groupBy("system", "commit").count(), "system", "commit", spread_by="id")
+    dealt = rows_of(layout.deal(rows).withColumn("task", F.spark_partition_id()))
+    assert values_of(dealt, "id") == list(range(8000))
+    tasks = grouped(dealt, ["task"])
+    assert len(tasks) == 16 and max(map(len, tasks.values())) < 650
+    assert len(grouped(dealt, ["task", "system"])) < 16 + 21
+    assert len(grouped([row for row in dealt if row["commit"]], ["task", "commit"])) == 1000

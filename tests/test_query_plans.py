@@ -138,6 +138,16 @@ def test_kept_results_are_shuffled_once_however_many_expire(spark, sample, targe
     assert "BroadcastHashJoin LeftSemi" in plans["superseded_results.parquet"]
 
 
+@pytest.mark.parametrize("task_rows", [None, 5000])
+def test_expiry_reads_the_results_once_to_count_once_to_judge_and_once_per_table(spark, sample, target, task_rows):
+    catalog, rows_read = Catalog(spark, sample), spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    source = {name: catalog[name] for name in ("result_builds", "compilations")}
+    with tasks_of(spark, task_rows):
+        runners.expire_superseded_results(spark, source | {"results": catalog["results"].where(tally())}, target)
+    assert rows_read.value == 4 * catalog["results"].count()
+
+
 def test_targets_that_keep_the_same_results_are_shuffled_as_one_row(spark, tmp_path, capsys, monkeypatch):
     results = [result(commit, slope) for commit, count in [(1, 2), (2, 3)] for slope in range(count)]
     source, stored = write_catalog(tmp_path, commits=chain(2), results=results, **one_suite(1)), []

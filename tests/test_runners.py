@@ -222,3 +222,18 @@ def test_expiry_moves_results_whole_and_compares_digests_as_text(spark, tmp_path
     aside = [row | dict(measured_hash=replaced[row["id"]], current_hash="0abc") for row in moved]
     assert_same_rows(written["superseded_results"], aside)
     written.check_schema("results")
+
+
+def test_expiry_loses_no_result_without_a_system_or_a_commit(spark, tmp_path, target):
+    builds = [("s", 1), ("s", None), (None, 1), (None, None)]
+    source = write_catalog(
+        tmp_path / "source",
+        results=[result(n, 1, id=name, system_config_id=system) for name in ("old", "new") for system, n in builds],
+        result_builds=[dict(result_id=name, executable_hash=name) for name in ("old", "new")],
+        compilations=[dict(system_config_id="s", commit_id=1, executable_hash="new")],
+    )
+    expired = runners.expire_superseded_results(spark, source, target)
+    assert values_of(expired, "result_id", "system_config_id", "commit_id", "n_left") == [
+        ("old", *build, int(build == ("s", 1))) for build in builds
+    ]
+    assert values_of(Catalog(spark, target)["results"], "id", "commit_id") == [("new", 1)] * 2 + [("new", None)] * 2
